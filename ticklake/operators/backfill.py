@@ -1,0 +1,139 @@
+"""Planning a backfill, choosing the replies it may trust, and auditing the backfills that ran."""
+
+from datetime import UTC, datetime
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ticklake.functions import strict_json
+from ticklake.functions.clock import MINUTE_MS, cut_div, epoch_ms
+from ticklake.operators.bars import OPEN_TIME, first_bars, klines_to_ticks
+from ticklake.operators.lookup import join_lookup
+from ticklake.sources.folders import materialize
+
+# Where history begins, the least gap worth fetching, and the size of one request.
+HISTORY_START = datetime(2025, 1, 1, tzinfo=UTC)
+STALE_AFTER_MS = 120_000
+BARS_PER_PAGE = 1_000
+
+PAGE_MS = BARS_PER_PAGE * MINUTE_MS
+
+
+def resume_points(
+    watched: DataFrame, marks: DataFrame, now_ms: int, history_start: datetime = HISTORY_START
+) -> DataFrame:
+    """Where each watched symbol's history resumes, one minute after its last tick, and how stale it is."""
+    resume_ms = F.coalesce(F.unix_millis("last_ts") + MINUTE_MS, F.lit(epoch_ms(history_start)))
+    gap_ms = now_ms - resume_ms
+    stale = gap_ms >= STALE_AFTER_MS
+    return watched.join(marks, "symbol", "left").select(
+        "symbol",
+        "last_ts",
+        resume_ms.alias("resume_ms"),
+        stale.alias("stale"),
+        F.when(stale, F.bround(gap_ms / MINUTE_MS).cast("bigint")).alias("gap_minutes"),
+    )
+
+
+def stale_symbols(resume: DataFrame) -> DataFrame:
+    """The resume points that leave a gap worth fetching."""
+    return resume.where("stale").select("symbol", "resume_ms", "gap_minutes")
+
+
+def backfill_pages(gaps: DataFrame, now_ms: int) -> DataFrame:
+    """The requests that cover each gap exactly. None depends on another's reply, so all can run at once."""
+    last_page = cut_div(now_ms - 1 - F.col("resume_ms"), PAGE_MS)
+    start_ms = F.col("resume_ms") + F.col("page_no") * PAGE_MS
+    return gaps.withColumn("page_no", F.explode(F.sequence(F.lit(0), last_page))).select(
+        "symbol",
+        "page_no",
+        start_ms.alias("start_ms"),
+        F.least(start_ms + PAGE_MS, F.lit(now_ms)).alias("end_ms"),
+    )
+
+
+def gap_ticks(attempts: DataFrame) -> DataFrame:
+    """The ticks that a page source's attempts add after each symbol's resume point.
+
+    Pages after a symbol's first failed one are left out. Storing them would move its resume point past
+    the failure, and no later backfill would return to the hole.
+    """
+    reply = F.col("reply")
+    replies = materialize(_first_replies(attempts, has_bars=strict_json.has_elements(reply)))
+    failures = (
+        replies.where(~F.col("has_bars")).groupBy("symbol").agg(F.min("start_ms").alias("failed_ms"))
+    )
+    trusted = replies.join(failures, "symbol", "left").where("failed_ms IS NULL OR start_ms < failed_ms")
+    pages = join_lookup(attempts, trusted.select("attempt_id"), key=["attempt_id"])
+    in_gap = klines_to_ticks(pages).where(F.unix_millis("ts") >= F.col("resume_ms"))
+    return first_bars(in_gap, "price", "volume", page_order="start_ms").select("symbol", "price", "volume", "ts")
+
+
+def cursor_walks(attempts: DataFrame, now_ms: int) -> DataFrame:
+    """Follow each recorded backfill from its first page to its last, and say how it ended.
+
+    Pages link up through their cursors. Every pass joins each unfinished stretch to the stretch that
+    starts where it ends, so the passes needed grow with the logarithm of the longest run.
+    """
+    links = materialize(_page_links(attempts, now_ms))
+    led_to = links.where("outcome IS NULL").select("symbol", F.col("reached_ms").alias("start_ms")).distinct()
+    stretches = links
+    while not stretches.where("outcome IS NULL").isEmpty():
+        stretches = materialize(_doubled(stretches))
+    return stretches.join(led_to, ["symbol", "start_ms"], "left_anti").selectExpr(
+        "symbol", "start_ms", "steps + 1 AS n_pages", "reached_ms AS last_start_ms", "outcome"
+    )
+
+
+def _first_replies(attempts: DataFrame, **facts) -> DataFrame:
+    """Per page, facts about its earliest valid `reply`, or about a failed attempt if it has none."""
+    read = strict_json.computed_once(no_reply=~strict_json.is_valid(F.col("reply")), **facts)
+    return (
+        attempts.withColumn("reply", strict_json.parse_any(F.col("body")))
+        .select("symbol", "start_ms", "attempt_id", read)
+        .groupBy("symbol", "start_ms")
+        .agg(F.min(F.struct("no_reply", "attempt_id", *facts)).alias("first"))
+        .select("symbol", "start_ms", "first.*")
+    )
+
+
+def _page_links(attempts: DataFrame, now_ms: int) -> DataFrame:
+    """Per page: its `outcome` if a run ends there, else one step to the page at `reached_ms`."""
+    bars = strict_json.elements(F.col("reply"))
+    last_open = F.try_variant_get(F.try_element_at(bars, F.lit(-1)), f"$[{OPEN_TIME}]", "variant")
+    pages = materialize(
+        _first_replies(
+            attempts,
+            is_empty=F.col("body").rlike(r"^\s*\[\s*\]\s*$"),
+            cursor=F.try_add(strict_json.as_integer(last_open), F.lit(MINUTE_MS)),
+        )
+    )
+    starts = pages.selectExpr("symbol", "start_ms AS cursor", "true AS leads_on")
+    cursor = F.col("cursor")
+    outcome = (
+        F.when(F.col("no_reply"), "no_reply")
+        .when(F.col("is_empty"), "empty")
+        .when(cursor.isNull() | (cursor <= F.col("start_ms")), "error")
+        .when(cursor >= now_ms, "done")
+        .when(F.col("leads_on").isNull(), "broken")
+    )
+    return pages.join(starts, ["symbol", "cursor"], "left").select(
+        "symbol",
+        "start_ms",
+        F.when(outcome.isNull(), cursor).otherwise(F.col("start_ms")).alias("reached_ms"),
+        outcome.isNull().cast("bigint").alias("steps"),
+        outcome.alias("outcome"),
+    )
+
+
+def _doubled(stretches: DataFrame) -> DataFrame:
+    """Extend every unfinished stretch by the one that starts at its end."""
+    onward = stretches.select(
+        "symbol", F.col("start_ms").alias("reached_ms"), F.struct("reached_ms", "steps", "outcome").alias("rest")
+    )
+    extended = (
+        stretches.where("outcome IS NULL")
+        .join(onward, ["symbol", "reached_ms"])
+        .selectExpr("symbol", "start_ms", "rest.reached_ms", "steps + rest.steps AS steps", "rest.outcome")
+    )
+    return stretches.where("outcome IS NOT NULL").unionByName(extended)

@@ -1,0 +1,67 @@
+"""Folder operations on any file system that Spark can reach, and scratch space shared by the cluster."""
+
+import re
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ticklake.session import configure
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def _locate(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there."""
+    system, location = _locate(spark, path)
+    return system.exists(location)
+
+
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """Sorted names of a folder's entries; none if the folder is missing."""
+    system, location = _locate(spark, path)
+    if not system.exists(location):
+        return []
+    return sorted(status.getPath().getName() for status in system.listStatus(location))
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents unless they exist."""
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+
+
+def literal_path(path: str) -> str:
+    """A path with its wildcard characters escaped, as Spark's readers take every path for a pattern."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if folder:
+        return folder
+    if re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        return tempfile.gettempdir()
+    raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """A new, empty folder in the cluster's shared space. It is removed when the application ends."""
+    path = f"{_shared_folder(spark).rstrip('/')}/ticklake-{uuid.uuid4().hex}"
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+    system.deleteOnExit(location)
+    return path
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute rows once into a scratch table, which outlives any executor, and read them from there."""
+    spark = configure(rows.sparkSession)
+    path = f"{scratch_folder(spark)}/rows"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(literal_path(path))
