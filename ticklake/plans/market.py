@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ticklake.functions.labels import DEFAULT_SYMBOL
-from ticklake.operators import feed, live, market, stats
+from ticklake.operators import activity, feed, live, market, stats
 from ticklake.operators.symbols import watched_symbols
 from ticklake.plans import sql
 from ticklake.sources.snapshot import SNAPSHOT_TIME, Snapshot
@@ -89,3 +89,17 @@ WITH {sql.returns(3600)}, busiest AS (
 )
 SELECT a.symbol AS symbol_a, b.symbol AS symbol_b, count(*) AS n_hours, {_CORRELATION}
 FROM busiest a JOIN busiest b ON a.time = b.time AND a.symbol < b.symbol GROUP BY 1, 2 HAVING n_hours >= 12"""
+
+
+def rolling_24h_ticker(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every symbol's trailing 24-hour high, low and volume at each hour of its life."""
+    return activity.rolling_ticker(Snapshot(spark, data_dir).table("bronze_ticks"))
+
+
+ROLLING_24H_TICKER_SQL = f"""
+WITH {sql.TRADES}, {sql.candles("trades", 3600)}
+SELECT g.symbol, time, count(price) AS n_trades, coalesce(sum(volume), 0) AS volume, max(price) AS high,
+       min(price) AS low, close
+FROM candles_grid g
+LEFT JOIN trades t ON g.symbol = t.symbol AND {sql.bucket(3600)} BETWEEN time - 23 * 3600 AND time
+GROUP BY ALL"""
