@@ -1,4 +1,4 @@
-"""Folder operations on any file system that Spark can reach, and scratch space shared by the cluster."""
+"""Folders on any file system that Spark can reach, and scratch space that the whole cluster shares."""
 
 import re
 import tempfile
@@ -6,16 +6,11 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ticklake.session import configure
+from ticklake.session import configure, is_one_machine
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
-def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     system, location = _locate(spark, path)
@@ -30,6 +25,12 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The length of all files beneath a folder."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents unless they exist."""
     system, location = _locate(spark, path)
@@ -41,15 +42,6 @@ def literal_path(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
-def _shared_folder(spark: SparkSession) -> str:
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if folder:
-        return folder
-    if re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
-        return tempfile.gettempdir()
-    raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-
-
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty folder in the cluster's shared space. It is removed when the application ends."""
     path = f"{_shared_folder(spark).rstrip('/')}/ticklake-{uuid.uuid4().hex}"
@@ -61,7 +53,31 @@ def scratch_folder(spark: SparkSession) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into a scratch table, which outlives any executor, and read them from there."""
+    return _store(rows, f"{scratch_folder(rows.sparkSession)}/rows")
+
+
+def materialize_and_measure(rows: DataFrame) -> tuple[DataFrame, int]:
+    """`materialize` rows without any compression, and also return their size in bytes."""
+    path = f"{scratch_folder(rows.sparkSession)}/rows"
+    stored = _store(rows, path, compression="none", **{"parquet.enable.dictionary": "false"})
+    return stored, size_in_bytes(rows.sparkSession, path)
+
+
+def _store(rows: DataFrame, path: str, **options: str) -> DataFrame:
     spark = configure(rows.sparkSession)
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
+    rows.write.options(**options).parquet(path)
     return spark.read.schema(rows.schema).parquet(literal_path(path))
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if folder:
+        return folder
+    if is_one_machine(spark):
+        return tempfile.gettempdir()
+    raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
+
+
+def _locate(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -5,8 +5,8 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A plain cast would also take "1d", "0x1p3" and "NaN".
-DECIMAL_TEXT = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$"
+# A cast alone would also take "1d" and "0x1p3".
+_ONLY_DECIMAL_CHARACTERS = r"\A[0-9.eE+\-\s]*+\z"
 
 
 def is_finite(amount: Column) -> Column:
@@ -27,7 +27,7 @@ def finite(amount: Column) -> Column:
 def parse_amount(text: Column) -> Column:
     """The finite number that a text spells, with exponents and padding allowed; else null."""
     number = text.try_cast("double")
-    return F.when(text.rlike(DECIMAL_TEXT) & (F.abs(number) < math.inf), number)
+    return F.when(text.rlike(_ONLY_DECIMAL_CHARACTERS) & (F.abs(number) < math.inf), number)
 
 
 def varies(value: Column | str) -> Column:

@@ -67,12 +67,3 @@ def as_string(value: Column) -> Column:
 def as_integer(value: Column) -> Column:
     """A variant's value if it is an unquoted 64-bit integer, else null."""
     return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
-
-
-def computed_once(**columns: Column) -> Column:
-    """Select named columns so that later filters read their values instead of parsing again.
-
-    Catalyst pushes a filter below a projection by copying the projection's expressions into it, but
-    it does not push one below a generator.
-    """
-    return F.inline(F.array(F.struct(*(column.alias(name) for name, column in columns.items()))))

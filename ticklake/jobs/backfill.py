@@ -3,11 +3,11 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from ticklake.folders import materialize
 from ticklake.functions.clock import epoch_ms
 from ticklake.operators import bars
-from ticklake.operators.backfill import gap_ticks, resume_points, stale_symbols
+from ticklake.operators.paging import gap_ticks, resume_points, stale_symbols
 from ticklake.operators.symbols import Symbols, watched_symbols
 from ticklake.operators.ticks import high_water_marks
 from ticklake.sources.exchange import PageSource
@@ -36,5 +36,5 @@ def repair_gaps(lake: Lake, pages: DataFrame) -> DataFrame:
 
 def export_merged_history(lake: Lake, pages: DataFrame) -> DataFrame:
     """Write stored history and all fetched bars as one sorted, deduplicated export, and return it."""
-    merged = bars.merge_backfill(lake.bronze.read(), bars.klines_to_ticks(pages))
-    return lake.save("exports/merged_history", merged.orderBy("symbol", F.asc_nulls_last("ts")))
+    fetched = materialize(bars.klines_to_ticks(pages))
+    return lake.save("exports/merged_history", bars.merge_backfill(lake.bronze.read(), fetched))

@@ -1,11 +1,15 @@
 """Serving and storing the chart's candles."""
 
+from collections.abc import Iterable
+from functools import reduce
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from ticklake.functions.clock import DEFAULT_INTERVAL, MINUTE, interval_seconds
+from ticklake.folders import materialize
+from ticklake.functions.clock import DEFAULT_INTERVAL, INTERVALS, interval_seconds
 from ticklake.operators import candles, live
-from ticklake.operators.symbols import Symbols
-from ticklake.sources.folders import materialize
+from ticklake.operators.symbols import Symbols, filter_symbols
 from ticklake.sources.lake import Lake
 
 
@@ -25,21 +29,35 @@ def history(
     return live.candles_with_live_price(ticks, latest, seconds)
 
 
-def precompute_candles(lake: Lake) -> DataFrame:
-    """Store the candles of every chart interval, each in a folder of its own, from one scan of Bronze."""
-    minutes = materialize(candles.ohlc_buckets(lake.bronze.read(), MINUTE).drop("open"))
-    return lake.all_candles.replace(candles.all_interval_candles(minutes))
-
-
-def store_candles(lake: Lake, interval: str = DEFAULT_INTERVAL) -> DataFrame:
-    """Compute one interval's candle table afresh from Bronze."""
-    return lake.candles(interval).replace(history(lake, interval=interval))
+def store_candles(lake: Lake, intervals: Iterable[str] = tuple(INTERVALS)) -> DataFrame:
+    """Store the candles of all or the given intervals afresh, and return them with their `interval_label`.
 
-
-def refresh_candles(lake: Lake, arrived: DataFrame, interval: str = DEFAULT_INTERVAL) -> DataFrame:
-    """Upsert the stored candles that change when the `arrived` ticks join Bronze, and return those."""
-    table = lake.candles(interval)
-    fresh = candles.candles_touched_by(lake.bronze.read(), arrived, interval_seconds(interval))
-    changes = materialize(candles.changed_candles(fresh, table.read()))
+    Bronze is scanned once, and each interval's buckets are rolled up from those of the next shorter one.
+    The buckets are stored as well, for `refresh_candles`.
+    """
+    buckets, stored = None, []
+    for label in sorted(intervals, key=interval_seconds):
+        seconds = interval_seconds(label)
+        if buckets is None:
+            buckets = candles.storable_buckets(lake.bronze.read(), seconds, is_later=False)
+        else:
+            buckets = candles.coarser_buckets(buckets, seconds)
+        buckets = lake.buckets(seconds).replace(buckets)
+        series = lake.candles(seconds).replace(candles.candles_of_buckets(buckets, seconds))
+        stored.append(series.withColumn("interval_label", F.lit(label)))
+    return reduce(DataFrame.unionByName, stored)
+
+
+def refresh_candles(lake: Lake, ticks: DataFrame, interval: str = DEFAULT_INTERVAL) -> DataFrame:
+    """Upsert the candles that new and late `ticks` change since `store_candles`, and return those.
+
+    Bronze is not read again. Ticks of symbols without stored history are ignored, and ticks that were
+    applied before change nothing.
+    """
+    seconds = interval_seconds(interval)
+    table, buckets = lake.candles(seconds), lake.buckets(seconds)
+    stored = buckets.read()
+    arrived = buckets.add(filter_symbols(candles.storable_buckets(ticks, seconds, is_later=True), stored))
+    changes = materialize(candles.changed_candles(candles.candles_touched_by(stored, arrived, seconds), table.read()))
     table.upsert(changes.drop("change_type"))
     return changes

@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ticklake.folders import materialize
 from ticklake.functions.clock import to_event_timestamp
 from ticklake.operators import feed, quality
 from ticklake.operators.lookup import join_lookup
 from ticklake.operators.symbols import Symbols, only_watched
-from ticklake.operators.ticks import sort_by_time, unstored_ticks
-from ticklake.sources.folders import materialize
+from ticklake.operators.ticks import sort_by_time, union_bronze, unstored_ticks
 from ticklake.sources.history_files import read_history
 from ticklake.sources.lake import Lake
+from ticklake.streaming.runner import CATCH_UP, StreamJob, run_streams
 
 # How a symbol's single-file history is named.
 LEGACY_FILE_NAMES = "history_*.parquet"
@@ -39,6 +40,12 @@ def migrate_legacy_files(lake: Lake, legacy_root: str) -> None:
     migrated.append(rows)
 
 
+def import_history(lake: Lake, *streams: DataFrame) -> None:
+    """Copy streams of history files from elsewhere into Bronze. A later run takes only files that are new."""
+    writer = lake.bronze.stream_writer(union_bronze(*streams), lake.stream_run("import"))
+    run_streams([StreamJob("import", writer, lake.progress("import"))], CATCH_UP)
+
+
 def export_in_time_order(lake: Lake) -> DataFrame:
     """Write all of Bronze sorted by symbol and time, with each symbol's rows numbered, and return it."""
     numbered = sort_by_time(lake.bronze.read().drop("origin"))
@@ -50,3 +57,8 @@ def quarantine_outliers(lake: Lake) -> DataFrame:
     """Write the streamed trades whose price looks misprinted to a quarantine, and return them."""
     streamed = lake.bronze.read().where(F.col("seq").isNotNull())
     return lake.save("quarantine/price_outliers", quality.price_outliers(streamed))
+
+
+def quarantine_records(lake: Lake, records: DataFrame) -> DataFrame:
+    """Write the topic records that give no quote to a quarantine, and return them."""
+    return lake.save("quarantine/topic", feed.rejected_records(records))

@@ -8,7 +8,7 @@ from ticklake.operators import ordered
 from ticklake.operators.candles import ohlc_buckets
 from ticklake.operators.lookup import join_lookup
 from ticklake.operators.series import by_symbol, dense_buckets, in_time_order, so_far, with_next_time
-from ticklake.operators.ticks import trades
+from ticklake.operators.ticks import TICK_ORDER, trades
 
 
 def activity_spans(ticks: DataFrame, seconds: int) -> DataFrame:
@@ -116,7 +116,7 @@ def tick_count_bars(ticks: DataFrame, size: int = 100) -> DataFrame:
     """Candles of `size` consecutive trades each; a symbol's last may be shorter."""
     priced = trades(ticks).select("symbol", "ts", "seq", "price", "volume")
     return (
-        ordered.scan_in_order(priced, ordered.time_order(), row_no=ordered.row_number())
+        ordered.scan_in_order(priced, TICK_ORDER, row_no=ordered.row_number())
         .groupBy("symbol", cut_div(F.col("row_no") - 1, size).alias("bar_no"))
         .agg(
             F.min("ts").alias("start_ts"),

@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticklake.functions import strict_json
-from ticklake.functions.amounts import finite, parse_amount
+from ticklake.functions.amounts import parse_amount
+from ticklake.functions.barrier import computed_once
 from ticklake.functions.clock import MINUTE, bucket_start, to_event_timestamp
 from ticklake.operators.candles import ohlc_buckets
 from ticklake.operators.lookup import join_lookup
-from ticklake.operators.ticks import trades, union_bronze
+from ticklake.operators.ordered import first_in_order
+from ticklake.operators.ticks import finite_amounts, trades, union_bronze
 
 # Where a bar, which is a JSON array, holds its open time in epoch ms and its amounts.
 OPEN_TIME = 0
@@ -25,11 +27,11 @@ def read_bars(pages: DataFrame, *amounts: str) -> DataFrame:
     def element(place: int, kind: str):
         return F.try_variant_get("bar", f"$[{place}]", kind)
 
-    texts = strict_json.computed_once(
+    texts = computed_once(
         open_ms=strict_json.as_integer(element(OPEN_TIME, "variant")),
         **{name: element(AMOUNTS[name], "string") for name in amounts},
     )
-    values = strict_json.computed_once(
+    values = computed_once(
         ts=to_event_timestamp(F.col("open_ms")), **{name: parse_amount(F.col(name)) for name in amounts}
     )
     return (
@@ -53,23 +55,14 @@ def first_bars(bars: DataFrame, *values: str, page_order: str = "attempt_id") ->
 
 
 def merge_backfill(stored: DataFrame, fetched: DataFrame) -> DataFrame:
-    """One row per symbol and instant of stored ticks and fetched bars; a stored row always wins."""
-    ranked = union_bronze(
-        stored.withColumn("is_fetched", F.lit(False)),
-        fetched.withColumns({"is_fetched": F.lit(True), "seq": F.col("attempt_id")}),
-    )
-    first = F.min(F.struct("is_fetched", "seq", "bar_no", "price", "volume")).alias("first")
-    return (
-        ranked.groupBy("ts", "symbol")
-        .agg(first)
-        .select(
-            "symbol",
-            "ts",
-            finite(F.col("first.price")).alias("price"),
-            finite(F.col("first.volume")).alias("volume"),
-            F.when(F.col("first.is_fetched"), "fetched").otherwise("stored").alias("origin"),
-        )
-    )
+    """One row per symbol and instant of stored ticks and fetched bars, sorted; a stored row always wins."""
+    candidates = union_bronze(
+        stored.select("symbol", "ts", "price", "volume", "seq", F.lit(False).alias("is_fetched")),
+        fetched.withColumnRenamed("attempt_id", "seq").withColumn("is_fetched", F.lit(True)),
+    ).withColumn("is_untimed", F.col("ts").isNull())
+    winners = first_in_order(candidates, ["symbol", "is_untimed", "ts"], ["is_fetched", "seq", "bar_no"])
+    origin = F.when(F.col("is_fetched"), "fetched").otherwise("stored")
+    return finite_amounts(winners).select("symbol", "ts", "price", "volume", origin.alias("origin"))
 
 
 def full_range_candles(pages: DataFrame, seconds: int) -> DataFrame:
@@ -125,3 +118,23 @@ def reconcile(pages: DataFrame, ticks: DataFrame, tolerance: float = 0.001) -> D
         F.coalesce("n_rows", F.lit(0)).alias("n_trades"),
         status.alias("status"),
     )
+
+
+def revised_bars(pages: DataFrame) -> DataFrame:
+    """The bars whose close or volume in the latest reply differs from that in the first, which is stored."""
+    version = F.struct("attempt_id", "bar_no", F.struct("price", "volume").alias("amounts"))
+    return (
+        klines_to_ticks(pages)
+        .groupBy("ts", "symbol")
+        .agg(F.count("*").alias("n_fetches"), F.min(version).alias("first"), F.max(version).alias("last"))
+        .where("NOT first.amounts <=> last.amounts")
+        .selectExpr(
+            "symbol",
+            "ts",
+            "n_fetches",
+            "first.amounts.price AS first_close",
+            "last.amounts.price AS last_close",
+            "first.amounts.volume AS first_volume",
+            "last.amounts.volume AS last_volume",
+        )
+    )

@@ -12,9 +12,9 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ticklake.functions.clock import INTERVALS, bucket_start, epoch_ms, floor_to
+from ticklake.functions.clock import bucket_start, epoch_ms, floor_to
 from ticklake.operators.series import by_symbol, dense_buckets, in_time_order, so_far, with_next_time
-from ticklake.operators.ticks import tick_order, timed_ticks
+from ticklake.operators.ticks import tick_order, timed_ticks, union_bronze
 
 PRICES = ("open", "high", "low", "close")
 
@@ -41,17 +41,22 @@ def ohlc_buckets(ticks: DataFrame, seconds: int, **extra: Column) -> DataFrame:
     )
 
 
-def merge_buckets(buckets: DataFrame) -> DataFrame:
+def merge_buckets(buckets: DataFrame, **extra: Column) -> DataFrame:
     """Combine buckets that share a symbol and `time`, as if their ticks had been bucketed together."""
-    return buckets.groupBy("symbol", "time").agg(
+    return buckets.groupBy("time", "symbol").agg(
         F.max("high").alias("high"),
         F.min("low").alias("low"),
         F.max_by("close", "closed_at").alias("close"),
-        F.sum("n_rows").alias("n_rows"),
         F.max("closed_at").alias("closed_at"),
+        *(aggregate.alias(name) for name, aggregate in extra.items()),
     )
 
 
+def coarser_buckets(buckets: DataFrame, seconds: int) -> DataFrame:
+    """Roll buckets up into longer ones, whose length is a multiple of theirs."""
+    return merge_buckets(buckets.withColumn("time", floor_to(F.col("time"), seconds)))
+
+
 def forward_fill_close(buckets: DataFrame) -> DataFrame:
     """Give a bucket without prices the last close before it."""
     return buckets.withColumn("close", F.last("close", ignorenulls=True).over(so_far()))
@@ -90,9 +95,14 @@ def fill_gaps(chained: DataFrame, seconds: int) -> DataFrame:
     return candle_output(flat_fill_candles(dense_buckets(chained, seconds)))
 
 
+def candles_of_buckets(buckets: DataFrame, seconds: int) -> DataFrame:
+    """A candle for every bucket after a symbol's first priced one, through its last bucket with rows."""
+    return fill_gaps(chain_buckets(buckets), seconds)
+
+
 def gap_free_candles(ticks: DataFrame, seconds: int) -> DataFrame:
     """A candle for every bucket after a symbol's first priced one, through that of its last tick."""
-    return fill_gaps(chain_buckets(ohlc_buckets(ticks, seconds)), seconds)
+    return candles_of_buckets(ohlc_buckets(ticks, seconds), seconds)
 
 
 def last_candle(ticks: DataFrame, seconds: int) -> DataFrame:
@@ -120,33 +130,25 @@ def candles_between(ticks: DataFrame, seconds: int, start: datetime, end: dateti
     return gap_free_candles(squeezed, seconds).where((F.col("time") >= first) & (F.col("time") < beyond))
 
 
-def all_interval_candles(minutes: DataFrame) -> DataFrame:
-    """The candles of every chart interval, with their `interval_label`, from stored one-minute buckets."""
-    series = None
-    for label, seconds in INTERVALS.items():
-        buckets = merge_buckets(by_symbol(minutes).withColumn("time", floor_to(F.col("time"), seconds)))
-        candles = fill_gaps(chain_buckets(buckets), seconds).withColumn("interval_label", F.lit(label))
-        series = candles if series is None else series.unionByName(candles)
-    return series
+def storable_buckets(ticks: DataFrame, seconds: int, is_later: bool) -> DataFrame:
+    """Buckets to be merged with others whose ticks are numbered independently of these.
 
-
-def candles_touched_by(old_ticks: DataFrame, new_ticks: DataFrame, seconds: int) -> DataFrame:
-    """The candles of old and new ticks together, from the first that a new tick can affect.
-
-    At one instant, old ticks come first. New ticks of a symbol without old ones are ignored.
+    At one instant, ticks that are `is_later` come after those that are not, whatever their `seq`.
     """
+    closed_at = F.struct("closed_at.ts", F.lit(is_later).alias("is_later"), "closed_at.seq")
+    return ohlc_buckets(ticks, seconds).select(
+        "symbol", "time", "high", "low", "close", F.when(F.col("close").isNotNull(), closed_at).alias("closed_at")
+    )
 
-    def marked(ticks: DataFrame, is_new: bool) -> DataFrame:
-        return ticks.select("symbol", "ts", "price", F.struct(F.lit(is_new).alias("is_new"), "seq").alias("seq"))
 
-    ticks = marked(old_ticks, False).unionByName(marked(new_ticks, True))
-    is_new = F.col("seq.is_new")
-    buckets = ohlc_buckets(ticks, seconds, has_old=F.bool_or(~is_new), has_new=F.bool_or(is_new))
+def candles_touched_by(stored: DataFrame, arrived: DataFrame, seconds: int) -> DataFrame:
+    """The candles of stored and arrived buckets together, from the first that an arrived one can affect."""
+    marked = union_bronze(stored, arrived.withColumn("is_new", F.lit(True)))
+    buckets = merge_buckets(marked, is_new=F.bool_or("is_new"))
     # A bucket's row also stands for the empty buckets after it, which a new last bucket brings about.
     through_next = in_time_order().rowsBetween(Window.unboundedPreceding, 1)
-    whole_symbol = in_time_order().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    touched = F.bool_or("has_new").over(through_next) & F.bool_or("has_old").over(whole_symbol)
-    return fill_gaps(chain_buckets(buckets).withColumn("touched", touched).where("touched"), seconds)
+    chained = chain_buckets(buckets).withColumn("touched", F.bool_or("is_new").over(through_next))
+    return fill_gaps(chained.where("touched"), seconds)
 
 
 def changed_candles(fresh: DataFrame, stored: DataFrame) -> DataFrame:

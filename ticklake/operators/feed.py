@@ -1,10 +1,11 @@
 """The wire formats: the exchange's trade messages, and the tick records on the topic."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticklake.functions import strict_json
-from ticklake.functions.amounts import is_finite, parse_amount
+from ticklake.functions.amounts import finite, parse_amount
+from ticklake.functions.barrier import computed_once
 from ticklake.functions.clock import to_event_timestamp
 
 # A trade's keys: symbol, price, quantity and time in epoch ms. Amounts may be quoted or bare.
@@ -22,7 +23,9 @@ def unwrap_envelope(messages: DataFrame) -> DataFrame:
     `is_object` tells a message that is no JSON object from one whose `data` is none.
     """
     message, body = F.col("message"), F.col("body")
-    is_bare = ~F.array_contains(F.json_object_keys(message), "data")
+    # Listing the keys is a second parse, and only a text that could spell the key needs it.
+    may_have_key = message.contains('"data"') | message.contains("\\u")
+    is_bare = ~(may_have_key & F.array_contains(F.json_object_keys(message), "data"))
     trade = F.when(body["data"].isNotNull(), body["data"]).when(is_bare, body.dropFields("data"))
     return (
         messages.withColumn("parsed", strict_json.parse_object(message, MESSAGE_FIELDS))
@@ -34,7 +37,7 @@ def unwrap_envelope(messages: DataFrame) -> DataFrame:
 def normalize_trades(messages: DataFrame) -> DataFrame:
     """One row per feed message, with its tick's values or else the `reason` why it has no tick."""
     trade = F.col("trade")
-    read = strict_json.computed_once(
+    read = computed_once(
         symbol=strict_json.as_string(trade["s"]),
         price=parse_amount(trade["p"]),
         volume=parse_amount(trade["q"]),
@@ -82,7 +85,7 @@ def decode_ticks(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     A missing or wrongly typed field is null, and an unreadable payload is null throughout.
     """
     text, body = F.col("text"), F.col("body")
-    values = strict_json.computed_once(
+    values = computed_once(
         symbol=strict_json.as_string(body["symbol"]),
         price=body["price"],
         volume=body["volume"],
@@ -97,7 +100,30 @@ def decode_ticks(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
+def named_ticks(records: DataFrame) -> DataFrame:
+    """The decoded topic records that name a symbol."""
+    return decode_ticks(records).where(F.col("symbol") != "")
+
+
 def quotes(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """The topic records that say what a symbol cost and when: a symbol, a finite price and a time."""
-    usable = (F.col("symbol") != "") & is_finite(F.col("price")) & F.col("event_time").isNotNull()
-    return decode_ticks(records, keep).where(usable)
+    return decode_ticks(records, keep).where(_what_a_quote_lacks().isNull())
+
+
+def rejected_records(records: DataFrame) -> DataFrame:
+    """The topic records that `quotes` drops, each with its reason. One is 'unreadable' if it has no field."""
+    has_no_field = F.least(*(F.col(name).isNull() for name in TICK_VALUES))
+    reason = F.when(has_no_field, "unreadable").otherwise(_what_a_quote_lacks())
+    return (
+        decode_ticks(records, keep=("sent_at", "payload"))
+        .select("seq", reason.alias("reason"), "symbol", "sent_at", "payload")
+        .where(F.col("reason").isNotNull())
+    )
+
+
+def _what_a_quote_lacks() -> Column:
+    return (
+        F.when(F.coalesce("symbol", F.lit("")) == "", "no_symbol")
+        .when(finite(F.col("price")).isNull(), "no_price")
+        .when(F.col("event_time").isNull(), "no_time")
+    )

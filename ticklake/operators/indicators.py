@@ -6,10 +6,12 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ticklake.functions.clock import day_of
+from ticklake.folders import materialize
+from ticklake.functions.clock import HOUR, bucket_start, day_of
 from ticklake.functions.labels import candle_direction
 from ticklake.operators import ordered
 from ticklake.operators.candles import PRICES, ohlc_buckets, widen_range
+from ticklake.operators.lookup import join_lookup
 from ticklake.operators.series import (
     Piece,
     bucket_closes,
@@ -21,7 +23,7 @@ from ticklake.operators.series import (
     walk_series,
     with_smoothed,
 )
-from ticklake.operators.ticks import trades
+from ticklake.operators.ticks import TICK_ORDER, trades
 
 _SWING = np.dtype([("time", "i8"), ("kind", "U6"), ("price", "f8"), ("confirmed_time", "i8")])
 
@@ -133,13 +135,17 @@ def realized_volatility(ticks: DataFrame, seconds: int) -> DataFrame:
 
 
 def max_drawdown(ticks: DataFrame) -> DataFrame:
-    """Each symbol's deepest fall from an earlier peak, trade by trade; the earliest on ties."""
+    """Each symbol's deepest fall from an earlier peak, trade by trade; the earliest on ties.
+
+    Hourly extremes rule out most of the history, so only the trades of a few hours are shuffled and sorted.
+    """
+    priced = trades(ticks).select("symbol", "ts", "seq", "price", bucket_start("ts", HOUR).alias("time"))
+    suspects = materialize(join_lookup(priced, _drawdown_hours(priced), key=["symbol", "time"]).drop("time"))
     # Negating the time makes the earliest of equally high trades the greatest.
     height = F.struct("price", (-F.unix_micros("ts")).alias("earliness"))
-    priced = trades(ticks).select("symbol", "ts", "seq", "price")
     fall = F.struct((F.col("price") / F.col("peak.price")).alias("ratio"), "ts", "seq", "price", "peak")
     return (
-        ordered.scan_in_order(priced, ordered.time_order(), peak=ordered.running_max(height))
+        ordered.scan_in_order(suspects, TICK_ORDER, peak=ordered.running_max(height))
         .groupBy("symbol")
         .agg(F.min(fall).alias("deepest"))
         .selectExpr(
@@ -153,6 +159,26 @@ def max_drawdown(ticks: DataFrame) -> DataFrame:
     )
 
 
+def _drawdown_hours(priced: DataFrame) -> DataFrame:
+    """The hours that can hold a symbol's deepest trough, and those that hold the peaks before them.
+
+    An hour's low certainly comes after the peak of the earlier hours, and possibly after its own high. An
+    hour is ruled out if even its possible fall is less than one that is certain.
+    """
+    earlier = in_time_order().rowsBetween(Window.unboundedPreceding, -1)
+    whole = in_time_order().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    low, peak = F.col("low"), F.col("peak")
+    return (
+        priced.groupBy("symbol", "time")
+        .agg(F.max("price").alias("high"), F.min("price").alias("low"))
+        .withColumn("peak", F.max(F.struct("high", (-F.col("time")).alias("earliness"))).over(earlier))
+        .withColumn("certain", F.least(F.min(low / peak["high"]).over(whole), F.lit(1.0)))
+        .where(low / F.greatest(peak["high"], "high") <= F.col("certain"))
+        .select("symbol", F.explode(F.array("time", -peak["earliness"])).alias("time"))
+        .distinct()
+    )
+
+
 class _SwingFinder:
     """Follows one symbol's closes, holding the extreme that a large enough turn would confirm."""
 

@@ -5,36 +5,22 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticklake.sources.folders import materialize
+from ticklake.folders import materialize_and_measure
+from ticklake.session import broadcast_limit
 
-BROADCAST_LIMIT_SETTING = "spark.ticklake.broadcastLimitBytes"
-DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 SALTS = 16
 
-_BYTES_PER_FIELD = 16
 
-
-def join_lookup(
-    rows: DataFrame, lookup: DataFrame, key: Sequence[str] = ("symbol",), how: str = "inner"
-) -> DataFrame:
+def join_lookup(rows: DataFrame, lookup: DataFrame, key: Sequence[str] = ("symbol",), how: str = "inner") -> DataFrame:
     """Join batch or streaming rows to a lookup that has each key once, without a hot task.
 
-    The lookup is computed once and measured. If it is small it is broadcast and the rows are not
-    shuffled at all. Otherwise every key is spread over `SALTS` partitions, which adaptive execution
-    splits further where needed.
+    The lookup is computed once and measured. If it is within the session's broadcast threshold, the rows
+    are not shuffled at all. Otherwise every key is spread over `SALTS` partitions, which adaptive
+    execution splits further where needed.
     """
-    lookup = materialize(lookup)
-    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    if _size_in_bytes(lookup) <= limit:
+    lookup, size = materialize_and_measure(lookup)
+    if size <= broadcast_limit(rows.sparkSession):
         return rows.join(F.broadcast(lookup), list(key), how)
     salted = rows.withColumn("salt", F.pmod(F.hash(*rows.columns), F.lit(SALTS)))
     copies = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     return salted.join(copies.hint("merge"), [*key, "salt"], how).drop("salt")
-
-
-def _size_in_bytes(lookup: DataFrame) -> int:
-    row_size = F.lit(_BYTES_PER_FIELD * (len(lookup.columns) + 1))
-    for name, kind in lookup.dtypes:
-        if kind == "string":
-            row_size += F.coalesce(F.octet_length(name), F.lit(0))
-    return lookup.agg(F.sum(row_size)).first()[0] or 0

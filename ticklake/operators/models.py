@@ -4,18 +4,19 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime
 
+from pyspark import inheritable_thread_target
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ticklake.folders import materialize
 from ticklake.functions.amounts import varies
 from ticklake.functions.clock import HOUR, QUARTER_HOUR, bucket_start, epoch_ms, floor_to
 from ticklake.operators.candles import ohlc_buckets
 from ticklake.operators.series import close_changes, in_time_order
 from ticklake.operators.ticks import trades
-from ticklake.sources.folders import materialize
 
 TRADING_STYLE = ("log_trades", "active_share", "spread")
 
@@ -88,7 +89,8 @@ def forecast_direction(ticks: DataFrame, split: datetime) -> DirectionForecast:
 def volatility_lines(ticks: DataFrame, split: datetime, min_examples: int = 24) -> DataFrame:
     """Per symbol, the least-squares line from an hour's volatility to the next hour's, and its test error.
 
-    An hour's volatility is the sum of its four absolute quarter-hour returns.
+    An hour's volatility is the sum of its four absolute quarter-hour returns. Both the line and its error
+    follow from means and covariances, so one aggregation fits and tests all symbols.
     """
     examples = (
         close_changes(trades(ticks), QUARTER_HOUR)
@@ -99,23 +101,31 @@ def volatility_lines(ticks: DataFrame, split: datetime, min_examples: int = 24)
         .where(F.col("y").isNotNull())
     )
     trains = (F.col("time") + HOUR) * 1000 < epoch_ms(split)
-    x, y = F.when(trains, F.col("x")), F.when(trains, F.col("y"))
-    symbol = Window.partitionBy("symbol")
-    slope = F.try_divide(F.covar_pop(x, y).over(symbol), F.var_pop(x).over(symbol))
-    miss = F.col("y") - (F.col("intercept") + F.col("slope") * F.col("x"))
+    train, test, slope = F.col("train"), F.col("test"), F.col("slope")
+    bias = test["mean_y"] - F.col("intercept") - slope * test["mean_x"]
+    scatter = test["var_y"] - 2 * slope * test["covariance"] + slope * slope * test["var_x"]
     return (
-        examples.withColumns({"slope": slope, "intercept": F.avg(y).over(symbol) - slope * F.avg(x).over(symbol)})
-        .groupBy("symbol")
-        .agg(
-            F.count_if(trains).alias("n_train"),
-            F.count_if(~trains).alias("n_test"),
-            F.max("intercept").alias("intercept"),
-            F.max("slope").alias("slope"),
-            F.sqrt(F.avg(F.when(~trains, miss * miss))).alias("test_rmse"),
-            varies(x).alias("has_line"),
-        )
-        .where(F.col("has_line") & (F.col("n_train") >= min_examples))
-        .drop("has_line")
+        examples.groupBy("symbol")
+        .agg(_moments(trains).alias("train"), _moments(~trains).alias("test"))
+        .where(train["x_varies"] & (train["n"] >= min_examples))
+        .withColumn("slope", F.try_divide(train["covariance"], train["var_x"]))
+        .withColumn("intercept", train["mean_y"] - slope * train["mean_x"])
+        .withColumn("test_rmse", F.sqrt(bias * bias + F.greatest(scatter, F.lit(0.0))))
+        .selectExpr("symbol", "train.n AS n_train", "test.n AS n_test", "intercept", "slope", "test_rmse")
+    )
+
+
+def _moments(chosen: Column) -> Column:
+    """Aggregate: the count, means and covariances of the chosen examples."""
+    x, y = F.when(chosen, F.col("x")), F.when(chosen, F.col("y"))
+    return F.struct(
+        F.count(x).alias("n"),
+        varies(x).alias("x_varies"),
+        F.avg(x).alias("mean_x"),
+        F.avg(y).alias("mean_y"),
+        F.var_pop(x).alias("var_x"),
+        F.var_pop(y).alias("var_y"),
+        F.covar_pop(x, y).alias("covariance"),
     )
 
 
@@ -148,7 +158,8 @@ def cluster_styles(styles: DataFrame, clusters: int = 5, starts: int = 8) -> Dat
         return styles.withColumn("cluster_id", F.lit(0))
     points = styles.withColumn("features", array_to_vector(F.array(*standardised)))
 
-    def fit(seed: int):
+    @inheritable_thread_target(styles.sparkSession)
+    def fit(seed: int) -> KMeansModel:
         return KMeans(k=clusters, seed=seed, tol=1e-2, predictionCol="cluster_id").fit(points)
 
     with ThreadPoolExecutor(starts) as pool:

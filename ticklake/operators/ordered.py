@@ -1,4 +1,4 @@
-"""Running computations over each symbol's ticks that never put a whole symbol into one task.
+"""Computations over each symbol's ticks in order that never put a whole symbol into one task.
 
 A window partitioned by symbol alone would sort a third of all ticks in one task if one symbol had that
 many. Here the rows are cut into even slices of their sort order, so a hot symbol, a hot minute and a hot
@@ -13,17 +13,23 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+
+from ticklake.functions.barrier import computed_once
 
 ROWS_PER_SLICE = 2_000_000
 MAX_SLICES = 20_000
 
-_DRAWS_PER_SLICE = 32
+_DRAWS_PER_SLICE = 200
+_MAX_DRAWS = 500_000
 
 
 @dataclass(frozen=True)
 class Scan:
-    """A running value, described so that it can be computed slice by slice."""
+    """A running value, described so that it can be computed slice by slice.
+
+    `within` gives its value inside one slice, and `summary` aggregates a whole slice. `across` aggregates
+    the summaries of the earlier slices, and `combine` joins that to the value from `within`.
+    """
 
     within: Callable[[WindowSpec], Column]
     summary: Column
@@ -62,35 +68,31 @@ def previous(value: Column) -> Scan:
 
 
 class Slices:
-    """Rows cut into consecutive, evenly sized slices by symbol and then by `order`.
+    """Rows cut into consecutive, evenly sized slices, sorted by the columns `by` and then by `order`.
 
-    `order` holds integer or boolean expressions that together tell a symbol's rows apart; nulls come
-    first. Creating the slices reads the rows twice, so they should be cheap to compute.
+    The columns may be texts, integers, booleans, dates or timestamps, and nulls come first. Creating the
+    slices counts and samples the rows, so they should be stored or cheap to compute.
     """
 
-    def __init__(self, rows: DataFrame, order: Sequence[Column]):
-        self._keys = [f"order_{place}" for place in range(len(order))]
-        placed = rows.withColumns(dict(zip(self._keys, order)))
-        placed = placed.withColumn("position", F.struct("symbol", *self._keys))
+    def __init__(self, rows: DataFrame, order: Sequence[str], by: Sequence[str] = ("symbol",)):
+        self.window = Window.partitionBy(*by, "slice").orderBy(*order)
+        placed = rows.withColumn("position", _position(rows, [*by, *order]))
         self._cuts = _cut_points(placed.select("position"))
         self._numbered = _with_slice(placed, self._cuts)
 
-    @property
-    def rows(self) -> DataFrame:
-        """The rows with their `slice`; partition number n holds exactly slice number n."""
-        return self._numbered.repartitionById(len(self._cuts) + 1, "slice")
+    def rows(self, where: Column | str = "true") -> DataFrame:
+        """The rows with their `slice`, one slice to a partition.
 
-    @property
-    def window(self) -> WindowSpec:
-        """One symbol's rows within one slice, in order."""
-        return Window.partitionBy("symbol", "slice").orderBy(*self._keys)
+        `where` filters before the shuffle. It can read a row's `position`, a struct of its sort columns,
+        and `cut`, the position of the last row before its slice.
+        """
+        return self._numbered.where(where).drop("position", "cut").repartitionById(len(self._cuts) + 1, "slice")
 
     def carried(self, scans: dict[str, Scan]) -> DataFrame:
         """What each slice of a split symbol inherits from the earlier ones: at most two rows per cut."""
-        split_symbols = {cut.symbol for cut in self._cuts}
         summaries = (
-            self._numbered.where(F.col("symbol").isin(split_symbols))
-            .groupBy("symbol", "slice")
+            self._numbered.where(F.col("symbol").isin({cut.symbol for cut in self._cuts}))
+            .groupBy("slice", "symbol")
             .agg(*(scan.summary.alias(name) for name, scan in scans.items()))
         )
         earlier = _up_to(Window.partitionBy("symbol").orderBy("slice"), -1)
@@ -98,57 +100,64 @@ class Slices:
         return summaries.select("symbol", "slice", F.struct(*inherited).alias("carried"))
 
 
-def time_order() -> list[Column]:
-    """The order of ticks for `Slices`: by time, then backfilled rows first, then by arrival."""
-    return [F.unix_micros("ts"), F.col("seq")]
-
-
-def scan_in_order(rows: DataFrame, order: Sequence[Column], **scans: Scan) -> DataFrame:
+def scan_in_order(rows: DataFrame, order: Sequence[str], **scans: Scan) -> DataFrame:
     """Add a column for each scan over every symbol's rows. The rows are shuffled once and come out sorted."""
     slices = Slices(rows, order)
-    own = slices.rows.withColumns({name: scan.within(slices.window) for name, scan in scans.items()})
+    own = slices.rows().withColumns({name: scan.within(slices.window) for name, scan in scans.items()})
     # The broadcast has at most 2 * MAX_SLICES rows, whatever the size of the data.
     joined = own.join(F.broadcast(slices.carried(scans)), ["symbol", "slice"], "left")
     whole = (scan.combine(F.col(name), F.col("carried")[name]).alias(name) for name, scan in scans.items())
-    return joined.select(*rows.columns, *whole)
+    return joined.sortWithinPartitions("symbol", "slice", *order).select(*rows.columns, *whole)
 
 
-def as_of(requests: DataFrame, at: str, ticks: DataFrame, **scans: Scan) -> DataFrame:
-    """For each request, scans over its symbol's ticks up to and including the time in column `at`.
+def first_in_order(rows: DataFrame, key: Sequence[str], ties: Sequence[str]) -> DataFrame:
+    """Of the rows that agree in `key`, the first by `ties`. One shuffle both deduplicates and sorts them.
 
-    Requests are sorted in among the ticks, so no request is ever paired with a range of them. The
-    tick columns that scans read are null in the rows of requests. `request_id` must be unique.
+    A row with the key of the cut before it has already lost, so the copies of a hot key are mostly dropped
+    before the shuffle.
     """
-    timeline = ticks.withColumn("is_request", F.lit(False)).unionByName(
-        requests.withColumn("is_request", F.lit(True)), allowMissingColumns=True
+    *by, last = key
+    slices = Slices(rows, [last, *ties], by)
+    has_lost = F.col("cut").dropFields(*ties).eqNullSafe(F.col("position").dropFields(*ties))
+    return (
+        slices.rows(where=~has_lost)
+        .withColumn("is_repeat", F.lag(F.struct(last)).over(slices.window).eqNullSafe(F.struct(last)))
+        .where(~F.col("is_repeat"))
+        .sortWithinPartitions(*by, "slice", last)
+        .select(rows.columns)
     )
-    order = [F.unix_micros(F.coalesce("ts", at)), F.col("is_request"), F.coalesce("seq", "request_id")]
-    return scan_in_order(timeline, order, **scans).where("is_request").select(*requests.columns, *scans)
 
 
 def _up_to(window: WindowSpec, offset: int) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, offset)
 
 
+def _position(rows: DataFrame, names: Sequence[str]) -> Column:
+    """The sort columns as one struct, with times as integers so that a cut is exact in any time zone."""
+    kinds, as_integer = dict(rows.dtypes), {"timestamp": F.unix_micros, "date": F.unix_date}
+    return F.struct(*(as_integer.get(kinds[name], F.col)(name).alias(name) for name in names))
+
+
 def _cut_points(positions: DataFrame) -> list[Row]:
-    """Estimate the positions that split the rows evenly, from a bounded number of random draws."""
+    """The positions of rows that split all rows about evenly, from a bounded number of random draws."""
     total = positions.count()
-    if total == 0:
-        return []
     cores = positions.sparkSession.sparkContext.defaultParallelism
     slices = min(MAX_SLICES, max(cores, math.ceil(total / ROWS_PER_SLICE)))
-    draws = positions.sample(fraction=min(1.0, slices * _DRAWS_PER_SLICE / total), seed=0)
-    drawn = draws.agg(F.sort_array(F.collect_list("position"))).first()[0]
-    return [drawn[len(drawn) * cut // slices] for cut in range(1, slices)] if drawn else []
+    draws = min(_MAX_DRAWS, slices * _DRAWS_PER_SLICE)
+    drawn = positions.sample(draws / max(draws, total), seed=0).orderBy("position").take(2 * draws)
+    return [drawn[len(drawn) * cut // slices].position for cut in range(1, slices)] if drawn else []
 
 
 def _with_slice(placed: DataFrame, cuts: list[Row]) -> DataFrame:
-    """Add `slice`, the number of cuts at or before the row, found by binary search."""
+    """Add `slice`, the number of cuts before the row, found by binary search, and the last such `cut`."""
     as_text = F.lit(json.dumps([cut.asDict() for cut in cuts]))
-    sorted_cuts = F.from_json(as_text, ArrayType(placed.schema["position"].dataType))
-    numbered = placed.withColumn("slice", F.lit(0))
-    for power in reversed(range(max(1, len(cuts).bit_length()))):
-        further = F.col("slice") + 2**power
-        passed = F.try_element_at(sorted_cuts, further) <= F.col("position")
-        numbered = numbered.withColumn("slice", F.when(passed, further).otherwise(F.col("slice")))
-    return numbered
+    kind = dict(placed.dtypes)["position"]
+    sorted_cuts = F.from_json(as_text, f"array<{kind}>")
+    searched = placed.withColumns({"position": F.col("position").cast(kind), "passed": F.lit(0)})
+    for power in reversed(range(len(cuts).bit_length())):
+        further = F.col("passed") + 2**power
+        is_before = F.try_element_at(sorted_cuts, further) < F.col("position")
+        searched = searched.withColumn("passed", F.when(is_before, further).otherwise(F.col("passed")))
+    # Copied into a filter, the steps of the search would multiply into an expression of exponential size.
+    numbered = searched.select(*placed.columns, computed_once(slice=F.col("passed")))
+    return numbered.withColumn("cut", F.get(sorted_cuts, F.col("slice") - 1))

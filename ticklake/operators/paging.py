@@ -5,11 +5,11 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ticklake.folders import materialize
 from ticklake.functions import strict_json
+from ticklake.functions.barrier import computed_once
 from ticklake.functions.clock import MINUTE_MS, cut_div, epoch_ms
 from ticklake.operators.bars import OPEN_TIME, first_bars, klines_to_ticks
-from ticklake.operators.lookup import join_lookup
-from ticklake.sources.folders import materialize
 
 # Where history begins, the least gap worth fetching, and the size of one request.
 HISTORY_START = datetime(2025, 1, 1, tzinfo=UTC)
@@ -58,17 +58,36 @@ def gap_ticks(attempts: DataFrame) -> DataFrame:
     Pages after a symbol's first failed one are left out. Storing them would move its resume point past
     the failure, and no later backfill would return to the hole.
     """
-    reply = F.col("reply")
-    replies = materialize(_first_replies(attempts, has_bars=strict_json.has_elements(reply)))
-    failures = (
-        replies.where(~F.col("has_bars")).groupBy("symbol").agg(F.min("start_ms").alias("failed_ms"))
-    )
+    replies = materialize(_first_replies(attempts, has_bars=strict_json.has_elements(F.col("reply"))))
+    failures = replies.where(~F.col("has_bars")).groupBy("symbol").agg(F.min("start_ms").alias("failed_ms"))
     trusted = replies.join(failures, "symbol", "left").where("failed_ms IS NULL OR start_ms < failed_ms")
-    pages = join_lookup(attempts, trusted.select("attempt_id"), key=["attempt_id"])
+    # Once the ids are stored, Spark knows their size and leaves the large bodies unshuffled if it can.
+    pages = attempts.join(materialize(trusted.select("attempt_id")), "attempt_id", "left_semi")
     in_gap = klines_to_ticks(pages).where(F.unix_millis("ts") >= F.col("resume_ms"))
     return first_bars(in_gap, "price", "volume", page_order="start_ms").select("symbol", "price", "volume", "ts")
 
 
+def fetch_reliability(attempts: DataFrame) -> DataFrame:
+    """Per symbol, how many requests failed, and how many pages a retry saved or no attempt brought."""
+    answered = strict_json.is_valid(strict_json.parse_any(F.col("body")))
+    pages = (
+        attempts.withColumn("answer_id", F.when(answered, F.col("attempt_id")))
+        .groupBy("symbol", "start_ms")
+        .agg(
+            F.count("*").alias("n_attempts"),
+            F.count_if(F.col("answer_id").isNull()).alias("n_failed"),
+            (F.min("answer_id") > F.min("attempt_id")).alias("needed_retry"),
+        )
+    )
+    return pages.groupBy("symbol").agg(
+        F.count("*").alias("n_pages"),
+        F.sum("n_attempts").alias("n_attempts"),
+        F.sum("n_failed").alias("n_failed"),
+        F.count_if("needed_retry").alias("pages_saved"),
+        F.count_if(F.col("needed_retry").isNull()).alias("pages_lost"),
+    )
+
+
 def cursor_walks(attempts: DataFrame, now_ms: int) -> DataFrame:
     """Follow each recorded backfill from its first page to its last, and say how it ended.
 
@@ -87,7 +106,7 @@ def cursor_walks(attempts: DataFrame, now_ms: int) -> DataFrame:
 
 def _first_replies(attempts: DataFrame, **facts) -> DataFrame:
     """Per page, facts about its earliest valid `reply`, or about a failed attempt if it has none."""
-    read = strict_json.computed_once(no_reply=~strict_json.is_valid(F.col("reply")), **facts)
+    read = computed_once(no_reply=~strict_json.is_valid(F.col("reply")), **facts)
     return (
         attempts.withColumn("reply", strict_json.parse_any(F.col("body")))
         .select("symbol", "start_ms", "attempt_id", read)

@@ -9,7 +9,7 @@ from ticklake.operators import ordered
 from ticklake.operators.activity import activity_spans
 from ticklake.operators.series import in_time_order
 from ticklake.operators.stats import estimated_quantiles, served_row
-from ticklake.operators.ticks import arrival, high_water_marks, timed_ticks, trades
+from ticklake.operators.ticks import TICK_ORDER, arrival, high_water_marks, timed_ticks, trades
 
 LATENESS_LEVELS_MS = {"n_late": 0, "over_10s": 10_000, "over_15m": 900_000, "over_1d": 86_400_000}
 LAG_QUANTILES = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
@@ -138,7 +138,7 @@ def _last_known(name: str, order: Column) -> Column:
 def lateness_report(ticks: DataFrame) -> DataFrame:
     """Per symbol, how far ticks arrive behind the newest time that had arrived before them."""
     timed = ticks.where(F.col("event_time").isNotNull()).select("symbol", "seq", "event_time")
-    seen = ordered.scan_in_order(timed, [F.col("seq")], newest=ordered.running_max(F.col("event_time")))
+    seen = ordered.scan_in_order(timed, ["seq"], newest=ordered.running_max(F.col("event_time")))
     lateness = F.col("newest") - F.col("event_time")
     return seen.groupBy("symbol").agg(
         F.count("*").alias("n_ticks"),
@@ -168,14 +168,14 @@ def price_outliers(ticks: DataFrame, reach: int = 5, share: float = 0.03) -> Dat
     """
     price, median = F.col("price"), F.col("local_median")
     is_outlier = (price > (1 + share) * median) | (price < (1 - share) * median)
-    slices = ordered.Slices(trades(ticks).select("seq", "symbol", "ts", "price"), ordered.time_order())
-    inside = slices.rows.withColumns(
+    slices = ordered.Slices(trades(ticks).select("seq", "symbol", "ts", "price"), TICK_ORDER)
+    inside = slices.rows().withColumns(
         {
             "local_median": _centred_median(slices.window, reach),
             "near_end": ~_has_neighbours(slices.window, 2 * reach),
         }
     )
-    ends = Window.partitionBy("symbol", F.when(~F.col("near_end"), F.col("slice"))).orderBy("ts", "seq")
+    ends = Window.partitionBy("symbol", F.when(~F.col("near_end"), F.col("slice"))).orderBy(*TICK_ORDER)
     return (
         inside.where(F.col("near_end") | is_outlier)
         .withColumn("local_median", F.coalesce(median, _centred_median(ends, reach)))

@@ -8,6 +8,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ticklake.folders import materialize
 from ticklake.functions.amounts import finite, is_finite, is_positive, sample_deviation
 from ticklake.functions.clock import DAY, MICROS_PER_SECOND, cut_div, date_label, floor_div, instant, utc_day
 from ticklake.operators import ordered
@@ -34,17 +35,6 @@ def _timed_prices(ticks: DataFrame) -> DataFrame:
     return ticks.where(F.col("ts").isNotNull() & is_finite(F.col("price")))
 
 
-def symbol_stats(silver: DataFrame, updated_at: datetime) -> DataFrame:
-    """A Gold row per symbol: measures over all its history, labelled with the date of its latest tick."""
-    return (
-        silver.groupBy("symbol")
-        .agg(date_label(F.max("ts")).alias("stat_date"), *_price_measures())
-        .where(F.col("stat_date").isNotNull())
-        .select("stat_date", "symbol", "high_price", "low_price", "avg_price", "volatility")
-        .withColumn("updated_at", instant(updated_at))
-    )
-
-
 def running_stats(ticks: DataFrame) -> DataFrame:
     """Gold's measures over raw ticks with a time and a price, repeats included. Batch or streaming."""
     return (
@@ -75,44 +65,52 @@ def latest_stats(gold: DataFrame) -> DataFrame:
     )
 
 
-def cumulative_stats(silver: DataFrame) -> DataFrame:
-    """Gold's measures as they stood at the end of every day on which a symbol has a row.
-
-    Each day is reduced to its count, mean and squared deviations, and the days are then accumulated.
-    Means are taken relative to the symbol's first, so a small spread at a high price does not cancel.
-    """
+def day_moments(silver: DataFrame) -> DataFrame:
+    """Per symbol and UTC day, all that Gold needs to know of its prices. Untimed rows have a null day."""
     price = finite(F.col("price"))
-    days = (
-        silver.where(F.col("ts").isNotNull())
-        .groupBy("symbol", utc_day("ts").alias("day"))
-        .agg(
-            F.count(price).alias("n"),
-            F.max(price).alias("high"),
-            F.min(price).alias("low"),
-            F.avg(price).alias("mean"),
-            F.var_pop(price).alias("variance"),
-        )
+    return silver.groupBy("symbol", utc_day("ts").alias("day")).agg(
+        F.count(price).alias("n"),
+        F.max(price).alias("high"),
+        F.min(price).alias("low"),
+        F.avg(price).alias("mean"),
+        F.var_pop(price).alias("variance"),
     )
-    so_far = Window.partitionBy("symbol").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
-    n, offset = F.col("n"), F.col("mean") - F.col("origin")
-    totals = days.withColumn("origin", F.first("mean", ignorenulls=True).over(so_far)).select(
-        F.col("day").cast("string").alias("stat_date"),
-        "symbol",
-        F.sum(n).over(so_far).alias("n_prices"),
-        F.max("high").over(so_far).alias("high_price"),
-        F.min("low").over(so_far).alias("low_price"),
-        F.sum(n * F.col("mean")).over(so_far).alias("total"),
-        F.sum(n * offset).over(so_far).alias("offsets"),
-        F.sum(n * (F.col("variance") + offset * offset)).over(so_far).alias("squares"),
-    )
-    count = F.col("n_prices")
-    deviation = F.sqrt(F.greatest(F.col("squares") - F.pow("offsets", 2) / count, F.lit(0.0)) / (count - 1))
-    return totals.withColumns(
+
+
+def cumulative_stats(days: DataFrame) -> DataFrame:
+    """Gold's measures as they stood at the end of each day of `day_moments`; a null day counts for all.
+
+    Each day adds its own squared deviations and those of its mean from the mean before it (Chan, Golub
+    and LeVeque, 1983). Nothing large is subtracted, so a small spread at a high price stays exact.
+    `is_latest` marks a symbol's last day.
+    """
+    by_day = Window.partitionBy("symbol").orderBy("day")
+    before, so_far = (by_day.rowsBetween(Window.unboundedPreceding, last) for last in (-1, 0))
+    n, mean, count = F.col("n"), F.col("mean"), F.col("n_prices")
+    totals = days.withColumns(
         {
-            "avg_price": F.try_divide("total", count),
-            "volatility": F.when(F.col("high_price") > F.col("low_price"), deviation).when(count > 1, 0.0),
+            "n_prices": F.sum(n).over(so_far),
+            "high_price": F.max("high").over(so_far),
+            "low_price": F.min("low").over(so_far),
+            "avg_price": F.try_divide(F.sum(n * mean).over(so_far), F.sum(n).over(so_far)),
+            "shift": mean - F.try_divide(F.sum(n * mean).over(before), F.sum(n).over(before)),
+            "is_latest": F.lead("day").over(by_day).isNull(),
         }
-    ).drop("total", "offsets", "squares")
+    )
+    between_means = F.coalesce(F.pow("shift", 2) * F.try_divide(count - n, count), F.lit(0.0))
+    deviation = F.sqrt(F.sum(n * (F.col("variance") + between_means)).over(so_far) / (count - 1))
+    volatility = F.when(F.col("high_price") > F.col("low_price"), deviation).when(count > 1, 0.0)
+    return (
+        totals.withColumns({"stat_date": F.col("day").cast("string"), "volatility": volatility})
+        .where(F.col("stat_date").isNotNull())
+        .select("stat_date", "symbol", "n_prices", "high_price", "low_price", "avg_price", "volatility", "is_latest")
+    )
+
+
+def symbol_stats(days: DataFrame, updated_at: datetime) -> DataFrame:
+    """A Gold row per symbol of `day_moments`: measures over all its history, labelled with its latest date."""
+    latest = cumulative_stats(days).where("is_latest").drop("is_latest", "n_prices")
+    return latest.withColumn("updated_at", instant(updated_at))
 
 
 def daily_stats(silver: DataFrame) -> DataFrame:
@@ -123,24 +121,22 @@ def daily_stats(silver: DataFrame) -> DataFrame:
     """
     prices = _timed_prices(silver).withColumn("day", utc_day("ts"))
     margin = 3 / RANK_ACCURACY
-    brackets = prices.groupBy("symbol", "day").agg(
-        F.percentile_approx("price", [0.5 - margin, 0.5 + margin], RANK_ACCURACY).alias("bracket")
+    days = materialize(
+        prices.groupBy("symbol", "day").agg(
+            F.count("*").alias("n_prices"),
+            F.min_by("price", "ts").alias("open"),
+            F.max_by("price", "ts").alias("close"),
+            *_price_measures(),
+            *estimated_quantiles("price", {"floor": 0.5 - margin, "ceiling": 0.5 + margin}),
+        )
     )
-    bounds = brackets.selectExpr("symbol", "day", "bracket[0] AS floor", "bracket[1] AS ceiling")
     levels = (
-        join_lookup(prices, bounds, key=["symbol", "day"])
+        join_lookup(prices, days.select("symbol", "day", "floor", "ceiling"), key=["symbol", "day"])
         .groupBy("symbol", "day", F.least(F.greatest("price", "floor"), "ceiling").alias("level"))
         .agg(F.count("*").alias("n"))
     )
-    measures = prices.groupBy("symbol", "day").agg(
-        F.count("*").alias("n_prices"),
-        F.min_by("price", "ts").alias("open"),
-        F.max_by("price", "ts").alias("close"),
-        *_price_measures(),
-    )
-    return measures.join(_medians(levels), ["symbol", "day"]).select(
-        *measures.columns[:-1], "median_price", "volatility"
-    )
+    measures = ["n_prices", "open", "close", "high_price", "low_price", "avg_price", "median_price", "volatility"]
+    return days.join(_medians(levels), ["symbol", "day"]).select("symbol", "day", *measures)
 
 
 def _medians(levels: DataFrame) -> DataFrame:
@@ -162,7 +158,7 @@ def time_weighted_prices(ticks: DataFrame) -> DataFrame:
     day_micros = DAY * MICROS_PER_SECOND
     prices = trades(ticks).select("symbol", "seq", "price", F.unix_micros("ts").alias("until"))
     held = F.struct("price", F.col("until").alias("since"))
-    spans = ordered.scan_in_order(prices, [F.col("until"), F.col("seq")], held=ordered.previous(held))
+    spans = ordered.scan_in_order(prices, ["until", "seq"], held=ordered.previous(held))
     since, until, day = F.col("held.since"), F.col("until"), F.col("day")
     micros = F.least(until, (day + 1) * day_micros) - F.greatest(since, day * day_micros)
     return (

@@ -27,6 +27,8 @@ def filter_symbols(rows: DataFrame, symbols: Symbols) -> DataFrame:
     """The batch or streaming rows whose symbol is exactly one of the given ones."""
     if isinstance(symbols, DataFrame):
         return join_lookup(rows, symbols.select("symbol").distinct(), how="left_semi").select(rows.columns)
+    if isinstance(symbols, str):
+        raise TypeError(f"give a list of symbols, not the single text {symbols!r}")
     return rows.where(F.col("symbol").isin(list(symbols)))
 
 
@@ -37,6 +39,28 @@ def only_watched(rows: DataFrame, watchlist: Symbols) -> DataFrame:
     return filter_symbols(rows, [entry.upper() for entry in watchlist])
 
 
+def watchlist_coverage(ticks: DataFrame, watched: DataFrame) -> DataFrame:
+    """What becomes of each symbol that is on the topic or on the watchlist.
+
+    A watched one is 'landed' or, without ticks, 'silent'. The others are dropped: as 'misspelt' if only case
+    or padding keeps them from the watched symbol that was `meant`, and else as 'unwatched'.
+    """
+    seen = ticks.where(F.col("symbol").isNotNull()).groupBy("symbol").agg(F.count("*").alias("n_records"))
+    is_watched, n_records = F.col("is_watched").isNotNull(), F.coalesce("n_records", F.lit(0))
+    status = (
+        F.when(is_watched & (n_records > 0), "landed")
+        .when(is_watched, "silent")
+        .when(F.col("meant").isNotNull(), "misspelt")
+        .otherwise("unwatched")
+    )
+    tidied = F.when(~is_watched, F.upper(F.trim("symbol")))
+    return (
+        seen.join(watched.withColumn("is_watched", F.lit(True)), "symbol", "full")
+        .join(watched.selectExpr("symbol AS meant"), tidied == F.col("meant"), "left")
+        .select("symbol", status.alias("status"), "meant", n_records.alias("n_records"))
+    )
+
+
 def symbol_names(watched: DataFrame) -> DataFrame:
     """Each storage symbol with the feed channel that carries its trades."""
     return watched.select("symbol", channel_name(F.col("symbol")).alias("channel"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ticklake.functions.amounts import finite, is_positive
 from ticklake.operators import ordered
 
+TICK_ORDER = ("ts", "seq")
 SILVER_COLUMNS = ("ts", "price", "volume", "symbol")
 
 _BEFORE_ANY_SEQ = -(2**63)
@@ -18,7 +19,7 @@ _BEFORE_ANY_SEQ = -(2**63)
 
 def tick_order() -> Column:
     """A value that sorts a symbol's ticks, for `min_by` and `max_by`."""
-    return F.struct("ts", "seq")
+    return F.struct(*TICK_ORDER)
 
 
 def arrival() -> Column:
@@ -42,9 +43,14 @@ def trades(ticks: DataFrame) -> DataFrame:
     return ticks.where(F.col("ts").isNotNull() & is_positive(F.col("price"))).withColumn("volume", volume)
 
 
-def silver_columns(ticks: DataFrame) -> DataFrame:
+def finite_amounts(ticks: DataFrame) -> DataFrame:
+    """The ticks with every price and volume that is not finite turned into null."""
+    return ticks.withColumns({name: finite(F.col(name)) for name in _amount_columns(ticks)})
+
+
+def silver_columns(ticks: DataFrame, *extra: str) -> DataFrame:
     """Whichever of Silver's columns the ticks have, in Silver's order."""
-    return ticks.select([name for name in SILVER_COLUMNS if name in ticks.columns])
+    return ticks.select(*(name for name in SILVER_COLUMNS if name in ticks.columns), *extra)
 
 
 def dedup_ticks(ticks: DataFrame) -> DataFrame:
@@ -52,9 +58,8 @@ def dedup_ticks(ticks: DataFrame) -> DataFrame:
 
     A missing time counts as one instant. Copies collapse before the shuffle, however many there are.
     """
-    amounts = [name for name in ("price", "volume") if name in ticks.columns]
-    firsts = [finite(F.min_by(name, arrival())).alias(name) for name in amounts]
-    return silver_columns(ticks.groupBy("symbol", "ts").agg(F.count("*"), *firsts))
+    firsts = (F.min_by(name, arrival()).alias(name) for name in _amount_columns(ticks))
+    return finite_amounts(silver_columns(ticks.groupBy("symbol", "ts").agg(F.count("*"), *firsts)))
 
 
 def high_water_marks(ticks: DataFrame) -> DataFrame:
@@ -64,8 +69,8 @@ def high_water_marks(ticks: DataFrame) -> DataFrame:
 
 def sort_by_time(ticks: DataFrame) -> DataFrame:
     """Ticks sorted by symbol and tick order, untimed ones last, and numbered per symbol as `row_no`."""
-    order = [F.col("ts").isNull(), *ordered.time_order()]
-    return ordered.scan_in_order(ticks, order, row_no=ordered.row_number())
+    marked = ticks.withColumn("is_untimed", F.col("ts").isNull())
+    return ordered.scan_in_order(marked, ["is_untimed", *TICK_ORDER], row_no=ordered.row_number()).drop("is_untimed")
 
 
 def unstored_ticks(ticks: DataFrame, stored: DataFrame) -> DataFrame:
@@ -85,3 +90,7 @@ def unstored_ticks(ticks: DataFrame, stored: DataFrame) -> DataFrame:
         .where(~F.col("is_stored"))
         .select("seq", "symbol", "price", "volume", "event_time")
     )
+
+
+def _amount_columns(ticks: DataFrame) -> list[str]:
+    return [name for name in ("price", "volume") if name in ticks.columns]

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ticklake.functions.clock import QUARTER_HOUR, epoch_ms
 from ticklake.jobs import backfill, end_to_end
-from ticklake.operators import bars, quality
-from ticklake.operators.backfill import backfill_pages, cursor_walks, resume_points, stale_symbols
+from ticklake.operators import bars, paging, quality
 from ticklake.operators.symbols import watched_symbols
 from ticklake.operators.ticks import high_water_marks
 from ticklake.plans import sql
@@ -19,7 +18,7 @@ def backfill_resume_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each watched symbol's history reaches, and whether it needs a backfill."""
     data = Snapshot(spark, data_dir)
     watched = watched_symbols(spark, data.table("watchlist"))
-    return resume_points(watched, high_water_marks(data.bronze()), epoch_ms(SNAPSHOT_TIME))
+    return paging.resume_points(watched, high_water_marks(data.bronze()), epoch_ms(SNAPSHOT_TIME))
 
 
 BACKFILL_RESUME_POINTS_SQL = f"""
@@ -32,7 +31,8 @@ FROM watched LEFT JOIN raw USING (symbol) GROUP BY symbol"""
 
 def backfill_page_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requests that would close every watched symbol's trailing gap."""
-    return backfill_pages(stale_symbols(backfill_resume_points(spark, data_dir)), epoch_ms(SNAPSHOT_TIME))
+    gaps = paging.stale_symbols(backfill_resume_points(spark, data_dir))
+    return paging.backfill_pages(gaps, epoch_ms(SNAPSHOT_TIME))
 
 
 BACKFILL_PAGE_PLAN_SQL = f"""
@@ -153,9 +153,39 @@ FROM closes c LEFT JOIN trades t ON c.symbol = t.symbol AND {sql.bucket(60, "bar
 GROUP BY 1, 2, 3"""
 
 
+def revised_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bars that the exchange later gave other values for, so that the stored ones may be unfinished."""
+    return bars.revised_bars(Snapshot(spark, data_dir).table("kline_pages"))
+
+
+REVISED_BARS_SQL = f"""
+WITH {sql.BARS}
+SELECT symbol, ts, count(*) AS n_fetches,
+       first(price ORDER BY attempt_id, bar_no) AS first_close, last(price ORDER BY attempt_id, bar_no) AS last_close,
+       first(volume ORDER BY attempt_id, bar_no) AS first_volume,
+       last(volume ORDER BY attempt_id, bar_no) AS last_volume
+FROM bars GROUP BY ALL HAVING [first_close, first_volume] IS DISTINCT FROM [last_close, last_volume]"""
+
+
+def fetch_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often requests for each symbol's bars fail, and whether retries make up for it."""
+    return paging.fetch_reliability(Snapshot(spark, data_dir).table("kline_pages"))
+
+
+FETCH_RELIABILITY_SQL = f"""
+WITH {sql.BARS}, pages AS (
+    SELECT symbol, list(reply IS NOT NULL ORDER BY attempt_id) AS answers FROM attempts GROUP BY symbol, start_ms
+)
+SELECT symbol, count(*) AS n_pages, sum(len(answers))::BIGINT AS n_attempts,
+       sum(len([answer FOR answer IN answers IF NOT answer]))::BIGINT AS n_failed,
+       count(*) FILTER (list_position(answers, true) > 1) AS pages_saved,
+       count(*) FILTER (NOT list_contains(answers, true)) AS pages_lost
+FROM pages GROUP BY symbol"""
+
+
 def backfill_cursor_walk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each recorded backfill followed from page to page, exposing those that stopped without a word."""
-    return cursor_walks(Snapshot(spark, data_dir).table("kline_pages"), epoch_ms(SNAPSHOT_TIME))
+    return paging.cursor_walks(Snapshot(spark, data_dir).table("kline_pages"), epoch_ms(SNAPSHOT_TIME))
 
 
 BACKFILL_CURSOR_WALK_SQL = f"""

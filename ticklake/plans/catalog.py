@@ -16,6 +16,7 @@ from ticklake.plans import (
     market,
     overlays,
     price_stats,
+    services,
     traffic,
 )
 
@@ -33,6 +34,7 @@ MODULES = (
     overlays,
     market,
     learning,
+    services,
 )
 
 

@@ -84,7 +84,7 @@ FROM bronze GROUP BY ALL"""
 
 def candles_all_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table of gap-free candles for all five chart intervals."""
-    stored = charts.precompute_candles(Snapshot(spark, data_dir).lake())
+    stored = charts.store_candles(Snapshot(spark, data_dir).lake())
     return stored.select("symbol", "interval_label", "time", *candles.PRICES)
 
 
@@ -126,7 +126,7 @@ def refresh_candles_after_late_ticks(spark: SparkSession, data_dir: str) -> Data
     """The stored 15-minute candles that the topic's new and late ticks insert or update."""
     data = Snapshot(spark, data_dir)
     lake = data.lake("bronze_ticks")
-    charts.store_candles(lake, "15m")
+    charts.store_candles(lake, ["15m"])
     return charts.refresh_candles(lake, feed.quotes(data.table("topic_records")), "15m")
 
 

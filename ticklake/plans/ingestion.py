@@ -61,6 +61,42 @@ def decode_topic_records(spark: SparkSession, data_dir: str) -> DataFrame:
 DECODE_TOPIC_RECORDS_SQL = f"WITH {sql.TOPIC} SELECT * FROM decoded"
 
 
+def topic_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine the topic records that give no live price, each with the first reason that applies."""
+    data = Snapshot(spark, data_dir)
+    return upkeep.quarantine_records(data.empty_lake(), data.table("topic_records")).drop("payload")
+
+
+TOPIC_REJECTS_SQL = f"""
+WITH {sql.TOPIC}
+SELECT seq,
+       CASE WHEN symbol IS NULL AND coalesce(price, volume, event_time) IS NULL THEN 'unreadable'
+            WHEN coalesce(symbol, '') = '' THEN 'no_symbol'
+            WHEN isfinite(price) THEN 'no_time' ELSE 'no_price' END AS reason,
+       symbol, sent_at
+FROM decoded JOIN topic_records USING (seq) ANTI JOIN quotes USING (seq)"""
+
+
+def watchlist_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which watched symbols are silent, and which symbols on the topic never reach Bronze and why."""
+    data = Snapshot(spark, data_dir)
+    watched = symbols.watched_symbols(spark, data.table("watchlist"))
+    return symbols.watchlist_coverage(feed.decode_ticks(data.table("topic_records")), watched)
+
+
+WATCHLIST_AUDIT_SQL = f"""
+WITH {sql.WATCHED}, {sql.TOPIC}, counted AS (
+    SELECT symbol, count(seq) AS n_records FROM decoded FULL JOIN watched USING (symbol)
+    WHERE symbol IS NOT NULL GROUP BY symbol
+), judged AS (
+    SELECT *, CASE WHEN {sql.IS_WATCHED} THEN if(n_records > 0, 'landed', 'silent')
+                   WHEN upper(trim(symbol, ' ')) IN (FROM watched) THEN 'misspelt' ELSE 'unwatched' END AS status
+    FROM counted
+)
+SELECT symbol, status, CASE WHEN status = 'misspelt' THEN upper(trim(symbol, ' ')) END AS meant, n_records
+FROM judged"""
+
+
 def land_topic_in_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze after the stream job has landed the watched symbols' topic records in it."""
     data = Snapshot(spark, data_dir)

@@ -1,19 +1,16 @@
 """Queries on the lake's layers: Bronze to Silver to Gold, and what is served from them."""
 
-import uuid
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ticklake.folders import materialize
 from ticklake.jobs import compaction, upkeep
 from ticklake.operators import feed
 from ticklake.operators.symbols import only_watched
 from ticklake.plans import sql
-from ticklake.sources.database import DatabaseGold
-from ticklake.sources.folders import materialize
 from ticklake.sources.snapshot import SNAPSHOT_TIME, Snapshot
 
-DATABASE_URL_SETTING = "spark.ticklake.jdbcUrl"
-
 
 def ticks_in_time_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's whole raw history, exported in time order and numbered for replay."""
@@ -41,7 +38,7 @@ def incremental_silver_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the topic's ticks into a stored Silver, and report on each symbol and day that they touch."""
     data = Snapshot(spark, data_dir)
     lake = data.lake()
-    compaction.compact_to_silver(lake)
+    lake.silver.rebuild(lake.bronze.read())
     arrived = only_watched(feed.quotes(data.table("topic_records")), data.table("watchlist"))
     return compaction.merge_into_silver(lake, materialize(arrived))
 
@@ -78,21 +75,29 @@ WITH {sql.BRONZE}, fresh AS (
 SELECT * FROM fresh UNION ALL SELECT * FROM daily_stats ANTI JOIN fresh USING (stat_date, symbol)"""
 
 
-def publish_gold_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The nightly job with Gold in a new table of a relational database, read back from there.
+def incremental_gold_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The statistics served once the topic's ticks have been merged into a compacted lake.
 
-    The session's `spark.ticklake.jdbcUrl` names the database. Without it, an in-memory Derby database
-    is used, which only a local session can share with its tasks.
+    Only the days that those ticks fall on are read again, yet the statistics cover all history.
     """
     data = Snapshot(spark, data_dir)
-    url = spark.conf.get(DATABASE_URL_SETTING, "jdbc:derby:memory:ticklake;create=true")
-    gold = DatabaseGold(spark, url, f"daily_stats_{uuid.uuid4().hex[:8]}")
-    gold.upsert(data.table("daily_stats"))
-    compaction.compact(data.lake(), SNAPSHOT_TIME, gold)
-    return gold.read()
+    lake = data.lake()
+    compaction.compact(lake, SNAPSHOT_TIME - timedelta(hours=1))
+    arrived = only_watched(feed.quotes(data.table("topic_records")), data.table("watchlist"))
+    compaction.compact_arrivals(lake, materialize(arrived), SNAPSHOT_TIME)
+    return compaction.served_stats(lake.gold)
 
 
-PUBLISH_GOLD_TO_DATABASE_SQL = NIGHTLY_COMPACTION_TO_GOLD_SQL
+INCREMENTAL_GOLD_UPDATE_SQL = f"""
+WITH {sql.BRONZE}, {sql.TOPIC}, merged AS (
+    SELECT symbol, ts, price FROM silver
+    UNION ALL
+    SELECT symbol, ts, min_by(price, seq) FROM quotes ANTI JOIN silver USING (symbol, ts)
+    WHERE ts IS NOT NULL AND {sql.IS_WATCHED} GROUP BY ALL
+)
+SELECT symbol, stat_date, high_price AS high, low_price AS low, avg_price AS avg, volatility
+FROM (SELECT symbol, {sql.day("max(ts)")}::VARCHAR AS stat_date, {sql.PRICE_MEASURES} FROM merged GROUP BY 1)
+WHERE stat_date IS NOT NULL"""
 
 
 def rebuild_gold_history(spark: SparkSession, data_dir: str) -> DataFrame:

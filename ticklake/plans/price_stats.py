@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ticklake.folders import materialize
 from ticklake.operators import stats
 from ticklake.operators.ticks import dedup_ticks
 from ticklake.plans import sql
-from ticklake.sources.folders import materialize
 from ticklake.sources.snapshot import Snapshot
 
 

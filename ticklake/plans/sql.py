@@ -129,6 +129,14 @@ served AS (
     QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY updated_at DESC, stat_date DESC) = 1
 )"""
 
+CALLS = """
+calls AS (
+    SELECT DISTINCT request_id, symbol, requested_at,
+           CASE interval_label WHEN '1m' THEN 60 WHEN '1h' THEN 3600 WHEN '4h' THEN 14400
+                               WHEN '1d' THEN 86400 ELSE 900 END AS step
+    FROM history_requests
+)"""
+
 FIRST_PRICE = "first(price ORDER BY ts, seq NULLS FIRST) FILTER (price IS NOT NULL)"
 LAST_PRICE = "last(price ORDER BY ts, seq NULLS FIRST) FILTER (price IS NOT NULL)"
 

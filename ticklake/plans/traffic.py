@@ -54,12 +54,7 @@ def replay_history_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 REPLAY_HISTORY_REQUESTS_SQL = f"""
-WITH {sql.BRONZE}, calls AS (
-    SELECT DISTINCT request_id, symbol, requested_at,
-           CASE interval_label WHEN '1m' THEN 60 WHEN '1h' THEN 3600 WHEN '4h' THEN 14400
-                               WHEN '1d' THEN 86400 ELSE 900 END AS step
-    FROM history_requests
-), seen AS (
+WITH {sql.BRONZE}, {sql.CALLS}, seen AS (
     SELECT request_id, step, {sql.bucket("step", "max(ts)")} AS last_time,
            {sql.bucket("step", "min(ts) FILTER (price IS NOT NULL)")} AS first_time,
            max_by(price, (ts, seq IS NOT NULL, seq)) FILTER (price IS NOT NULL) AS last_close
@@ -69,3 +64,15 @@ SELECT request_id, step AS interval_seconds, coalesce((last_time - first_time) /
        CASE WHEN n_candles > 0 THEN last_time END AS last_time,
        CASE WHEN n_candles > 0 THEN last_close END AS last_close
 FROM seen"""
+
+
+def chart_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which charts are asked for, and how many calls a cache would spare: what is worth precomputing."""
+    return requests.chart_demand(Snapshot(spark, data_dir).table("history_requests"))
+
+
+CHART_DEMAND_SQL = f"""
+WITH {sql.CALLS}
+SELECT symbol, step AS interval_seconds, count(*) AS n_requests,
+       count(DISTINCT {sql.bucket("step", "requested_at")}) AS n_builds, 1 - n_builds / n_requests AS cached_share
+FROM calls GROUP BY 1, 2"""

@@ -1,6 +1,7 @@
 """Declared schemas of everything that is read from storage or from a stream."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 WATCHLIST = "symbol string"
 FEED_MESSAGE = "seq bigint, message string, received_at timestamp"
@@ -16,22 +17,30 @@ SILVER = "ts timestamp, price double, volume double, symbol string"
 PRICE_MEASURES = "high_price double, low_price double, avg_price double, volatility double"
 GOLD = f"stat_date string, symbol string, {PRICE_MEASURES}, updated_at timestamp"
 GOLD_HISTORY = f"stat_date string, symbol string, n_prices bigint, {PRICE_MEASURES}"
+GOLD_KEY = ("stat_date", "symbol")
 RUNNING_STATS = f"symbol string, stat_date string, n_prices bigint, {PRICE_MEASURES}"
+DAY_MOMENTS = "symbol string, day date, n bigint, high double, low double, mean double, variance double"
 
 CANDLE = "symbol string, time bigint, open double, high double, low double, close double"
 LATEST_PRICE = "symbol string, price double, event_time bigint"
-PRICE_ALERT = (
-    "seq bigint, symbol string, event_time bigint, price double, previous_price double, direction string"
-)
+PRICE_ALERT = "seq bigint, symbol string, event_time bigint, price double, previous_price double, direction string"
+
+# Summaries of the ticks in a time bucket, which can be merged with summaries of other ticks.
+_BUCKET_PRICES = "symbol string, time bigint, high double, low double, close double"
+PRICE_BUCKET = f"{_BUCKET_PRICES}, n_rows bigint, closed_at struct<ts timestamp, seq bigint>"
+STORED_BUCKET = f"{_BUCKET_PRICES}, closed_at struct<ts timestamp, is_later boolean, seq bigint>"
+VOLUME_BUCKET = "symbol string, time bigint, n_rows bigint, volume double, turnover double"
+ACTIVITY_SPAN = "symbol string, time bigint, first_ts timestamp, last_ts timestamp, n_ticks bigint"
 
 HISTORY_REQUEST = "request_id bigint, symbol string, interval_label string, requested_at timestamp"
 CHAT_REQUEST = "request_id bigint, message string, symbol string, received_at timestamp"
+CHAT_QUESTION = "request_id bigint, symbol string, received_at timestamp"
 CHAT_LOG = (
     "log_id bigint, user_id string, symbol_context string, message string, response string, "
     "model_used string, logged_at timestamp"
 )
 
 
-def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+def no_rows(spark: SparkSession, schema: str | StructType) -> DataFrame:
     """A typed DataFrame that the optimizer knows to be empty."""
-    return spark.read.schema(schema).parquet().limit(0)
+    return spark.createDataFrame([], schema).limit(0)

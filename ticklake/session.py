@@ -1,9 +1,11 @@
 """Spark session set-up. No result depends on the session's time zone or ANSI mode."""
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# What the library relies on, in any session that has no explicit value.
 RUNTIME_DEFAULTS = {
     # Unlike Spark's default INT96, this type has min/max statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
@@ -11,6 +13,15 @@ RUNTIME_DEFAULTS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
+SESSION_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # Recording the Python call site of every column expression doubles the time that building a plan takes.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+_BYTE_UNITS = ("", "k", "m", "g", "t", "p")
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the library's defaults wherever the session has no explicit setting."""
@@ -22,14 +33,24 @@ def configure(spark: SparkSession) -> SparkSession:
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session that shows times in UTC. Without `master`, spark-submit decides."""
-    builder = SparkSession.builder.appName("ticklake").config(
-        map={"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false", **(settings or {})}
-    )
+    builder = SparkSession.builder.appName("ticklake").config(map={**SESSION_DEFAULTS, **(settings or {})})
     if master:
         builder = builder.master(master)
     return configure(builder.getOrCreate())
 
 
+def is_one_machine(spark: SparkSession) -> bool:
+    """Whether all of the session's tasks run on the machine that started it."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """The number of partitions that the session gives a shuffle before adaptive coalescing."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that the session allows a broadcast to have; negative if it allows none."""
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)(?:i?b)?", setting).groups()
+    return int(number) * 1024 ** _BYTE_UNITS.index(unit)

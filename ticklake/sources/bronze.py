@@ -1,70 +1,60 @@
 """Bronze: the raw, append-only tick history.
 
-Rows lie in one of a fixed number of shard folders, chosen by their symbol. Reading one symbol opens
-only its shard and skips the row groups without it, while a write makes a bounded number of files
-however many symbols there are.
+Rows lie in shard folders, chosen by their symbol. Reading one symbol opens only its shard and skips the
+row groups without it, while a write makes a bounded number of files however many symbols there are.
+Folders also name the number of shards that they were written with, so a growing lake can raise it
+without rewriting anything.
 """
 
-import zlib
 from collections.abc import Sequence
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from ticklake import schemas
+from ticklake import folders, schemas
 from ticklake.operators.symbols import Symbols, filter_symbols
 from ticklake.operators.ticks import union_bronze
-from ticklake.sources import folders
-from ticklake.sources.history_files import read_history
 from ticklake.sources.tables import Table
 
-# Part of the stored layout: a lake cannot be read by symbol with another number than it was written with.
-SHARDS = 32
+DEFAULT_SHARDS = 16
 
-_SHARDED = f"{schemas.BRONZE}, shard int"
-
-
-def shard_of(symbol: str) -> int:
-    """The shard that holds a symbol's rows."""
-    return zlib.crc32(symbol.encode()) % SHARDS
-
-
-def _shard_column() -> Column:
-    return (F.crc32(F.col("symbol").cast("binary")) % SHARDS).cast("int")
+_SHARD_FOLDERS = ["shards", "shard"]
+_SHARDED = f"{schemas.BRONZE}, shards int, shard int"
 
 
 class BronzeArea(Table):
     """The part of Bronze that one batch job appends to."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str = _SHARDED):
-        super().__init__(spark, path, schema, partition_by=["shard"], skip_unreadable=True)
+    def __init__(self, spark: SparkSession, path: str, shards: int, schema: str = _SHARDED):
+        super().__init__(spark, path, schema, partition_by=_SHARD_FOLDERS, skip_unreadable=True)
+        self._shards = shards
 
     def append(self, rows: DataFrame, tag: str = "") -> DataFrame:
         """Add ticks. Rebalancing gives a shard few files and still spreads a hot one over many tasks."""
-        sharded = rows.withColumn("shard", _shard_column()).hint("rebalance", "shard")
-        return super().append(sharded.sortWithinPartitions("shard", "symbol", "ts"), tag).drop("shard")
+        sharded = _with_shard(rows, self._shards).hint("rebalance", "shard")
+        return super().append(sharded.sortWithinPartitions(*_SHARD_FOLDERS, "symbol", "ts"), tag).select(rows.columns)
 
     def append_if_any(self, rows: DataFrame) -> DataFrame:
-        """Like `append`, but leave no trace if there are no rows. Returns the given columns."""
+        """Compute ticks once and `append` them, but leave no trace if there are none."""
         rows = folders.materialize(rows)
-        return rows if rows.isEmpty() else self.append(rows).select(rows.columns)
+        return rows if rows.isEmpty() else self.append(rows)
 
 
 class Bronze:
     """All raw history of a lake. Each writer has an area of its own, and `read` joins them up.
 
-    `adopted` names existing history that is read where it lies and never written to.
+    `adopted` is existing history that is read where it lies and never written to.
     """
 
-    def __init__(self, spark: SparkSession, path: str, adopted: Sequence[str] = ()):
+    def __init__(self, spark: SparkSession, path: str, adopted: DataFrame | None, shards: int):
         self.spark = spark
-        self.backfilled = BronzeArea(spark, f"{path}/backfill")
-        self.replayed = BronzeArea(spark, f"{path}/replay")
-        self.migrated = BronzeArea(spark, f"{path}/migrated", f"{_SHARDED}, source_file string")
+        self.backfilled = BronzeArea(spark, f"{path}/backfill", shards)
+        self.replayed = BronzeArea(spark, f"{path}/replay", shards)
+        self.migrated = BronzeArea(spark, f"{path}/migrated", shards, f"{_SHARDED}, source_file string")
         self._live = f"{path}/live"
         self._adopted = adopted
+        self._shards = shards
 
     def read(self, symbols: Symbols | None = None) -> DataFrame:
         """All ticks, or those of exactly the given symbols, each with its `origin`.
@@ -72,33 +62,37 @@ class Bronze:
         Unreadable files are skipped, and a lake without history gives no rows.
         """
         areas = {"stored": self.migrated, "backfill": self.backfilled, "replay": self.replayed}
-        parts = [("stored", self._adopted_rows)]
+        parts = [] if self._adopted is None else [("stored", self._adopted)]
         parts += [(origin, area.read()) for origin, area in areas.items() if area.exists()]
         parts += [("live", self._landed(run)) for run in folders.child_names(self.spark, self._live)]
-        ticks = union_bronze(
-            *(_in_shards(rows, symbols).withColumn("origin", F.lit(origin)) for origin, rows in parts)
-        ).drop("shard", "source_file")
+        blank = schemas.no_rows(self.spark, f"{schemas.BRONZE}, origin string")
+        labelled = (_in_shards(rows, symbols).withColumn("origin", F.lit(origin)) for origin, rows in parts)
+        ticks = union_bronze(blank, *labelled).select(blank.columns)
         return ticks if symbols is None else filter_symbols(ticks, symbols)
 
     def stream_writer(self, ticks: DataFrame, run: str) -> DataStreamWriter:
         """An exactly-once sink for a tick stream. It needs no shuffle, so a hot symbol slows nothing."""
         return (
-            ticks.withColumn("shard", _shard_column())
+            _with_shard(ticks, self._shards)
             .writeStream.format("parquet")
-            .partitionBy("shard")
+            .partitionBy(*_SHARD_FOLDERS)
             .option("path", f"{self._live}/{run}")
         )
 
-    @cached_property
-    def _adopted_rows(self) -> DataFrame:
-        return read_history(self.spark, self._adopted)
-
     def _landed(self, run: str) -> DataFrame:
         reader = self.spark.read.schema(_SHARDED).option("ignoreCorruptFiles", True)
         return reader.parquet(f"{self._live}/{run}")
 
 
+def _shard_of(symbol: Column) -> Column:
+    return (F.crc32(symbol.cast("binary")) % F.col("shards")).cast("int")
+
+
+def _with_shard(ticks: DataFrame, shards: int) -> DataFrame:
+    return ticks.withColumn("shards", F.lit(shards)).withColumn("shard", _shard_of(F.col("symbol")))
+
+
 def _in_shards(rows: DataFrame, symbols: Symbols | None) -> DataFrame:
     if "shard" in rows.columns and isinstance(symbols, Sequence):
-        return rows.where(F.col("shard").isin({shard_of(symbol) for symbol in symbols}))
+        return rows.where(F.col("shard").isin([_shard_of(F.lit(symbol)) for symbol in symbols]))
     return rows

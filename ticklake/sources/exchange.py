@@ -6,7 +6,6 @@ symbol's `resume_ms`.
 
 import json
 import logging
-import time
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from urllib.parse import urlencode
@@ -16,9 +15,10 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticklake.operators.backfill import BARS_PER_PAGE, PAGE_MS, backfill_pages
+from ticklake.folders import materialize
 from ticklake.operators.lookup import join_lookup
-from ticklake.sources.folders import materialize
+from ticklake.operators.paging import BARS_PER_PAGE, PAGE_MS, backfill_pages
+from ticklake.sources.retries import Retries
 
 log = logging.getLogger(__name__)
 
@@ -42,13 +42,12 @@ class RecordedPages:
 class ExchangePages:
     """Pages requested from executors with `fetch(symbol, start_ms)`, which returns the reply's text.
 
-    At most `connections` requests run at once. A request that raises or returns no JSON is tried
-    `tries` times in all, with a pause that doubles; after that its page has no body.
+    At most `connections` requests run at once. A request that raises or returns no JSON is repeated
+    according to `retries`; after that its page has no body.
     """
 
     fetch: Fetch
-    tries: int = 4
-    pause_seconds: float = 0.5
+    retries: Retries = Retries()
     connections: int = 8
 
     def attempts(self, gaps: DataFrame, now_ms: int) -> DataFrame:
@@ -70,16 +69,16 @@ class ExchangePages:
                 yield pd.DataFrame([page | {"body": self._request(page["symbol"], page["start_ms"])}])
 
     def _request(self, symbol: str, start_ms: int) -> str | None:
-        for attempt in range(self.tries):
-            if attempt:
-                time.sleep(self.pause_seconds * 2 ** (attempt - 1))
-            try:
-                body = self.fetch(symbol, start_ms)
-                json.loads(body)
-                return body
-            except Exception as error:
-                log.warning("try %d for %s at %d failed: %r", attempt + 1, symbol, start_ms, error)
-        return None
+        def valid_reply() -> str:
+            body = self.fetch(symbol, start_ms)
+            json.loads(body)
+            return body
+
+        try:
+            return self.retries.call(valid_reply)
+        except Exception as error:
+            log.warning("no page for %s at %d: %r", symbol, start_ms, error)
+            return None
 
 
 PageSource = RecordedPages | ExchangePages

@@ -7,26 +7,31 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticklake import schemas
+from ticklake import folders, schemas
 from ticklake.functions.clock import floor_div
-from ticklake.sources import folders
 
 log = logging.getLogger(__name__)
 
 
-def read_history(spark: SparkSession, locations: Sequence[str], file_names: str = "*") -> DataFrame:
+def scan_history(spark: SparkSession, locations: Sequence[str], file_names: str = "*") -> DataFrame:
     """Bronze rows, each with its `source_file`, from folders, single files and missing paths alike.
 
-    Columns are aligned by name, and the time column may be called `ts` or `timestamp`. Damaged files
-    are skipped. Spark takes a file with nanosecond times, as pandas writes them, for a damaged one, so
-    the files that give no rows are read a second time with their times as plain integers.
+    Columns are aligned by name, and the time column may be called `ts` or `timestamp`. Files that Spark
+    cannot read are skipped. That includes files with nanosecond times, for which there is `read_history`.
     """
-    present = [folders.literal_path(path) for path in locations if folders.exists(spark, path)]
+    present = [_pattern(spark, path) for path in locations if folders.exists(spark, path)]
     if not present:
         return schemas.no_rows(spark, f"{schemas.BRONZE}, source_file string")
-    options = {"recursiveFileLookup": True, "pathGlobFilter": file_names}
-    paths = [_beneath_sink_log(spark, path) for path in present]
-    rows = _scan(spark, paths, "timestamp", **options)
+    return _scan(spark, present, "timestamp", recursiveFileLookup=True, pathGlobFilter=file_names)
+
+
+def read_history(spark: SparkSession, locations: Sequence[str], file_names: str = "*") -> DataFrame:
+    """Like `scan_history`, but also reads files with nanosecond times, as pandas writes them.
+
+    That costs a pass over the time column. The files that give no rows in it are read a second time,
+    with their times as plain integers.
+    """
+    rows = scan_history(spark, locations, file_names)
     unread = _files_without_rows(rows)
     if not unread:
         return rows
@@ -35,9 +40,10 @@ def read_history(spark: SparkSession, locations: Sequence[str], file_names: str
     return rows.unionByName(in_nanoseconds.withColumn("ts", F.timestamp_micros(floor_div(F.col("ts"), 1000))))
 
 
-def _beneath_sink_log(spark: SparkSession, path: str) -> str:
-    """A stream sink's log hides files that others put beside its own; a pattern sees them all."""
-    return f"{path}/[^_.]*" if folders.exists(spark, f"{path}/_spark_metadata") else path
+def _pattern(spark: SparkSession, path: str) -> str:
+    """A stream sink's log hides files that others put beside its own; a wildcard sees them all."""
+    has_sink_log = folders.exists(spark, f"{path}/_spark_metadata")
+    return folders.literal_path(path) + ("/[^_.]*" if has_sink_log else "")
 
 
 def _scan(spark: SparkSession, paths: Sequence[str], time_type: str, **options) -> DataFrame:
@@ -55,7 +61,7 @@ def _scan(spark: SparkSession, paths: Sequence[str], time_type: str, **options)
 
 
 def _files_without_rows(rows: DataFrame) -> list[str]:
-    """Scan only the time column. What comes back is a part of the file list that Spark already holds."""
+    """Only file names come back from the executors, and Spark's own listing holds all of those already."""
     times_per_file = rows.groupBy("source_file").agg(F.count("ts"))
     read = {_plain_path(file.source_file) for file in times_per_file.collect()}
     return sorted({_plain_path(uri) for uri in rows.inputFiles()} - read)

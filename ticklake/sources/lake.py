@@ -1,40 +1,41 @@
 """The layout of a lake beneath its root, which may be any URI that Spark can write to."""
 
 import uuid
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ticklake import schemas
-from ticklake.functions.clock import interval_seconds
+from ticklake import folders, schemas
+from ticklake.operators.candles import merge_buckets
 from ticklake.session import configure
-from ticklake.sources import folders
-from ticklake.sources.bronze import Bronze
+from ticklake.sources.bronze import DEFAULT_SHARDS, Bronze
 from ticklake.sources.silver import Silver
-from ticklake.sources.tables import KeyedTable, Table
-
-GOLD_KEY = ("stat_date", "symbol")
+from ticklake.sources.tables import KeyedTable, MergedTable, Table
 
 
 class Lake:
-    """The tables of one lake. `adopted` names existing history that counts as Bronze where it lies."""
+    """The tables of one lake.
+
+    `adopted` is existing history that counts as Bronze where it lies. `shards` is the number of folders
+    that new Bronze rows are spread over by symbol.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, adopted: Sequence[str] = ()):
+    def __init__(self, spark: SparkSession, root: str, adopted: DataFrame | None = None, shards: int = DEFAULT_SHARDS):
         self.spark = configure(spark)
         self.root = root = root.rstrip("/")
-        self.bronze = Bronze(spark, f"{root}/bronze", adopted)
+        self.bronze = Bronze(spark, f"{root}/bronze", adopted, shards)
         self.silver = Silver(spark, f"{root}/silver")
-        self.gold = KeyedTable(spark, f"{root}/gold/daily_stats", schemas.GOLD, GOLD_KEY)
-        self.gold_history = KeyedTable(spark, f"{root}/gold/history", schemas.GOLD_HISTORY, GOLD_KEY)
+        self.gold = KeyedTable(spark, f"{root}/gold/daily_stats", schemas.GOLD, schemas.GOLD_KEY)
+        self.gold_history = KeyedTable(spark, f"{root}/gold/history", schemas.GOLD_HISTORY, schemas.GOLD_KEY)
+        self.day_moments = KeyedTable(spark, f"{root}/gold/day_moments", schemas.DAY_MOMENTS, ("symbol", "day"))
         self.chat_log = Table(spark, f"{root}/chat_log", f"request_id bigint, {schemas.CHAT_LOG}")
-        self.all_candles = Table(
-            spark, f"{root}/candles/all", f"{schemas.CANDLE}, interval_label string", ["interval_label"]
-        )
-
-    def candles(self, interval: str) -> KeyedTable:
-        """The candles of one interval that are kept current by upserts."""
-        path = f"{self.root}/candles/{interval_seconds(interval)}s"
-        return KeyedTable(self.spark, path, schemas.CANDLE, ("symbol", "time"))
+
+    def candles(self, seconds: int) -> KeyedTable:
+        """The stored candles of one interval."""
+        return KeyedTable(self.spark, f"{self.root}/candles/{seconds}s", schemas.CANDLE, ("time", "symbol"))
+
+    def buckets(self, seconds: int) -> MergedTable:
+        """The summaries of ticks from which one interval's candles can be updated without reading Bronze."""
+        return MergedTable(self.spark, f"{self.root}/buckets/{seconds}s", schemas.STORED_BUCKET, merge_buckets)
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Make `rows` the content of a report, export or quarantine, and return them as stored."""

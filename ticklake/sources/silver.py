@@ -8,11 +8,15 @@ from pyspark.sql import functions as F
 
 from ticklake import schemas
 from ticklake.functions.clock import utc_day
+from ticklake.operators.ordered import first_in_order
+from ticklake.operators.ticks import finite_amounts, silver_columns, union_bronze
 from ticklake.sources.tables import Table
 
+_LAYOUT = ("day", "symbol", "ts")
+
 
 class Silver(Table):
-    """The deduplicated history of a lake."""
+    """The deduplicated history of a lake. Rows without a time lie in a folder of their own, after all days."""
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, f"{schemas.SILVER}, day date", partition_by=["day"])
@@ -22,15 +26,24 @@ class Silver(Table):
         rows = super().read()
         return (rows if days is None else rows.where(F.col("day").isin(list(days)))).drop("day")
 
-    def append(self, rows: DataFrame, tag: str = "") -> DataFrame:
-        """Add rows whose instants Silver does not hold yet. No stored file is rewritten."""
-        return super().append(_laid_out(rows), tag).drop("day")
+    def rebuild(self, ticks: DataFrame) -> DataFrame:
+        """Make the first tick of every symbol and instant the whole of Silver, and return it."""
+        return self.replace(_stored_form(_firsts(ticks, "seq"))).drop("day")
+
+    def extend(self, ticks: DataFrame, stored: DataFrame) -> DataFrame:
+        """Add the first tick of every instant that the `stored` rows lack, and return what was added."""
+        known = stored.select("symbol", "ts", F.lit(False).alias("is_new"))
+        candidates = union_bronze(known, ticks.withColumn("is_new", F.lit(True)))
+        return self.append(_stored_form(_firsts(candidates, "is_new", "seq").where("is_new"))).drop("day")
+
+    def _packed(self, rows: DataFrame) -> DataFrame:
+        return rows.orderBy(*_LAYOUT)
+
 
-    def replace(self, rows: DataFrame, tag: str = "") -> DataFrame:
-        """Make `rows` the whole of Silver."""
-        return super().replace(_laid_out(rows), tag).drop("day")
+def _firsts(ticks: DataFrame, *ties: str) -> DataFrame:
+    """A total order gives few, evenly sized files that do not overlap, however hot a symbol or day is."""
+    return first_in_order(ticks.withColumn("day", utc_day("ts")), _LAYOUT, ties)
 
 
-def _laid_out(rows: DataFrame) -> DataFrame:
-    """A total sort gives few, evenly sized files that do not overlap, however hot a symbol or day is."""
-    return rows.withColumn("day", utc_day("ts")).orderBy("day", "symbol", F.asc_nulls_last("ts"))
+def _stored_form(firsts: DataFrame) -> DataFrame:
+    return finite_amounts(silver_columns(firsts, "day"))

@@ -4,11 +4,12 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ticklake import schemas
+from ticklake import folders, schemas
 from ticklake.operators.ticks import union_bronze
 from ticklake.session import configure
-from ticklake.sources import folders
+from ticklake.sources.history_files import scan_history
 from ticklake.sources.lake import Lake
+from ticklake.sources.topic import folder_stream
 
 # When the snapshot was taken: "now" for the jobs that are run over it.
 SNAPSHOT_TIME = datetime(2025, 1, 8, tzinfo=UTC)
@@ -48,7 +49,7 @@ class Snapshot:
             raise FileNotFoundError(self.path(name))
         # The file source refuses the path of a single file, but takes a pattern that matches just it.
         pattern = f"{folders.literal_path(self._folder)}/{{{name}.parquet}}"
-        return self.spark.readStream.schema(TABLES[name]).parquet(pattern)
+        return folder_stream(self.spark, pattern, TABLES[name])
 
     def bronze(self) -> DataFrame:
         """Streamed and backfilled history together."""
@@ -60,5 +61,5 @@ class Snapshot:
 
     def lake(self, *history: str) -> Lake:
         """A new lake in scratch space whose Bronze starts with the named tables, or with all history."""
-        adopted = [self.path(name) for name in history or ("bronze_ticks", "bronze_backfill")]
-        return Lake(self.spark, folders.scratch_folder(self.spark), adopted)
+        paths = [self.path(name) for name in history or ("bronze_ticks", "bronze_backfill")]
+        return Lake(self.spark, folders.scratch_folder(self.spark), scan_history(self.spark, paths))

@@ -5,16 +5,36 @@ repeated doubles them. So every write here goes to a new numbered folder, which
 Spark has marked it complete. Nothing stored is changed or deleted. A table has one writer at a time.
 """
 
-import re
+import math
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from ticklake import folders
 from ticklake.schemas import no_rows
-from ticklake.sources import folders
 
-_COMMIT = re.compile(r"commit=(?P<number>\d+)-(?P<kind>append|replace)-(?P<tag>.*)")
+# How many commits a table that is added to all day may consist of before some are merged.
+MAX_COMMITS = 60
+
+
+class Commit(NamedTuple):
+    """One write. It stands in for all commits from number `first` up to its own."""
+
+    number: int
+    first: int
+    tag: str
+
+    @classmethod
+    def parse(cls, folder_name: str) -> "Commit":
+        number, first, tag = folder_name.removeprefix("commit=").split("_", 2)
+        return cls(int(number), int(first), tag)
+
+    @property
+    def folder_name(self) -> str:
+        return f"commit={self.number:010d}_{self.first}_{self.tag}"
 
 
 class Table:
@@ -36,111 +56,119 @@ class Table:
 
     def read(self) -> DataFrame:
         """The current content; no rows if nothing has been written."""
-        return self._scan(self._current()).drop("commit")
+        return self._content(self._current())
 
     def append(self, rows: DataFrame, tag: str = "") -> DataFrame:
         """Add rows, all or none, and return them as stored. `has` finds the write again by its tag."""
-        return self._write(rows, "append", tag)
+        return self._write(rows, tag)
 
     def replace(self, rows: DataFrame, tag: str = "") -> DataFrame:
         """Make `rows` the whole content, and return them as stored."""
-        return self._write(rows, "replace", tag)
+        return self._write(rows, tag, first=0)
 
     def has(self, tag: str) -> bool:
-        """Whether a write with this tag is part of the current content."""
-        return any(commit["tag"] == tag for commit in self._current())
+        """Whether a write with this tag has completed."""
+        return any(commit.tag == tag and self._is_complete(commit) for commit in self._started())
 
     def exists(self) -> bool:
         """Whether any write has completed."""
-        return bool(self._current())
+        return any(self._is_complete(commit) for commit in reversed(self._started()))
+
+    def fold(self, max_commits: int = MAX_COMMITS) -> None:
+        """Rewrite the newest commits as one if there are more than `max_commits`, to keep reads quick.
+
+        An old commit is left alone until the newer ones together are as large as it is, so a stream does
+        not write its whole history again and again.
+        """
+        commits = self._current()
+        if len(commits) <= max_commits:
+            return
+        sizes = [folders.size_in_bytes(self.spark, self._folder(commit)) for commit in commits]
+        while len(commits) > 2 and sizes[0] > sum(sizes[1:]):
+            commits, sizes = commits[1:], sizes[1:]
+        self._write(self._packed(self._content(commits)), commits[-1].tag, commits[0].first)
 
     def superseded(self) -> list[str]:
-        """Folders from before the last replacement, which a retention job may expire."""
+        """The folders of replaced, folded and abandoned writes, which a retention job may expire."""
         current = self._current()
-        if not current:
-            return []
-        return [self._folder(commit) for commit in self._started() if commit[0] < current[0][0]]
+        newest = current[-1].number if current else 0
+        return [self._folder(commit) for commit in self._started() if commit.number < newest and commit not in current]
+
+    def _content(self, commits: list[Commit]) -> DataFrame:
+        return self._scan(commits).drop("commit")
+
+    def _packed(self, rows: DataFrame) -> DataFrame:
+        """Rows from many small files, arranged to be written as few."""
+        return rows.hint("rebalance")
 
-    def _folder(self, commit: re.Match) -> str:
-        return f"{self.path}/{commit[0]}"
+    def _folder(self, commit: Commit) -> str:
+        return f"{self.path}/{commit.folder_name}"
 
-    def _started(self) -> list[re.Match]:
-        return list(filter(None, map(_COMMIT.fullmatch, folders.child_names(self.spark, self.path))))
+    def _is_complete(self, commit: Commit) -> bool:
+        return folders.exists(self.spark, f"{self._folder(commit)}/_SUCCESS")
 
-    def _current(self) -> list[re.Match]:
-        newest_first = []
+    def _started(self) -> list[Commit]:
+        names = folders.child_names(self.spark, self.path)
+        return [Commit.parse(name) for name in names if name.startswith("commit=")]
+
+    def _current(self) -> list[Commit]:
+        newest_first, covered_from = [], math.inf
         for commit in reversed(self._started()):
-            if folders.exists(self.spark, f"{self._folder(commit)}/_SUCCESS"):
+            if commit.number < covered_from and self._is_complete(commit):
                 newest_first.append(commit)
-                if commit["kind"] == "replace":
-                    break
+                covered_from = commit.first
         return newest_first[::-1]
 
-    def _scan(self, commits: list[re.Match]) -> DataFrame:
-        blank = no_rows(self.spark, f"{self.schema}, commit string")
+    def _scan(self, commits: list[Commit]) -> DataFrame:
+        schema = StructType.fromDDL(f"{self.schema}, commit string")
         if not commits:
-            return blank
+            return no_rows(self.spark, schema)
         return (
-            self.spark.read.schema(blank.schema)
+            self.spark.read.schema(schema)
             .options(basePath=self.path, ignoreCorruptFiles=self._skip_unreadable)
             .parquet(*(folders.literal_path(self._folder(commit)) for commit in commits))
-            .select(blank.columns)
+            .select(schema.names)
         )
 
-    def _write(self, rows: DataFrame, kind: str, tag: str) -> DataFrame:
-        number = 1 + max((int(commit["number"]) for commit in self._started()), default=0)
-        commit = _COMMIT.fullmatch(f"commit={number:010d}-{kind}-{tag}")
+    def _write(self, rows: DataFrame, tag: str, first: int | None = None) -> DataFrame:
+        number = 1 + max((commit.number for commit in self._started()), default=0)
+        commit = Commit(number, number if first is None else first, tag)
         (
             rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
             .partitionBy(self._partition_by)
             .parquet(self._folder(commit))
         )
-        return self._scan([commit]).drop("commit")
+        return self._content([commit])
 
 
 class MergedTable(Table):
-    """A table of partial results that `merge` combines on reading.
-
-    A write costs only the size of what it adds. Every `fold_every` writes the parts are merged into
-    one replacement, which bounds the work of a read.
-    """
+    """A table of partial results that `merge` combines on reading, so a write costs only what it adds."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        merge: Callable[[DataFrame], DataFrame],
-        fold_every: int = 60,
-    ):
+    def __init__(self, spark: SparkSession, path: str, schema: str, merge: Callable[[DataFrame], DataFrame]):
         super().__init__(spark, path, schema)
         self._merge = merge
-        self._fold_every = fold_every
-
-    def read(self) -> DataFrame:
-        """The merged content."""
-        commits = self._current()
-        parts = self._scan(commits)
-        return (self._merge(parts) if len(commits) > 1 else parts).drop("commit")
 
     def add(self, rows: DataFrame, tag: str = "") -> DataFrame:
         """Add rows that are already merged among themselves, and return them as stored."""
         added = self.append(rows, tag)
-        if len(self._current()) >= self._fold_every:
-            self.replace(self.read(), tag)
+        self.fold()
         return added
 
+    def _content(self, commits: list[Commit]) -> DataFrame:
+        parts = self._scan(commits)
+        return (self._merge(parts) if len(commits) > 1 else parts).drop("commit")
+
 
 class KeyedTable(MergedTable):
     """A table with one row per key, in which the latest write wins."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str], fold_every: int = 60):
-        super().__init__(spark, path, schema, self._newest_per_key, fold_every)
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str]):
+        super().__init__(spark, path, schema, self._newest_per_key)
         self._key = key
 
-    def upsert(self, rows: DataFrame, tag: str = "") -> DataFrame:
+    def upsert(self, rows: DataFrame) -> DataFrame:
         """Replace the rows that have these keys and add the others. `rows` holds each key once."""
-        return self.add(rows, tag)
+        return self.add(rows)
 
     def _newest_per_key(self, parts: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(*self._key).orderBy(F.desc("commit")))

@@ -10,13 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from ticklake import schemas
-from ticklake.sources import folders
+from ticklake import folders, schemas
 
 
 def folder_stream(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
     """Follow a folder of Parquet files, oldest first, passing over files that retention has removed."""
-    folders.make_folder(spark, path)
     reader = spark.readStream.schema(schema).option("ignoreMissingFiles", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -40,6 +38,7 @@ class FolderTopic:
 
     def writer(self, records: DataFrame) -> DataStreamWriter:
         """A sink for a stream of encoded ticks."""
+        folders.make_folder(records.sparkSession, self.path)
         stamped = records.select("seq", "payload", F.current_timestamp().alias("sent_at"))
         return stamped.writeStream.format("parquet").option("path", self.path)
 
@@ -92,6 +91,16 @@ class KafkaTopic:
 Topic = FolderTopic | KafkaTopic
 
 
+def topic_at(address: str) -> Topic:
+    """The topic at `kafka://SERVERS/NAME`. Any other address is a folder."""
+    if not address.startswith("kafka://"):
+        return FolderTopic(address)
+    servers, _, name = address.removeprefix("kafka://").partition("/")
+    if not (servers and name):
+        raise ValueError(f"expected kafka://SERVERS/NAME, not {address!r}")
+    return KafkaTopic(servers, name)
+
+
 def from_kafka(rows: DataFrame) -> DataFrame:
     """The Kafka connector's rows as topic records."""
     return rows.selectExpr("offset AS seq", "value AS payload", "timestamp AS sent_at")

@@ -39,6 +39,7 @@ class PriceJumpAlerts:
             if not self.alerts.has(tag):
                 self.alerts.append(live.price_jumps(quotes, self.last_prices.read(), self._share), tag)
             self.last_prices.upsert(live.latest_ticks(quotes))
+            self.alerts.fold()
         finally:
             quotes.unpersist()
 

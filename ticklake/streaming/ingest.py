@@ -37,9 +37,9 @@ def quarantined(lake: Lake) -> DataFrame:
     return lake.spark.read.schema(schemas.FEED_REJECT).parquet(_quarantine_folder(lake))
 
 
-def bronze_lander(records: DataFrame, lake: Lake, watchlist: Symbols) -> StreamJob:
-    """Append the watched symbols' topic records to Bronze. One query serves all symbols."""
-    ticks = only_watched(feed.decode_ticks(records), watchlist)
+def bronze_lander(records: DataFrame, lake: Lake, watchlist: Symbols | None) -> StreamJob:
+    """Append the topic records of the watched symbols, or of all, to Bronze. One query serves all symbols."""
+    ticks = feed.named_ticks(records) if watchlist is None else only_watched(feed.decode_ticks(records), watchlist)
     return StreamJob("land", lake.bronze.stream_writer(ticks, lake.stream_run("land")), lake.progress("land"))
 
 
@@ -54,6 +54,7 @@ def silver_lander(records: DataFrame, lake: Lake, watchlist: Symbols) -> StreamJ
         batch.persist()
         try:
             merge_into_silver(lake, batch)
+            lake.silver.fold()
         finally:
             batch.unpersist()
 
@@ -61,7 +62,7 @@ def silver_lander(records: DataFrame, lake: Lake, watchlist: Symbols) -> StreamJ
     return StreamJob("silver", ticks.writeStream.foreachBatch(merge), lake.progress("silver"))
 
 
-def land(records: DataFrame, lake: Lake, watchlist: Symbols, interval: str = BATCH_INTERVAL) -> None:
+def land(records: DataFrame, lake: Lake, watchlist: Symbols | None, interval: str = BATCH_INTERVAL) -> None:
     """Run the stream job from topic records to Bronze. It raises if the source or a write fails."""
     run_streams([bronze_lander(records, lake, watchlist)], interval)
 

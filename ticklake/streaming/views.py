@@ -10,6 +10,7 @@ keep none: each batch stores a summary of its own ticks, and summaries are merge
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ticklake import schemas
 from ticklake.functions.clock import DEFAULT_INTERVAL, HOUR, MINUTE, QUARTER_HOUR, interval_seconds
@@ -21,14 +22,6 @@ from ticklake.streaming.runner import StreamJob
 
 Transform = Callable[[DataFrame], DataFrame]
 
-_PRICE_BUCKET = (
-    "symbol string, time bigint, high double, low double, close double, n_rows bigint, "
-    "closed_at struct<ts timestamp, seq bigint>"
-)
-_VOLUME_BUCKET = "symbol string, time bigint, n_rows bigint, volume double, turnover double"
-_SPAN = "symbol string, time bigint, first_ts timestamp, last_ts timestamp, n_ticks bigint"
-_QUESTION = "request_id bigint, symbol string, received_at timestamp"
-
 
 class SymbolView:
     """A table with one row per symbol, upserted from a streaming aggregation."""
@@ -100,10 +93,10 @@ def live_candles(lake: Lake, interval: str = DEFAULT_INTERVAL) -> SummaryView:
     return SummaryView(
         lake,
         f"candles_{seconds}s",
-        _PRICE_BUCKET,
+        schemas.PRICE_BUCKET,
         summarise=lambda ticks: candles.ohlc_buckets(ticks, seconds).drop("open"),
-        merge=candles.merge_buckets,
-        finish=lambda buckets: candles.fill_gaps(candles.chain_buckets(buckets), seconds),
+        merge=_merge_price_buckets,
+        finish=lambda buckets: candles.candles_of_buckets(buckets, seconds),
     )
 
 
@@ -112,7 +105,7 @@ def activity_sessions(lake: Lake, max_silence: int = 30 * MINUTE) -> SummaryView
     return SummaryView(
         lake,
         f"sessions_{max_silence}s",
-        _SPAN,
+        schemas.ACTIVITY_SPAN,
         summarise=lambda ticks: activity.activity_spans(ticks, max_silence),
         merge=activity.merge_spans,
         finish=lambda spans: activity.sessions(spans, max_silence),
@@ -124,7 +117,7 @@ def sliding_vwap(lake: Lake) -> SummaryView:
     return SummaryView(
         lake,
         "sliding_vwap",
-        _VOLUME_BUCKET,
+        schemas.VOLUME_BUCKET,
         summarise=lambda ticks: activity.volume_buckets(ticks, QUARTER_HOUR),
         merge=activity.merge_volumes,
         finish=lambda buckets: activity.sliding_vwap(buckets, QUARTER_HOUR, HOUR),
@@ -142,16 +135,16 @@ class ChatContext:
         self._questions = SummaryView(
             lake,
             "chat_questions",
-            _QUESTION,
+            schemas.CHAT_QUESTION,
             summarise=_distinct_questions,
             merge=_distinct_questions,
         )
         self._minutes = SummaryView(
             lake,
             "chat_minutes",
-            _PRICE_BUCKET,
+            schemas.PRICE_BUCKET,
             summarise=lambda ticks: candles.ohlc_buckets(trades(ticks), MINUTE).drop("open"),
-            merge=candles.merge_buckets,
+            merge=_merge_price_buckets,
         )
 
     def follow(self, questions: DataFrame, ticks: DataFrame) -> list[StreamJob]:
@@ -165,3 +158,7 @@ class ChatContext:
 
 def _distinct_questions(rows: DataFrame) -> DataFrame:
     return requests.distinct_questions(rows, "received_at")
+
+
+def _merge_price_buckets(buckets: DataFrame) -> DataFrame:
+    return candles.merge_buckets(buckets, n_rows=F.sum("n_rows"))
