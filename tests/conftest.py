@@ -6,7 +6,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.awkward import write_awkward_snapshot
+from tests.builders import settings, write_snapshot
 from ticklake import Lake, build_session
+from ticklake.operators import ordered
 
 
 @pytest.fixture(scope="session")
@@ -39,3 +42,29 @@ def snapshots() -> Path:
 def lake(spark, tmp_path) -> Lake:
     """An empty lake."""
     return Lake(spark, str(tmp_path / "lake"))
+
+
+@pytest.fixture(scope="session")
+def awkward(spark, tmp_path_factory) -> Path:
+    """A snapshot full of odd rows, with a hot symbol."""
+    return write_awkward_snapshot(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="session")
+def empty(spark, tmp_path_factory) -> Path:
+    """A snapshot without rows."""
+    return write_snapshot(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def as_if_large(spark, monkeypatch):
+    """Take the paths meant for large data: no broadcast lookups, many input splits and many slices."""
+    monkeypatch.setattr(ordered, "ROWS_PER_SLICE", 250)
+    with settings(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.files.maxPartitionBytes": "20000",
+            "spark.sql.execution.arrow.maxRecordsPerBatch": "37",
+        }
+    ):
+        yield

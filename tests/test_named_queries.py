@@ -2,14 +2,23 @@
 
 import pytest
 
-from tests.compare import assert_same_rows, duckdb_over
+from tests.compare import assert_matches_sql
 from ticklake.plans.catalog import named_queries, stated_result
 
-STATED = {name: query for name, query in named_queries().items() if stated_result(query)}
+QUERIES = named_queries()
+STATED = [name for name, query in QUERIES.items() if stated_result(query)]
 
 
 @pytest.mark.parametrize("name", STATED)
 def test_result_on_the_sample_snapshot(spark, snapshots, name):
-    query, folder = STATED[name], snapshots / "sf0.01"
-    expected = duckdb_over(folder).sql(stated_result(query)).to_arrow_table()
-    assert_same_rows(query(spark, str(folder)).toArrow(), expected)
+    assert_matches_sql(spark, QUERIES[name], snapshots / "sf0.01")
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_result_on_awkward_rows_by_the_paths_for_large_data(spark, awkward, as_if_large, name):
+    assert assert_matches_sql(spark, QUERIES[name], awkward).num_rows > 0
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_no_rows_give_no_rows(spark, empty, name):
+    assert QUERIES[name](spark, str(empty)).toArrow().num_rows == 0

@@ -1,14 +1,11 @@
 """Texts shown to people or sent to other systems."""
 
-from string import Formatter
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The symbol meant when none is named, the suffix of a trade channel, and the assistant's prompt.
+# The symbol meant when none is named, and the suffix of a trade channel.
 DEFAULT_SYMBOL = "BTCUSDT"
 CHANNEL_SUFFIX = "@aggTrade"
-PROMPT_TEMPLATE = "Giá {symbol}: ${price}. User hỏi: {message}. Trả lời ngắn gọn."
 
 
 def channel_name(symbol: Column) -> Column:
@@ -24,14 +21,3 @@ def candle_direction(open_price: Column, close: Column) -> Column:
 def price_label(symbol: Column, price: Column) -> Column:
     """The chart's heading, like 'BTCUSDT: $1,234.50', with a third decimal only if it is not 0."""
     return F.regexp_replace(F.format_string("%s: $%,.3f", symbol, price), r"0\z", "")
-
-
-def price_prompt(symbol: Column, price: Column, message: Column, template: str = PROMPT_TEMPLATE) -> Column:
-    """Fill a template's {symbol}, {price} and {message}. Braces inside the values stay as they are."""
-    values = {"symbol": symbol, "price": F.format_number(price, 2), "message": message}
-    pieces = []
-    for literal, field, _, _ in Formatter().parse(template):
-        pieces.append(F.lit(literal))
-        if field is not None:
-            pieces.append(values[field])
-    return F.concat(*pieces)

@@ -1,7 +1,7 @@
 """JSON parsing that accepts only a complete, standard JSON text.
 
-Spark's parsers stop after the first value and ignore what follows it. Here a text is parsed as the
-first member of an enclosing object, and counts only if the member after it is reached as well.
+Spark's parsers stop after the first value and ignore what follows it. Here a text is parsed inside an
+enclosing one, and counts only if it is a single value and the end mark after it is reached.
 Parsing and unpacking are separate steps, so that a caller can parse once and unpack many times.
 """
 
@@ -15,34 +15,30 @@ _STANDARD_JSON = {
 }
 
 
-def _enclosed(text: Column) -> Column:
-    return F.concat(F.lit('{"body":'), text, F.lit(',"body_is_whole":true}'))
-
-
 def parse_any(text: Column) -> Column:
     """Parse a text of unknown shape, for `is_valid`, `has_elements` and `elements`."""
-    return F.try_parse_json(_enclosed(text))
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(',{"end_of_body":true}]')))
 
 
 def is_valid(parsed: Column) -> Column:
     """Whether the text was valid JSON."""
-    return F.try_variant_get(parsed, "$.body_is_whole", "boolean").isNotNull()
+    return F.try_variant_get(parsed, "$[1].end_of_body", "boolean").isNotNull()
 
 
 def has_elements(parsed: Column) -> Column:
     """Whether the text was an array that is not empty."""
-    return is_valid(parsed) & F.try_variant_get(parsed, "$.body[0]", "variant").isNotNull()
+    return is_valid(parsed) & F.try_variant_get(parsed, "$[0][0]", "variant").isNotNull()
 
 
 def elements(parsed: Column) -> Column:
     """The elements of an array as variants; null for any other text."""
-    return F.when(is_valid(parsed), F.try_variant_get(parsed, "$.body", "array<variant>"))
+    return F.when(is_valid(parsed), F.try_variant_get(parsed, "$[0]", "array<variant>"))
 
 
 def parse_object(text: Column, fields: str) -> Column:
     """Parse only the declared fields of an object, for `object_fields`. Keys are case-sensitive."""
-    schema = f"body struct<{fields}>, body_is_whole boolean, flawed string"
-    return F.from_json(_enclosed(text), schema, _STANDARD_JSON)
+    enclosed = F.concat(F.lit('{"body":['), text, F.lit('],"end_of_body":true}'))
+    return F.from_json(enclosed, f"body array<struct<{fields}>>, end_of_body boolean, flawed string", _STANDARD_JSON)
 
 
 def object_fields(parsed: Column, text: Column) -> Column:
@@ -51,7 +47,7 @@ def object_fields(parsed: Column, text: Column) -> Column:
     A wrong type and a syntax error raise the same flag, so only flagged texts are parsed again.
     """
     valid = parsed["flawed"].isNull() | is_valid(parse_any(text))
-    return F.when(parsed["body_is_whole"] & valid, parsed["body"])
+    return F.when(parsed["end_of_body"] & (F.array_size(parsed["body"]) == 1) & valid, F.get(parsed["body"], 0))
 
 
 def is_present(value: Column) -> Column:

@@ -29,7 +29,9 @@ def filter_symbols(rows: DataFrame, symbols: Symbols) -> DataFrame:
         return join_lookup(rows, symbols.select("symbol").distinct(), how="left_semi").select(rows.columns)
     if isinstance(symbols, str):
         raise TypeError(f"give a list of symbols, not the single text {symbols!r}")
-    return rows.where(F.col("symbol").isin(list(symbols)))
+    # The source applies the first test. A database may ignore case or trailing blanks, so Spark checks the bytes.
+    symbol = F.col("symbol")
+    return rows.where(symbol.isin(list(symbols)) & symbol.cast("binary").isin([name.encode() for name in symbols]))
 
 
 def only_watched(rows: DataFrame, watchlist: Symbols) -> DataFrame:

@@ -23,7 +23,7 @@ def backfill_resume_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 BACKFILL_RESUME_POINTS_SQL = f"""
 WITH {sql.WATCHED}, {sql.BRONZE}
-SELECT symbol, max(ts) AS last_ts, coalesce(epoch_us(last_ts) // 1000 + 60000, 1735689600000) AS resume_ms,
+SELECT symbol, max(ts) AS last_ts, coalesce({sql.whole_ms("last_ts")} + 60000, 1735689600000) AS resume_ms,
        {sql.NOW_MS} - resume_ms >= 120000 AS stale,
        CASE WHEN stale THEN round_even(({sql.NOW_MS} - resume_ms) / 60000, 0)::BIGINT END AS gap_minutes
 FROM watched LEFT JOIN raw USING (symbol) GROUP BY symbol"""

@@ -177,7 +177,7 @@ def downsample_for_chart(spark: SparkSession, data_dir: str) -> DataFrame:
 DOWNSAMPLE_FOR_CHART_SQL = f"""
 WITH {sql.TRADES}, slotted AS (
     SELECT *, (200 * (ms - min(ms) OVER whole) // (max(ms) OVER whole - min(ms) OVER whole + 1))::INT AS slot
-    FROM (SELECT *, epoch_us(ts) // 1000 AS ms FROM trades) WINDOW whole AS (PARTITION BY symbol)
+    FROM (SELECT *, {sql.whole_ms("ts")} AS ms FROM trades) WINDOW whole AS (PARTITION BY symbol)
 )
 SELECT seq, symbol, slot, ts, price FROM slotted
 QUALIFY 1 IN (

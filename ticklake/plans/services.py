@@ -83,7 +83,10 @@ def publish_gold_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.read()
 
 
-PUBLISH_GOLD_TO_DATABASE_SQL = NIGHTLY_COMPACTION_TO_GOLD_SQL
+PUBLISH_GOLD_TO_DATABASE_SQL = f"""
+SELECT stat_date, symbol, {sql.finite("high_price")} AS high_price, {sql.finite("low_price")} AS low_price,
+       {sql.finite("avg_price")} AS avg_price, {sql.finite("volatility")} AS volatility, updated_at
+FROM ({NIGHTLY_COMPACTION_TO_GOLD_SQL})"""
 
 
 def hosted_model_replies(spark: SparkSession, data_dir: str) -> DataFrame:

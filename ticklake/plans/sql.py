@@ -22,6 +22,11 @@ def bucket(seconds: int | str, ts: str = "ts") -> str:
     return f"({floor_to(f'epoch_us({ts})', f'({seconds} * 1000000::BIGINT)')} // 1000000)"
 
 
+def whole_ms(ts: str) -> str:
+    """A timestamp in epoch milliseconds, rounded down."""
+    return f"({floor_to(f'epoch_us({ts})', 1000)} // 1000)"
+
+
 def day(ts: str = "ts") -> str:
     """The UTC date of a timestamp."""
     return f"make_timestamp(epoch_us({ts}))::DATE"

@@ -1,7 +1,7 @@
 """Reading tick history that other tools wrote, in whatever layout and condition it is."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,16 +28,17 @@ def scan_history(spark: SparkSession, locations: Sequence[str], file_names: str
 def read_history(spark: SparkSession, locations: Sequence[str], file_names: str = "*") -> DataFrame:
     """Like `scan_history`, but also reads files with nanosecond times, as pandas writes them.
 
-    That costs a pass over the time column. The files that give no rows in it are read a second time,
-    with their times as plain integers.
+    That costs a pass over the time column. The files that give no rows in it are read apart from the
+    others, with their times as plain integers.
     """
     rows = scan_history(spark, locations, file_names)
-    unread = _files_without_rows(rows)
-    if not unread:
+    readable = _files_with_rows(rows)
+    others = {_file_pattern(uri) for uri in rows.inputFiles()} - readable
+    if not others:
         return rows
-    log.warning("%d files are empty, damaged or in nanoseconds, such as %s", len(unread), unread[0])
-    in_nanoseconds = _scan(spark, [folders.literal_path(path) for path in unread], "bigint")
-    return rows.unionByName(in_nanoseconds.withColumn("ts", F.timestamp_micros(floor_div(F.col("ts"), 1000))))
+    log.warning("%d files are empty, damaged or in nanoseconds, such as %s", len(others), min(others))
+    converted = _scan(spark, others, "bigint").withColumn("ts", F.timestamp_micros(floor_div(F.col("ts"), 1000)))
+    return converted.unionByName(_scan(spark, readable, "timestamp")) if readable else converted
 
 
 def _pattern(spark: SparkSession, path: str) -> str:
@@ -46,7 +47,7 @@ def _pattern(spark: SparkSession, path: str) -> str:
     return folders.literal_path(path) + ("/[^_.]*" if has_sink_log else "")
 
 
-def _scan(spark: SparkSession, paths: Sequence[str], time_type: str, **options) -> DataFrame:
+def _scan(spark: SparkSession, paths: Iterable[str], time_type: str, **options) -> DataFrame:
     stored = (
         "seq bigint, symbol string, price double, volume double, event_time bigint, "
         f"ts {time_type}, timestamp {time_type}"
@@ -60,12 +61,11 @@ def _scan(spark: SparkSession, paths: Sequence[str], time_type: str, **options)
     )
 
 
-def _files_without_rows(rows: DataFrame) -> list[str]:
+def _files_with_rows(rows: DataFrame) -> set[str]:
     """Only file names come back from the executors, and Spark's own listing holds all of those already."""
     times_per_file = rows.groupBy("source_file").agg(F.count("ts"))
-    read = {_plain_path(file.source_file) for file in times_per_file.collect()}
-    return sorted({_plain_path(uri) for uri in rows.inputFiles()} - read)
+    return {_file_pattern(file.source_file) for file in times_per_file.collect()}
 
 
-def _plain_path(uri: str) -> str:
-    return unquote(uri).replace(":///", ":/", 1)
+def _file_pattern(uri: str) -> str:
+    return folders.literal_path(unquote(uri).replace(":///", ":/", 1))
