@@ -2,12 +2,12 @@
 
 import random
 from collections import Counter
-from itertools import accumulate, groupby
+from itertools import accumulate, groupby, pairwise
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import frame, numbered, rows, settings
+from tests.builders import INF, frame, numbered, rows, settings
 from ticklake.operators import ordered
 from ticklake.operators.lookup import join_lookup
 from ticklake.session import broadcast_limit
@@ -47,7 +47,7 @@ def test_scans_equal_a_plain_loop_wherever_the_cuts_fall(skewed, monkeypatch, ro
         "place": ordered.row_number(),
         "most": ordered.running_max(value),
         "least": ordered.running_min(value),
-        "before": ordered.previous(value),
+        "before": ordered.last_known(value),
     }
     expected = []
     for _, group in groupby(in_order(skewed), key=lambda row: row[1]):
@@ -69,6 +69,23 @@ def test_first_rows_come_out_once_and_sorted(skewed, monkeypatch, rows_per_slice
     assert [tuple(row) for row in firsts.collect()] == expected
 
 
+@pytest.mark.parametrize("rows_per_slice", [37, 1_000_000])
+def test_every_row_but_a_symbols_first_knows_the_one_before(skewed, monkeypatch, rows_per_slice):
+    monkeypatch.setattr(ordered, "ROWS_PER_SLICE", rows_per_slice)
+    linked = ordered.with_previous(frame(SCHEMA, skewed), ["moment", "seq"]).where("previous IS NOT NULL")
+    expected = [(row[0], before[0], before[2]) for before, row in pairwise(in_order(skewed)) if before[1] == row[1]]
+    assert rows(linked.selectExpr("seq AS own", "previous.seq", "previous.moment")) == sorted(expected)
+
+
+def test_extreme_values_cross_a_cut_unchanged(spark, monkeypatch):
+    monkeypatch.setattr(ordered, "ROWS_PER_SLICE", 1)
+    micros = [-(2**62), -70_000_000_000_000_001, -12_220_000_000_000_001, -1, 1, 2**62, 2**62 + 1]
+    values = list(zip(micros, [INF, -INF, 5e-324, 0.1 + 0.2, None, 1.7e308, 0.0]))
+    given = frame("symbol string, micros bigint, price double", [('"\\\0\n𝔸', *value) for value in values])
+    linked = ordered.with_previous(given.withColumn("ts", F.timestamp_micros("micros")), ["ts", "price"])
+    assert rows(linked.select(F.unix_micros("previous.ts"), "previous.price")) == [(None, None), *values[:-1]]
+
+
 def test_slices_are_even_although_one_moment_holds_half_the_rows(skewed, monkeypatch):
     monkeypatch.setattr(ordered, "ROWS_PER_SLICE", 400)
     assert largest_partition(ordered.Slices(frame(SCHEMA, skewed), ["moment", "seq"]).rows()) < 500

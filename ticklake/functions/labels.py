@@ -1,5 +1,7 @@
 """Texts shown to people or sent to other systems."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -8,9 +10,19 @@ DEFAULT_SYMBOL = "BTCUSDT"
 CHANNEL_SUFFIX = "@aggTrade"
 
 
+def upper_case(text: Column) -> Column:
+    """`upper`, but ASCII text does not load Spark's Unicode tables, which takes every executor seconds."""
+    return F.when(_is_ascii(text), F.translate(text, ascii_lowercase, ascii_uppercase)).otherwise(F.upper(text))
+
+
+def lower_case(text: Column) -> Column:
+    """The counterpart of `upper_case`."""
+    return F.when(_is_ascii(text), F.translate(text, ascii_uppercase, ascii_lowercase)).otherwise(F.lower(text))
+
+
 def channel_name(symbol: Column) -> Column:
     """The feed channel that carries a symbol's trades."""
-    return F.concat(F.lower(symbol), F.lit(CHANNEL_SUFFIX))
+    return F.concat(lower_case(symbol), F.lit(CHANNEL_SUFFIX))
 
 
 def candle_direction(open_price: Column, close: Column) -> Column:
@@ -21,3 +33,7 @@ def candle_direction(open_price: Column, close: Column) -> Column:
 def price_label(symbol: Column, price: Column) -> Column:
     """The chart's heading, like 'BTCUSDT: $1,234.50', with a third decimal only if it is not 0."""
     return F.regexp_replace(F.format_string("%s: $%,.3f", symbol, price), r"0\z", "")
+
+
+def _is_ascii(text: Column) -> Column:
+    return F.octet_length(text) == F.length(text)

@@ -89,8 +89,8 @@ def top_correlations(ticks: DataFrame, top: int = 100) -> DataFrame:
 
     An hour has at most `top` returns, so the work per hour is fixed whatever the size of the market.
     """
-    busiest = trades(ticks).groupBy("symbol").count().orderBy(F.desc("count"), "symbol").limit(top)
-    returns = _hourly_returns(filter_symbols(ticks, busiest))
+    busiest = trades(ticks).groupBy("symbol").count().orderBy(F.desc("count"), "symbol").take(top)
+    returns = _hourly_returns(filter_symbols(ticks, [row.symbol for row in busiest]))
     first = returns.selectExpr("time", "symbol AS symbol_a", "log_return AS a")
     second = returns.selectExpr("time", "symbol AS symbol_b", "log_return AS b")
     return (

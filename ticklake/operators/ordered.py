@@ -6,10 +6,11 @@ instant are split alike. The window runs inside each slice, and a symbol that sp
 a summary of the earlier ones carried in. Where the cuts fall has no effect on any result.
 """
 
-import json
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ MAX_SLICES = 20_000
 
 _DRAWS_PER_SLICE = 200
 _MAX_DRAWS = 500_000
+_EXACT_JSON = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "timeZone": "UTC"}
 
 
 @dataclass(frozen=True)
@@ -57,7 +59,7 @@ def running_min(value: Column) -> Scan:
     return Scan(lambda window: F.min(value).over(_up_to(window, 0)), F.min(value), F.min, F.least)
 
 
-def previous(value: Column) -> Scan:
+def last_known(value: Column) -> Scan:
     """The last non-null value before the row."""
     return Scan(
         within=lambda window: F.last(value, ignorenulls=True).over(_up_to(window, -1)),
@@ -70,23 +72,22 @@ def previous(value: Column) -> Scan:
 class Slices:
     """Rows cut into consecutive, evenly sized slices, sorted by the columns `by` and then by `order`.
 
-    The columns may be texts, integers, booleans, dates or timestamps, and nulls come first. Creating the
-    slices counts and samples the rows, so they should be stored or cheap to compute.
+    Nulls come first. Creating the slices counts and samples the rows, so they should be stored or cheap
+    to compute. Each cut is the `position`, a struct of the sort columns, of the last row of a slice.
     """
 
     def __init__(self, rows: DataFrame, order: Sequence[str], by: Sequence[str] = ("symbol",)):
+        sort_columns = rows.select(*by, *order)
+        self._cuts, kind = _cut_points(sort_columns), sort_columns.schema.simpleString()
+        placed = rows.withColumn("position", F.struct(*by, *order).cast(kind))
+        listed = F.from_json(F.lit(f"[{','.join(cut.json for cut in self._cuts)}]"), f"array<{kind}>", _EXACT_JSON)
+        self._numbered = _with_slice(placed, listed, len(self._cuts))
         self.window = Window.partitionBy(*by, "slice").orderBy(*order)
-        placed = rows.withColumn("position", _position(rows, [*by, *order]))
-        self._cuts = _cut_points(placed.select("position"))
-        self._numbered = _with_slice(placed, self._cuts)
+        self.cut_before = F.get(listed, F.col("slice") - 1)
 
     def rows(self, where: Column | str = "true") -> DataFrame:
-        """The rows with their `slice`, one slice to a partition.
-
-        `where` filters before the shuffle. It can read a row's `position`, a struct of its sort columns,
-        and `cut`, the position of the last row before its slice.
-        """
-        return self._numbered.where(where).drop("position", "cut").repartitionById(len(self._cuts) + 1, "slice")
+        """The rows with their `slice`, one slice to a partition. `where` applies before the shuffle."""
+        return self._numbered.where(where).drop("position").repartitionById(len(self._cuts) + 1, "slice")
 
     def carried(self, scans: dict[str, Scan]) -> DataFrame:
         """What each slice of a split symbol inherits from the earlier ones: at most two rows per cut."""
@@ -110,6 +111,18 @@ def scan_in_order(rows: DataFrame, order: Sequence[str], **scans: Scan) -> DataF
     return joined.sortWithinPartitions("symbol", "slice", *order).select(*rows.columns, *whole)
 
 
+def with_previous(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add `previous`, a struct of the `order` columns of the symbol's row before; null in its first row."""
+    slices = Slices(rows, order)
+    before_slice = F.when(slices.cut_before["symbol"] == F.col("symbol"), slices.cut_before.dropFields("symbol"))
+    return slices.rows().withColumn("previous", F.coalesce(F.lag(F.struct(*order)).over(slices.window), before_slice))
+
+
+def agrees_with(other: Column, names: Sequence[str]) -> Column:
+    """Whether another row, given as a struct, exists and equals this one in the named columns, nulls included."""
+    return reduce(and_, (other[name].eqNullSafe(F.col(name)) for name in names), other.isNotNull())
+
+
 def first_in_order(rows: DataFrame, key: Sequence[str], ties: Sequence[str]) -> DataFrame:
     """Of the rows that agree in `key`, the first by `ties`. One shuffle both deduplicates and sorts them.
 
@@ -118,10 +131,10 @@ def first_in_order(rows: DataFrame, key: Sequence[str], ties: Sequence[str]) ->
     """
     *by, last = key
     slices = Slices(rows, [last, *ties], by)
-    has_lost = F.col("cut").dropFields(*ties).eqNullSafe(F.col("position").dropFields(*ties))
+    is_repeat = F.lag(last).over(slices.window).eqNullSafe(F.col(last)) & F.lag("slice").over(slices.window).isNotNull()
     return (
-        slices.rows(where=~has_lost)
-        .withColumn("is_repeat", F.lag(F.struct(last)).over(slices.window).eqNullSafe(F.struct(last)))
+        slices.rows(where=~agrees_with(slices.cut_before, key))
+        .withColumn("is_repeat", is_repeat)
         .where(~F.col("is_repeat"))
         .sortWithinPartitions(*by, "slice", last)
         .select(rows.columns)
@@ -132,32 +145,27 @@ def _up_to(window: WindowSpec, offset: int) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, offset)
 
 
-def _position(rows: DataFrame, names: Sequence[str]) -> Column:
-    """The sort columns as one struct, with times as integers so that a cut is exact in any time zone."""
-    kinds, as_integer = dict(rows.dtypes), {"timestamp": F.unix_micros, "date": F.unix_date}
-    return F.struct(*(as_integer.get(kinds[name], F.col)(name).alias(name) for name in names))
-
-
-def _cut_points(positions: DataFrame) -> list[Row]:
+def _cut_points(sort_columns: DataFrame) -> list[Row]:
     """The positions of rows that split all rows about evenly, from a bounded number of random draws."""
-    total = positions.count()
-    cores = positions.sparkSession.sparkContext.defaultParallelism
+    total = sort_columns.count()
+    cores = sort_columns.sparkSession.sparkContext.defaultParallelism
     slices = min(MAX_SLICES, max(cores, math.ceil(total / ROWS_PER_SLICE)))
     draws = min(_MAX_DRAWS, slices * _DRAWS_PER_SLICE)
-    drawn = positions.sample(draws / max(draws, total), seed=0).orderBy("position").take(2 * draws)
-    return [drawn[len(drawn) * cut // slices].position for cut in range(1, slices)] if drawn else []
+    drawn = (
+        sort_columns.sample(draws / max(draws, total), seed=0)
+        .orderBy(sort_columns.columns)
+        .select("symbol", F.to_json(F.struct("*"), _EXACT_JSON).alias("json"))
+        .take(2 * draws)
+    )
+    return [drawn[len(drawn) * cut // slices] for cut in range(1, slices)] if drawn else []
 
 
-def _with_slice(placed: DataFrame, cuts: list[Row]) -> DataFrame:
-    """Add `slice`, the number of cuts before the row, found by binary search, and the last such `cut`."""
-    as_text = F.lit(json.dumps([cut.asDict() for cut in cuts]))
-    kind = dict(placed.dtypes)["position"]
-    sorted_cuts = F.from_json(as_text, f"array<{kind}>")
-    searched = placed.withColumns({"position": F.col("position").cast(kind), "passed": F.lit(0)})
-    for power in reversed(range(len(cuts).bit_length())):
+def _with_slice(placed: DataFrame, cuts: Column, n_cuts: int) -> DataFrame:
+    """Add `slice`, the number of cuts before the row, found by binary search."""
+    searched = placed.withColumn("passed", F.lit(0))
+    for power in reversed(range(n_cuts.bit_length())):
         further = F.col("passed") + 2**power
-        is_before = F.try_element_at(sorted_cuts, further) < F.col("position")
+        is_before = F.try_element_at(cuts, further) < F.col("position")
         searched = searched.withColumn("passed", F.when(is_before, further).otherwise(F.col("passed")))
     # Copied into a filter, the steps of the search would multiply into an expression of exponential size.
-    numbered = searched.select(*placed.columns, computed_once(slice=F.col("passed")))
-    return numbered.withColumn("cut", F.get(sorted_cuts, F.col("slice") - 1))
+    return searched.select(*placed.columns, computed_once(slice=F.col("passed")))

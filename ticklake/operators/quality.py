@@ -4,12 +4,12 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ticklake.functions.amounts import finite
-from ticklake.functions.clock import HOUR, MICROS_PER_SECOND, MINUTE, bucket_start, cut_div, date_label, day_of
+from ticklake.functions.clock import HOUR, MICROS_PER_SECOND, MINUTE, bucket_start, cut_div, date_label, utc_day
 from ticklake.operators import ordered
 from ticklake.operators.activity import activity_spans
 from ticklake.operators.series import in_time_order
 from ticklake.operators.stats import estimated_quantiles, served_row
-from ticklake.operators.ticks import TICK_ORDER, arrival, high_water_marks, timed_ticks, trades
+from ticklake.operators.ticks import TICK_ORDER, arrival, finite_amounts, high_water_marks, timed_ticks, trades
 
 LATENESS_LEVELS_MS = {"n_late": 0, "over_10s": 10_000, "over_15m": 900_000, "over_1d": 86_400_000}
 LAG_QUANTILES = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
@@ -43,21 +43,23 @@ def history_coverage(ticks: DataFrame, watched: DataFrame) -> DataFrame:
 
 def compaction_counts(ticks: DataFrame) -> DataFrame:
     """Rows before and after deduplication, and how many of the lost ones were exact repeats."""
-    amounts = [finite(F.col(name)).alias(name) for name in ("price", "volume")]
-    instants = (
-        ticks.groupBy("symbol", "ts", *amounts)
-        .agg(F.count("*").alias("rows"))
-        .groupBy("symbol", "ts")
-        .agg(F.sum("rows").alias("rows"), F.count("*").alias("trades"))
-    )
-    return instants.groupBy("symbol").agg(
-        F.sum("rows").alias("raw_rows"),
-        F.count("*").alias("clean_rows"),
-        F.sum(F.col("rows") - F.col("trades")).alias("repeats"),
-        F.sum(F.col("trades") - 1).alias("collapsed_trades"),
+    is_lost, is_repeat = _repeats("ts"), _repeats("ts", "price", "volume")
+    return (
+        ordered.with_previous(finite_amounts(ticks), ["ts", "price", "volume", "seq"])
+        .groupBy("symbol")
+        .agg(
+            F.count("*").alias("raw_rows"),
+            F.count_if(~is_lost).alias("clean_rows"),
+            F.count_if(is_repeat).alias("repeats"),
+            F.count_if(is_lost & ~is_repeat).alias("collapsed_trades"),
+        )
     )
 
 
+def _repeats(*names: str) -> Column:
+    return ordered.agrees_with(F.col("previous"), names)
+
+
 def estimated_silver_size(ticks: DataFrame) -> DataFrame:
     """Each symbol's rows and about how many instants they have. Only one sketch per symbol is shuffled."""
     timed = F.hll_sketch_estimate(F.hll_sketch_agg(F.unix_micros("ts"), _SKETCH_BITS))
@@ -69,21 +71,19 @@ def estimated_silver_size(ticks: DataFrame) -> DataFrame:
 
 def quality_profile(ticks: DataFrame) -> DataFrame:
     """Counts of faults per symbol and UTC day. Rows without a time form a day of their own."""
-    price, volume = finite(F.col("price")), finite(F.col("volume"))
-    counted = {
-        "n_rows": F.lit(True),
-        "no_price": price.isNull(),
-        "nonpositive_price": price <= 0,
-        "bad_volume": volume.isNull() | (volume < 0),
-    }
-    sums = [F.sum(name).alias(name) for name in counted]
+    price, volume = F.col("price"), F.col("volume")
+    opens_minute = ~bucket_start("previous.ts", MINUTE).eqNullSafe(bucket_start("ts", MINUTE))
     return (
-        ticks.groupBy("symbol", "ts")
-        .agg(*(F.count_if(condition).alias(name) for name, condition in counted.items()))
-        .groupBy("symbol", bucket_start("ts", MINUTE).alias("minute"))
-        .agg(*sums, F.sum(F.col("n_rows") - 1).alias("repeated_ts"))
-        .groupBy("symbol", day_of(F.col("minute")).alias("day"))
-        .agg(*sums, F.sum("repeated_ts").alias("repeated_ts"), F.count("minute").alias("active_minutes"))
+        ordered.with_previous(finite_amounts(ticks), TICK_ORDER)
+        .groupBy("symbol", utc_day("ts").alias("day"))
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.count_if(price.isNull()).alias("no_price"),
+            F.count_if(price <= 0).alias("nonpositive_price"),
+            F.count_if(volume.isNull() | (volume < 0)).alias("bad_volume"),
+            F.count_if(_repeats("ts")).alias("repeated_ts"),
+            F.count_if(opens_minute).alias("active_minutes"),
+        )
     )
 
 
@@ -166,21 +166,23 @@ def price_outliers(ticks: DataFrame, reach: int = 5, share: float = 0.03) -> Dat
     Nearly all trades are judged inside their slice. For the few at its ends, the trades near every end
     are brought together per symbol, where their neighbours from the adjoining slices are.
     """
-    price, median = F.col("price"), F.col("local_median")
-    is_outlier = (price > (1 + share) * median) | (price < (1 - share) * median)
-    slices = ordered.Slices(trades(ticks).select("seq", "symbol", "ts", "price"), TICK_ORDER)
+
+    def stands_out(low: Column, high: Column) -> Column:
+        return (F.col("price") > (1 + share) * low) | (F.col("price") < (1 - share) * high)
+
+    median = F.sort_array("around")[reach]
+    # Most trades are near all of their neighbours, which is quicker to see than their median.
+    is_outlier = stands_out(F.array_min("around"), F.array_max("around")) & stands_out(median, median)
+    slices = ordered.Slices(trades(ticks), TICK_ORDER)
     inside = slices.rows().withColumns(
-        {
-            "local_median": _centred_median(slices.window, reach),
-            "near_end": ~_has_neighbours(slices.window, 2 * reach),
-        }
+        {"around": _prices_around(slices.window, reach), "near_end": ~_has_neighbours(slices.window, 2 * reach)}
     )
     ends = Window.partitionBy("symbol", F.when(~F.col("near_end"), F.col("slice"))).orderBy(*TICK_ORDER)
     return (
         inside.where(F.col("near_end") | is_outlier)
-        .withColumn("local_median", F.coalesce(median, _centred_median(ends, reach)))
+        .withColumn("around", F.coalesce("around", _prices_around(ends, reach)))
         .where(is_outlier)
-        .select("seq", "symbol", "ts", "price", "local_median")
+        .select("seq", "symbol", "ts", "price", median.alias("local_median"))
     )
 
 
@@ -188,9 +190,9 @@ def _has_neighbours(window: WindowSpec, reach: int) -> Column:
     return F.lag("price", reach).over(window).isNotNull() & F.lag("price", -reach).over(window).isNotNull()
 
 
-def _centred_median(window: WindowSpec, reach: int) -> Column:
-    around = F.array(*(F.lag("price", offset).over(window) for offset in range(-reach, reach + 1)))
-    return F.when(_has_neighbours(window, reach), F.sort_array(around)[reach])
+def _prices_around(window: WindowSpec, reach: int) -> Column:
+    prices = F.array(*(F.lag("price", offset).over(window) for offset in range(-reach, reach + 1)))
+    return F.when(_has_neighbours(window, reach), prices)
 
 
 def gold_freshness(gold: DataFrame, ticks: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from ticklake.functions.amounts import finite, is_finite, is_positive, sample_de
 from ticklake.functions.clock import DAY, MICROS_PER_SECOND, cut_div, date_label, floor_div, instant, utc_day
 from ticklake.operators import ordered
 from ticklake.operators.lookup import join_lookup
-from ticklake.operators.ticks import trades
+from ticklake.operators.ticks import TICK_ORDER, trades
 
 # Ranks estimated by `percentile_approx` are off by at most one part in this many.
 RANK_ACCURACY = 2_000
@@ -156,15 +156,13 @@ def _medians(levels: DataFrame) -> DataFrame:
 def time_weighted_prices(ticks: DataFrame) -> DataFrame:
     """Each day's mean price, weighted by how long each trade's price held until the next trade."""
     day_micros = DAY * MICROS_PER_SECOND
-    prices = trades(ticks).select("symbol", "seq", "price", F.unix_micros("ts").alias("until"))
-    held = F.struct("price", F.col("until").alias("since"))
-    spans = ordered.scan_in_order(prices, ["until", "seq"], held=ordered.previous(held))
-    since, until, day = F.col("held.since"), F.col("until"), F.col("day")
+    spans = ordered.with_previous(trades(ticks), [*TICK_ORDER, "price"])
+    since, until, day = F.unix_micros("previous.ts"), F.unix_micros("ts"), F.col("day")
     micros = F.least(until, (day + 1) * day_micros) - F.greatest(since, day * day_micros)
     return (
         spans.where(since < until)
         .withColumn("day", F.explode(F.sequence(floor_div(since, day_micros), floor_div(until - 1, day_micros))))
-        .select("symbol", "day", "held.price", micros.alias("micros"))
+        .select("symbol", "day", "previous.price", micros.alias("micros"))
         .groupBy("symbol", F.date_from_unix_date(day.cast("int")).alias("day"))
         .agg(
             (F.sum("micros") / MICROS_PER_SECOND).alias("seconds_held"),

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticklake import schemas
-from ticklake.functions.labels import channel_name
+from ticklake.functions.labels import channel_name, upper_case
 from ticklake.operators.lookup import join_lookup
 
 # A short list from a caller, or a table of any size with a `symbol` column.
@@ -20,7 +20,7 @@ def watched_symbols(spark: SparkSession, watchlist: Symbols) -> DataFrame:
     """Each watchlist entry once, in the upper-case form that storage uses. Nothing is trimmed."""
     if not isinstance(watchlist, DataFrame):
         watchlist = spark.createDataFrame([(entry,) for entry in watchlist], schemas.WATCHLIST)
-    return watchlist.select(F.upper("symbol").alias("symbol")).distinct()
+    return watchlist.select(upper_case(F.col("symbol")).alias("symbol")).distinct()
 
 
 def filter_symbols(rows: DataFrame, symbols: Symbols) -> DataFrame:
@@ -55,7 +55,7 @@ def watchlist_coverage(ticks: DataFrame, watched: DataFrame) -> DataFrame:
         .when(F.col("meant").isNotNull(), "misspelt")
         .otherwise("unwatched")
     )
-    tidied = F.when(~is_watched, F.upper(F.trim("symbol")))
+    tidied = F.when(~is_watched, upper_case(F.trim("symbol")))
     return (
         seen.join(watched.withColumn("is_watched", F.lit(True)), "symbol", "full")
         .join(watched.selectExpr("symbol AS meant"), tidied == F.col("meant"), "left")

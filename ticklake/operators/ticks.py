@@ -3,16 +3,19 @@
 Ticks are ordered by time, then with backfilled rows (which have no `seq`) first, then by arrival.
 """
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticklake.functions.amounts import finite, is_positive
+from ticklake.functions.clock import utc_day
 from ticklake.operators import ordered
 
 TICK_ORDER = ("ts", "seq")
 SILVER_COLUMNS = ("ts", "price", "volume", "symbol")
+SILVER_ORDER = ("day", "symbol", "ts")
 
 _BEFORE_ANY_SEQ = -(2**63)
 
@@ -62,6 +65,14 @@ def dedup_ticks(ticks: DataFrame) -> DataFrame:
     return finite_amounts(silver_columns(ticks.groupBy("symbol", "ts").agg(F.count("*"), *firsts)))
 
 
+def dedup_and_sort(ticks: DataFrame, ties: Sequence[str] = ("seq",)) -> DataFrame:
+    """The ticks that `dedup_ticks` keeps, with their UTC `day` and in `SILVER_ORDER`, for being stored.
+
+    A total order gives few, evenly sized files that do not overlap, however hot a symbol or day is.
+    """
+    return finite_amounts(ordered.first_in_order(ticks.withColumn("day", utc_day("ts")), SILVER_ORDER, ties))
+
+
 def high_water_marks(ticks: DataFrame) -> DataFrame:
     """Each symbol's latest time as `last_ts`; null if none of its ticks has one."""
     return ticks.groupBy("symbol").agg(F.max("ts").alias("last_ts"))

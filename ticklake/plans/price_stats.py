@@ -4,15 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ticklake.folders import materialize
 from ticklake.operators import stats
-from ticklake.operators.ticks import dedup_ticks
+from ticklake.operators.ticks import dedup_and_sort
 from ticklake.plans import sql
 from ticklake.sources.snapshot import Snapshot
 
 
 def daily_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open, close, extremes, mean, exact median and deviation of each symbol's single days."""
-    silver = dedup_ticks(Snapshot(spark, data_dir).bronze().drop("volume"))
-    return stats.daily_stats(materialize(silver))
+    silver = dedup_and_sort(Snapshot(spark, data_dir).bronze())
+    return stats.daily_stats(materialize(silver.select("symbol", "ts", "price")))
 
 
 DAILY_PRICE_STATS_SQL = f"""

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from ticklake import folders, schemas
 from ticklake.operators.symbols import Symbols, filter_symbols
-from ticklake.operators.ticks import union_bronze
+from ticklake.operators.ticks import TICK_ORDER, union_bronze
 from ticklake.sources.tables import Table
 
 DEFAULT_SHARDS = 16
@@ -31,9 +31,9 @@ class BronzeArea(Table):
         self._shards = shards
 
     def append(self, rows: DataFrame, tag: str = "") -> DataFrame:
-        """Add ticks. Rebalancing gives a shard few files and still spreads a hot one over many tasks."""
-        sharded = _with_shard(rows, self._shards).hint("rebalance", "shard")
-        return super().append(sharded.sortWithinPartitions(*_SHARD_FOLDERS, "symbol", "ts"), tag).select(rows.columns)
+        """Add ticks. A total sort keeps a symbol's rows together and still spreads a hot one over many tasks."""
+        order = [*_SHARD_FOLDERS, "symbol", *(name for name in TICK_ORDER if name in rows.columns)]
+        return super().append(_with_shard(rows, self._shards).orderBy(order), tag).select(rows.columns)
 
     def append_if_any(self, rows: DataFrame) -> DataFrame:
         """Compute ticks once and `append` them, but leave no trace if there are none."""

@@ -7,13 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticklake import schemas
-from ticklake.functions.clock import utc_day
-from ticklake.operators.ordered import first_in_order
-from ticklake.operators.ticks import finite_amounts, silver_columns, union_bronze
+from ticklake.operators.ticks import SILVER_ORDER, dedup_and_sort, silver_columns, union_bronze
 from ticklake.sources.tables import Table
 
-_LAYOUT = ("day", "symbol", "ts")
-
 
 class Silver(Table):
     """The deduplicated history of a lake. Rows without a time lie in a folder of their own, after all days."""
@@ -28,22 +24,14 @@ class Silver(Table):
 
     def rebuild(self, ticks: DataFrame) -> DataFrame:
         """Make the first tick of every symbol and instant the whole of Silver, and return it."""
-        return self.replace(_stored_form(_firsts(ticks, "seq"))).drop("day")
+        return self.replace(silver_columns(dedup_and_sort(ticks), "day")).drop("day")
 
     def extend(self, ticks: DataFrame, stored: DataFrame) -> DataFrame:
         """Add the first tick of every instant that the `stored` rows lack, and return what was added."""
         known = stored.select("symbol", "ts", F.lit(False).alias("is_new"))
         candidates = union_bronze(known, ticks.withColumn("is_new", F.lit(True)))
-        return self.append(_stored_form(_firsts(candidates, "is_new", "seq").where("is_new"))).drop("day")
+        added = dedup_and_sort(candidates, ties=["is_new", "seq"]).where("is_new")
+        return self.append(silver_columns(added, "day")).drop("day")
 
     def _packed(self, rows: DataFrame) -> DataFrame:
-        return rows.orderBy(*_LAYOUT)
-
-
-def _firsts(ticks: DataFrame, *ties: str) -> DataFrame:
-    """A total order gives few, evenly sized files that do not overlap, however hot a symbol or day is."""
-    return first_in_order(ticks.withColumn("day", utc_day("ts")), _LAYOUT, ties)
-
-
-def _stored_form(firsts: DataFrame) -> DataFrame:
-    return finite_amounts(silver_columns(firsts, "day"))
+        return rows.orderBy(*SILVER_ORDER)
