@@ -3,7 +3,7 @@
 import pyarrow.parquet as pq
 import pytest
 
-from tests.builders import START, START_SECONDS, arrow_table, chart, message, page_body, pages, rows
+from tests.builders import START, START_SECONDS, arrow_table, chart, message, page_body, pages, rows, ticks
 from tests.streams import Arrivals
 from ticklake import schemas
 from ticklake.cli import main
@@ -38,6 +38,17 @@ def test_from_the_feed_to_charts_statistics_and_answers(spark, tmp_path):
     assert "$3.00" in reply
 
 
+def test_only_replaced_folders_are_listed_for_retention(lake, capsys):
+    lake.bronze.replayed.append(ticks((0, 1.0)))
+    for _ in range(2):
+        main(["compact", "--lake", lake.root])
+    capsys.readouterr()
+    main(["superseded", "--lake", lake.root])
+    assert capsys.readouterr().out.split() == [
+        f"{lake.root}/{table}/commit=0000000001_0_" for table in ("silver", "gold/day_moments", "reports/compaction")
+    ]
+
+
 def test_a_named_query_is_shown(spark, awkward, capsys):
     main(["query", "realtime_quotes", str(awkward)])
     assert "BTCUSDT" in capsys.readouterr().out

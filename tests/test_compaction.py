@@ -15,16 +15,15 @@ from ticklake import schemas
 from ticklake.jobs import compaction
 from ticklake.operators import stats
 from ticklake.operators.ticks import dedup_ticks
-from ticklake.plans.services import IN_MEMORY_DATABASE
 from ticklake.sources import database
-from ticklake.sources.database import DatabaseGold
+from ticklake.sources.database import DatabaseGold, in_memory_database
 
 
 @pytest.fixture(params=["in the lake", "in a database"])
 def gold(request, spark, lake):
     if request.param == "in the lake":
         return lake.gold
-    return DatabaseGold(spark, IN_MEMORY_DATABASE, f"gold_{uuid.uuid4().hex}")
+    return DatabaseGold(spark, in_memory_database(spark), f"gold_{uuid.uuid4().hex}")
 
 
 def gold_rows(*values: tuple[str, str, float, float]):
@@ -89,7 +88,7 @@ def test_the_most_recently_written_row_is_served(gold):
 
 
 def test_a_database_upsert_that_fails_after_its_delete_loses_no_row(spark, monkeypatch):
-    gold = DatabaseGold(spark, IN_MEMORY_DATABASE, f"gold_{uuid.uuid4().hex}")
+    gold = DatabaseGold(spark, in_memory_database(spark), f"gold_{uuid.uuid4().hex}")
     gold.upsert(gold_rows(("2025-01-01", "A", 1.0, 0)))
     execute = database._execute
     monkeypatch.setattr(database, "_execute", lambda connection, sql: execute(connection, sql.replace("INSERT", "?")))

@@ -3,7 +3,7 @@
 import pyarrow.parquet as pq
 import pytest
 
-from tests.builders import DAY, at, chart, record, rows, tick
+from tests.builders import DAY, at, chart, record, rows, tick, ticks
 from tests.compare import assert_same_rows, duckdb_over
 from tests.streams import Arrivals, forget_last_batch
 from ticklake import schemas
@@ -43,6 +43,15 @@ def test_batches_a_restart_and_a_replay_give_the_result_of_one_batch(lake, awkwa
     assert_same_rows(catch_up(open_view(lake), arrivals).toArrow(), duckdb_over(awkward).sql(stated).to_arrow_table())
 
 
+def test_a_batch_that_is_replayed_after_its_table_was_folded_is_not_counted_again(lake):
+    view = views.activity_sessions(lake)
+    for batch_id in range(4):
+        for _ in range(2):
+            view.add(ticks((batch_id, 1.0)), batch_id)
+            view.table.fold(max_commits=1)
+    assert rows(view.read()) == [("A", at(0), at(3), 4)]
+
+
 def test_a_late_tick_corrects_its_bucket_and_those_after_it_without_earlier_ticks_being_read(lake, tmp_path):
     arrivals, view = Arrivals(tmp_path / "ticks", schemas.BRONZE), views.live_candles(lake, "1m")
     earlier = arrivals.deliver(tick(0, 1.0), tick(180, 2.0))

@@ -127,6 +127,12 @@ def run_answer(lake: Lake, args: argparse.Namespace) -> DataFrame:
     return assistant.answer_requests(lake, requests, views.latest_prices(lake).read(), model)
 
 
+def run_superseded(lake: Lake, _: argparse.Namespace) -> None:
+    """Print the folders that a retention job may delete once no reader is using them."""
+    for folder in lake.superseded():
+        print(folder)
+
+
 LAKE_COMMANDS = {
     run_start: ["--feed", "--topic", "--watch", "--pages", "--now", "--every"],
     run_ingest: ["--feed", "--topic", "--watch", "--every"],
@@ -141,6 +147,7 @@ LAKE_COMMANDS = {
     run_follow: ["--view", "--topic", "--every"],
     run_view: ["--view"],
     run_answer: ["--requests", "--model"],
+    run_superseded: [],
 }
 
 

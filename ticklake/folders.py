@@ -20,9 +20,13 @@ def exists(spark: SparkSession, path: str) -> bool:
 def child_names(spark: SparkSession, path: str) -> list[str]:
     """Sorted names of a folder's entries; none if the folder is missing."""
     system, location = _locate(spark, path)
-    if not system.exists(location):
+    apache = spark._jvm.org.apache
+    children = apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(location)) if system.exists(location) else []
+    if not children:
         return []
-    return sorted(status.getPath().getName() for status in system.listStatus(location))
+    # Fetched as one text, "{a/b,a/c}", because fetching thousands of names one by one takes seconds.
+    listed = apache.commons.lang3.ArrayUtils.toString(children)[1:-1]
+    return sorted(f",{listed}".split(f",{children[0].getParent()}/")[1:])
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:

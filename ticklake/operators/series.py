@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from ticklake.functions.clock import bucket_start
 from ticklake.operators.ticks import tick_order
-from ticklake.session import shuffle_width
 
 Piece = dict[str, np.ndarray]
 Walker = Callable[[Piece], Piece]
@@ -34,8 +33,8 @@ def so_far() -> WindowSpec:
 
 
 def by_symbol(buckets: DataFrame) -> DataFrame:
-    """Partition for windows by symbol, at full width: sparse buckets look small but expand greatly."""
-    return buckets.repartition(shuffle_width(buckets.sparkSession), "symbol")
+    """Bring each symbol's buckets into one partition, which all later windows and walks then share."""
+    return buckets.repartition("symbol")
 
 
 def with_next_time(buckets: DataFrame) -> DataFrame:

@@ -3,7 +3,6 @@
 Ticks are ordered by time, then with backfilled rows (which have no `seq`) first, then by arrival.
 """
 
-from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -62,15 +61,15 @@ def dedup_ticks(ticks: DataFrame) -> DataFrame:
     A missing time counts as one instant. Copies collapse before the shuffle, however many there are.
     """
     firsts = (F.min_by(name, arrival()).alias(name) for name in _amount_columns(ticks))
-    return finite_amounts(silver_columns(ticks.groupBy("symbol", "ts").agg(F.count("*"), *firsts)))
+    return finite_amounts(silver_columns(ticks.groupBy("ts", "symbol").agg(F.count("*"), *firsts)))
 
 
-def dedup_and_sort(ticks: DataFrame, ties: Sequence[str] = ("seq",)) -> DataFrame:
+def dedup_and_sort(ticks: DataFrame) -> DataFrame:
     """The ticks that `dedup_ticks` keeps, with their UTC `day` and in `SILVER_ORDER`, for being stored.
 
     A total order gives few, evenly sized files that do not overlap, however hot a symbol or day is.
     """
-    return finite_amounts(ordered.first_in_order(ticks.withColumn("day", utc_day("ts")), SILVER_ORDER, ties))
+    return finite_amounts(ordered.first_in_order(ticks.withColumn("day", utc_day("ts")), SILVER_ORDER, ["seq"]))
 
 
 def high_water_marks(ticks: DataFrame) -> DataFrame:

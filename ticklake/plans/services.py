@@ -5,7 +5,6 @@ stand-in, which exercises the job but says nothing about the service.
 """
 
 import logging
-import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +14,7 @@ from ticklake.jobs.assistant import answer_requests
 from ticklake.operators import chat, feed, live
 from ticklake.plans import sql
 from ticklake.plans.layers import NIGHTLY_COMPACTION_TO_GOLD_SQL
-from ticklake.sources.database import DatabaseGold
+from ticklake.sources.database import DatabaseGold, in_memory_database
 from ticklake.sources.hosted_model import hosted_model
 from ticklake.sources.lake import Lake
 from ticklake.sources.snapshot import SNAPSHOT_TIME, Snapshot
@@ -32,8 +31,6 @@ DATABASE_URL_SETTING = "spark.ticklake.jdbc.url"
 MODEL_URL_SETTING = "spark.ticklake.model.url"
 MODEL_NAME_SETTING = "spark.ticklake.model.name"
 
-IN_MEMORY_DATABASE = "jdbc:derby:memory:ticklake;create=true"
-
 
 def tail_broker_with_lost_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze after catching up with the broker, for every symbol that it carries.
@@ -74,10 +71,8 @@ def publish_gold_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
 
     An in-memory database stands in, but only in a local session: no other process can see it.
     """
-    data, url = Snapshot(spark, data_dir), _service(spark, DATABASE_URL_SETTING)
-    if not url and not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
-        raise ValueError(f"set {DATABASE_URL_SETTING} to a database that every executor can reach")
-    gold = DatabaseGold(spark, url or IN_MEMORY_DATABASE, f"daily_stats_{uuid.uuid4().hex[:8]}")
+    data, url = Snapshot(spark, data_dir), _service(spark, DATABASE_URL_SETTING) or in_memory_database(spark)
+    gold = DatabaseGold(spark, url, f"daily_stats_{uuid.uuid4().hex[:8]}")
     gold.upsert(data.table("daily_stats"))
     compaction.compact(data.lake(), SNAPSHOT_TIME, gold)
     return gold.read()

@@ -9,7 +9,7 @@ from ticklake.operators.candles import merge_buckets
 from ticklake.session import configure
 from ticklake.sources.bronze import DEFAULT_SHARDS, Bronze
 from ticklake.sources.silver import Silver
-from ticklake.sources.tables import KeyedTable, MergedTable, Table
+from ticklake.sources.tables import KeyedTable, MergedTable, Table, tables_beneath
 
 
 class Lake:
@@ -41,6 +41,12 @@ class Lake:
         """Make `rows` the content of a report, export or quarantine, and return them as stored."""
         return Table(self.spark, f"{self.root}/{name}", rows.schema.toDDL()).replace(rows)
 
+    def superseded(self) -> list[str]:
+        """The folders that no table needs any more. The library deletes none; a retention job may."""
+        areas = ("silver", "gold", "candles", "buckets", "views", "reports", "exports")
+        tables = (table for area in areas for table in tables_beneath(self.spark, f"{self.root}/{area}"))
+        return [folder for table in tables for folder in table.superseded()]
+
     def stream_run(self, job: str) -> str:
         """The name of a streaming job's current run, which lasts as long as its saved progress does.
 

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticklake import schemas
-from ticklake.operators.ticks import SILVER_ORDER, dedup_and_sort, silver_columns, union_bronze
+from ticklake.functions.clock import utc_day
+from ticklake.operators.ticks import SILVER_ORDER, dedup_and_sort, dedup_ticks, silver_columns
 from ticklake.sources.tables import Table
 
 
@@ -26,12 +27,16 @@ class Silver(Table):
         """Make the first tick of every symbol and instant the whole of Silver, and return it."""
         return self.replace(silver_columns(dedup_and_sort(ticks), "day")).drop("day")
 
-    def extend(self, ticks: DataFrame, stored: DataFrame) -> DataFrame:
-        """Add the first tick of every instant that the `stored` rows lack, and return what was added."""
-        known = stored.select("symbol", "ts", F.lit(False).alias("is_new"))
-        candidates = union_bronze(known, ticks.withColumn("is_new", F.lit(True)))
-        added = dedup_and_sort(candidates, ties=["is_new", "seq"]).where("is_new")
-        return self.append(silver_columns(added, "day")).drop("day")
+    def extend(self, ticks: DataFrame, days: Sequence[date]) -> DataFrame:
+        """Add the first tick of every instant that is not stored yet, and return what was added.
+
+        The ticks must lie on the given days. Stored rows that clash with one are picked out first, so Spark
+        can broadcast a small batch instead of shuffling whole days.
+        """
+        key, firsts = ["ts", "symbol"], dedup_ticks(ticks)
+        clashes = self.read(days).join(firsts, key, "left_semi")
+        added = silver_columns(firsts.join(clashes, key, "left_anti")).withColumn("day", utc_day("ts"))
+        return self.append(self._packed(added)).drop("day")
 
     def _packed(self, rows: DataFrame) -> DataFrame:
         return rows.orderBy(*SILVER_ORDER)

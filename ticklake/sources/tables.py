@@ -6,7 +6,7 @@ Spark has marked it complete. Nothing stored is changed or deleted. A table has
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -173,3 +173,13 @@ class KeyedTable(MergedTable):
     def _newest_per_key(self, parts: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(*self._key).orderBy(F.desc("commit")))
         return parts.withColumn("age", age).where("age = 1").drop("age")
+
+
+def tables_beneath(spark: SparkSession, path: str) -> Iterator[Table]:
+    """The tables at or below a folder that holds nothing else, for upkeep that needs no schema."""
+    names = folders.child_names(spark, path)
+    if any(name.startswith("commit=") for name in names):
+        yield Table(spark, path, schema="")
+    else:
+        for name in names:
+            yield from tables_beneath(spark, f"{path}/{name}")
