@@ -5,6 +5,7 @@ from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -14,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from ticklake import schemas
 from ticklake.functions.clock import epoch_ms
+from ticklake.operators import ordered
 from ticklake.sources.snapshot import TABLES
 
 START = datetime(2025, 1, 1, tzinfo=UTC)
@@ -125,3 +127,15 @@ def settings(values: dict[str, str]) -> Iterator[None]:
     finally:
         for key, value in before.items():
             conf.unset(key) if value is None else conf.set(key, value)
+
+
+@contextmanager
+def paths_for_large_data() -> Iterator[None]:
+    """Make small data take the paths meant for large: no broadcast lookups, and many splits, slices and batches."""
+    small_limits = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.files.maxPartitionBytes": "20000",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "37",
+    }
+    with settings(small_limits), patch.object(ordered, "ROWS_PER_SLICE", 250):
+        yield

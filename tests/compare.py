@@ -6,7 +6,6 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import SparkSession
 
 from ticklake.plans.catalog import Query, stated_result
 from ticklake.sources.snapshot import TABLES
@@ -34,11 +33,9 @@ def duckdb_over(folder: str | Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def assert_matches_sql(spark: SparkSession, query: Query, folder: Path) -> pa.Table:
-    """Run a named query over a snapshot, compare it with the SQL beside it, and return its result."""
-    result = query(spark, str(folder)).toArrow()
-    assert_same_rows(result, duckdb_over(folder).sql(stated_result(query)).to_arrow_table())
-    return result
+def stated_rows(query: Query, folder: Path) -> pa.Table:
+    """What the SQL beside a named query gives over a snapshot."""
+    return duckdb_over(folder).sql(stated_result(query)).to_arrow_table()
 
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:

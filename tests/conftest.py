@@ -7,9 +7,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.awkward import write_awkward_snapshot
-from tests.builders import settings, write_snapshot
+from tests.builders import paths_for_large_data, write_snapshot
 from ticklake import Lake, build_session
-from ticklake.operators import ordered
 
 
 @pytest.fixture(scope="session")
@@ -21,7 +20,8 @@ def spark(tmp_path_factory) -> SparkSession:
         {
             "spark.checkpoint.dir": str(scratch / "shared"),
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": f"-Dderby.system.home={scratch}",
+            # The tests run many tiny jobs, for which the JVM's optimising compiler costs more than it saves.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.session.timeZone": "Asia/Kathmandu",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
@@ -57,14 +57,7 @@ def empty(spark, tmp_path_factory) -> Path:
 
 
 @pytest.fixture
-def as_if_large(spark, monkeypatch):
-    """Take the paths meant for large data: no broadcast lookups, many input splits and many slices."""
-    monkeypatch.setattr(ordered, "ROWS_PER_SLICE", 250)
-    with settings(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.files.maxPartitionBytes": "20000",
-            "spark.sql.execution.arrow.maxRecordsPerBatch": "37",
-        }
-    ):
+def as_if_large(spark):
+    """Run a test by the paths meant for large data."""
+    with paths_for_large_data():
         yield

@@ -1,24 +1,63 @@
 """Every named query against the DuckDB SQL that stands beside it."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
-from tests.compare import assert_matches_sql
+from tests.builders import paths_for_large_data
+from tests.compare import assert_same_rows, stated_rows
 from ticklake.plans.catalog import named_queries, stated_result
 
 QUERIES = named_queries()
 STATED = [name for name, query in QUERIES.items() if stated_result(query)]
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_result_on_the_sample_snapshot(spark, snapshots, name):
-    assert_matches_sql(spark, QUERIES[name], snapshots / "sf0.01")
+@pytest.fixture(scope="class")
+def results(request, spark, folder) -> Iterator[dict[str, Future]]:
+    """The selected queries over the class's `folder`, a few at a time as one alone leaves most cores idle."""
+
+    def run(name: str):
+        return QUERIES[name](spark, str(folder)).toArrow()
+
+    # A session's first foreachBatch is not safe to set up from several threads at once.
+    spark.readStream.format("rate").load().writeStream.foreachBatch(print)
+    names = [test.callspec.params["name"] for test in request.session.items if test.cls is request.cls]
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(run, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
+class TestOnTheSampleSnapshot:
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def folder(snapshots):
+        return snapshots / "sf0.01"
+
+    @pytest.mark.parametrize("name", STATED)
+    def test_result(self, results, folder, name):
+        assert_same_rows(results[name].result(), stated_rows(QUERIES[name], folder))
+
+
+class TestOnAwkwardRowsByThePathsForLargeData:
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def folder(awkward):
+        with paths_for_large_data():
+            yield awkward
 
+    @pytest.mark.parametrize("name", STATED)
+    def test_result(self, results, folder, name):
+        assert results[name].result().num_rows > 0
+        assert_same_rows(results[name].result(), stated_rows(QUERIES[name], folder))
 
-@pytest.mark.parametrize("name", STATED)
-def test_result_on_awkward_rows_by_the_paths_for_large_data(spark, awkward, as_if_large, name):
-    assert assert_matches_sql(spark, QUERIES[name], awkward).num_rows > 0
 
+class TestOnEmptyTables:
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def folder(empty):
+        return empty
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_no_rows_give_no_rows(spark, empty, name):
-    assert QUERIES[name](spark, str(empty)).toArrow().num_rows == 0
+    @pytest.mark.parametrize("name", QUERIES)
+    def test_no_rows(self, results, name):
+        assert results[name].result().num_rows == 0

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import INF, frame, numbered, rows, settings
+from ticklake.folders import materialize
 from ticklake.operators import ordered
 from ticklake.operators.lookup import join_lookup
 from ticklake.session import broadcast_limit
@@ -31,6 +32,10 @@ def skewed() -> list[tuple]:
     )
 
 
+def stored(values: list[tuple]):
+    return materialize(frame(SCHEMA, values))
+
+
 def in_order(values: list[tuple]) -> list[tuple]:
     return sorted(values, key=lambda row: (row[1], row[2] is not None, row[2], row[0]))
 
@@ -57,14 +62,14 @@ def test_scans_equal_a_plain_loop_wherever_the_cuts_fall(skewed, monkeypatch, ro
             last = before[-1] if before else None
             expected.append((row[0], place, max(known, default=None), min(known, default=None), last))
 
-    scanned = ordered.scan_in_order(frame(SCHEMA, skewed), ["moment", "seq"], **scans)
+    scanned = ordered.scan_in_order(stored(skewed), ["moment", "seq"], **scans)
     assert rows(scanned, "seq", *scans) == sorted(expected)
 
 
 @pytest.mark.parametrize("rows_per_slice", [37, 1_000_000])
 def test_first_rows_come_out_once_and_sorted(skewed, monkeypatch, rows_per_slice):
     monkeypatch.setattr(ordered, "ROWS_PER_SLICE", rows_per_slice)
-    firsts = ordered.first_in_order(frame(SCHEMA, skewed * 2), ["symbol", "moment"], ["seq"])
+    firsts = ordered.first_in_order(stored(skewed * 2), ["symbol", "moment"], ["seq"])
     expected = [next(group) for _, group in groupby(in_order(skewed), key=lambda row: row[1:3])]
     assert [tuple(row) for row in firsts.collect()] == expected
 
@@ -72,7 +77,7 @@ def test_first_rows_come_out_once_and_sorted(skewed, monkeypatch, rows_per_slice
 @pytest.mark.parametrize("rows_per_slice", [37, 1_000_000])
 def test_every_row_but_a_symbols_first_knows_the_one_before(skewed, monkeypatch, rows_per_slice):
     monkeypatch.setattr(ordered, "ROWS_PER_SLICE", rows_per_slice)
-    linked = ordered.with_previous(frame(SCHEMA, skewed), ["moment", "seq"]).where("previous IS NOT NULL")
+    linked = ordered.with_previous(stored(skewed), ["moment", "seq"]).where("previous IS NOT NULL")
     expected = [(row[0], before[0], before[2]) for before, row in pairwise(in_order(skewed)) if before[1] == row[1]]
     assert rows(linked.selectExpr("seq AS own", "previous.seq", "previous.moment")) == sorted(expected)
 
@@ -88,19 +93,19 @@ def test_extreme_values_cross_a_cut_unchanged(spark, monkeypatch):
 
 def test_slices_are_even_although_one_moment_holds_half_the_rows(skewed, monkeypatch):
     monkeypatch.setattr(ordered, "ROWS_PER_SLICE", 400)
-    assert largest_partition(ordered.Slices(frame(SCHEMA, skewed), ["moment", "seq"]).rows()) < 500
+    assert largest_partition(ordered.Slices(stored(skewed), ["moment", "seq"]).rows()) < 500
 
 
 def test_the_plan_stays_small_with_thousands_of_slices(skewed, monkeypatch, capsys):
     monkeypatch.setattr(ordered, "ROWS_PER_SLICE", 1)
-    ordered.first_in_order(frame(SCHEMA, skewed).repartition(2), ["symbol", "moment"], ["seq"]).explain()
+    ordered.first_in_order(stored(skewed), ["symbol", "moment"], ["seq"]).explain()
     assert capsys.readouterr().out.count("element_at") <= len(skewed).bit_length()
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 @pytest.mark.parametrize(("limit", "join"), [("1m", "BroadcastHashJoin"), ("100", "SortMergeJoin")])
 def test_a_lookup_is_broadcast_only_within_the_limit(skewed, capsys, how, limit, join):
-    ticks, lookup = frame(SCHEMA, skewed), frame("symbol string, name string", [("HOT", "h"), ("", "e"), ("Z", "z")])
+    ticks, lookup = stored(skewed), frame("symbol string, name string", [("HOT", "h"), ("", "e"), ("Z", "z")])
     with settings({"spark.sql.autoBroadcastJoinThreshold": limit}):
         joined = join_lookup(ticks, lookup, how=how)
         joined.explain()
@@ -111,7 +116,7 @@ def test_a_lookup_is_broadcast_only_within_the_limit(skewed, capsys, how, limit,
 def test_a_large_lookup_spreads_the_hot_key(skewed):
     no_shortcuts = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
     with settings(no_shortcuts):
-        joined = join_lookup(frame(SCHEMA, skewed), frame("symbol string", [("HOT",)]))
+        joined = join_lookup(stored(skewed), frame("symbol string", [("HOT",)]))
         assert largest_partition(joined) < len(skewed) / 3
 
 
