@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 from unittest.mock import patch
+from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -96,6 +97,12 @@ def rows(result: DataFrame, *columns: str) -> list[tuple]:
     return sorted(values, key=lambda row: [(value is not None, value) for value in row])
 
 
+def rows_as_stored(table: DataFrame) -> list[dict]:
+    """The rows of a stored table in the order of its files."""
+    files = sorted(unquote(urlsplit(uri).path) for uri in table.inputFiles())
+    return [row for file in files for row in pq.ParquetFile(file).read().to_pylist()]
+
+
 def chart(candles: DataFrame) -> dict[int, tuple]:
     """One symbol's candles as {seconds after `START`: (open, high, low, close)}."""
     found = rows(candles, "time", "open", "high", "low", "close")

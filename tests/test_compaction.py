@@ -3,14 +3,12 @@
 import statistics
 import uuid
 from datetime import date
-from urllib.parse import unquote, urlsplit
 
-import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pytest import approx
 
-from tests.builders import DAY, INF, NAN, at, backfilled, data_files, frame, rows, ticks
+from tests.builders import DAY, INF, NAN, at, backfilled, data_files, frame, rows, rows_as_stored, ticks
 from ticklake import schemas
 from ticklake.jobs import compaction
 from ticklake.operators import stats
@@ -49,11 +47,10 @@ def test_silver_keeps_whichever_of_its_columns_the_ticks_have(spark):
 def test_silver_files_hold_each_symbol_in_time_order_with_nulls_last(lake):
     moments = [None, *(7_919 * step % (3 * DAY) for step in range(300))]
     silver = lake.silver.rebuild(ticks(*((moment, 1.0, symbol) for moment in moments for symbol in "BA")))
-    files = sorted(unquote(urlsplit(uri).path) for uri in silver.inputFiles())
-    stored = [row for file in files for row in pq.ParquetFile(file).read().to_pylist()]
+    stored = rows_as_stored(silver)
     for symbol in "AB":
         assert [row["ts"] for row in stored if row["symbol"] == symbol] == [*map(at, sorted(moments[1:])), None]
-    assert len(files) <= 4 + lake.spark.sparkContext.defaultParallelism
+    assert len(silver.inputFiles()) <= 4 + lake.spark.sparkContext.defaultParallelism
 
 
 def test_gold_covers_all_history_and_is_labelled_with_the_latest_date(lake, gold):

@@ -8,7 +8,7 @@ from pyspark.errors import AnalysisException, StreamingQueryException
 
 from tests.builders import at, backfilled, message, page_body, pages, record, rows, tick
 from tests.streams import Arrivals, forget_last_batch
-from ticklake import schemas
+from ticklake import Lake, schemas
 from ticklake.jobs import end_to_end, upkeep
 from ticklake.sources.exchange import RecordedPages
 from ticklake.sources.topic import FolderTopic
@@ -75,6 +75,14 @@ def test_bad_messages_are_reported_and_quarantined_and_stop_nothing(lake, feed,
     assert "'not_object': 1, 'bad_envelope': 0, 'missing_field': 1" in caplog.text
 
 
+def test_a_folder_topic_refuses_a_publisher_with_other_progress(spark, lake, feed, tmp_path):
+    shared = FolderTopic(str(tmp_path / "shared"))
+    for _ in range(2):
+        ingest.publisher(feed.stream(), lake, shared)
+    with pytest.raises(ValueError, match="other saved progress"):
+        ingest.publisher(feed.stream(), Lake(spark, str(tmp_path / "other lake")), shared)
+
+
 def test_trades_reach_bronze_while_the_jobs_keep_running(spark, lake, feed):
     own = ingest.own_topic(lake)
     jobs = [ingest.publisher(feed.stream(), lake, own), ingest.bronze_lander(own.subscribe(spark), lake, ["a"])]

@@ -59,6 +59,16 @@ def running_min(value: Column) -> Scan:
     return Scan(lambda window: F.min(value).over(_up_to(window, 0)), F.min(value), F.min, F.least)
 
 
+def running_product(value: Column) -> Scan:
+    """The product of the values up to and including the row."""
+    return Scan(
+        within=lambda window: F.product(value).over(_up_to(window, 0)),
+        summary=F.product(value),
+        across=F.product,
+        combine=lambda own, carried: own * F.coalesce(carried, F.lit(1.0)),
+    )
+
+
 def last_known(value: Column) -> Scan:
     """The last non-null value before the row."""
     return Scan(

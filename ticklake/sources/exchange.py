@@ -52,9 +52,7 @@ class ExchangePages:
 
     def attempts(self, gaps: DataFrame, now_ms: int) -> DataFrame:
         """Request every page of the gaps. Replies are stored at once, so no later step asks again."""
-        pages = backfill_pages(gaps, now_ms).withColumn(
-            "resume_ms", F.col("start_ms") - F.col("page_no") * PAGE_MS
-        )
+        pages = backfill_pages(gaps, now_ms).withColumn("resume_ms", F.col("start_ms") - F.col("page_no") * PAGE_MS)
         replies = (
             pages.select("symbol", "start_ms", "resume_ms")
             .repartition(self.connections, "symbol", "start_ms")

@@ -4,6 +4,7 @@ import logging
 from collections.abc import Iterable, Sequence
 from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,13 +33,17 @@ def read_history(spark: SparkSession, locations: Sequence[str], file_names: str
     others, with their times as plain integers.
     """
     rows = scan_history(spark, locations, file_names)
-    readable = _files_with_rows(rows)
-    others = {_file_pattern(uri) for uri in rows.inputFiles()} - readable
+    # Spelt as in `source_file`, which has one slash after a scheme without a host.
+    listed = {uri.replace(":///", ":/", 1) for uri in rows.inputFiles()}
+    others = _files_without_rows(rows, listed)
     if not others:
         return rows
     log.warning("%d files are empty, damaged or in nanoseconds, such as %s", len(others), min(others))
-    converted = _scan(spark, others, "bigint").withColumn("ts", F.timestamp_micros(floor_div(F.col("ts"), 1000)))
-    return converted.unionByName(_scan(spark, readable, "timestamp")) if readable else converted
+    in_nanoseconds = _scan(spark, map(_file_pattern, others), "bigint")
+    converted = in_nanoseconds.withColumn("ts", F.timestamp_micros(floor_div(F.col("ts"), 1000)))
+    if others == listed:
+        return converted
+    return converted.unionByName(_scan(spark, map(_file_pattern, listed - others), "timestamp"))
 
 
 def _pattern(spark: SparkSession, path: str) -> str:
@@ -61,11 +66,14 @@ def _scan(spark: SparkSession, paths: Iterable[str], time_type: str, **options)
     )
 
 
-def _files_with_rows(rows: DataFrame) -> set[str]:
-    """Only file names come back from the executors, and Spark's own listing holds all of those already."""
-    times_per_file = rows.groupBy("source_file").agg(F.count("ts"))
-    return {_file_pattern(file.source_file) for file in times_per_file.collect()}
+def _files_without_rows(rows: DataFrame, listed: set[str]) -> set[str]:
+    """What comes back from the executors is a part of the file list that Spark already holds."""
+    files = rows.sparkSession.createDataFrame(pa.table({"source_file": pa.array(listed, pa.string())}))
+    # Using the count makes the scan decode the time column, on which a nanosecond file fails.
+    times = rows.groupBy("source_file").agg(F.count("ts").alias("n_times"))
+    unread = files.join(times, "source_file", "left").where("n_times IS NULL")
+    return {file.source_file for file in unread.collect()}
 
 
 def _file_pattern(uri: str) -> str:
-    return folders.literal_path(unquote(uri).replace(":///", ":/", 1))
+    return folders.literal_path(unquote(uri))

@@ -36,9 +36,13 @@ class FolderTopic:
         """All records as a batch."""
         return spark.read.schema(schemas.TOPIC_RECORD).option("ignoreMissingFiles", True).parquet(self.path)
 
-    def writer(self, records: DataFrame) -> DataStreamWriter:
-        """A sink for a stream of encoded ticks."""
-        folders.make_folder(records.sparkSession, self.path)
+    def writer(self, records: DataFrame, run: str) -> DataStreamWriter:
+        """A sink for a stream of encoded ticks. The folder belongs to the first run that publishes to it."""
+        spark, owners = records.sparkSession, f"{self.path}/_publisher"
+        # The file sink would silently skip another run's batches, taking their numbers for ones it has seen.
+        if set(folders.child_names(spark, owners)) - {run}:
+            raise ValueError(f"{self.path} was published to with other saved progress; use a new folder")
+        folders.make_folder(spark, f"{owners}/{run}")
         stamped = records.select("seq", "payload", F.current_timestamp().alias("sent_at"))
         return stamped.writeStream.format("parquet").option("path", self.path)
 
@@ -63,8 +67,8 @@ class KafkaTopic:
         """Everything that the broker still holds, as a batch."""
         return from_kafka(spark.read.format("kafka").options(**self.read_options("earliest")).load())
 
-    def writer(self, records: DataFrame) -> DataStreamWriter:
-        """A sink for a stream of encoded ticks."""
+    def writer(self, records: DataFrame, run: str) -> DataStreamWriter:
+        """A sink for a stream of encoded ticks. Any run may publish."""
         return to_kafka(records).writeStream.format("kafka").options(**self.write_options())
 
     def read_options(self, start: str) -> dict[str, str]:

@@ -22,7 +22,7 @@ def publisher(messages: DataFrame, lake: Lake, topic: Topic) -> StreamJob:
     dropped = (F.count_if(F.col("reason") == reason).alias(reason) for reason in feed.REJECT_REASONS)
     normalized = feed.normalize_trades(messages).observe("dropped messages", *dropped)
     records = feed.encode_ticks(feed.drop_bad_trades(normalized))
-    return StreamJob("publish", topic.writer(records), lake.progress("publish"))
+    return StreamJob("publish", topic.writer(records, lake.stream_run("publish")), lake.progress("publish"))
 
 
 def quarantiner(messages: DataFrame, lake: Lake) -> StreamJob:
