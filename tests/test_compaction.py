@@ -13,6 +13,7 @@ from ticklake import schemas
 from ticklake.jobs import compaction
 from ticklake.operators import stats
 from ticklake.operators.ticks import dedup_ticks
+from ticklake.plans import layers
 from ticklake.sources import database
 from ticklake.sources.database import DatabaseGold, in_memory_database
 
@@ -76,12 +77,16 @@ def test_volatility_is_exact_for_a_small_spread_at_a_high_price(spark):
 
 
 def test_the_most_recently_written_row_is_served(gold):
-    assert rows(compaction.served_stats(gold)) == []
+    assert rows(compaction.served_stats(gold.read())) == []
 
     gold.upsert(gold_rows(("2025-01-05", "A", 1.0, 0), ("2025-01-02", "A", 2.0, 9), ("2025-01-01", "A", 3.0, 9)))
     gold.upsert(gold_rows(("2025-01-02", "A ", None, 0), ("2025-01-02", "A  ", None, 0)))
-    assert rows(compaction.served_stats(gold), "symbol", "avg") == [("A", 2.0), ("A ", None), ("A  ", None)]
-    assert rows(compaction.served_stats(gold, ["A", "UNSEEN"])) == [("A", "2025-01-02", 2.0, 2.0, 2.0, 2.0)]
+    assert rows(compaction.served_stats(gold.read()), "symbol", "avg") == [("A", 2.0), ("A ", None), ("A  ", None)]
+    assert rows(compaction.served_stats(gold.read(), ["A", "UNSEEN"])) == [("A", "2025-01-02", 2.0, 2.0, 2.0, 2.0)]
+
+
+def test_a_snapshot_without_gold_serves_no_statistics(spark, tmp_path):
+    assert rows(layers.latest_stats(spark, str(tmp_path))) == []
 
 
 def test_a_database_upsert_that_fails_after_its_delete_loses_no_row(spark, monkeypatch):

@@ -41,6 +41,9 @@ def test_the_broker_is_followed_from_its_latest_offset_and_lost_offsets_are_tole
     assert wanted.items() <= session.readStream.format().options.call_args.kwargs.items()
     assert broker.write_options()["topic"] == "ticks"
 
+    broker.subscribe(session, from_start=True)
+    assert session.readStream.format().options.call_args.kwargs["startingOffsets"] == "earliest"
+
 
 def test_other_addresses_are_folders_and_a_broker_needs_a_topic_name():
     assert topic.topic_at("s3a://bucket/topic") == topic.FolderTopic("s3a://bucket/topic")

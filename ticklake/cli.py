@@ -93,7 +93,7 @@ def run_compact(lake: Lake, args: argparse.Namespace) -> DataFrame:
 
 def run_stats(lake: Lake, args: argparse.Namespace) -> DataFrame:
     """Each symbol's most recently written statistics."""
-    return compaction.served_stats(_gold(lake, args), args.symbols)
+    return compaction.served_stats(_gold(lake, args).read(), args.symbols)
 
 
 def run_history(lake: Lake, args: argparse.Namespace) -> DataFrame:

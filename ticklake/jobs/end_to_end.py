@@ -39,4 +39,4 @@ def feed_to_stats(messages: DataFrame, lake: Lake, watchlist: Symbols, run_time:
     """Take what a feed stream holds through Bronze, Silver and Gold, and return the served statistics."""
     ingest(messages, lake, watchlist, interval=CATCH_UP)
     compact(lake, run_time)
-    return served_stats(lake.gold)
+    return served_stats(lake.gold.read())

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from ticklake.folders import materialize
 from ticklake.functions.amounts import finite
 from ticklake.functions.clock import HOUR, MICROS_PER_SECOND, MINUTE, bucket_start, cut_div, date_label, utc_day
 from ticklake.operators import ordered
@@ -106,6 +107,18 @@ def history_gaps(ticks: DataFrame, min_seconds: int = 180) -> DataFrame:
     )
 
 
+def feed_outages(ticks: DataFrame, min_seconds: int = 10 * MINUTE) -> DataFrame:
+    """The silences of at least `min_seconds` in which no symbol at all has a tick."""
+    spans = materialize(activity_spans(ticks.withColumn("symbol", F.lit("any")), min_seconds))
+    silence = F.unix_micros("outage_end") - F.unix_micros("outage_start")
+    return (
+        ordered.with_previous(spans, ["last_ts"])
+        .selectExpr("previous.last_ts AS outage_start", "first_ts AS outage_end")
+        .withColumn("seconds", silence / MICROS_PER_SECOND)
+        .where(F.col("seconds") >= min_seconds)
+    )
+
+
 def dedup_effect(ticks: DataFrame, seconds: int) -> DataFrame:
     """The buckets whose high, low or close differs between raw and deduplicated history."""
     instants = (

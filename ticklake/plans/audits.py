@@ -56,6 +56,17 @@ SELECT *, ({sql.bucket(60, "gap_end")} - {sql.bucket(60, "gap_start")}) // 60 -
 FROM pairs WHERE epoch_us(gap_end) - epoch_us(gap_start) >= 180000000"""
 
 
+def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches of ten minutes or more without any streamed tick: a lost connection, not a quiet symbol."""
+    return quality.feed_outages(Snapshot(spark, data_dir).table("bronze_ticks"))
+
+
+FEED_OUTAGES_SQL = """
+SELECT lag(ts) OVER (ORDER BY ts) AS outage_start, ts AS outage_end,
+       (epoch_us(ts) - epoch_us(outage_start)) / 1e6 AS seconds
+FROM bronze_ticks QUALIFY seconds >= 600"""
+
+
 def dedup_effect_on_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 15-minute buckets that would change if the chart read Silver instead of Bronze."""
     return quality.dedup_effect(Snapshot(spark, data_dir).bronze(), QUARTER_HOUR)
@@ -112,7 +123,7 @@ QUALIFY count(*) OVER around = 11
 def gold_freshness_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each symbol's served statistics are current, behind Bronze, ahead of it or missing."""
     data = Snapshot(spark, data_dir)
-    return quality.gold_freshness(data.table("daily_stats"), data.bronze())
+    return quality.gold_freshness(data.gold(), data.bronze())
 
 
 GOLD_FRESHNESS_AUDIT_SQL = f"""

@@ -61,7 +61,7 @@ def nightly_compaction_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold after the nightly job has compacted Bronze and upserted each symbol's statistics."""
     data = Snapshot(spark, data_dir)
     lake = data.lake()
-    lake.gold.replace(data.table("daily_stats"))
+    lake.gold.replace(data.gold())
     compaction.compact(lake, SNAPSHOT_TIME)
     return lake.gold.read()
 
@@ -85,7 +85,7 @@ def incremental_gold_update(spark: SparkSession, data_dir: str) -> DataFrame:
     compaction.compact(lake, SNAPSHOT_TIME - timedelta(hours=1))
     arrived = only_watched(feed.quotes(data.table("topic_records")), data.table("watchlist"))
     compaction.compact_arrivals(lake, materialize(arrived), SNAPSHOT_TIME)
-    return compaction.served_stats(lake.gold)
+    return compaction.served_stats(lake.gold.read())
 
 
 INCREMENTAL_GOLD_UPDATE_SQL = f"""
@@ -112,11 +112,8 @@ FROM days JOIN silver USING (symbol) WHERE {sql.day()} <= day GROUP BY ALL"""
 
 
 def latest_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each symbol's most recently written statistics, served from a stored Gold table."""
-    data = Snapshot(spark, data_dir)
-    gold = data.empty_lake().gold
-    gold.replace(data.table("daily_stats"))
-    return compaction.served_stats(gold).drop("stat_date")
+    """Each symbol's most recently written statistics, served from Gold; none if there is no Gold yet."""
+    return compaction.served_stats(Snapshot(spark, data_dir).gold()).drop("stat_date")
 
 
 LATEST_STATS_SQL = f"WITH {sql.SERVED} SELECT * EXCLUDE (stat_date) FROM served"

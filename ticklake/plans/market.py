@@ -19,7 +19,7 @@ def market_overview(spark: SparkSession, data_dir: str) -> DataFrame:
         watched=watched_symbols(spark, data.table("watchlist")),
         latest=live.latest_ticks(feed.quotes(data.table("topic_records"))),
         ticks=data.table("bronze_ticks"),
-        served=stats.latest_stats(data.table("daily_stats")),
+        served=stats.latest_stats(data.gold()),
         now=SNAPSHOT_TIME,
     )
 

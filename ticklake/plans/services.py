@@ -73,7 +73,7 @@ def publish_gold_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     data, url = Snapshot(spark, data_dir), _service(spark, DATABASE_URL_SETTING) or in_memory_database(spark)
     gold = DatabaseGold(spark, url, f"daily_stats_{uuid.uuid4().hex[:8]}")
-    gold.upsert(data.table("daily_stats"))
+    gold.upsert(data.gold())
     compaction.compact(data.lake(), SNAPSHOT_TIME, gold)
     return gold.read()
 

@@ -55,6 +55,11 @@ class Snapshot:
         """Streamed and backfilled history together."""
         return union_bronze(self.table("bronze_ticks"), self.table("bronze_backfill"))
 
+    def gold(self) -> DataFrame:
+        """Gold as earlier runs left it; no rows before the first run."""
+        is_stored = folders.exists(self.spark, self.path("daily_stats"))
+        return self.table("daily_stats") if is_stored else schemas.no_rows(self.spark, schemas.GOLD)
+
     def empty_lake(self) -> Lake:
         """A new lake in scratch space."""
         return Lake(self.spark, folders.scratch_folder(self.spark))

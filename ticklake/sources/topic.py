@@ -28,8 +28,8 @@ class FolderTopic:
     path: str
     files_per_batch: int | None = None
 
-    def subscribe(self, spark: SparkSession) -> DataFrame:
-        """The records as a stream from the start."""
+    def subscribe(self, spark: SparkSession, from_start: bool = False) -> DataFrame:
+        """The records as a stream. A folder has no offsets to join at, so it is always read from its start."""
         return folder_stream(spark, self.path, schemas.TOPIC_RECORD, self.files_per_batch)
 
     def retained(self, spark: SparkSession) -> DataFrame:
@@ -59,9 +59,10 @@ class KafkaTopic:
     name: str
     options: Mapping[str, str] = field(default_factory=dict)
 
-    def subscribe(self, spark: SparkSession) -> DataFrame:
-        """Follow the topic from its latest offset, carrying on when retention outruns the job."""
-        return from_kafka(spark.readStream.format("kafka").options(**self.read_options("latest")).load())
+    def subscribe(self, spark: SparkSession, from_start: bool = False) -> DataFrame:
+        """Follow the topic from its latest offset or its start, carrying on when retention outruns the job."""
+        options = self.read_options("earliest" if from_start else "latest")
+        return from_kafka(spark.readStream.format("kafka").options(**options).load())
 
     def retained(self, spark: SparkSession) -> DataFrame:
         """Everything that the broker still holds, as a batch."""

@@ -74,10 +74,14 @@ def ingest(
     topic: Topic | None = None,
     interval: str = BATCH_INTERVAL,
 ) -> None:
-    """Run the whole live path: publish a feed stream to the topic, and land the topic in Bronze."""
+    """Run the whole live path: publish a feed stream to the topic, and land the topic in Bronze.
+
+    The first run lands the topic from its start, or it would miss what is published before it has joined.
+    """
     topic = topic or own_topic(lake)
-    jobs = [publisher(messages, lake, topic), bronze_lander(topic.subscribe(lake.spark), lake, watchlist)]
-    run_streams(jobs, interval)
+    publishing = publisher(messages, lake, topic)
+    landing = bronze_lander(topic.subscribe(lake.spark, from_start=True), lake, watchlist)
+    run_streams([publishing, landing], interval)
 
 
 def _quarantine_folder(lake: Lake) -> str:
