@@ -14,6 +14,9 @@ _STANDARD_JSON = {
     "columnNameOfCorruptRecord": "flawed",
 }
 
+# What a string field may hold if its JSON value is a number, a truth value, an array or an object.
+_MAY_BE_NO_STRING = r'\A([\[{"]|(true|false|[-+.\deE]+)\z)'
+
 
 def parse_any(text: Column) -> Column:
     """Parse a text of unknown shape, for `is_valid`, `has_elements` and `elements`."""
@@ -50,14 +53,19 @@ def object_fields(parsed: Column, text: Column) -> Column:
     return F.when(parsed["end_of_body"] & (F.array_size(parsed["body"]) == 1) & valid, F.get(parsed["body"], 0))
 
 
+def member(text: Column, path: Column) -> Column:
+    """One member of a valid object as a variant. This parses the text again, so it is for rare rows."""
+    return F.try_variant_get(parse_any(text), F.concat(F.lit("$[0]."), path), "variant")
+
+
 def is_present(value: Column) -> Column:
     """Whether a variant exists and is not JSON null."""
     return value.isNotNull() & ~F.is_variant_null(value)
 
 
-def as_string(value: Column) -> Column:
-    """A variant's value if it is a JSON string, else null."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
+def as_string(field: Column, same_member: Column) -> Column:
+    """A string field if its JSON value is a string, else null. `same_member` is read only in doubt."""
+    return F.when(~field.rlike(_MAY_BE_NO_STRING) | (F.schema_of_variant(same_member) == "STRING"), field)
 
 
 def as_integer(value: Column) -> Column:

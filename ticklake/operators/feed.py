@@ -9,9 +9,9 @@ from ticklake.functions.barrier import computed_once
 from ticklake.functions.clock import to_event_timestamp
 
 # A trade's keys: symbol, price, quantity and time in epoch ms. Amounts may be quoted or bare.
-TRADE_FIELDS = "s variant, p string, q string, T variant"
+TRADE_FIELDS = "s string, p string, q string, T bigint"
 MESSAGE_FIELDS = f"{TRADE_FIELDS}, data struct<{TRADE_FIELDS}>"
-PAYLOAD_FIELDS = "symbol variant, price double, volume double, event_time bigint"
+PAYLOAD_FIELDS = "symbol string, price double, volume double, event_time bigint"
 
 TICK_VALUES = ("symbol", "price", "volume", "event_time")
 REJECT_REASONS = ("not_object", "bad_envelope", "missing_field", "bad_value")
@@ -30,24 +30,27 @@ def unwrap_envelope(messages: DataFrame) -> DataFrame:
     return (
         messages.withColumn("parsed", strict_json.parse_object(message, MESSAGE_FIELDS))
         .withColumn("body", strict_json.object_fields(F.col("parsed"), message))
-        .select("seq", "message", body.isNotNull().alias("is_object"), trade.alias("trade"))
+        .withColumns({"trade": trade, "is_object": body.isNotNull(), "is_wrapped": body["data"].isNotNull()})
+        .drop("parsed", "body")
     )
 
 
 def normalize_trades(messages: DataFrame) -> DataFrame:
     """One row per feed message, with its tick's values or else the `reason` why it has no tick."""
+
+    def member(key: str) -> Column:
+        return strict_json.member(F.col("message"), F.when(F.col("is_wrapped"), f"data.{key}").otherwise(key))
+
     trade = F.col("trade")
+    has_time = trade["T"].isNotNull() | strict_json.is_present(member("T"))
     read = computed_once(
-        symbol=strict_json.as_string(trade["s"]),
+        symbol=strict_json.as_string(trade["s"], member("s")),
         price=parse_amount(trade["p"]),
         volume=parse_amount(trade["q"]),
-        event_time=strict_json.as_integer(trade["T"]),
+        event_time=trade["T"],
         is_object=F.col("is_object"),
         has_trade=trade.isNotNull(),
-        has_fields=strict_json.is_present(trade["s"])
-        & trade["p"].isNotNull()
-        & trade["q"].isNotNull()
-        & strict_json.is_present(trade["T"]),
+        has_fields=trade["s"].isNotNull() & trade["p"].isNotNull() & trade["q"].isNotNull() & has_time,
     )
     lacks_value = F.greatest(*(F.col(name).isNull() for name in TICK_VALUES))
     reason = (
@@ -86,7 +89,7 @@ def decode_ticks(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """
     text, body = F.col("text"), F.col("body")
     values = computed_once(
-        symbol=strict_json.as_string(body["symbol"]),
+        symbol=strict_json.as_string(body["symbol"], strict_json.member(text, F.lit("symbol"))),
         price=body["price"],
         volume=body["volume"],
         event_time=body["event_time"],
