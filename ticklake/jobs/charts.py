@@ -10,6 +10,7 @@ from ticklake.folders import materialize
 from ticklake.functions.clock import DEFAULT_INTERVAL, INTERVALS, interval_seconds
 from ticklake.operators import candles, live
 from ticklake.operators.symbols import Symbols, filter_symbols
+from ticklake.session import JobThreads
 from ticklake.sources.lake import Lake
 
 
@@ -32,20 +33,25 @@ def history(
 def store_candles(lake: Lake, intervals: Iterable[str] = tuple(INTERVALS)) -> DataFrame:
     """Store the candles of all or the given intervals afresh, and return them with their `interval_label`.
 
-    Bronze is scanned once, and each interval's buckets are rolled up from those of the next shorter one.
-    The buckets are stored as well, for `refresh_candles`.
+    Bronze is scanned once, and each interval's buckets are rolled up from those of the next shorter one
+    while that one's candles are being written. The buckets are stored as well, for `refresh_candles`.
     """
-    buckets, stored = None, []
-    for label in sorted(intervals, key=interval_seconds):
+
+    def unfold(buckets: DataFrame, label: str) -> DataFrame:
         seconds = interval_seconds(label)
-        if buckets is None:
-            buckets = candles.storable_buckets(lake.bronze.read(), seconds, is_later=False)
-        else:
-            buckets = candles.coarser_buckets(buckets, seconds)
-        buckets = lake.buckets(seconds).replace(buckets)
-        series = lake.candles(seconds).replace(candles.candles_of_buckets(buckets, seconds))
-        stored.append(series.withColumn("interval_label", F.lit(label)))
-    return reduce(DataFrame.unionByName, stored)
+        stored = lake.candles(seconds).replace(candles.candles_of_buckets(buckets, seconds))
+        return stored.withColumn("interval_label", F.lit(label))
+
+    buckets, writes = None, []
+    with JobThreads(lake.spark) as pool:
+        for seconds, label in sorted({interval_seconds(label): label for label in intervals}.items()):
+            if buckets is None:
+                buckets = candles.storable_buckets(lake.bronze.read(), seconds, is_later=False)
+            else:
+                buckets = candles.coarser_buckets(buckets, seconds)
+            buckets = lake.buckets(seconds).replace(buckets)
+            writes.append(pool.submit(unfold, buckets, label))
+    return reduce(DataFrame.unionByName, (write.result() for write in writes))
 
 
 def refresh_candles(lake: Lake, ticks: DataFrame, interval: str = DEFAULT_INTERVAL) -> DataFrame:

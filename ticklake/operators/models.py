@@ -1,10 +1,8 @@
 """Models learnt from trading history. Those that predict are tested on later days than they learn from."""
 
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark import inheritable_thread_target
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -17,6 +15,7 @@ from ticklake.functions.clock import HOUR, QUARTER_HOUR, bucket_start, epoch_ms,
 from ticklake.operators.candles import ohlc_buckets
 from ticklake.operators.series import close_changes, in_time_order
 from ticklake.operators.ticks import trades
+from ticklake.session import JobThreads
 
 TRADING_STYLE = ("log_trades", "active_share", "spread")
 
@@ -158,11 +157,10 @@ def cluster_styles(styles: DataFrame, clusters: int = 5, starts: int = 8) -> Dat
         return styles.withColumn("cluster_id", F.lit(0))
     points = styles.withColumn("features", array_to_vector(F.array(*standardised)))
 
-    @inheritable_thread_target(styles.sparkSession)
     def fit(seed: int) -> KMeansModel:
         return KMeans(k=clusters, seed=seed, tol=1e-2, predictionCol="cluster_id").fit(points)
 
-    with ThreadPoolExecutor(starts) as pool:
+    with JobThreads(styles.sparkSession) as pool:
         best = min(pool.map(fit, range(starts)), key=lambda model: model.summary.trainingCost)
     return best.transform(points).drop("features")
 

@@ -1,8 +1,10 @@
 """Spark session set-up. No result depends on the session's time zone or ANSI mode."""
 
 import re
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # What the library relies on, in any session that has no explicit value.
@@ -54,3 +56,15 @@ def broadcast_limit(spark: SparkSession) -> int:
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)(?:i?b)?", setting).groups()
     return int(number) * 1024 ** _BYTE_UNITS.index(unit)
+
+
+class JobThreads(ThreadPoolExecutor):
+    """Threads that run independent Spark jobs side by side, in the caller's job group and scheduler pool."""
+
+    def __init__(self, spark: SparkSession):
+        super().__init__()
+        self._spark = spark
+
+    def submit(self, action: Callable, /, *args, **kwargs) -> Future:
+        # Wrapped anew for each call, because all calls of one wrapper share the same mutable job properties.
+        return super().submit(inheritable_thread_target(self._spark)(action), *args, **kwargs)
