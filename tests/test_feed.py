@@ -106,6 +106,11 @@ def test_a_symbol_must_equal_an_upper_cased_watchlist_entry(as_table):
     assert rows(symbols.only_watched(seen, watchlist)) == [(" B",), ("A",), ("STRASSE",)]
 
 
+def test_a_single_text_is_not_taken_for_a_list_of_letters():
+    with pytest.raises(TypeError, match="list of symbols"):
+        symbols.only_watched(frame("symbol string", []), "btcusdt")
+
+
 def test_subscriptions_name_every_channel_once(spark):
     channels = symbols.symbol_names(symbols.watched_symbols(spark, ["Eth", "btc", "ETH"]))
     assert rows(symbols.subscriptions(channels)) == [("btc@aggTrade/eth@aggTrade",)]

@@ -19,7 +19,7 @@ CHANNELS_PER_SUBSCRIPTION = 1_000
 def watched_symbols(spark: SparkSession, watchlist: Symbols) -> DataFrame:
     """Each watchlist entry once, in the upper-case form that storage uses. Nothing is trimmed."""
     if not isinstance(watchlist, DataFrame):
-        watchlist = spark.createDataFrame([(entry,) for entry in watchlist], schemas.WATCHLIST)
+        watchlist = spark.createDataFrame([(entry,) for entry in _listed(watchlist)], schemas.WATCHLIST)
     return watchlist.select(upper_case(F.col("symbol")).alias("symbol")).distinct()
 
 
@@ -27,18 +27,16 @@ def filter_symbols(rows: DataFrame, symbols: Symbols) -> DataFrame:
     """The batch or streaming rows whose symbol is exactly one of the given ones."""
     if isinstance(symbols, DataFrame):
         return join_lookup(rows, symbols.select("symbol").distinct(), how="left_semi").select(rows.columns)
-    if isinstance(symbols, str):
-        raise TypeError(f"give a list of symbols, not the single text {symbols!r}")
     # The source applies the first test. A database may ignore case or trailing blanks, so Spark checks the bytes.
-    symbol = F.col("symbol")
-    return rows.where(symbol.isin(list(symbols)) & symbol.cast("binary").isin([name.encode() for name in symbols]))
+    symbol, names = F.col("symbol"), _listed(symbols)
+    return rows.where(symbol.isin(names) & symbol.cast("binary").isin([name.encode() for name in names]))
 
 
 def only_watched(rows: DataFrame, watchlist: Symbols) -> DataFrame:
     """The rows whose symbol is exactly the storage form of a watchlist entry."""
     if isinstance(watchlist, DataFrame):
         return filter_symbols(rows, watched_symbols(rows.sparkSession, watchlist))
-    return filter_symbols(rows, [entry.upper() for entry in watchlist])
+    return filter_symbols(rows, [entry.upper() for entry in _listed(watchlist)])
 
 
 def watchlist_coverage(ticks: DataFrame, watched: DataFrame) -> DataFrame:
@@ -79,3 +77,9 @@ def subscriptions(channels: DataFrame, per_subscription: int = CHANNELS_PER_SUBS
         .agg(F.array_join(F.sort_array(F.collect_set("channel")), "/").alias("subscription"))
         .select("subscription")
     )
+
+
+def _listed(symbols: Sequence[str]) -> list[str]:
+    if isinstance(symbols, str):
+        raise TypeError(f"give a list of symbols, not the single text {symbols!r}")
+    return list(symbols)
