@@ -39,6 +39,11 @@ def test_silver_is_pruned_by_day(lake, plan_of):
     assert re.search(r"PartitionFilters: \[[^\]]*2025-01-02", plan_of(lake.silver.read([date(2025, 1, 2)])))
 
 
+def test_a_zoom_reads_no_price_after_its_range(spark, sample, plan_of):
+    scans = [step for step in plan_of(charts.candles_for_date_range(spark, sample)).splitlines() if "FileScan" in step]
+    assert scans and all("LessThan(ts," in scan or "price" not in scan for scan in scans)
+
+
 def test_deduplicating_and_sorting_take_one_shuffle_and_one_sort(spark, plan_of):
     plan = plan_of(first_in_order(ticks((0, 1.0), (1, 1.0)), ["symbol", "ts"], ["seq"]))
     assert (plan.count("Exchange"), plan.count("Sort [")) == (1, 1)

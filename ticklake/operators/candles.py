@@ -119,15 +119,17 @@ def guarded_candles(ticks: DataFrame, seconds: int, max_gap: int) -> DataFrame:
 def candles_between(ticks: DataFrame, seconds: int, start: datetime, end: datetime) -> DataFrame:
     """Exactly those `gap_free_candles` whose time is at or after `start` and before `end`.
 
-    Ticks outside the range still decide its first open and how far it is filled. They are squeezed into
-    one bucket on either side, so only the range itself is unfolded.
+    Earlier ticks still decide the first open, and are squeezed into one bucket. Later ones only show that
+    the range is to be filled to its end, so no price of theirs is read. Only the range itself is unfolded.
     """
     first, beyond = (-(-epoch_ms(moment) // (1000 * seconds)) * seconds for moment in (start, end))
-    before, after = F.timestamp_seconds(F.lit(first - seconds)), F.timestamp_seconds(F.lit(beyond))
-    squeezed = timed_ticks(ticks).withColumns(
-        {"seq": tick_order(), "ts": F.least(F.greatest("ts", before), after)}
+    is_later = F.col("ts") >= F.timestamp_seconds(F.lit(beyond))
+    squeezed = ticks.where(~is_later).withColumns(
+        {"seq": tick_order(), "ts": F.greatest("ts", F.timestamp_seconds(F.lit(first - seconds)))}
     )
-    return gap_free_candles(squeezed, seconds).where((F.col("time") >= first) & (F.col("time") < beyond))
+    continuing = ticks.where(is_later).select("symbol").distinct().withColumn("time", F.lit(max(first, beyond)))
+    candles = candles_of_buckets(union_bronze(ohlc_buckets(squeezed, seconds), continuing), seconds)
+    return candles.where((F.col("time") >= first) & (F.col("time") < beyond))
 
 
 def storable_buckets(ticks: DataFrame, seconds: int, is_later: bool) -> DataFrame:

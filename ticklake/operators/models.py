@@ -130,18 +130,20 @@ def _moments(chosen: Column) -> Column:
 
 def trading_styles(ticks: DataFrame, min_trades: int = 10) -> DataFrame:
     """How much, how steadily and how wildly each symbol with at least `min_trades` trades."""
-    priced = trades(ticks).withColumn("hour", bucket_start("ts", HOUR))
-    amounts = (
-        priced.groupBy("symbol")
+    lifetime_hours = (F.max("hour") - F.min("hour")) / HOUR + 1
+    return (
+        trades(ticks)
+        .withColumn("hour", bucket_start("ts", HOUR))
+        .groupBy("symbol")
         .agg(
             F.count("*").alias("n_trades"),
+            (F.count_distinct("hour") / lifetime_hours).alias("active_share"),
             F.when(varies("price"), F.stddev_pop("price") / F.avg("price")).otherwise(0.0).alias("spread"),
         )
         .where(F.col("n_trades") >= min_trades)
+        .withColumn("log_trades", F.log("n_trades"))
+        .select("symbol", *TRADING_STYLE)
     )
-    lifetime = (F.max("hour") - F.min("hour")) / HOUR + 1
-    hours = priced.groupBy("symbol").agg((F.count_distinct("hour") / lifetime).alias("active_share"))
-    return amounts.join(hours, "symbol").withColumn("log_trades", F.log("n_trades")).select("symbol", *TRADING_STYLE)
 
 
 def cluster_styles(styles: DataFrame, clusters: int = 5, starts: int = 8) -> DataFrame:
