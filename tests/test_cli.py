@@ -28,6 +28,10 @@ def test_from_the_feed_to_charts_statistics_and_answers(spark, tmp_path):
     assert rows(run("backfill", "--watch", "a", "--pages", recorded, *now)) == []
     assert rows(run("compact", *now)) == [("A", 3, 3)]
     assert rows(run("stats")) == [("A", "2025-01-01", 3.0, 1.0, 2.0, 1.0)]
+    assert rows(run("repair", "--recorded", recorded)) == []
+    assert rows(run("rebuild")) == [("2025-01-01", "A", 3, 3.0, 1.0, 2.0, 1.0)]
+    assert rows(run("precompute"), "interval_label", "close") == [("1m", 2.0), ("1m", 3.0)]
+    assert rows(run("export"), "row_no", "price") == [(1, 1.0), (2, 2.0), (3, 3.0)]
 
     for view in ("prices", "stats"):
         run("follow", "--view", view, *topic, *once)

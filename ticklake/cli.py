@@ -5,7 +5,7 @@ import logging
 from collections.abc import Sequence
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from ticklake import schemas
 from ticklake.functions.clock import DEFAULT_INTERVAL, INTERVALS
@@ -20,6 +20,7 @@ from ticklake.sources.exchange import ExchangePages, PageSource, RecordedPages,
 from ticklake.sources.history_files import read_history
 from ticklake.sources.hosted_model import hosted_model
 from ticklake.sources.lake import Lake
+from ticklake.sources.object_store import object_store_settings
 from ticklake.sources.topic import folder_stream, topic_at
 from ticklake.streaming import ingest, views
 from ticklake.streaming.alerts import PriceJumpAlerts
@@ -37,6 +38,7 @@ VIEWS = RECORD_VIEWS | TICK_VIEWS
 
 OPTIONS = {
     "--lake": dict(required=True, help="the lake's root: any URI that Spark can write to"),
+    "--store": dict(metavar="URL", help="endpoint of the S3-compatible store behind s3a:// paths"),
     "--adopt": dict(nargs="+", metavar="PATH", help="existing history that counts as Bronze where it lies"),
     "--shards": dict(type=int, default=DEFAULT_SHARDS, help="folders that new Bronze rows are spread over"),
     "--feed": dict(required=True, help="folder in which the exchange's raw messages arrive as Parquet"),
@@ -45,6 +47,7 @@ OPTIONS = {
     "--symbols": dict(nargs="+", help="exactly these symbols instead of all"),
     "--every": dict(default=BATCH_INTERVAL, help=f"batch interval, or '{CATCH_UP}' to stop once up to date"),
     "--pages": dict(required=True, help="URL of the exchange's endpoint for bars, or a table of recorded replies"),
+    "--recorded": dict(required=True, help="table of the exchange's recorded replies"),
     "--now": dict(type=datetime.fromisoformat, help="the time of the run; by default the clock's"),
     "--jdbc": dict(metavar="URL", help="keep Gold in this database instead of in the lake"),
     "--interval": dict(default=DEFAULT_INTERVAL, help=f"candle length: {', '.join(INTERVALS)}"),
@@ -52,6 +55,7 @@ OPTIONS = {
     "--requests": dict(required=True, help="Parquet table of chat requests"),
     "--model": dict(nargs=2, metavar=("URL", "NAME"), help="a hosted model; by default a stand-in for dry runs"),
     "--legacy": dict(required=True, help="folder beneath which single-file histories lie"),
+    "--out": dict(help="write the whole result to this new folder"),
 }
 
 
@@ -76,6 +80,11 @@ def run_backfill(lake: Lake, args: argparse.Namespace) -> DataFrame:
     return backfill.backfill(lake, _watchlist(lake, args), _now(args), _pages(lake, args))
 
 
+def run_repair(lake: Lake, args: argparse.Namespace) -> DataFrame:
+    """Fill the empty minutes inside stored history from recorded bars."""
+    return backfill.repair_gaps(lake, lake.spark.read.schema(schemas.KLINE_PAGE).parquet(args.recorded))
+
+
 def run_replay(lake: Lake, args: argparse.Namespace) -> DataFrame:
     """Add what the topic retains and Bronze lacks, after saved progress was lost."""
     return upkeep.replay_topic(lake, args.topic.retained(lake.spark), _watchlist(lake, args))
@@ -91,6 +100,21 @@ def run_compact(lake: Lake, args: argparse.Namespace) -> DataFrame:
     return compaction.compact(lake, _now(args), _gold(lake, args))
 
 
+def run_rebuild(lake: Lake, _: argparse.Namespace) -> DataFrame:
+    """Write Gold as it would have stood after every past day."""
+    return compaction.rebuild_gold(lake)
+
+
+def run_precompute(lake: Lake, _: argparse.Namespace) -> DataFrame:
+    """Store the candles of every interval."""
+    return charts.store_candles(lake)
+
+
+def run_export(lake: Lake, _: argparse.Namespace) -> DataFrame:
+    """Write all of Bronze in time order, numbered for replay."""
+    return upkeep.export_in_time_order(lake)
+
+
 def run_stats(lake: Lake, args: argparse.Namespace) -> DataFrame:
     """Each symbol's most recently written statistics."""
     return compaction.served_stats(_gold(lake, args).read(), args.symbols)
@@ -138,9 +162,13 @@ LAKE_COMMANDS = {
     run_ingest: ["--feed", "--topic", "--watch", "--every"],
     run_land: ["--topic", "--watch", "--every"],
     run_backfill: ["--watch", "--pages", "--now"],
+    run_repair: ["--recorded"],
     run_replay: ["--topic", "--watch"],
     run_migrate: ["--legacy"],
     run_compact: ["--now", "--jdbc"],
+    run_rebuild: [],
+    run_precompute: [],
+    run_export: [],
     run_stats: ["--symbols", "--jdbc"],
     run_history: ["--symbols", "--interval"],
     run_quotes: ["--symbols"],
@@ -156,14 +184,15 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("ticklake").setLevel(logging.INFO)
-    result = _run(build_session(), args)
+    result = _run(args)
     if result is not None and args.out:
         result.write.parquet(args.out)
     elif result is not None:
         result.show(truncate=60)
 
 
-def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
+def _run(args: argparse.Namespace) -> DataFrame | None:
+    spark = build_session(settings=object_store_settings(args.store) if args.store else None)
     if args.command == "query":
         return named_queries()[args.name](spark, args.snapshot)
     adopted = read_history(spark, args.adopt) if args.adopt else None
@@ -187,7 +216,8 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=named_queries(), metavar="NAME", help="one of the queries below")
     query.add_argument("snapshot", help="folder with the input tables")
     for command in commands.choices.values():
-        command.add_argument("--out", help="write the whole result to this new folder")
+        for option in ["--store", "--out"]:
+            command.add_argument(option, **OPTIONS[option])
     return parser
 
 

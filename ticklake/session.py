@@ -18,8 +18,10 @@ RUNTIME_DEFAULTS = {
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
-    # Recording the Python call site of every column expression doubles the time that building a plan takes.
+    # Recording the Python call site of every column expression makes building a plan much slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs that repeat, as streams do, generate more classes than Spark's default of 100 keeps compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 _BYTE_UNITS = ("", "k", "m", "g", "t", "p")
