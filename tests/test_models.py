@@ -156,6 +156,15 @@ def test_planted_unusual_hours_are_found_with_their_cause_and_no_others(spark):
     ]
 
 
+def test_ordinary_ranges_of_a_thinly_traded_symbol_are_not_unusual(spark):
+    draw, price, history = random.Random(6), 100.0, []
+    for hour in range(150):
+        for trade in range(draw.choice([1] * 9 + [3])):
+            price *= math.exp(draw.gauss(0, 0.003))
+            history.append((hour * HOUR + 60 * trade, price))
+    assert rows(models.unusual_hours(dedup_ticks(ticks(*history))).where("is_unusual AND cause = 'range'")) == []
+
+
 def test_scores_of_unusual_trading_equal_those_from_plain_medians(spark, awkward):
     scored = learning.detect_unusual_trading(spark, str(awkward)).toArrow().to_pandas()
     assert np.isfinite(scored["score"]).all() and (scored[scored["symbol"] == "FLAT"]["score"] == 0).all()

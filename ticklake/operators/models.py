@@ -172,7 +172,8 @@ def unusual_hours(silver: DataFrame, threshold: float = 6.0, min_hours: int = 24
 
     Normal is the median, and distance is counted in robust standard deviations, so the unusual hours do
     not shift what they are measured against. `score` is the greatest of the three distances and `cause`
-    names it. A narrow range is never unusual. Symbols with under `min_hours` hours are not scored.
+    names it. Ranges and volumes are compared by ratio, which leaves out the zeros of a thinly traded symbol.
+    A narrow range is never unusual. Symbols with under `min_hours` hours are not scored.
     """
     window = in_time_order()
     hours_apart = F.coalesce((F.col("time") - F.lag("time").over(window)) / HOUR, F.lit(1.0))
@@ -189,7 +190,7 @@ def unusual_hours(silver: DataFrame, threshold: float = 6.0, min_hours: int = 24
     scored = _with_robust_scores(
         hours.where(F.col("n_hours") >= min_hours).drop("n_hours"),
         return_z=F.col("log_return"),
-        range_z=F.col("log_range"),
+        range_z=F.log("log_range"),
         volume_z=F.log("volume"),
     )
     distances = {"return": F.abs("return_z"), "range": F.col("range_z"), "volume": F.abs("volume_z")}

@@ -82,8 +82,9 @@ def last_known(value: Column) -> Scan:
 class Slices:
     """Rows cut into consecutive, evenly sized slices, sorted by the columns `by` and then by `order`.
 
-    Nulls come first. Creating the slices counts and samples the rows, so they should be stored or cheap
-    to compute. Each cut is the `position`, a struct of the sort columns, of the last row of a slice.
+    `by` must include `symbol`, and nulls come first. Each cut is the `position`, a struct of the sort
+    columns, of the last row of a slice. Finding the cuts reads the rows twice, so they must be the same at
+    every reading and should be stored or cheap to compute.
     """
 
     def __init__(self, rows: DataFrame, order: Sequence[str], by: Sequence[str] = ("symbol",)):
