@@ -55,9 +55,12 @@ def scratch_folder(spark: SparkSession) -> str:
     return path
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once into a scratch table, which outlives any executor, and read them from there."""
-    return _store(rows, f"{scratch_folder(rows.sparkSession)}/rows")
+def materialize(rows: DataFrame, **options: str) -> DataFrame:
+    """Compute rows once into a scratch table, which outlives any executor, and read them from there.
+
+    `options` are those of Spark's Parquet writer.
+    """
+    return _store(rows, f"{scratch_folder(rows.sparkSession)}/rows", **options)
 
 
 def materialize_and_measure(rows: DataFrame) -> tuple[DataFrame, int]:

@@ -11,16 +11,22 @@ from ticklake.session import broadcast_limit
 SALTS = 16
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, key: Sequence[str] = ("symbol",), how: str = "inner") -> DataFrame:
-    """Join batch or streaming rows to a lookup that has each key once, without a hot task.
+def join_lookup(
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: Sequence[str] = ("symbol",),
+    how: str = "inner",
+    spread_by: Sequence[str] = (),
+) -> DataFrame:
+    """Join batch or streaming rows to a lookup that has one or a few rows per key, without a hot task.
 
     The lookup is computed once and measured. If it is within the session's broadcast threshold, the rows
-    are not shuffled at all. Otherwise every key is spread over `SALTS` partitions, which adaptive
-    execution splits further where needed.
+    are not shuffled at all. Otherwise every key is spread over `SALTS` partitions by a hash of the columns
+    `spread_by`, or of the whole row, and adaptive execution splits these further where needed.
     """
     lookup, size = materialize_and_measure(lookup)
     if size <= broadcast_limit(rows.sparkSession):
         return rows.join(F.broadcast(lookup), list(key), how)
-    salted = rows.withColumn("salt", F.pmod(F.hash(*rows.columns), F.lit(SALTS)))
+    salted = rows.withColumn("salt", F.pmod(F.hash(*(spread_by or rows.columns)), F.lit(SALTS)))
     copies = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     return salted.join(copies.hint("merge"), [*key, "salt"], how).drop("salt")

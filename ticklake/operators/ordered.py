@@ -1,8 +1,8 @@
-"""Computations over each symbol's ticks in order that never put a whole symbol into one task.
+"""Computations over each group's rows in order that never put a whole group, such as a symbol, into one task.
 
 A window partitioned by symbol alone would sort a third of all ticks in one task if one symbol had that
 many. Here the rows are cut into even slices of their sort order, so a hot symbol, a hot minute and a hot
-instant are split alike. The window runs inside each slice, and a symbol that spans several slices gets
+instant are split alike. The window runs inside each slice, and a group that spans several slices gets
 a summary of the earlier ones carried in. Where the cuts fall has no effect on any result.
 """
 
@@ -40,7 +40,7 @@ class Scan:
 
 
 def row_number() -> Scan:
-    """The row's place among its symbol's rows, from 1."""
+    """The row's place among its group's rows, from 1."""
     return Scan(
         within=F.row_number().over,
         summary=F.count("*"),
@@ -49,6 +49,16 @@ def row_number() -> Scan:
     )
 
 
+def running_sum(value: Column) -> Scan:
+    """The sum of the values, none of them null, up to and including the row."""
+    return Scan(
+        within=lambda window: F.sum(value).over(_up_to(window, 0)),
+        summary=F.sum(value),
+        across=F.sum,
+        combine=lambda own, carried: own + F.coalesce(carried, F.lit(0)),
+    )
+
+
 def running_max(value: Column) -> Scan:
     """The greatest value up to and including the row."""
     return Scan(lambda window: F.max(value).over(_up_to(window, 0)), F.max(value), F.max, F.greatest)
@@ -82,44 +92,86 @@ def last_known(value: Column) -> Scan:
 class Slices:
     """Rows cut into consecutive, evenly sized slices, sorted by the columns `by` and then by `order`.
 
-    `by` must include `symbol`, and nulls come first. Each cut is the `position`, a struct of the sort
-    columns, of the last row of a slice. Finding the cuts reads the rows twice, so they must be the same at
-    every reading and should be stored or cheap to compute.
+    The first column of `by` names the groups, and nulls come first. Each cut is the `position`, a struct of
+    the sort columns, of the last row of a slice. Finding the cuts reads the sort columns once, and counts the
+    rows unless their `total` is given, so they must be the same at every reading and should be stored or
+    cheap to compute. Wide rows want a smaller `size`, the number of rows in a slice.
     """
 
-    def __init__(self, rows: DataFrame, order: Sequence[str], by: Sequence[str] = ("symbol",)):
+    def __init__(
+        self,
+        rows: DataFrame,
+        order: Sequence[str],
+        by: Sequence[str] = ("symbol",),
+        size: int | None = None,
+        total: int | None = None,
+    ):
         sort_columns = rows.select(*by, *order)
-        self._cuts, kind = _cut_points(sort_columns), sort_columns.schema.simpleString()
-        placed = rows.withColumn("position", F.struct(*by, *order).cast(kind))
-        listed = F.from_json(F.lit(f"[{','.join(cut.json for cut in self._cuts)}]"), f"array<{kind}>", _EXACT_JSON)
-        self._numbered = _with_slice(placed, listed, len(self._cuts))
+        self._columns, self._by, self._order = rows.columns, by, order
+        self._kind = sort_columns.schema.simpleString()
+        self._cuts = _cut_points(sort_columns, size or ROWS_PER_SLICE, sort_columns.count() if total is None else total)
+        self._ends = self._listed([cut.json for cut in self._cuts])
+        placed = rows.withColumn("position", F.struct(*by, *order).cast(self._kind))
+        self._numbered = _with_slice(placed, self._ends, len(self._cuts))
         self.window = Window.partitionBy(*by, "slice").orderBy(*order)
-        self.cut_before = F.get(listed, F.col("slice") - 1)
+        self.cut_before = F.get(self._ends, F.col("slice") - 1)
 
     def rows(self, where: Column | str = "true") -> DataFrame:
         """The rows with their `slice`, one slice to a partition. `where` applies before the shuffle."""
-        return self._numbered.where(where).drop("position").repartitionById(len(self._cuts) + 1, "slice")
+        return self._dealt(self._numbered.where(where))
+
+    def scan(self, **scans: Scan) -> DataFrame:
+        """Add a column for each scan over every group's rows. The rows are shuffled once and come out sorted."""
+        own = self.rows().withColumns({name: scan.within(self.window) for name, scan in scans.items()})
+        # The broadcast has at most 2 * MAX_SLICES rows, whatever the size of the data.
+        joined = own.join(F.broadcast(self._carried(scans)), [self._by[0], "slice"], "left")
+        whole = (scan.combine(F.col(name), F.col("carried")[name]).alias(name) for name, scan in scans.items())
+        return joined.sortWithinPartitions(*self._by, "slice", *self._order).select(*self._columns, *whole)
+
+    def with_neighbours(self, value: Column) -> DataFrame:
+        """Add `before` and `after`: the value of the adjoining rows of the group, or null at its ends.
+
+        The rows at the ends of a slice are lent to the adjoining slices, so one shuffle is enough.
+        """
+        first_rows = self._numbered.groupBy("slice").agg(F.to_json(F.min("position"), _EXACT_JSON)).collect()
+        starts = self._listed([position for _, position in sorted(first_rows)])
+        home, position = F.col("home"), F.col("position")
+        visited = F.array(
+            home,
+            F.when((home > 0) & (position == F.get(starts, home)), home - 1),
+            F.when(position == F.get(self._ends, home), home + 1),
+        )
+        lent = self._numbered.withColumnRenamed("slice", "home").withColumn("slice", F.explode(F.array_compact(visited)))
+        window = self.window.orderBy(*self._order, F.xxhash64(value))
+        return (
+            self._dealt(lent)
+            .withColumns({"before": F.lag(value).over(window), "after": F.lead(value).over(window)})
+            .where(home == F.col("slice"))
+            .select(*self._columns, "before", "after")
+        )
 
-    def carried(self, scans: dict[str, Scan]) -> DataFrame:
-        """What each slice of a split symbol inherits from the earlier ones: at most two rows per cut."""
+    def _carried(self, scans: dict[str, Scan]) -> DataFrame:
+        """What each slice of a split group inherits from the earlier ones: at most two rows per cut."""
+        group = self._by[0]
         summaries = (
-            self._numbered.where(F.col("symbol").isin({cut.symbol for cut in self._cuts}))
-            .groupBy("slice", "symbol")
+            self._numbered.where(F.col(group).isin({cut.group for cut in self._cuts}))
+            .groupBy("slice", group)
             .agg(*(scan.summary.alias(name) for name, scan in scans.items()))
         )
-        earlier = _up_to(Window.partitionBy("symbol").orderBy("slice"), -1)
+        earlier = _up_to(Window.partitionBy(group).orderBy("slice"), -1)
         inherited = (scan.across(F.col(name)).over(earlier).alias(name) for name, scan in scans.items())
-        return summaries.select("symbol", "slice", F.struct(*inherited).alias("carried"))
+        return summaries.select(group, "slice", F.struct(*inherited).alias("carried"))
+
+    def _dealt(self, numbered: DataFrame) -> DataFrame:
+        return numbered.drop("position").repartitionById(len(self._cuts) + 1, "slice")
+
+    def _listed(self, positions: Sequence[str]) -> Column:
+        return F.from_json(F.lit(f"[{','.join(positions)}]"), f"array<{self._kind}>", _EXACT_JSON)
 
 
 def scan_in_order(rows: DataFrame, order: Sequence[str], **scans: Scan) -> DataFrame:
-    """Add a column for each scan over every symbol's rows. The rows are shuffled once and come out sorted."""
-    slices = Slices(rows, order)
-    own = slices.rows().withColumns({name: scan.within(slices.window) for name, scan in scans.items()})
-    # The broadcast has at most 2 * MAX_SLICES rows, whatever the size of the data.
-    joined = own.join(F.broadcast(slices.carried(scans)), ["symbol", "slice"], "left")
-    whole = (scan.combine(F.col(name), F.col("carried")[name]).alias(name) for name, scan in scans.items())
-    return joined.sortWithinPartitions("symbol", "slice", *order).select(*rows.columns, *whole)
+    """Add a column for each scan over every symbol's rows."""
+    return Slices(rows, order).scan(**scans)
 
 
 def with_previous(rows: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -134,14 +186,14 @@ def agrees_with(other: Column, names: Sequence[str]) -> Column:
     return reduce(and_, (other[name].eqNullSafe(F.col(name)) for name in names), other.isNotNull())
 
 
-def first_in_order(rows: DataFrame, key: Sequence[str], ties: Sequence[str]) -> DataFrame:
+def first_in_order(rows: DataFrame, key: Sequence[str], ties: Sequence[str], total: int | None = None) -> DataFrame:
     """Of the rows that agree in `key`, the first by `ties`. One shuffle both deduplicates and sorts them.
 
     A row with the key of the cut before it has already lost, so the copies of a hot key are mostly dropped
-    before the shuffle.
+    before the shuffle. A caller who knows the `total` number of rows saves counting them.
     """
     *by, last = key
-    slices = Slices(rows, [last, *ties], by)
+    slices = Slices(rows, [last, *ties], by, total=total)
     is_repeat = F.lag(last).over(slices.window).eqNullSafe(F.col(last)) & F.lag("slice").over(slices.window).isNotNull()
     return (
         slices.rows(where=~agrees_with(slices.cut_before, key))
@@ -156,19 +208,18 @@ def _up_to(window: WindowSpec, offset: int) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, offset)
 
 
-def _cut_points(sort_columns: DataFrame) -> list[Row]:
-    """The positions of rows that split all rows about evenly, from a bounded number of random draws."""
-    total = sort_columns.count()
+def _cut_points(sort_columns: DataFrame, size: int, total: int) -> list[Row]:
+    """The distinct positions of rows that split all rows about evenly, from a bounded number of random draws."""
     cores = sort_columns.sparkSession.sparkContext.defaultParallelism
-    slices = min(MAX_SLICES, max(cores, math.ceil(total / ROWS_PER_SLICE)))
+    slices = min(MAX_SLICES, max(cores, math.ceil(total / size)))
     draws = min(_MAX_DRAWS, slices * _DRAWS_PER_SLICE)
     drawn = (
         sort_columns.sample(draws / max(draws, total), seed=0)
         .orderBy(sort_columns.columns)
-        .select("symbol", F.to_json(F.struct("*"), _EXACT_JSON).alias("json"))
+        .select(F.col(sort_columns.columns[0]).alias("group"), F.to_json(F.struct("*"), _EXACT_JSON).alias("json"))
         .take(2 * draws)
     )
-    return [drawn[len(drawn) * cut // slices] for cut in range(1, slices)] if drawn else []
+    return list(dict.fromkeys(drawn[len(drawn) * cut // slices] for cut in range(1, slices))) if drawn else []
 
 
 def _with_slice(placed: DataFrame, cuts: Column, n_cuts: int) -> DataFrame:
