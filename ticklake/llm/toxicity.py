@@ -1,18 +1,20 @@
 """Toxicity as the likelihood ratio of two Kneser-Ney bigram models, one of toxic text and one of ordinary text.
 
-A class's bigram counts back off to its continuation counts (how many different words a word follows), those to
-the continuation counts that both classes share, and those to a uniform distribution.
+A class's bigram counts back off to its continuation counts (how many different words a word follows), and those
+to the continuation counts that both classes share. So an expression seen in one class is never impossible in the other.
 
 The models tell apart only the words that toxic text reliably favours. All others share one symbol, inside which
 both classes have the same distribution, so that their chance differences cancel and don't drown a few insults
 in a long text.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticklake.folders import materialize
@@ -22,34 +24,37 @@ from ticklake.llm.training import labelled_sample
 
 DISCOUNT = 0.75
 
+_CLASSES = ("toxic", "ordinary")
 _OTHER, _START, _FIRST_WORD = range(3)
 
 
+class Counts(NamedTuple):
+    """For each event, its count and the number of distinct words or bigrams behind it, each of which is discounted."""
+
+    totals: np.ndarray
+    kinds: np.ndarray
+
+    def smoothed(self, backoff: np.ndarray) -> np.ndarray:
+        """A distribution that takes `DISCOUNT` from every kind and spreads what it took by `backoff`."""
+        return (self.totals - DISCOUNT * self.kinds + DISCOUNT * self.kinds.sum() * backoff) / self.totals.sum()
+
+
 class KneserNey:
     """One class's interpolated bigram model over symbols. A pair is `previous * number of symbols + symbol`."""
 
-    def __init__(self, pairs: np.ndarray, counts: np.ndarray, continuations: np.ndarray, shared: np.ndarray):
-        self._pairs, self._counts = pairs[counts > 0], np.append(counts[counts > 0], 0)
-        self._lower = discounted(continuations, shared)
-        contexts = self._pairs // len(shared)
-        self._totals = np.bincount(contexts, self._counts[:-1], len(shared))
-        self._kinds = np.bincount(contexts, minlength=len(shared))
+    def __init__(self, pairs: np.ndarray, counts: Counts, lower: np.ndarray):
+        self._pairs, self._lower = pairs, lower
+        self._discounted = np.append(counts.totals - DISCOUNT * counts.kinds, 0)
+        self._contexts = Counts(*(np.bincount(pairs // len(lower), values, len(lower)) for values in counts))
 
     def chances(self, previous: np.ndarray, symbols: np.ndarray) -> np.ndarray:
         """The probability of each symbol after the previous one."""
-        counts = self._counts[locate(self._pairs, previous * len(self._lower) + symbols)]
-        totals, lower = self._totals[previous], self._lower[symbols]
-        smoothed = (counts - DISCOUNT).clip(min=0) + DISCOUNT * self._kinds[previous] * lower
+        own = self._discounted[locate(self._pairs, previous * len(self._lower) + symbols)]
+        totals, lower = self._contexts.totals[previous], self._lower[symbols]
+        smoothed = own + DISCOUNT * self._contexts.kinds[previous] * lower
         return np.where(totals > 0, smoothed / totals.clip(min=1), lower)
 
 
-def discounted(counts: np.ndarray, backoff: np.ndarray) -> np.ndarray:
-    """A distribution that takes `DISCOUNT` from every count and spreads what it took by `backoff`."""
-    if not counts.any():
-        return backoff
-    return ((counts - DISCOUNT).clip(min=0) + DISCOUNT * np.count_nonzero(counts) * backoff) / counts.sum()
-
-
 @dataclass(frozen=True)
 class ToxicityModel:
     """The two models, and the sorted hashes of the words that have a symbol of their own."""
@@ -90,27 +95,28 @@ def fit_toxicity(
     """
     sample = labelled_sample(documents, labels.where(F.col("label").isin(0, 1)), max_documents, max_bytes)
     bigrams = materialize(_bigram_counts(sample))
-    in_contexts = [F.count_if(F.col(name) > 0).alias(name) for name in ("toxic", "ordinary")]
-    totals = bigrams.agg(*in_contexts).first()
-    if not all(totals):
-        bigrams, totals = bigrams.limit(0), {"toxic": 1, "ordinary": 1}
-    continuations = bigrams.groupBy("word").agg(*in_contexts)
-    telling = _telling_words(continuations, totals["toxic"], totals["ordinary"], min_lift, min_evidence)
+    in_contexts = (F.count_if(F.col(name) > 0).alias(name) for name in _CLASSES)
+    continuations = materialize(bigrams.groupBy("word").agg(*in_contexts, F.count("*").alias("shared")))
+    sums = continuations.agg(*_counts_of(*_CLASSES, "shared")).first()
+    if not all(sums):
+        blank = KneserNey(np.zeros(1, int), Counts(np.zeros(1), np.zeros(1)), np.array([1.0, 0.0]))
+        return ToxicityModel(np.zeros(0, np.int64), blank, blank)
+    telling = _telling_words(continuations, sums["toxic"], sums["ordinary"], min_lift, min_evidence)
     words = telling.limit(max_words).toArrow().sort_by("word")
-    n_symbols = _FIRST_WORD + len(words)
     pairs = _symbol_pairs(bigrams, words["word"]).limit(max_pairs).toArrow().sort_by("pair")
 
-    continued = {}
-    for name in ("toxic", "ordinary"):
+    def continued(name: str) -> Counts:
         own = words[name].to_numpy()
-        continued[name] = np.concatenate([[totals[name] - own.sum(), 0], own])
-    uniform = np.where(np.arange(n_symbols) == _START, 0, 1 / (n_symbols - 1))
-    shared = discounted(sum(continued.values()), uniform)
-    models = {
-        name: KneserNey(pairs["pair"].to_numpy(), pairs[name].to_numpy(), counts, shared)
-        for name, counts in continued.items()
-    }
-    return ToxicityModel(words["word"].to_numpy(), **models)
+        parts = ((own, sums[name]), (own > 0, sums[f"{name}_kinds"]))
+        return Counts(*(np.concatenate([[whole - listed.sum(), 0], listed]) for listed, whole in parts))
+
+    def model(name: str) -> KneserNey:
+        counts = Counts(pairs[name].to_numpy(), pairs[f"{name}_kinds"].to_numpy())
+        return KneserNey(pairs["pair"].to_numpy(), counts, continued(name).smoothed(shared))
+
+    pooled = continued("shared")
+    shared = pooled.totals / pooled.totals.sum()
+    return ToxicityModel(words["word"].to_numpy(), *map(model, _CLASSES))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, margin: float = 0.01) -> DataFrame:
@@ -146,6 +152,12 @@ def _bigram_counts(sample: DataFrame) -> DataFrame:
     )
 
 
+def _counts_of(*names: str) -> Iterator[Column]:
+    for name in names:
+        yield F.sum(name).alias(name)
+        yield F.count_if(F.col(name) > 0).alias(f"{name}_kinds")
+
+
 def _telling_words(words: DataFrame, n_toxic: int, n_ordinary: int, min_lift: float, min_evidence: float) -> DataFrame:
     """The words that toxic text favours, the surest first."""
     toxic, ordinary = F.col("toxic"), F.col("ordinary")
@@ -168,6 +180,6 @@ def _symbol_pairs(bigrams: DataFrame, vocabulary: pa.ChunkedArray) -> DataFrame:
         bigrams.join(F.broadcast(symbols.toDF("previous", "context")), "previous", "left")
         .join(F.broadcast(symbols.toDF("word", "symbol")), "word", "left")
         .groupBy((context * n_symbols + F.coalesce("symbol", F.lit(_OTHER))).alias("pair"))
-        .agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
+        .agg(*_counts_of(*_CLASSES))
         .orderBy((F.col("toxic") + F.col("ordinary")).desc(), "pair")
     )
