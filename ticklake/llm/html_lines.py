@@ -24,7 +24,7 @@ _FURNITURE_WORDS = frozenset(
     "cookie cookies footer header masthead menu nav navbar navigation newsletter notice popup promo related share "
     "sidebar social sponsor sponsored subscribe".split()
 )
-_LAYOUT_NAME = re.compile(r"(?:^|[-_])(?:category|has|no|tag|with)[-_]")
+_LAYOUT_NAME = re.compile(r"(?:^|[-_])(?:category|has|layout|no|tag|with)[-_]|content[-_]sidebar|[-_](?:closed|open)$")
 _ARTICLE_NAME = re.compile(r"article|(?:article|entry|post|story)[-_]*(?:body|content|text)")
 _NOT_DISPLAYED = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
@@ -55,22 +55,21 @@ class _Reader(HTMLParser):
         self._parts: list[tuple[str, int]] = []
 
     def handle_starttag(self, tag, attrs):
-        if tag in _BLOCKS:
-            self.end_line()
-            if tag != "br":
-                self._close("p")
-            if tag == self._open[-1][0] and tag in ("dd", "dt", "li", "td", "th"):
-                self._close(tag)
-        if tag == "a":
+        if self._ends_line(tag) and tag != "br":
+            self._close("p")
+        if tag == "a" or (tag == self._open[-1][0] and tag in _TEXT and tag != "blockquote"):
             self._close(tag)
         if tag not in _VOID:
             self._open.append((tag, _marks_inside(tag, dict(attrs), self._open[-1][1])))
             self._n_open[tag] += 1
 
     def handle_endtag(self, tag):
-        if tag in _BLOCKS:
-            self.end_line()
         self._close(tag)
+        self._ends_line(tag)
+
+    def parse_marked_section(self, i, report=1):
+        """As in a browser, '<![' opens a comment. The standard parser would fail on most."""
+        return self.parse_bogus_comment(i, report)
 
     def handle_data(self, data):
         tag, marks = self._open[-1]
@@ -89,6 +88,11 @@ class _Reader(HTMLParser):
             self.lines.append(line)
             self.marks.append(marks & ~LINKS | LINKS * (3 * linked >= 2 * len(line)))
 
+    def _ends_line(self, tag: str) -> bool:
+        if is_break := tag in _BLOCKS and not self._open[-1][1] & _HIDDEN:
+            self.end_line()
+        return is_break
+
     def _close(self, tag: str):
         """Close the innermost open element of a kind, and whatever was left open inside it."""
         closed = None
@@ -100,7 +104,7 @@ class _Reader(HTMLParser):
 def _marks_inside(tag: str, attrs: dict, marks: int) -> int:
     """The marks of an element's content, given those of its parent's."""
     named = " ".join(attrs.get(name) or "" for name in ("class", "id", "role", "itemprop")) if attrs else ""
-    names = [name for name in named.lower().split() if not _LAYOUT_NAME.search(name)]
+    names = [name for name in re.sub(r"\B(?=[A-Z][a-z])", "-", named).lower().split() if not _LAYOUT_NAME.search(name)]
     words = {word for name in names for word in re.split(r"[^a-z]+", name)} & _FURNITURE_WORDS | {tag} & _FURNITURE
     if tag in ("html", "body"):
         return marks
