@@ -156,9 +156,12 @@ def identify_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
 def keep_identified(
     documents: DataFrame, model: LanguageModel, min_score: float = 0.65, max_bits_per_byte: float = 6.0
 ) -> DataFrame:
-    """`identify_language`, without the texts that are `und`, ambiguous, or unlike every learned language."""
+    """`identify_language`, without the texts that have no letter, are ambiguous, or are unlike every language.
+
+    A model that knows no language can't judge, and rejects only the texts without a letter.
+    """
     is_clear = (F.col("score") >= min_score) & (F.col("bits_per_byte") <= max_bits_per_byte)
-    return identify_language(documents, model).where(is_clear & (F.col("lang_pred") != UNDETERMINED))
+    return identify_language(documents, model).where(is_clear if model.trees else F.col("text").rlike(r"\pL"))
 
 
 def _grams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:

@@ -16,7 +16,7 @@ RULES = ("navigation", "boilerplate", "punctuation")
 _WORD = r"[^\x20\x09-\x0D]+"
 _SYMBOL = r"[#*$%&|<>]"
 # Marks that end a sentence in Latin, CJK, Arabic and Indic scripts, and the quotes and brackets that may follow.
-_STOP = r"""[.!?…。！？؟।]["'”’»）)\]]*"""
+_STOP = r"""[.!?…。！？؟।]["'“”‘’«»）)\]]*"""
 # What stands between the entries of a menu or a breadcrumb trail.
 _SEPARATOR = r" [|>»›·•/] "
 # Whole lines that only lead elsewhere.

@@ -102,7 +102,13 @@ def _labels(url: Column) -> Column:
 def _segments(url: Column) -> Column:
     path = F.rtrim(F.regexp_extract(F.coalesce(url, F.lit("")), _URL, 2))
     decoded = F.coalesce(F.try_url_decode(F.replace(path, F.lit("+"), F.lit("%2B"))), path)
-    return F.array_remove(F.array_remove(F.split(decoded, "/"), ""), ".")
+    named = F.array_remove(F.array_remove(F.split(decoded, "/"), ""), ".")
+
+    def step(kept: Column, segment: Column) -> Column:
+        parent = F.slice(kept, 1, F.greatest(F.size(kept) - 1, F.lit(0)))
+        return F.when(segment == "..", parent).otherwise(F.array_append(kept, segment))
+
+    return F.when(decoded.contains("/.."), F.aggregate(named, F.array().cast("array<string>"), step)).otherwise(named)
 
 
 def _pattern(labels: Column, segments: Column) -> Column:
