@@ -25,7 +25,7 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     """
     boxed = docs.select("text", F.struct("*").alias("given"))
     kept = language.keep_identified(boxed, language.fit_languages(docs))
-    return unboxed(kept, lang=F.coalesce("given.lang", "lang_pred"))
+    return unboxed(kept, lang=F.coalesce("given.lang", F.nullif("lang_pred", F.lit(language.UNDETERMINED))))
 
 
 def clean_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,7 +44,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     A null text counts as its end token, and a null language or source is a node like any other.
     """
     recipe = corpus_recipe(max_epochs=1)
-    return mixing.draw_mix(docs, mixing.plan_mix(docs, Tokenizer().count("text") + 1, recipe, MIXED_SHARE), recipe)
+    plan = mixing.plan_mix(docs, Tokenizer().count("text") + 1, recipe, MIXED_SHARE)
+    return unboxed(mixing.draw_mix(docs.select("doc_id", "lang", "source", F.struct("*").alias("given")), plan, recipe))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
