@@ -22,7 +22,9 @@ def labels(values):
 
 
 def insulting(draw: random.Random, n_words: int) -> str:
-    return " ".join(draw.choice(INSULTS) if n % 25 == 7 else word for n, word in enumerate(prose(draw, n_words).split()))
+    return " ".join(
+        draw.choice(INSULTS) if n % 25 == 7 else word for n, word in enumerate(prose(draw, n_words).split())
+    )
 
 
 def junk(draw: random.Random, kind: int) -> str:
@@ -90,7 +92,9 @@ def test_both_models_are_distributions_after_every_symbol(toxicity_model):
 
 def test_new_toxic_texts_are_caught_wherever_the_insults_stand(toxicity_model):
     draw = random.Random(77)
-    toxic = [insulting(draw, 30), insulting(draw, 5_000), f"{prose(draw, 2_000)} {insulting(draw, 4_000)}", "“BLORG”, 𝔸"]
+    toxic = [
+        insulting(draw, 30), insulting(draw, 5_000), f"{prose(draw, 2_000)} {insulting(draw, 4_000)}", "“BLORG”, 𝔸"
+    ]
     clean = [prose(draw, 5), prose(draw, 5_000), f"{prose(draw, 2_000)} blorg", "nothing seen before"]
     scored = toxicity.score_toxicity(documents(toxic + clean), toxicity_model)
     assert rows(scored, "doc_id", "predicted") == list(enumerate([1] * 4 + [0] * 4))
@@ -112,7 +116,9 @@ def test_without_both_classes_nothing_is_toxic(marks):
 def test_new_junk_is_told_from_new_prose_even_if_it_repeats_unseen_words(classifier):
     draw = random.Random(78)
     good = [prose(draw, n_words) for n_words in (40, 200, 9_000)]
-    bad = [*(junk(draw, kind) for kind in range(3)), "zzz " * 40 + "yyy " * 40, f"{prose(draw, 500)} {junk(draw, 0) * 90}"]
+    bad = [
+        *(junk(draw, kind) for kind in range(3)), "zzz " * 40 + "yyy " * 40, f"{prose(draw, 500)} {junk(draw, 0) * 90}"
+    ]
     scored = subword_classifier.score_quality(documents(good + bad), classifier)
     assert rows(scored, "doc_id", "predicted") == list(enumerate([1] * 3 + [0] * 5))
 
@@ -126,7 +132,9 @@ def test_a_quality_score_does_not_depend_on_the_texts_beside_it(classifier):
 def test_odd_rows_get_a_quality_score(classifier):
     scored = subword_classifier.score_quality(with_extras(frame(DOCUMENTS, odd_rows()), "score"), classifier)
     found = rows(scored, "doc_id", "score", "predicted")
-    assert len(found) == len(odd_rows()) and all(0 <= score <= 1 and guess == (score >= 0.5) for _, score, guess in found)
+    assert len(found) == len(odd_rows()) and all(
+        0 <= score <= 1 and guess == (score >= 0.5) for _, score, guess in found
+    )
     scores = {doc_id: score for doc_id, score, _ in found}
     assert scores[1] == scores[2] < 0.5 < scores[6]
 

@@ -15,12 +15,16 @@ from ticklake.llm import language, queries
 pytestmark = pytest.mark.usefixtures("spark")
 
 ORDER = 3
-TRAINING = [(doc_id, prose(random.Random(doc_id), 150, lang), lang, "web") for doc_id, lang in enumerate([*SYLLABLES] * 4)]
+TRAINING = [
+    (doc_id, prose(random.Random(doc_id), 150, lang), lang, "web") for doc_id, lang in enumerate([*SYLLABLES] * 4)
+]
 
 
 @pytest.fixture(scope="module")
 def model(spark) -> language.LanguageModel:
-    teaching_nothing = [(90, "qqq", None, "web"), (91, None, "ka", "web"), (92, "", "empty", "web"), (None, "q", "x", "web")]
+    teaching_nothing = [
+        (90, "qqq", None, "web"), (91, None, "ka", "web"), (92, "", "empty", "web"), (None, "q", "x", "web")
+    ]
     return language.fit_languages(with_extras(frame(DOCUMENTS, TRAINING * 2 + teaching_nothing), "label", "lot"), ORDER)
 
 
@@ -66,7 +70,16 @@ def test_the_chances_of_all_bytes_add_up_to_one(model, context):
 def test_odd_rows_get_a_defined_result_and_keep_their_columns(model):
     identified = language.identify_language(with_extras(frame(DOCUMENTS, odd_rows()), "SCORE", "made"), model)
     found = rows(identified.where("doc_id IS DISTINCT FROM 5"), "doc_id", "lang_pred", "score", "made")
-    expected = [(None, "und"), (None, "zh"), (-8, "ka"), *((n, "und") for n in (1, 2, 3, 4)), (6, "ka"), (7, "ka"), (7, "ka"), (7, "lo")]
+    expected = [
+        (None, "und"),
+        (None, "zh"),
+        (-8, "ka"),
+        *((n, "und") for n in (1, 2, 3, 4)),
+        (6, "ka"),
+        (7, "ka"),
+        (7, "ka"),
+        (7, "lo"),
+    ]
     assert found == [(doc_id, lang, float(lang != "und"), "extra") for doc_id, lang in expected]
 
 
@@ -98,7 +111,9 @@ def test_without_examples_nothing_is_determined_and_only_texts_without_letters_g
 
 def test_held_out_documents_of_the_sample_are_identified(spark, snapshots):
     folder = str(snapshots / "sf0.01")
-    predicted = queries.predicted_languages(spark, folder).join(queries.read_table(spark, folder, "documents"), "doc_id")
+    predicted = queries.predicted_languages(spark, folder).join(
+        queries.read_table(spark, folder, "documents"), "doc_id"
+    )
     found = rows(predicted, "held_out", "lang", "lang_pred")
     hits = [lang == guess for held_out, lang, guess in found if held_out]
     assert len(found) == 1_000 and 150 < len(hits) < 250 and sum(hits) >= 0.98 * len(hits)

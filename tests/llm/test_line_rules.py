@@ -45,7 +45,9 @@ def plain_counts(text: str | None) -> tuple:
     times = Counter(windows)
     repeated = len({start + step for start, window in enumerate(windows) if times[window] > 1 for step in range(3)})
     failed = len(words) < 50 or 100 * repeated > 50 * len(words)
-    return len(words), len("".join(words)), sum(map(text.count, "#*$%&|<>")), len(lines) - len(set(lines)), repeated, failed
+    return len(words), len("".join(words)), sum(
+        map(text.count, "#*$%&|<>")
+    ), len(lines) - len(set(lines)), repeated, failed
 
 
 def test_each_line_breaks_the_expected_rule():
@@ -55,7 +57,9 @@ def test_each_line_breaks_the_expected_rule():
 
 def test_counts_equal_a_plain_loops_on_odd_and_random_texts():
     draw, parts = random.Random(8), ["a", "b", "A", "𝔸#", "< >", "\x1c", " ", " ", " ", " ", "\n", "\r\n", "\x0b"]
-    texts = ["".join(draw.choices(parts, k=draw.randrange(400))) for _ in range(150)] + ["a a a", "a a a a", "ab " * 100_000]
+    texts = [
+        "".join(draw.choices(parts, k=draw.randrange(400))) for _ in range(150)
+    ] + ["a a a", "a a a a", "ab " * 100_000]
     given = frame(DOCUMENTS, odd_rows() + [(n, text, None, None) for n, text in enumerate(texts)])
     found = rows(apply_line_rules(with_extras(given, "n_words", "KEPT", "line")), "text", *COUNTS)
     assert len(found) == len(odd_rows()) + len(texts)
@@ -64,7 +68,14 @@ def test_counts_equal_a_plain_loops_on_odd_and_random_texts():
 
 def test_failing_lines_go_and_so_does_a_document_that_loses_too_much():
     clean = prose(random.Random(1), 130).replace("\n", " ")[:699] + "."
-    texts = [clean, f"Home | News\n{clean}\n\nAll rights reserved.", f"{clean}\n{'x' * 300}", f"{clean}\n{'x' * 301}", "Too short.", None]
+    texts = [
+        clean,
+        f"Home | News\n{clean}\n\nAll rights reserved.",
+        f"{clean}\n{'x' * 300}",
+        f"{clean}\n{'x' * 301}",
+        "Too short.",
+        None,
+    ]
     judged = apply_line_rules(documents(texts))
     assert rows(judged, "doc_id", "kept", "n_navigation_lines", "n_boilerplate_lines", "n_punctuation_lines") == [
         (0, True, 0, 0, 0),
@@ -76,7 +87,9 @@ def test_failing_lines_go_and_so_does_a_document_that_loses_too_much():
     ]
     given = with_extras(documents(texts), "kept", "clean_text")
     assert keep_clean(given).columns == given.columns
-    assert rows(keep_clean(given), "doc_id", "text", "kept") == [(0, clean, "extra"), (1, f"{clean}\n", "extra"), (2, clean, "extra")]
+    assert rows(keep_clean(given), "doc_id", "text", "kept") == [
+        (0, clean, "extra"), (1, f"{clean}\n", "extra"), (2, clean, "extra")
+    ]
 
 
 def test_the_rules_run_once_without_python_or_a_shuffle(spark, snapshots, capsys):

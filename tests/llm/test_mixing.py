@@ -33,7 +33,11 @@ def plain_budgets(capacities: dict[tuple, int], weights: dict[tuple, float], off
         fair = {child: (offer - sum(shares.values())) * weights[child] / sum(map(weights.get, room)) for child in room}
         shares |= {child: room[child] for child in room if room[child] <= fair[child]} or fair
         room = {child: size for child, size in room.items() if child not in shares}
-    return {leaf: size for child in shares for leaf, size in plain_budgets(capacities, weights, shares[child], child).items()}
+    return {
+        leaf: size
+        for child in shares
+        for leaf, size in plain_budgets(capacities, weights, shares[child], child).items()
+    }
 
 
 @pytest.mark.parametrize(
@@ -65,13 +69,17 @@ def test_budgets_of_a_random_tree_equal_a_plain_loops_and_add_up_exactly():
 def test_each_leaf_takes_the_closest_prefix_of_its_seeded_epochs(monkeypatch, as_if_large):
     monkeypatch.setattr(mixing, "RANGE_BITS", 3)
     draw = random.Random(7)
-    corpus = frame(SIZED, [(n, draw.choice(["en"] * 5 + [None]), draw.choice("aaab"), draw.randrange(99)) for n in range(600)])
+    corpus = frame(
+        SIZED, [(n, draw.choice(["en"] * 5 + [None]), draw.choice("aaab"), draw.randrange(99)) for n in range(600)]
+    )
     recipe = Recipe([Level("lang", {"en": 2}), Level("source")], max_epochs=3.5, seed=11)
     plan = mixing.plan_mix(corpus, F.col("n_tokens"), recipe, budget=1.0)
 
     streams = defaultdict(list)
     epochs = corpus.withColumn("epoch", F.explode(F.lit([0, 1, 2, 3])))
-    for *use, lang, source in rows(epochs.select("epoch", recipe.rank(F.col("epoch")), "doc_id", "n_tokens", "lang", "source")):
+    for *use, lang, source in rows(
+        epochs.select("epoch", recipe.rank(F.col("epoch")), "doc_id", "n_tokens", "lang", "source")
+    ):
         streams[lang, source].append(use)
     expected = []
     for leaf, left in plan.select("leaf", "budget").collect():
@@ -86,7 +94,9 @@ def test_each_leaf_takes_the_closest_prefix_of_its_seeded_epochs(monkeypatch, as
 
 def test_seeds_and_epochs_give_different_orders():
     corpus = frame(SIZED, [(n, "en", "a", 1) for n in range(20)])
-    orders = (corpus.orderBy(Recipe([], seed=seed).rank(F.lit(epoch))).collect() for seed, epoch in [(0, 0), (0, 1), (1, 0)])
+    orders = (
+        corpus.orderBy(Recipe([], seed=seed).rank(F.lit(epoch))).collect() for seed, epoch in [(0, 0), (0, 1), (1, 0)]
+    )
     assert len(set(map(tuple, orders))) == 3
 
 
@@ -106,4 +116,6 @@ def test_no_rows_or_no_budget_give_no_mix(values, budget):
 
 def test_the_sample_is_mixed_to_its_domain_weights(spark, snapshots):
     tokens = dict(rows(queries.mixed_sources(spark, str(snapshots / "sf0.01")).groupBy("domain").sum("n_tokens")))
-    assert {name: 100 * n / sum(tokens.values()) for name, n in tokens.items()} == pytest.approx(queries.DOMAIN_WEIGHTS, abs=1.5)
+    assert {
+        name: 100 * n / sum(tokens.values()) for name, n in tokens.items()
+    } == pytest.approx(queries.DOMAIN_WEIGHTS, abs=1.5)

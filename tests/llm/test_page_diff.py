@@ -3,7 +3,6 @@
 import random
 from functools import cache
 
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -16,9 +15,12 @@ PAGES = "page_id bigint, url string, html string"
 
 MARKED = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style><script>var t="</p>";</script></head>
 <body class="has-sidebar"><header><h1>Site</h1></header><nav><ul><li><a href="/">Home</a></ul></nav><!-- note -->
-<div class="cookie-notice">We use cookies.</div><article class="post comments-open"><header><h1>Fish &amp; chips</h1></header>
-<p><b>First \n\t line<br><p>Sec<i>ond</i> &#233;&lt;p&gt; <span class="ad">Buy!</span><a href="/x">with a long link text</a></p>
-<div hidden>Unseen</div><form><label>Name</label></form><section id="comments"><article><p>Nice post!</article></section>
+<div class="cookie-notice">We use cookies.</div>
+<article class="post comments-open"><header><h1>Fish &amp; chips</h1></header>
+<p><b>First \n\t line<br><p>Sec<i>ond</i> &#233;&lt;p&gt; <span class="ad">Buy!</span><a href="/x">with a long
+link text</a></p>
+<div hidden>Unseen</div><form><label>Name</label></form>
+<section id="comments"><article><p>Nice post!</article></section>
 </article><aside>Related</aside><div>Unmarked advert</div><footer>&copy; Site</footer>"""
 
 
@@ -51,13 +53,21 @@ def test_the_alignment_is_a_longest_common_subsequence(items, others):
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.lists(st.sampled_from(["<", ">", "</", "<![", "<!--", "<p", "<a href", "<svg/>", "&#", "9" * 5_000, "&#xD800;", "x", " ", '"'])))
+@given(
+    st.lists(
+        st.sampled_from(
+            ["<", ">", "</", "<![", "<!--", "<p", "<a href", "<svg/>", "&#", "9" * 5_000, "&#xD800;", "x", " ", '"']
+        )
+    )
+)
 def test_no_markup_breaks_the_reader(parts):
     assert all(line == " ".join(line.split()) and line.encode() for line in read_page("".join(parts)).lines)
 
 
 def test_differencing_removes_each_sections_template_wherever_the_slices_are_cut(spark, monkeypatch):
-    draw, sections = random.Random(11), [("hot.test", "news"), ("hot.test", "news"), ("hot.test", "sport"), ("b.test", "news")]
+    draw, sections = random.Random(11), [
+        ("hot.test", "news"), ("hot.test", "news"), ("hot.test", "sport"), ("b.test", "news")
+    ]
     stories = [story(draw) for _ in range(80)]
     pages = [
         (n, f"https://{host}/{section}/{n}?from=feed", unmarked(host + section, lines))
@@ -67,7 +77,9 @@ def test_differencing_removes_each_sections_template_wherever_the_slices_are_cut
     assert [row[:3] for row in whole] == [(n, "\n".join(lines), 3) for n, lines in enumerate(stories)]
 
     monkeypatch.setattr(page_diff, "PAGES_PER_SLICE", 3)
-    assert rows(page_diff.extract_main_text(frame(PAGES, pages[::-1])), "page_id", "text", "n_shared_lines", "partner_id") == whole
+    assert rows(
+        page_diff.extract_main_text(frame(PAGES, pages[::-1])), "page_id", "text", "n_shared_lines", "partner_id"
+    ) == whole
 
 
 def test_a_copy_of_a_page_is_no_partner(spark):
@@ -86,6 +98,17 @@ def test_markup_removes_what_differs_and_protects_an_articles_shared_paragraph(s
     assert extracted(*pages) == {1: article, 2: article, 3: article.replace("First", "Other")}
 
 
+def test_unnamed_comments_and_adverts_go_and_a_story_in_two_boxes_stays_whole(spark):
+    draw, pages, expected = random.Random(14), [], {}
+    for n in range(4):
+        title, first, second, advert, comment = (prose(draw, n_words) for n_words in (5, 39, 30, 8, 20))
+        body = f'<div class="a1"><div><h1>{title}</h1></div><p>{first}</div><div class="a2">{advert}</div>'
+        rest = f'<div class="a1"><p>{second}<p>Thanks for reading.</div><div class="a3"><div><p>{comment}</div></div>'
+        pages.append((n, f"http://a.test/{n}", f"<div><div>Site</div>{body}{rest}</div>"))
+        expected[n] = f"{title}\n{first}\n{second}"
+    assert extracted(*pages) == expected
+
+
 def test_odd_rows_get_a_defined_result(spark):
     long_story = [f"Line {number}." for number in range(30_000)]
     pages = [

@@ -49,7 +49,15 @@ def test_anchors_are_exactly_the_closed_syncmers_and_never_far_apart():
 
 def test_likeness_is_the_share_of_matching_anchors():
     text, other = TEXTS[:2]
-    pairs = [(text, text), (text, text[:300] + other[:300]), (text, other), (text * 3, text), ("ab", "ab"), ("ab", "ba"), ("", text)]
+    pairs = [
+        (text, text),
+        (text, text[:300] + other[:300]),
+        (text, other),
+        (text * 3, text),
+        ("ab", "ab"),
+        ("ab", "ba"),
+        ("", text),
+    ]
     compared = fingerprinted(*pairs).select("n", SCHEME.likeness("fa", "fb"), SCHEME.compare("a", "b")["likeness"][1])
     assert rows(compared) == [(n, *[pytest.approx(plain_likeness(*pair))] * 2) for n, pair in enumerate(pairs)]
 
@@ -57,7 +65,9 @@ def test_likeness_is_the_share_of_matching_anchors():
 def test_moved_passages_are_found_at_their_places_in_both_texts():
     first, second = TEXTS[1][:200], TEXTS[2][:150]
     text, other = f"{first}#{second}", f"{'-' * 31}{second}+++{first}!"
-    [(_, spans), (_, none)] = rows(fingerprinted((text, other), (text, "")).select("n", SCHEME.shared_spans("fa", "fb")))
+    [(_, spans), (_, none)] = rows(
+        fingerprinted((text, other), (text, "")).select("n", SCHEME.shared_spans("fa", "fb"))
+    )
     assert none == [] and [span["other_start"] - span["start"] for span in spans] == [184, -170]
     for passage, (start, other_start, length) in zip((first, second), map(dict.values, spans)):
         assert text[start : start + length] == other[other_start : other_start + length]
@@ -74,5 +84,7 @@ def test_odd_rows_have_equal_fingerprints_exactly_if_their_texts_are_equal():
 
 def test_null_fingerprints_and_empty_tables():
     unknown = F.lit(None).cast("binary")
-    assert rows(fingerprinted((None, "")).select(SCHEME.likeness("fa", "fb"), SCHEME.likeness("fa", unknown))) == [(1.0, None)]
+    assert rows(
+        fingerprinted((None, "")).select(SCHEME.likeness("fa", "fb"), SCHEME.likeness("fa", unknown))
+    ) == [(1.0, None)]
     assert rows(fingerprinted().select("fa", SCHEME.compare("a", "b"))) == []

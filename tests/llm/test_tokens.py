@@ -13,7 +13,9 @@ from tests.builders import frame, rows
 from tests.llm.corpus import DOCUMENTS, odd_rows
 from ticklake.llm.tokens import DEFAULT_FILE, Tokenizer
 
-PIECES = [" ", " ", "  ", "\n", "\t", " ", " ", "　", "\x1c", "\0", "'s", "'", "word", "é", "12", "!", "語", "<|endoftext|>"]
+PIECES = [
+    " ", " ", "  ", "\n", "\t", " ", " ", "　", "\x1c", "\0", "'s", "'", "word", "é", "12", "!", "語", "<|endoftext|>"
+]
 
 
 def both(name: str):

@@ -25,13 +25,22 @@ def entries(*values: tuple):
 
 def captures(*values: tuple):
     """Captures given as (id, url, seconds)."""
-    return frame("page_id bigint, url string, fetched_at timestamp", [(n, url, at(seconds)) for n, url, seconds in values])
+    return frame(
+        "page_id bigint, url string, fetched_at timestamp", [(n, url, at(seconds)) for n, url, seconds in values]
+    )
 
 
 def test_entries_become_intervals():
     history = [("A.test.", "block", 1), ("a.test/", "BLOCK", 2), ("a.test", "remove", 4), ("*.a.test", "allow", 6)]
     ties = [("b.test", action, 1) for action in ("remove", "block", "allow", "block")]
-    ignored = [(None, "block", 1), ("", "block", 1), ("/x", "block", 1), ("c.test", None, 1), ("c.test", "ban", 1), ("c.test", "block", None)]
+    ignored = [
+        (None, "block", 1),
+        ("", "block", 1),
+        ("/x", "block", 1),
+        ("c.test", None, 1),
+        ("c.test", "ban", 1),
+        ("c.test", "block", None),
+    ]
     assert rows(url_lists.validity_intervals(with_extras(entries(*history, *ties, *ignored), "state", "valid_to"))) == [
         ("a.test", "allow", "test", day(6), None),
         ("a.test", "block", "test", day(1), day(4)),
@@ -40,7 +49,9 @@ def test_entries_become_intervals():
 
 
 def test_the_most_specific_entry_that_is_active_at_fetch_time_decides():
-    listed = entries(("a.test", "block", 1), ("a.test", "remove", 3), ("a.test/ok", "allow", 2), ("b.test/x y", "block", 0))
+    listed = entries(
+        ("a.test", "block", 1), ("a.test", "remove", 3), ("a.test/ok", "allow", 2), ("b.test/x y", "block", 0)
+    )
     cases = {
         ("http://a.test/", DAY - 1e-6): False,
         ("http://a.test/", DAY): True,
@@ -64,7 +75,9 @@ def test_the_most_specific_entry_that_is_active_at_fetch_time_decides():
 def test_verdicts_equal_a_replay_of_the_list(as_if_large, capsys):
     draw = random.Random(10)
     hosts, paths = ["w.hot.test", "hot.test", "other.test", "test"], ["/a/b", "/a", "/b", ""]
-    log = {(draw.choice(hosts), draw.choice(paths), draw.randrange(20)): draw.choice(url_lists.ACTIONS) for _ in range(60)}
+    log = {
+        (draw.choice(hosts), draw.choice(paths), draw.randrange(20)): draw.choice(url_lists.ACTIONS) for _ in range(60)
+    }
     fetched = [(draw.choice(hosts[:1] * 3 + hosts), draw.choice(paths), draw.randrange(-2, 22)) for _ in range(400)]
 
     def deciding(host: str, path: str, today: int) -> tuple:
@@ -83,8 +96,17 @@ def test_verdicts_equal_a_replay_of_the_list(as_if_large, capsys):
 
 
 def test_odd_captures_stay_unless_blocked_and_keep_their_columns():
-    staying = [(1, None, 0), (2, "", 0), (3, "not a url", 0), (4, "http://a.test", None), (5, "http://b.test", 0), (None, None, None)]
-    given = with_extras(captures(*staying * 2, *[(None, "http://a.test", 0), (6, "a.test", 0)] * 2), "blocked", "pattern", "capture")
+    staying = [
+        (1, None, 0),
+        (2, "", 0),
+        (3, "not a url", 0),
+        (4, "http://a.test", None),
+        (5, "http://b.test", 0),
+        (None, None, None),
+    ]
+    given = with_extras(
+        captures(*staying * 2, *[(None, "http://a.test", 0), (6, "a.test", 0)] * 2), "blocked", "pattern", "capture"
+    )
     kept = url_lists.drop_blocked(given, entries(("a.test", "block", 0)))
     assert kept.columns == given.columns
     assert rows(kept, "page_id", "blocked") == [(n, "extra") for n in (None, 1, 2, 3, 4, 5) for _ in range(2)]

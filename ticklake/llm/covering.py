@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticklake.functions.barrier import computed_once
+from ticklake.session import shuffle_width
 
 COVERING_RADIUS = 1
 MAX_OFFSETS = 1_000_000
@@ -67,6 +68,7 @@ def close_pairs(fingerprints: DataFrame, max_distance: int, code: HammingCode =
     """Every pair `a, b` of the distinct values of `fingerprint` that differ in `max_distance` bits at most, once.
 
     Two neighbours would meet at both their homes, so only visits to anchors from the own home up are shuffled.
+    The fingerprints are dealt out at full width first, as each becomes many visits.
     """
 
     def by_syndrome(reach: int) -> Column:
@@ -79,7 +81,8 @@ def close_pairs(fingerprints: DataFrame, max_distance: int, code: HammingCode =
         .select("*", computed_once(home=point.bitwiseXOR(by_syndrome(COVERING_RADIUS)[0])))
     )
     visitors = (
-        placed.select("*", F.explode(by_syndrome(COVERING_RADIUS + max_distance)).alias("offset"))
+        placed.repartition(shuffle_width(fingerprints.sparkSession), "fingerprint")
+        .select("*", F.explode(by_syndrome(COVERING_RADIUS + max_distance)).alias("offset"))
         .withColumn("anchor", point.bitwiseXOR(F.col("offset")))
         .where(anchor >= home)
         .select("anchor", F.col("fingerprint").alias("a"))
@@ -88,4 +91,4 @@ def close_pairs(fingerprints: DataFrame, max_distance: int, code: HammingCode =
     a, b = F.col("a"), F.col("b")
     is_away = F.bit_count(code.fold(a).bitwiseXOR(anchor)) > COVERING_RADIUS
     is_close = F.bit_count(a.bitwiseXOR(b)) <= max_distance
-    return visitors.join(residents.hint("shuffle_hash"), "anchor").where(is_close & (is_away | (a < b))).select(a, b)
+    return visitors.join(residents, "anchor").where(is_close & (is_away | (a < b))).select(a, b)

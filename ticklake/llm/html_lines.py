@@ -5,17 +5,24 @@ from collections import Counter
 from html.parser import HTMLParser
 from typing import NamedTuple
 
-# Bits of a line's marks: it lies in page furniture, in the main region, in an article, or in a text element of
-# that article; it is the top heading; it consists of links.
-FURNITURE, MAIN, ARTICLE, ARTICLE_TEXT, TOP_HEADING, LINKS = (1 << bit for bit in range(6))
-_HIDDEN = 1 << 6
+# Bits of a line's marks: it lies in page furniture, in the main region, in an article, in a text element of that
+# article, or in the element that the top heading introduces; it is that heading; it consists of links.
+FURNITURE, MAIN, ARTICLE, ARTICLE_TEXT, STORY, TOP_HEADING, LINKS = (1 << bit for bit in range(7))
+_HIDDEN = 1 << 7
+
+_STORY_SHARE = 1 / 3
 
 # HTML elements by the part that they play.
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-_UNSEEN = frozenset("audio button canvas iframe noscript object script select style svg template textarea title video".split())
+_UNSEEN = frozenset(
+    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+)
 _FURNITURE = frozenset("aside dialog footer form header menu nav".split())
 _TEXT = frozenset("blockquote dd dt h1 h2 h3 h4 h5 h6 li p pre td th".split())
-_BOXES = frozenset("address article body br caption center details div dl fieldset figcaption figure hr main ol section summary table tr ul".split())
+_BOXES = frozenset(
+    "address article body br caption center details div dl fieldset figcaption figure hr main ol section summary "
+    "table tr ul".split()
+)
 _BLOCKS = _FURNITURE | _TEXT | _BOXES
 
 # Words in a class, id or role that mark furniture; names that only describe a layout; names of an article's body.
@@ -37,30 +44,44 @@ class Page(NamedTuple):
     marks: list[int]
 
 
+class _Element(NamedTuple):
+    """An open element: the marks of its content, and a hash of the tags and classes of the boxes down to it."""
+
+    tag: str
+    marks: int
+    boxes: int
+
+
 def read_page(html: str) -> Page:
     """The blocks of a page with references decoded and white space collapsed. Broken markup is tolerated."""
     reader = _Reader()
     # The standard parser fails on a numeric reference with thousands of digits.
-    reader.feed(re.sub(r"&#0*[1-9]\d{8,};?", "�", re.sub(r"&#0{9,}", "&#0", html)) if "&#" in html else html)
+    reader.feed(re.sub(r"&#0*[1-9]\d{8,};?", "\ufffd", re.sub(r"&#0{9,}", "&#0", html)) if "&#" in html else html)
     reader.close()
     reader.end_line()
+    for place in _story_lines(reader):
+        reader.marks[place] |= STORY
     return Page(" ".join("".join(reader.title).split()), reader.lines, reader.marks)
 
 
 class _Reader(HTMLParser):
     def __init__(self):
         super().__init__()
-        self.title, self.lines, self.marks = [], [], []
-        self._open, self._n_open = [("", 0)], Counter()
-        self._parts: list[tuple[str, int]] = []
+        self.title, self.lines, self.marks, self.boxes = [], [], [], []
+        # For each line, the number of elements that hold both it and the line before.
+        self.shared_depths = []
+        self._open, self._n_open, self._least_depth = [_Element("", 0, 0)], Counter(), 0
+        self._parts: list[tuple[str, _Element]] = []
 
     def handle_starttag(self, tag, attrs):
         if self._ends_line(tag) and tag != "br":
             self._close("p")
-        if tag == "a" or (tag == self._open[-1][0] and tag in _TEXT and tag != "blockquote"):
+        if tag == "a" or (tag == self._open[-1].tag and tag in _TEXT and tag != "blockquote"):
             self._close(tag)
         if tag not in _VOID:
-            self._open.append((tag, _marks_inside(tag, dict(attrs), self._open[-1][1])))
+            parent, named = self._open[-1], dict(attrs)
+            boxes = hash((parent.boxes, tag, named.get("class"))) if tag in _BOXES or tag == "td" else parent.boxes
+            self._open.append(_Element(tag, _marks_inside(tag, named, parent.marks), boxes))
             self._n_open[tag] += 1
 
     def handle_endtag(self, tag):
@@ -72,24 +93,29 @@ class _Reader(HTMLParser):
         return self.parse_bogus_comment(i, report)
 
     def handle_data(self, data):
-        tag, marks = self._open[-1]
-        if not marks & _HIDDEN:
-            self._parts.append((data, marks))
-        elif tag == "title":
+        element = self._open[-1]
+        if element.tag == "title":
             self.title.append(data)
+        elif not element.marks & _HIDDEN and (self._parts or data.strip()):
+            if not self._parts:
+                self.shared_depths.append(self._least_depth)
+                self._least_depth = len(self._open)
+            self._parts.append((data, element))
 
     def end_line(self):
-        parts, self._parts = self._parts, []
-        if any(data.strip() and not marks & FURNITURE for data, marks in parts):
-            parts = [(data, marks) for data, marks in parts if not marks & FURNITURE]
-        if line := " ".join("".join(data for data, _ in parts).split()):
-            linked = sum(len(data) for data, marks in parts if marks & LINKS)
-            marks = next(marks for data, marks in parts if data.strip())
-            self.lines.append(line)
-            self.marks.append(marks & ~LINKS | LINKS * (3 * linked >= 2 * len(line)))
+        if not self._parts:
+            return
+        wanted = [(data, element) for data, element in self._parts if not element.marks & FURNITURE]
+        parts, self._parts = wanted if any(data.strip() for data, _ in wanted) else self._parts, []
+        line = " ".join("".join(data for data, _ in parts).split())
+        linked = sum(len(data) for data, element in parts if element.marks & LINKS)
+        first = next(element for data, element in parts if data.strip())
+        self.lines.append(line)
+        self.marks.append(first.marks & ~LINKS | LINKS * (3 * linked >= 2 * len(line)))
+        self.boxes.append(first.boxes)
 
     def _ends_line(self, tag: str) -> bool:
-        if is_break := tag in _BLOCKS and not self._open[-1][1] & _HIDDEN:
+        if is_break := tag in _BLOCKS and not self._open[-1].marks & _HIDDEN:
             self.end_line()
         return is_break
 
@@ -97,8 +123,30 @@ class _Reader(HTMLParser):
         """Close the innermost open element of a kind, and whatever was left open inside it."""
         closed = None
         while self._n_open[tag] and closed != tag:
-            closed, _ = self._open.pop()
+            closed = self._open.pop().tag
             self._n_open[closed] -= 1
+            self._least_depth = min(self._least_depth, len(self._open))
+
+
+def _story_lines(page: _Reader) -> list[int]:
+    """The lines of the smallest element that holds the last top heading and a good share of the running text.
+
+    Lines in boxes of the same kind count too, as a story may go on in a second one.
+    """
+    sizes = [0 if own & (FURNITURE | LINKS | TOP_HEADING) else len(line) for line, own in zip(page.lines, page.marks)]
+    headings = [place for place, own in enumerate(page.marks) if own & TOP_HEADING and not own & FURNITURE]
+    if not headings:
+        return []
+    start, stop, held, needed = headings[-1], headings[-1] + 1, 0, _STORY_SHARE * sum(sizes)
+    depths = [*page.shared_depths, 0]
+    while held < needed:
+        depth = max(depths[start], depths[stop])
+        while depths[start] >= depth:
+            start, held = start - 1, held + sizes[start - 1]
+        while depths[stop] >= depth:
+            stop, held = stop + 1, held + sizes[stop]
+    kinds = set(page.boxes[start:stop])
+    return [place for place, boxes in enumerate(page.boxes) if boxes in kinds]
 
 
 def _marks_inside(tag: str, attrs: dict, marks: int) -> int:

@@ -147,7 +147,8 @@ def identify_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """Add `lang_pred`, its probability `score` among the learned languages, and its `bits_per_byte`.
 
     A tie goes to the first language by name. A text that is null or has no letter gets `und`, a score of 0
-    and null bits, and so does every text if the model knows no language. Nothing is shuffled.
+    and null bits, and so does every text if the model knows no language. Every row is priced alone and
+    whole, repeated or not, so nothing is shuffled. Columns with these names are replaced.
     """
     fields = "lang_pred string, score double, bits_per_byte double"
     return with_fields(documents, per_text("text", model.predict, fields, _RUN_BYTES))

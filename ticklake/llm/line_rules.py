@@ -84,7 +84,9 @@ class LineRules:
         is_prose = ends_sentence | holds_sentences | ~line.rlike(_WORD)
         is_noisy = is_dense(_SYMBOL, self.max_marks_per_word) | is_dense("[!?][!?]", self.max_marks_per_word)
         return (
-            F.when(is_menu | is_link, "navigation").when(is_notice, "boilerplate").when(~is_prose | is_noisy, "punctuation")
+            F.when(is_menu | is_link, "navigation")
+            .when(is_notice, "boilerplate")
+            .when(~is_prose | is_noisy, "punctuation")
         )
 
 
@@ -97,6 +99,7 @@ def apply_line_rules(documents: DataFrame, rules: LineRules = LineRules()) -> Da
     `n_boilerplate_lines`, `n_punctuation_lines` and `removed_share`, which is by code points.
 
     A text that is null, empty or blank has counts of 0 and is not kept. A document exactly at a limit is kept.
+    Every row is judged alone and whole, repeated or not, and columns with these names are replaced.
     """
 
     def verdict(text: Column, words: Column, lines: Column) -> Column:
@@ -145,16 +148,18 @@ def _repeated_words(words: Column) -> Column:
     Sorting numbers is quick, so a window's hash and place go into one. Only the windows that share a hash are
     then sorted by their words, which makes the count exact.
     """
+
+    def hashed(at: Column) -> Column:
+        return F.shiftleft(F.hash(words[at], words[at + 1], words[at + 2]).cast("long"), 32) + at
+
+    def spelled(number: Column) -> Column:
+        at = number.bitwiseAND(2**32 - 1).cast("int")
+        return F.struct(F.concat_ws(" ", words[at], words[at + 1], words[at + 2]).alias("window"), at.alias("at"))
+
     n_windows = F.size(words) - 2
-    hashed = F.transform(
-        F.sequence(F.lit(0), n_windows - 1),
-        lambda at: F.shiftleft(F.hash(words[at], words[at + 1], words[at + 2]).cast("long"), 32) + at,
-    )
-    places = F.transform(_twins(hashed, lambda x: F.shiftright(x, 32)), lambda x: x.bitwiseAND(2**32 - 1).cast("int"))
-    spelled = F.transform(
-        places, lambda at: F.struct(F.concat_ws(" ", words[at], words[at + 1], words[at + 2]).alias("window"), at.alias("at"))
-    )
-    covered = F.transform(_twins(spelled, lambda x: x["window"])["at"], lambda at: F.array(at, at + 1, at + 2))
+    suspects = _twins(F.transform(F.sequence(F.lit(0), n_windows - 1), hashed), lambda x: F.shiftright(x, 32))
+    repeated = _twins(F.transform(suspects, spelled), lambda x: x["window"])
+    covered = F.transform(repeated["at"], lambda at: F.array(at, at + 1, at + 2))
     return F.when(n_windows > 1, F.size(F.array_distinct(F.flatten(covered)))).otherwise(0)
 
 
@@ -162,7 +167,9 @@ def _twins(items: Column, key: Callable[[Column], Column]) -> Column:
     """The items whose key another one has too. Items must sort by their key first."""
 
     def beside_a_twin(ordered: Column) -> Column:
-        return F.filter(ordered, lambda x, i: (key(x) == key(F.get(ordered, i - 1))) | (key(x) == key(F.get(ordered, i + 1))))
+        return F.filter(
+            ordered, lambda x, i: (key(x) == key(F.get(ordered, i - 1))) | (key(x) == key(F.get(ordered, i + 1)))
+        )
 
     return _let([F.sort_array(items)], beside_a_twin)
 

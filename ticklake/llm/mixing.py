@@ -38,11 +38,10 @@ class Level:
 
     def weight_of(self, node: Column) -> Column:
         """The weight of a node of this level, given as its path."""
-        matches = [
-            F.when(node == F.lit(list(name)) if isinstance(name, tuple) else F.element_at(node, -1) == name, float(weight))
-            for name, weight in sorted(self.weights.items(), key=lambda entry: isinstance(entry[0], str))
-        ]
-        return F.coalesce(*matches, F.lit(float(self.default)))
+        name, given = F.element_at(node, -1), self.weights.items()
+        by_path = (F.when(node == F.lit(list(key)), weight) for key, weight in given if isinstance(key, tuple))
+        by_name = (F.when(name == key, weight) for key, weight in given if isinstance(key, str))
+        return F.coalesce(*by_path, *by_name, F.lit(float(self.default)))
 
 
 @dataclass(frozen=True)
@@ -75,14 +74,17 @@ def plan_mix(documents: DataFrame, n_tokens: Column, recipe: Recipe, budget: int
     supplies = materialize(sized.groupBy("leaf").agg(F.sum("n_tokens").alias("supply")).where("supply > 0"))
     if isinstance(budget, float):
         budget = round(budget * (supplies.agg(F.sum("supply")).first()[0] or 0))
-    budgets = materialize(
-        leaf_budgets(supplies, recipe, budget).selectExpr("*", "budget div supply AS whole_epochs", "budget % supply AS rest")
-    )
+    epochs = ("budget div supply AS whole_epochs", "budget % supply AS rest")
+    budgets = materialize(leaf_budgets(supplies, recipe, budget).selectExpr("*", *epochs))
     return materialize(budgets.join(_last_ranks(sized, budgets.where("rest > 0"), recipe), "leaf", "left").drop("rest"))
 
 
 def draw_mix(documents: DataFrame, plan: DataFrame, recipe: Recipe) -> DataFrame:
-    """The documents that a plan selects, with all their columns, once for each `epoch` (from 0) that takes them."""
+    """The documents that a plan selects, with all their columns, once for each `epoch` (from 0) that takes them.
+
+    A null name is a node like any other. Rows that share an id, or have none, are taken or left together. An
+    existing `epoch` column is replaced, and no documents or no budget give no rows.
+    """
     boxed = documents.select(recipe.leaf().alias("leaf"), "doc_id", F.struct("*").alias("given"))
     in_prefix = recipe.rank(F.col("whole_epochs")) <= F.col("last_rank")
     used = (
@@ -103,12 +105,11 @@ def leaf_budgets(supplies: DataFrame, recipe: Recipe, budget: int) -> DataFrame:
     for node, level in levels:
         wanted = wanted.where(level.weight_of(node) > 0)
     capacity = F.sum(F.floor(F.col("supply") * recipe.max_epochs)).alias("capacity")
-    granted = None
+    granted = supplies.sparkSession.range(1).select(F.array().cast("array<string>"), F.lit(budget))
     for depth, (node, level) in enumerate(levels):
         nodes = wanted.groupBy(node.alias("node")).agg(capacity)
         nodes = nodes.withColumns({"parent": F.slice("node", 1, depth), "weight": level.weight_of(F.col("node"))})
-        offered = nodes.join(granted.toDF("parent", "offer"), "parent") if depth else nodes.withColumn("offer", F.lit(budget))
-        granted = _share_among_siblings(offered)
+        granted = _share_among_siblings(nodes.join(granted.toDF("parent", "offer"), "parent"))
     return wanted.join(granted.toDF("leaf", "budget"), "leaf")
 
 

@@ -32,6 +32,7 @@ def pack_along_curve(
 
     A text that is null or empty is its end id alone. Every row is packed, also one that is repeated or has a
     null id. Documents with one key follow each other by id, and a large group of them is split over tasks.
+    A long text becomes as many pieces as it needs, other columns are ignored, and no documents give no pieces.
     """
     if capacity < 1:
         raise ValueError("capacity must be positive")
@@ -46,9 +47,8 @@ def pack_along_curve(
         return texts.struct_array(curve_key=keys, doc_tokens=sizes + 1, ids=packed.cast(pa.binary()))
 
     encoded = texts.per_text("text", encode, "curve_key long, doc_tokens long, ids binary", tokens.RUN_BYTES)
-    stored = materialize(
-        documents.select("doc_id", F.xxhash64("text").alias("text_hash"), F.inline(F.array(encoded))), compression="zstd"
-    )
+    placed = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), F.inline(F.array(encoded)))
+    stored = materialize(placed, compression="zstd")
     order = ["curve_key", "doc_id", "text_hash"]
     slices = ordered.Slices(stored.withColumn("corpus", F.lit(0)), order, ["corpus"], DOCUMENTS_PER_SLICE)
     laid = slices.scan(end=ordered.running_sum(F.col("doc_tokens"))).withColumn("begin", F.expr("end - doc_tokens"))
@@ -71,6 +71,7 @@ def pack_along_curve(
 def assemble_sequences(pieces: DataFrame, capacity: int = 2_048, pad_id: int = 0) -> DataFrame:
     """Each sequence's padded `ids`, its `n_tokens` before padding, and the `doc_ids` and `offsets` of its pieces."""
     parts = F.col("parts")
+    joined = F.aggregate(parts["ids"], F.lit(b""), lambda so_far, ids: F.concat(so_far, ids))
     padding = F.lit(pad_id.to_bytes(ID_BYTES, "little"))
     return (
         pieces.groupBy("sequence_id")
@@ -80,7 +81,7 @@ def assemble_sequences(pieces: DataFrame, capacity: int = 2_048, pad_id: int = 0
         )
         .select(
             "sequence_id",
-            F.rpad(F.aggregate(parts["ids"], F.lit(b""), lambda a, b: F.concat(a, b)), capacity * ID_BYTES, padding).alias("ids"),
+            F.rpad(joined, capacity * ID_BYTES, padding).alias("ids"),
             "n_tokens",
             parts["doc_id"].alias("doc_ids"),
             parts["offset"].alias("offsets"),

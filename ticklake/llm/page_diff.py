@@ -14,14 +14,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticklake.llm.columns import valid_text
-from ticklake.llm.html_lines import ARTICLE, ARTICLE_TEXT, FURNITURE, LINKS, MAIN, TOP_HEADING, read_page
+from ticklake.llm.html_lines import ARTICLE, ARTICLE_TEXT, FURNITURE, LINKS, MAIN, STORY, TOP_HEADING, read_page
 from ticklake.llm.texts import per_text
 from ticklake.operators.ordered import Slices
 
 PAGES_PER_SLICE = 5_000
 
 _PAGE = pa.struct({"title": pa.string(), "lines": pa.list_(pa.string()), "marks": pa.list_(pa.int8())})
-_RESULT = pa.struct({"text": pa.string(), "partner_id": pa.int64(), "n_shared_lines": pa.int64(), "n_marked_lines": pa.int64()})
+_RESULT = pa.struct(
+    {"text": pa.string(), "partner_id": pa.int64(), "n_shared_lines": pa.int64(), "n_marked_lines": pa.int64()}
+)
 _URL = r"^\s*(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//(?:[^/?#]*@)?([^/?#]*)([^?#]*)"
 
 
@@ -34,7 +36,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     marked article stay even if the partner has them too.
 
     A page without a host, or alone on it, has no partner and is cleaned by its markup only. Null HTML gives an
-    empty text. Only visible text is shuffled, once, and a large host is spread over as many tasks as it needs.
+    empty text. Every row comes back, repeated or not and however long; other columns are ignored.
+    Only visible text is shuffled, once, and a large host is spread over as many tasks as it needs.
     """
 
     def read(htmls: pa.Array) -> pa.Array:
@@ -93,16 +96,22 @@ def _main_text(lines: list[str], marks: list[int], outline: dict, neighbours: li
 
 
 def _marked_as_content(lines: list[str], marks: list[int]) -> set[int]:
-    """The lines that are no furniture or rows of links, narrowed to the main region and the article if marked."""
-    content = {
-        place for place, own in enumerate(marks) if not own & FURNITURE and (own & ARTICLE_TEXT or not own & LINKS)
-    }
-    for region in (MAIN, ARTICLE):
+    """The lines that are no furniture or rows of links, narrowed to the article or story if one is marked."""
+
+    def has_heading(places: set[int]) -> bool:
+        return any(marks[place] & TOP_HEADING for place in places)
+
+    def size(places: set[int]) -> int:
+        return sum(len(lines[place]) for place in places)
+
+    is_text = ARTICLE_TEXT | TOP_HEADING
+    content = {place for place, own in enumerate(marks) if not own & FURNITURE and (own & is_text or not own & LINKS)}
+    for region in (MAIN, ARTICLE if any(marks[place] & ARTICLE for place in content) else STORY):
         inside = {place for place in content if marks[place] & region}
-        has_most_text = sum(len(lines[place]) * (1 if place in inside else -1) for place in content) >= 0
-        if has_most_text or any(marks[place] & TOP_HEADING for place in inside):
-            is_headed = any(marks[place] & TOP_HEADING for place in inside)
-            content = inside | {place for place in content if marks[place] & TOP_HEADING and not is_headed}
+        if has_heading(inside):
+            content = inside
+        elif 2 * size(inside) >= size(content):
+            content = inside | {place for place in content if marks[place] & TOP_HEADING}
     return content
 
 

@@ -70,8 +70,9 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def main_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Every page's article, without its furniture."""
-    extracted = page_diff.extract_main_text(read_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
-    return extracted.select("page_id", "url", "text", "n_chars", "partner_id", "n_shared_lines", "n_marked_lines")
+    extracted = page_diff.extract_main_text(read_table(spark, folder, "pages"))
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return extracted.select("page_id", "url", "text", n_chars, "partner_id", "n_shared_lines", "n_marked_lines")
 
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:

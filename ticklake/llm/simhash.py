@@ -40,7 +40,8 @@ def near_duplicate_groups(
 
     Rows with a null id link others like any row; `component_id` is null only if no row of the group has an id.
     Copies are reduced to one fingerprint before any pair is sought, so a large group of them costs no more
-    than one document.
+    than one document. Texts that are null or blank are copies of each other. Other columns are ignored, and
+    no documents give no rows.
     """
     printed = documents.select("doc_id", simhash("text", shingle_words).alias("fingerprint"))
     return _with_first(printed.withColumn("key", F.col("doc_id")), max_distance, code).select(
@@ -78,7 +79,9 @@ def _with_first(printed: DataFrame, max_distance: int, code: HammingCode) -> Dat
         rows.groupBy("fingerprint").agg(F.min("key").alias("own_first"), F.collect_set("salt").alias("salts"))
     )
     roots = connected_components(close_pairs(distinct, max_distance, code)).toDF("fingerprint", "root")
-    rooted = materialize(distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint")))
+    rooted = materialize(
+        distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    )
     firsts = materialize(rooted.groupBy("root").agg(F.min("own_first").alias("first")))
     answers = rooted.join(firsts, "root").select("fingerprint", F.explode("salts").alias("salt"), "first")
     return rows.join(answers, ["fingerprint", "salt"]).drop("salt")

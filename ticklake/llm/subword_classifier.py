@@ -77,7 +77,8 @@ def fit_quality(
 def score_quality(documents: DataFrame, classifier: SubwordClassifier) -> DataFrame:
     """Add `score`, the probability of label 1, and `predicted`, which is 1 from a score of 0.5 on.
 
-    A text that is null or empty is scored by the one vector that every text has. Nothing is shuffled.
+    A text that is null or empty is scored by the one vector that every text has. Every row is scored alone and
+    whole, repeated or not, so nothing is shuffled. Columns with these names are replaced.
     """
 
     def judge(texts: pa.Array) -> pa.StructArray:

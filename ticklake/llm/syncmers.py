@@ -1,9 +1,9 @@
 """Document fingerprints made of closed syncmers (Edgar, 2021).
 
 A k-mer, a run of k code points, is a closed syncmer if the smallest of its hashed s-mers is its first or its
-last. That depends on the k-mer alone, so a passage has the same anchors wherever it stands, and an edit
-disturbs only the anchors that it touches. Anchors are at most k - s apart, so two texts that share 2k - s - 1
-code points in a row share an anchor.
+last, alone or in a tie. That depends on the k-mer alone, so a passage has the same anchors wherever it stands,
+and an edit disturbs only the anchors that it touches. Anchors are at most k - s apart, so two texts that share
+2k - s - 1 code points in a row share an anchor.
 
 A fingerprint is binary: an 8-byte hash of the whole text, then 5 bytes for each anchor, which are its distance
 from the one before and its hash.
@@ -31,7 +31,7 @@ class Syncmers:
     """A fingerprinting scheme. Its methods give column expressions, so nothing is shuffled and no name clashes.
 
     A null text has the fingerprint of the empty one. A text that is too short for an anchor is alike only to
-    its copies. A null fingerprint gives a null likeness and null spans.
+    its copies. A long text has anchors from end to end. A null fingerprint gives a null likeness and null spans.
     """
 
     k: int = 24
@@ -65,7 +65,9 @@ class Syncmers:
                 for run in runs(sizes, RUN_BYTES):
                     made = self._fingerprints(batch[run].flatten())
                     rows = [made[start : start + width] for start in range(0, len(made), width)]
-                    yield struct_array(fingerprints=rows, likeness=[[_likeness(row[0], x) for x in row] for row in rows])
+                    yield struct_array(
+                        fingerprints=rows, likeness=[[_likeness(row[0], x) for x in row] for row in rows]
+                    )
 
         return compare_rows(F.array(*map(valid_text, (text, *others))))
 

@@ -53,7 +53,9 @@ class Tokenizer:
         is_cut = _opens_word(data)
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
-        words = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(cuts) - 1, [None, *map(pa.py_buffer, (cuts, data))])
+        words = pa.LargeBinaryArray.from_buffers(
+            pa.large_binary(), len(cuts) - 1, [None, *map(pa.py_buffer, (cuts, data))]
+        )
         coded = words.dictionary_encode()
         ids = self._encode_words(coded.dictionary).take(coded.indices)
         return pa.LargeListArray.from_arrays(ids.offsets.take(np.searchsorted(cuts, bounds)), ids.values)
@@ -76,7 +78,9 @@ class Tokenizer:
 
     @cached_property
     def _merger(self) -> tiktoken.Encoding:
-        return tiktoken.Encoding("own", pat_str=_SPLIT_PATTERN, mergeable_ranks=self._ranks, special_tokens=self._specials)
+        return tiktoken.Encoding(
+            "own", pat_str=_SPLIT_PATTERN, mergeable_ranks=self._ranks, special_tokens=self._specials
+        )
 
     @cached_property
     def _sizes(self) -> np.ndarray:

@@ -1,7 +1,8 @@
 """Toxicity as the likelihood ratio of two Kneser-Ney bigram models, one of toxic text and one of ordinary text.
 
 A class's bigram counts back off to its continuation counts (how many different words a word follows), and those
-to the continuation counts that both classes share. So an expression seen in one class is never impossible in the other.
+to the continuation counts that both classes share. So an expression that only one class has shown is rare in
+the other, not impossible.
 
 The models tell apart only the words that toxic text reliably favours. All others share one symbol, inside which
 both classes have the same distribution, so that their chance differences cancel and don't drown a few insults
@@ -123,13 +124,16 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, margin: float = 0
     """Add `score` (0 to 1), `predicted` (1 from a score of 0.5 on) and both log-likelihoods per word.
 
     The score is 0.5 where the toxic model leads by `margin` nats per word. So a tie, as for a text that is
-    null or has no word, is not toxic. Nothing is shuffled.
+    null or has no word, is not toxic. Every row is scored alone and whole, repeated or not, so nothing is
+    shuffled. Columns with these names are replaced.
     """
 
     def judge(texts: pa.Array) -> pa.StructArray:
         toxic, ordinary = model.log_likelihoods(texts)
         score = (1 + np.tanh(((toxic - ordinary) / margin - 1) / 2)) / 2
-        return struct_array(score=score, predicted=(score >= 0.5).astype(np.int32), toxic_ll=toxic, ordinary_ll=ordinary)
+        return struct_array(
+            score=score, predicted=(score >= 0.5).astype(np.int32), toxic_ll=toxic, ordinary_ll=ordinary
+        )
 
     fields = "score double, predicted int, toxic_ll double, ordinary_ll double"
     return with_fields(documents, per_text("text", judge, fields))

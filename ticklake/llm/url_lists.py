@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ticklake.folders import materialize
 from ticklake.functions.barrier import computed_once
+from ticklake.functions.clock import utc_day
 from ticklake.llm.columns import unboxed
 from ticklake.operators.lookup import join_lookup
 
@@ -18,7 +19,6 @@ from ticklake.operators.lookup import join_lookup
 ACTIONS = ("remove", "allow", "block")
 
 _URL = r"^\s*(?:(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//)?(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:\s]*)[^/?#]*([^?#]*)"
-_DAY_MICROS = 86_400_000_000
 _SALTS = 256
 
 
@@ -29,20 +29,22 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     extends that interval. A pattern's entries are first reduced to one a day, so the calendar bounds its window.
     """
     action = F.lower(F.trim("action"))
+    rank = F.array_position(F.lit(list(ACTIONS)), action)
     by_day = Window.partitionBy("pattern").orderBy("valid_from")
     return (
         entries.select(
             _pattern(_labels(F.col("pattern")), _segments(F.col("pattern"))).alias("pattern"),
             F.col("listed_on").try_cast("date").alias("valid_from"),
-            F.struct(F.array_position(F.lit(list(ACTIONS)), action).alias("rank"), action.alias("action"), "category").alias("state"),
+            F.struct(rank.alias("rank"), action.alias("action"), "category").alias("state"),
         )
         .where("state.rank > 0 AND valid_from IS NOT NULL AND pattern RLIKE '^[^/]'")
         .groupBy("pattern", "valid_from")
         .agg(F.max("state").alias("state"))
         .withColumn("is_change", ~F.col("state").eqNullSafe(F.lag("state").over(by_day)))
         .where("is_change")
-        .select("pattern", "state.action", "state.category", "valid_from", F.lead("valid_from").over(by_day).alias("valid_to"))
-        .where("action != 'remove'")
+        .withColumn("valid_to", F.lead("valid_from").over(by_day))
+        .where("state.action != 'remove'")
+        .select("pattern", "state.action", "state.category", "valid_from", "valid_to")
     )
 
 
@@ -51,15 +53,15 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
 
     The longer domain is the more specific, then the longer path. Scheme, user, port, query and the case of the
     host don't matter. A capture with a null time or without a host matches nothing, and is not blocked.
+    Nor does an empty list block anything. Every row comes back, repeated or not, with its other columns.
 
     Each capture is looked up under every pattern that could cover it, by an equi-join that is salted unless the
     list is small, and meets at most one interval of each.
     """
     intervals = materialize(validity_intervals(entries))
-    boxed = captures.select(
-        F.struct("url", _utc_date(F.col("fetched_at")).alias("day"), F.pmod(F.hash("page_id"), F.lit(_SALTS)).alias("salt")).alias("capture"),
-        F.struct("*").alias("given"),
-    )
+    salt = F.pmod(F.hash("page_id"), F.lit(_SALTS))
+    capture = F.struct("url", utc_day(F.col("fetched_at").cast("timestamp")).alias("day"), salt.alias("salt"))
+    boxed = captures.select(capture.alias("capture"), F.struct("*").alias("given"))
     day = F.col("capture.day")
     is_active = (F.col("valid_from") <= day) & (F.col("valid_to").isNull() | (day < F.col("valid_to")))
     verdicts = materialize(
@@ -113,8 +115,3 @@ def _segments(url: Column) -> Column:
 
 def _pattern(labels: Column, segments: Column) -> Column:
     return F.concat_ws("/", F.concat_ws(".", labels), segments)
-
-
-def _utc_date(instant: Column) -> Column:
-    micros = F.unix_micros(instant.cast("timestamp"))
-    return F.date_from_unix_date(((micros - F.pmod(micros, F.lit(_DAY_MICROS))) / _DAY_MICROS).cast("int"))
