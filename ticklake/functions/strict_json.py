@@ -1,13 +1,19 @@
 """JSON parsing that accepts only a complete, standard JSON text.
 
 Spark's parsers stop after the first value and ignore what follows it. Here a text is parsed inside an
-enclosing one, and counts only if it is a single value and the end mark after it is reached.
+enclosing one, and counts only if it is a single value and the end mark after it is reached. The mark is
+drawn at random, so no text can forge it to close the enclosure from inside.
 Parsing and unpacking are separate steps, so that a caller can parse once and unpack many times.
 """
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_MARK = f"m{secrets.token_hex(8)}"
+_END = f',{{"{_MARK}":true}}]'
+
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -20,12 +26,12 @@ _MAY_BE_NO_STRING = r'\A([\[{"]|(true|false|[-+.\deE]+)\z)'
 
 def parse_any(text: Column) -> Column:
     """Parse a text of unknown shape, for `is_valid`, `has_elements` and `elements`."""
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(',{"end_of_body":true}]')))
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(_END)))
 
 
 def is_valid(parsed: Column) -> Column:
     """Whether the text was valid JSON."""
-    return F.try_variant_get(parsed, "$[1].end_of_body", "boolean").isNotNull()
+    return F.try_variant_get(parsed, f"$[1].{_MARK}", "boolean").isNotNull()
 
 
 def has_elements(parsed: Column) -> Column:
@@ -40,8 +46,8 @@ def elements(parsed: Column) -> Column:
 
 def parse_object(text: Column, fields: str) -> Column:
     """Parse only the declared fields of an object, for `object_fields`. Keys are case-sensitive."""
-    enclosed = F.concat(F.lit('{"body":['), text, F.lit('],"end_of_body":true}'))
-    return F.from_json(enclosed, f"body array<struct<{fields}>>, end_of_body boolean, flawed string", _STANDARD_JSON)
+    enclosed = F.concat(F.lit(f'{{"{_MARK}":['), text, F.lit(f"{_END}}}"))
+    return F.from_json(enclosed, f"{_MARK} array<struct<{fields}, {_MARK} boolean>>, flawed string", _STANDARD_JSON)
 
 
 def object_fields(parsed: Column, text: Column) -> Column:
@@ -50,7 +56,8 @@ def object_fields(parsed: Column, text: Column) -> Column:
     A wrong type and a syntax error raise the same flag, so only flagged texts are parsed again.
     """
     valid = parsed["flawed"].isNull() | is_valid(parse_any(text))
-    return F.when(parsed["end_of_body"] & (F.array_size(parsed["body"]) == 1) & valid, F.get(parsed["body"], 0))
+    body, end = F.get(parsed[_MARK], 0), F.get(parsed[_MARK], 1)
+    return F.when(end[_MARK] & valid, body.dropFields(_MARK))
 
 
 def member(text: Column, path: Column) -> Column:
