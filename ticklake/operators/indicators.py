@@ -1,9 +1,10 @@
 """Overlays and measures computed from one symbol's own prices."""
 
 import math
+from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticklake.folders import materialize
@@ -209,3 +210,45 @@ def swing_points(ticks: DataFrame, seconds: int, turn: float = 0.02) -> DataFram
         lambda: _SwingFinder(turn),
         "time bigint, kind string, price double, confirmed_time bigint",
     )
+
+
+def breakout_backtest(
+    ticks: DataFrame, seconds: int, lookbacks: Sequence[int] = (10, 20, 50), fee: float = 0.001
+) -> DataFrame:
+    """Per symbol and lookback, what buying a close above the previous ones and selling one below them all earns.
+
+    Equity starts at 1, an order fills at its close and costs `fee`, and nothing is sold at the end. `hold_ratio`
+    is what merely holding gives. The position is just the latest signal, so windows state the rule without a loop.
+    """
+    close, window = F.col("close"), in_time_order()
+
+    def signal(lookback: int) -> Column:
+        before = window.rowsBetween(-lookback, -1)
+        breaks = F.when(close > F.max(close).over(before), True).when(close < F.min(close).over(before), False)
+        return F.struct(
+            F.lit(lookback).alias("lookback"), F.when(F.row_number().over(window) > lookback, breaks).alias("buys")
+        )
+
+    # Only the signals and each symbol's last close matter from here on.
+    events = (
+        by_symbol(bucket_closes(trades(ticks), seconds))
+        .withColumns({"signals": F.array(*map(signal, lookbacks)), "hold_ratio": close / F.first(close).over(so_far())})
+        .withColumn("is_last", F.lead("time").over(window).isNull())
+        .select("symbol", "time", "close", "hold_ratio", "is_last", F.inline("signals"))
+        .where("buys IS NOT NULL OR is_last")
+    )
+    run = Window.partitionBy("symbol", "lookback").orderBy("time")
+    held, is_order = F.col("held"), F.col("buys") != F.col("held")
+    bought_at = F.last(F.when(is_order & ~held, close), ignorenulls=True).over(run)
+    growth = F.product(F.when(held & (is_order | F.col("is_last")), close / F.col("bought_at")))
+    return (
+        events.withColumn("held", F.coalesce(F.lag("buys").over(run), F.lit(False)))
+        .withColumn("bought_at", bought_at)
+        .groupBy("symbol", "lookback")
+        .agg(
+            F.count_if(is_order).alias("n_orders"),
+            F.count_if(is_order & held & (close > F.col("bought_at"))).alias("n_wins"),
+            (F.coalesce(growth, F.lit(1.0)) * F.pow(F.lit(1 - fee), F.count_if(is_order))).alias("final_equity"),
+            F.max_by("hold_ratio", "time").alias("hold_ratio"),
+        )
+    )

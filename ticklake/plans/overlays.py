@@ -125,3 +125,8 @@ WITH {sql.TRADES}, peaked AS (
 SELECT symbol, min(ts) OVER (PARTITION BY symbol, peak_price) AS peak_ts, peak_price, ts AS trough_ts,
        price AS trough_price, 1 - price / peak_price AS drawdown
 FROM peaked QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY price / peak_price, ts, seq) = 1"""
+
+
+def backtest_breakout_rule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A breakout rule on 15-minute closes, replayed with fees over every symbol's history, beside just holding."""
+    return indicators.breakout_backtest(Snapshot(spark, data_dir).bronze(), QUARTER_HOUR)
