@@ -5,10 +5,8 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ticklake.folders import materialize
 from ticklake.functions.amounts import varies
 from ticklake.functions.clock import HOUR, instant, utc_day
-from ticklake.operators import ordered
 from ticklake.operators.lookup import join_lookup
 from ticklake.operators.series import close_changes
 from ticklake.operators.symbols import filter_symbols
@@ -65,9 +63,9 @@ def breadth(ticks: DataFrame) -> DataFrame:
             F.avg(close / before).alias("mean_ratio"),
         )
     )
-    market = materialize(hours.withColumn("symbol", F.lit("market")))
-    chained = ordered.scan_in_order(market, ["time"], growth=ordered.running_product(F.col("mean_ratio")))
-    return chained.select(*hours.columns, (INDEX_BASE * F.col("growth")).alias("index_level"))
+    # One row an hour for the whole market, so the calendar bounds this window.
+    growth = F.product("mean_ratio").over(Window.orderBy("time").rowsBetween(Window.unboundedPreceding, 0))
+    return hours.withColumn("index_level", INDEX_BASE * growth)
 
 
 def betas(ticks: DataFrame, benchmark: str) -> DataFrame:

@@ -69,16 +69,6 @@ def running_min(value: Column) -> Scan:
     return Scan(lambda window: F.min(value).over(_up_to(window, 0)), F.min(value), F.min, F.least)
 
 
-def running_product(value: Column) -> Scan:
-    """The product of the values up to and including the row."""
-    return Scan(
-        within=lambda window: F.product(value).over(_up_to(window, 0)),
-        summary=F.product(value),
-        across=F.product,
-        combine=lambda own, carried: own * F.coalesce(carried, F.lit(1.0)),
-    )
-
-
 def last_known(value: Column) -> Scan:
     """The last non-null value before the row."""
     return Scan(
@@ -92,10 +82,10 @@ def last_known(value: Column) -> Scan:
 class Slices:
     """Rows cut into consecutive, evenly sized slices, sorted by the columns `by` and then by `order`.
 
-    The first column of `by` names the groups, and nulls come first. Each cut is the `position`, a struct of
-    the sort columns, of the last row of a slice. Finding the cuts reads the sort columns once, and counts the
-    rows unless their `total` is given, so they must be the same at every reading and should be stored or
-    cheap to compute. Wide rows want a smaller `size`, the number of rows in a slice.
+    The first column of `by` names the groups and is never null in a `scan`. Nulls come first. Each cut is the
+    `position`, a struct of the sort columns, of the last row of a slice. Finding the cuts reads the sort columns
+    once, and counts the rows unless their `total` is given, so they must be the same at every reading and should
+    be stored or cheap to compute. Wide rows want a smaller `size`, the number of rows in a slice.
     """
 
     def __init__(
@@ -141,11 +131,12 @@ class Slices:
             F.when((home > 0) & (position == F.get(starts, home)), home - 1),
             F.when(position == F.get(self._ends, home), home + 1),
         )
-        lent = self._numbered.withColumnRenamed("slice", "home").withColumn("slice", F.explode(F.array_compact(visited)))
-        window = self.window.orderBy(*self._order, F.xxhash64(value))
+        at_home = self._numbered.withColumnRenamed("slice", "home")
+        window = self.window.orderBy(*self._order, "tie")
         return (
-            self._dealt(lent)
-            .withColumns({"before": F.lag(value).over(window), "after": F.lead(value).over(window)})
+            self._dealt(at_home.withColumn("slice", F.explode(F.array_compact(visited))))
+            .withColumns({"shown": value, "tie": F.xxhash64(value)})
+            .withColumns({"before": F.lag("shown").over(window), "after": F.lead("shown").over(window)})
             .where(home == F.col("slice"))
             .select(*self._columns, "before", "after")
         )
@@ -154,7 +145,7 @@ class Slices:
         """What each slice of a split group inherits from the earlier ones: at most two rows per cut."""
         group = self._by[0]
         summaries = (
-            self._numbered.where(F.col(group).isin({cut.group for cut in self._cuts}))
+            self._numbered.where(F.col(group).cast("string").isin({cut.group for cut in self._cuts}))
             .groupBy("slice", group)
             .agg(*(scan.summary.alias(name) for name, scan in scans.items()))
         )
@@ -213,10 +204,11 @@ def _cut_points(sort_columns: DataFrame, size: int, total: int) -> list[Row]:
     cores = sort_columns.sparkSession.sparkContext.defaultParallelism
     slices = min(MAX_SLICES, max(cores, math.ceil(total / size)))
     draws = min(_MAX_DRAWS, slices * _DRAWS_PER_SLICE)
+    group = F.col(sort_columns.columns[0]).cast("string")
     drawn = (
         sort_columns.sample(draws / max(draws, total), seed=0)
         .orderBy(sort_columns.columns)
-        .select(F.col(sort_columns.columns[0]).alias("group"), F.to_json(F.struct("*"), _EXACT_JSON).alias("json"))
+        .select(group.alias("group"), F.to_json(F.struct("*"), _EXACT_JSON).alias("json"))
         .take(2 * draws)
     )
     return list(dict.fromkeys(drawn[len(drawn) * cut // slices] for cut in range(1, slices))) if drawn else []
