@@ -173,7 +173,8 @@ def unusual_hours(silver: DataFrame, threshold: float = 6.0, min_hours: int = 24
     Normal is the median, and distance is counted in robust standard deviations, so the unusual hours do
     not shift what they are measured against. `score` is the greatest of the three distances and `cause`
     names it. Ranges and volumes are compared by ratio, which leaves out the zeros of a thinly traded symbol.
-    A narrow range is never unusual. Symbols with under `min_hours` hours are not scored.
+    A narrow range is never unusual. A symbol with under `min_hours` hours has no known normal: its hours are
+    returned with null scores.
     """
     window = in_time_order()
     hours_apart = F.coalesce((F.col("time") - F.lag("time").over(window)) / HOUR, F.lit(1.0))
@@ -188,11 +189,13 @@ def unusual_hours(silver: DataFrame, threshold: float = 6.0, min_hours: int = 24
         F.count("*").over(Window.partitionBy("symbol")).alias("n_hours"),
     )
     scored = _with_robust_scores(
-        hours.where(F.col("n_hours") >= min_hours).drop("n_hours"),
+        hours,
         return_z=F.col("log_return"),
         range_z=F.log("log_range"),
         volume_z=F.log("volume"),
     )
+    known = {name: F.when(F.col("n_hours") >= min_hours, F.col(name)) for name in ("return_z", "range_z", "volume_z")}
+    scored = scored.withColumns(known).drop("n_hours")
     distances = {"return": F.abs("return_z"), "range": F.col("range_z"), "volume": F.abs("volume_z")}
     score = F.greatest(*distances.values())
     cause = F.coalesce(*(F.when(distance == score, name) for name, distance in distances.items()))
