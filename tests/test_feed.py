@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from tests.builders import START, at, frame, ms_at, numbered, records, rows
+from tests.builders import START, at, frame, ms_at, numbered, records, rows, settings
 from ticklake import schemas
 from ticklake.operators import feed, symbols
 
@@ -21,9 +21,15 @@ VALID_MESSAGES = [
     '{"s":"first","s":"A","p":" 1.5 ","q":"0.2E1","T":7}',
 ]
 
+# Tails that would close an enclosing array or object from inside.
+CLOSING_TAILS = [
+    "]", "]}", '],"x":[1', ',{"x":[1', ',{"end_of_body":true}]', '],"end_of_body":true}', f'],"body":[{TRADE}'
+]
+
 REJECTED_MESSAGES = {
     "not_object": [None, "", "null", "7", f"[{TRADE}]", TRADE[:-1], TRADE + "x", TRADE * 2, f"{TRADE},{TRADE}"]
-    + [TRADE.replace('"', "'"), TRADE.replace("}", ",}"), TRADE.replace("7", "07"), f'{TRADE},"a":1'],
+    + [TRADE.replace('"', "'"), TRADE.replace("}", ",}"), TRADE.replace("7", "07"), f'{TRADE},"a":1']
+    + [TRADE + tail for tail in CLOSING_TAILS],
     "bad_envelope": ['{"data":null}', f'{{"data":[{TRADE}]}}', TRADE.replace("}", ',"data":"x"}')]
     + [TRADE.replace("}", ',"d\\u0061ta":null}')],
     "missing_field": ["{}", '{"data":{}}', TRADE.replace('"T"', '"t"'), TRADE.replace('"A"', "null")]
@@ -76,6 +82,13 @@ def test_an_unreadable_payload_is_a_row_of_nulls():
     assert decoded(*unreadable) == [(None,) * 4] * len(unreadable)
 
 
+def test_a_payload_with_anything_after_its_object_is_a_row_of_nulls():
+    payloads = [
+        (head + tail).encode() for head in ('{"symbol":"A"}', '{"symbol":"A","price":"x"}') for tail in CLOSING_TAILS
+    ]
+    assert decoded(*payloads) == [(None,) * 4] * len(payloads)
+
+
 def test_passing_through_the_topic_changes_no_value():
     draw = random.Random(3)
     names = ['quote " and \\', "", " pad ", "\n\t\0", "𝔸é"]
@@ -111,10 +124,19 @@ def test_a_single_text_is_not_taken_for_a_list_of_letters():
         symbols.only_watched(frame("symbol string", []), "btcusdt")
 
 
-def test_subscriptions_name_every_channel_once(spark):
-    channels = symbols.symbol_names(symbols.watched_symbols(spark, ["Eth", "btc", "ETH"]))
-    assert rows(symbols.subscriptions(channels)) == [("btc@aggTrade/eth@aggTrade",)]
+@pytest.mark.parametrize("count", [0, 1, 4_000])
+def test_the_subscription_is_one_text_however_many_files_hold_it(spark, tmp_path, count):
+    entries = [f"{case}{number}" for number in range(count) for case in "sS"]
+    with settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        symbols.write_subscription(
+            symbols.symbol_names(symbols.watched_symbols(spark, entries)), str(tmp_path / "text")
+        )
+    parts = sorted(tmp_path.glob("text/part-*"))
+    assert "".join(part.read_text() for part in parts) == "/".join(sorted(f"s{n}@aggTrade" for n in range(count)))
+    assert len(parts) > 1 or count <= 1
+
 
+def test_channels_are_spread_over_connections_on_request(spark):
     many = symbols.symbol_names(symbols.watched_symbols(spark, [f"s{number}" for number in range(100)]))
     texts = [text for (text,) in rows(symbols.subscriptions(many, per_subscription=20))]
     assert len(texts) == 5

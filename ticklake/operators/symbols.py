@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticklake import schemas
-from ticklake.functions.labels import channel_name, upper_case
+from ticklake.functions.labels import CHANNEL_SUFFIX, channel_name, upper_case
 from ticklake.operators.lookup import join_lookup
 
 # A short list from a caller, or a table of any size with a `symbol` column.
 Symbols = Sequence[str] | DataFrame
 
-CHANNELS_PER_SUBSCRIPTION = 1_000
+# Up to so many symbols are named in a filter, which a scan can use to skip folders and row groups.
+FEW_SYMBOLS = 100
 
 
 def watched_symbols(spark: SparkSession, watchlist: Symbols) -> DataFrame:
@@ -32,6 +33,21 @@ def filter_symbols(rows: DataFrame, symbols: Symbols) -> DataFrame:
     return rows.where(symbol.isin(names) & symbol.cast("binary").isin([name.encode() for name in names]))
 
 
+def as_list_if_few(symbols: Symbols) -> Symbols:
+    """A table's distinct symbols: as a list if they are at most `FEW_SYMBOLS`, and else still as a table."""
+    if not isinstance(symbols, DataFrame):
+        return _listed(symbols)
+    distinct = symbols.select("symbol").dropna().distinct()
+    some = distinct.limit(FEW_SYMBOLS + 1).toArrow()["symbol"].to_pylist()
+    return some if len(some) <= FEW_SYMBOLS else distinct
+
+
+def narrow_if_few(rows: DataFrame, symbols: Symbols) -> DataFrame:
+    """At least the rows of the given symbols: only those if a scan can filter by them, and else all."""
+    few = as_list_if_few(symbols)
+    return rows if isinstance(few, DataFrame) else rows.where(F.col("symbol").isin(few))
+
+
 def only_watched(rows: DataFrame, watchlist: Symbols) -> DataFrame:
     """The rows whose symbol is exactly the storage form of a watchlist entry."""
     if isinstance(watchlist, DataFrame):
@@ -66,11 +82,22 @@ def symbol_names(watched: DataFrame) -> DataFrame:
     return watched.select("symbol", channel_name(F.col("symbol")).alias("channel"))
 
 
-def subscriptions(channels: DataFrame, per_subscription: int = CHANNELS_PER_SUBSCRIPTION) -> DataFrame:
-    """The text to subscribe with: every channel once, joined by '/'.
+def write_subscription(channels: DataFrame, path: str) -> None:
+    """Write the text to subscribe with: every channel once, joined by '/'.
 
-    A watchlist too long for one connection is spread over texts of about `per_subscription` channels.
+    It is the files of the new folder, in the order of their names, end to end. So no task holds all of it.
     """
+    channel = F.col("channel")
+    first = channels.agg(F.min(channel)).first()[0]
+    piece = F.concat(
+        F.when(channel == first, "").otherwise("/"), F.left(channel, F.length(channel) - len(CHANNEL_SUFFIX))
+    )
+    # The writer ends every row with a separator. Each channel's own suffix serves as that.
+    channels.select(channel).distinct().orderBy(channel).select(piece).write.text(path, lineSep=CHANNEL_SUFFIX)
+
+
+def subscriptions(channels: DataFrame, per_subscription: int) -> DataFrame:
+    """Texts of about `per_subscription` channels each, for a caller who spreads them over several connections."""
     connections = max(1, math.ceil(channels.count() / per_subscription))
     return (
         channels.groupBy(F.pmod(F.xxhash64("channel"), F.lit(connections)).alias("connection"))

@@ -14,7 +14,7 @@ def subscription_channels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The watchlist as storage symbols and feed channels. Also writes the text to subscribe with."""
     data = Snapshot(spark, data_dir)
     channels = symbols.symbol_names(symbols.watched_symbols(spark, data.table("watchlist")))
-    symbols.subscriptions(channels).write.text(f"{data.empty_lake().root}/exports/subscription")
+    symbols.write_subscription(channels, f"{data.empty_lake().root}/exports/subscription")
     return channels
 
 
