@@ -6,6 +6,7 @@ from tests.builders import at, backfilled, data_files, ms_at, page_body, pages,
 from ticklake.jobs.backfill import backfill, export_merged_history, repair_gaps
 from ticklake.jobs.upkeep import replay_topic
 from ticklake.operators import paging
+from ticklake.operators.bars import klines_to_ticks
 from ticklake.operators.symbols import watched_symbols
 from ticklake.operators.ticks import high_water_marks
 from ticklake.sources.exchange import ExchangePages, RecordedPages
@@ -104,3 +105,10 @@ def test_long_runs_that_share_pages_are_followed_to_their_end(spark):
         ("A", ms_at(601), 60, ms_at(60 * 70), "empty"),
         ("B", ms_at(0), 1, ms_at(0), "broken"),
     ]
+
+
+def test_a_bar_keeps_any_time_that_a_timestamp_holds_and_is_listed_even_without(spark):
+    replies = pages(("A", 0, f"[[1735689600000000,1,1,1,2,1],[{2**63 - 1},1,1,1,3,1],[null,1,1,1,4,1]]"))
+    listed = klines_to_ticks(replies, keep_untimed=True).selectExpr("price", "unix_millis(ts)")
+    assert rows(listed) == [(2, 1_735_689_600_000_000), (3, None)]
+    assert rows(klines_to_ticks(replies), "price") == [(2,)]

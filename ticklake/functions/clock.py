@@ -1,7 +1,8 @@
 """Time arithmetic on epoch values, so that buckets and days are UTC in any session time zone."""
 
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,6 +15,9 @@ DAY = 86_400
 MINUTE_MS = 60_000
 MICROS_PER_SECOND = 1_000_000
 
+# The most milliseconds, before or after 1970, that a timestamp holds: about 292,000 years.
+MAX_EPOCH_MS = (2**63 - 1) // 1000
+
 # The chart's interval labels and their lengths in seconds.
 INTERVALS = {"1m": 60, "15m": 900, "1h": 3_600, "4h": 14_400, "1d": 86_400}
 DEFAULT_INTERVAL = "15m"
@@ -25,14 +29,19 @@ def epoch_ms(moment: datetime) -> int:
     return (aware - datetime(1970, 1, 1, tzinfo=UTC)) // timedelta(milliseconds=1)
 
 
+def day_number(day: date | str) -> int:
+    """The days from 1970 to a date. As text it may lie beyond the years that Python knows."""
+    return int(np.datetime64(day, "D").astype(int))
+
+
 def instant(moment: datetime) -> Column:
     """A Python time as a timestamp literal, exact to the millisecond."""
     return F.timestamp_millis(F.lit(epoch_ms(moment)))
 
 
 def to_event_timestamp(ms: Column) -> Column:
-    """The instant of epoch milliseconds; null beyond years 1 to 9999, so a wild value stops no job."""
-    return F.when(ms.between(epoch_ms(datetime.min), epoch_ms(datetime.max)), F.timestamp_millis(ms))
+    """The instant of epoch milliseconds; null only where no timestamp can hold it, so a wild value stops no job."""
+    return F.when(ms.between(-MAX_EPOCH_MS, MAX_EPOCH_MS), F.timestamp_millis(ms))
 
 
 def interval_seconds(label: str | None) -> int:

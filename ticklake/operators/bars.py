@@ -17,12 +17,14 @@ OPEN_TIME = 0
 AMOUNTS = {"open": 1, "high": 2, "low": 3, "close": 4, "volume": 5}
 
 
-def read_bars(pages: DataFrame, *amounts: str) -> DataFrame:
-    """One row per bar: its page's columns, `bar_no`, its open time `ts` and the named amounts.
+def reply_elements(pages: DataFrame, *amounts: str) -> DataFrame:
+    """One row per element of a reply, and one for a reply without elements. Each body is parsed once.
 
-    An element without an integer open time is no bar. An amount that is no finite number is null.
+    A row has its page's columns, whether the reply `is_valid` JSON, the element's `bar_no`, its open time as
+    `open_ms` and `ts`, and the named amounts. An amount that is no finite number is null.
     """
     page = [name for name in pages.columns if name != "body"]
+    reply, kept = F.col("reply"), [*page, "is_valid", "bar_no"]
 
     def element(place: int, kind: str):
         return F.try_variant_get("bar", f"$[{place}]", kind)
@@ -34,18 +36,29 @@ def read_bars(pages: DataFrame, *amounts: str) -> DataFrame:
     values = computed_once(
         ts=to_event_timestamp(F.col("open_ms")), **{name: parse_amount(F.col(name)) for name in amounts}
     )
+    bars = F.posexplode_outer(strict_json.elements(reply)).alias("bar_no", "bar")
     return (
         pages.select(*page, strict_json.parse_any(F.col("body")).alias("reply"))
-        .select(*page, F.posexplode(strict_json.elements(F.col("reply"))).alias("bar_no", "bar"))
-        .select(*page, "bar_no", texts)
-        .select(*page, "bar_no", values)
-        .where(F.col("ts").isNotNull())
+        .select(*page, "reply", computed_once(is_valid=strict_json.is_valid(reply)))
+        .select(*page, "is_valid", bars)
+        .select(*kept, texts)
+        .select(*kept, "open_ms", values)
     )
 
 
-def klines_to_ticks(pages: DataFrame) -> DataFrame:
+def read_bars(pages: DataFrame, *amounts: str, keep_untimed: bool = False) -> DataFrame:
+    """One row per bar: its page's columns, `bar_no`, its open time `ts` and the named amounts.
+
+    An element without an integer open time is no bar. A bar whose time no timestamp can hold has no place in a
+    history, and is shown only with `keep_untimed`.
+    """
+    is_bar = F.col("open_ms" if keep_untimed else "ts").isNotNull()
+    return reply_elements(pages, *amounts).where(is_bar).drop("is_valid", "open_ms")
+
+
+def klines_to_ticks(pages: DataFrame, keep_untimed: bool = False) -> DataFrame:
     """One tick per bar: its close as `price` and its volume, stamped at its open time."""
-    return read_bars(pages, "close", "volume").withColumnRenamed("close", "price")
+    return read_bars(pages, "close", "volume", keep_untimed=keep_untimed).withColumnRenamed("close", "price")
 
 
 def first_bars(bars: DataFrame, *values: str, page_order: str = "attempt_id") -> DataFrame:

@@ -2,14 +2,14 @@
 
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticklake.folders import materialize
 from ticklake.functions import strict_json
 from ticklake.functions.barrier import computed_once
 from ticklake.functions.clock import MINUTE_MS, cut_div, epoch_ms
-from ticklake.operators.bars import OPEN_TIME, first_bars, klines_to_ticks
+from ticklake.operators.bars import OPEN_TIME, first_bars, reply_elements
 
 # Where history begins, the least gap worth fetching, and the size of one request.
 HISTORY_START = datetime(2025, 1, 1, tzinfo=UTC)
@@ -58,12 +58,21 @@ def gap_ticks(attempts: DataFrame) -> DataFrame:
     Pages after a symbol's first failed one are left out. Storing them would move its resume point past
     the failure, and no later backfill would return to the hole.
     """
-    replies = materialize(_first_replies(attempts, has_bars=strict_json.has_elements(F.col("reply"))))
-    failures = replies.where(~F.col("has_bars")).groupBy("symbol").agg(F.min("start_ms").alias("failed_ms"))
-    trusted = replies.join(failures, "symbol", "left").where("failed_ms IS NULL OR start_ms < failed_ms")
-    # Once the ids are stored, Spark knows their size and leaves the large bodies unshuffled if it can.
-    pages = attempts.join(materialize(trusted.select("attempt_id")), "attempt_id", "left_semi")
-    in_gap = klines_to_ticks(pages).where(F.unix_millis("ts") >= F.col("resume_ms"))
+    stands_for_page, is_in_gap = F.coalesce("bar_no", F.lit(0)) == 0, F.unix_millis("ts") >= F.col("resume_ms")
+    parsed = materialize(reply_elements(attempts, "close", "volume").where(stands_for_page | is_in_gap).drop("open_ms"))
+    reply = F.struct(
+        (~F.col("is_valid")).alias("no_reply"), "attempt_id", F.col("bar_no").isNotNull().alias("has_bars")
+    )
+    so_far = Window.partitionBy("symbol").orderBy("start_ms")
+    trusted = (
+        parsed.where(stands_for_page)
+        .groupBy("symbol", "start_ms")
+        .agg(F.min(reply).alias("first"))
+        .withColumn("is_trusted", F.bool_and("first.has_bars").over(so_far))
+        .where("is_trusted")
+        .select("first.attempt_id")
+    )
+    in_gap = parsed.where(is_in_gap).join(trusted, "attempt_id", "left_semi").withColumnRenamed("close", "price")
     return first_bars(in_gap, "price", "volume", page_order="start_ms").select("symbol", "price", "volume", "ts")
 
 

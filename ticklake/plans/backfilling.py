@@ -84,7 +84,7 @@ FROM (
 
 def kline_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every recorded bar as a tick: its close and volume at its open time."""
-    ticks = bars.klines_to_ticks(Snapshot(spark, data_dir).table("kline_pages"))
+    ticks = bars.klines_to_ticks(Snapshot(spark, data_dir).table("kline_pages"), keep_untimed=True)
     return ticks.select("attempt_id", "bar_no", "symbol", "price", "volume", "ts")
 
 
