@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from ticklake.folders import materialize
 from ticklake.functions.clock import DEFAULT_INTERVAL, INTERVALS, interval_seconds
 from ticklake.operators import candles, live
-from ticklake.operators.symbols import Symbols, filter_symbols
+from ticklake.operators.lookup import Lookup
+from ticklake.operators.symbols import Symbols, as_list_if_few, filter_symbols
 from ticklake.session import JobThreads
 from ticklake.sources.lake import Lake
 
@@ -57,13 +58,27 @@ def store_candles(lake: Lake, intervals: Iterable[str] = tuple(INTERVALS)) -> Da
 def refresh_candles(lake: Lake, ticks: DataFrame, interval: str = DEFAULT_INTERVAL) -> DataFrame:
     """Upsert the candles that new and late `ticks` change since `store_candles`, and return those.
 
-    Bronze is not read again. Ticks of symbols without stored history are ignored, and ticks that were
-    applied before change nothing.
+    Bronze is not read again, and of the stored buckets and candles only those of the arrived symbols, from just
+    before their earliest tick. Ticks of symbols without stored history are ignored, and ticks that were applied
+    before change nothing.
     """
     seconds = interval_seconds(interval)
     table, buckets = lake.candles(seconds), lake.buckets(seconds)
-    stored = buckets.read()
-    arrived = buckets.add(filter_symbols(candles.storable_buckets(ticks, seconds, is_later=True), stored))
-    changes = materialize(candles.changed_candles(candles.candles_touched_by(stored, arrived, seconds), table.read()))
+    arrived = materialize(candles.storable_buckets(ticks, seconds, is_later=True))
+    symbols = as_list_if_few(arrived)
+    stored, shown = (
+        rows if isinstance(symbols, DataFrame) else filter_symbols(rows, symbols)
+        for rows in (buckets.read(), table.read())
+    )
+    starts = Lookup(candles.refresh_starts(stored, arrived))
+    earliest = starts.table.agg(F.min("since")).first()[0]
+
+    def recent(rows: DataFrame) -> DataFrame:
+        return starts.join(rows.where(F.col("time") >= earliest)).where("time >= since").select(rows.columns)
+
+    arrived = buckets.add(recent(arrived))
+    changes = materialize(
+        candles.changed_candles(candles.candles_touched_by(recent(stored), arrived, seconds), recent(shown))
+    )
     table.upsert(changes.drop("change_type"))
     return changes

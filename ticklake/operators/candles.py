@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticklake.functions.clock import bucket_start, epoch_ms, floor_to
+from ticklake.operators.lookup import join_lookup
 from ticklake.operators.series import by_symbol, dense_buckets, in_time_order, so_far, with_next_time
 from ticklake.operators.ticks import tick_order, timed_ticks, union_bronze
 
@@ -92,7 +93,7 @@ def chain_buckets(buckets: DataFrame, keep_first: bool = False) -> DataFrame:
 
 def fill_gaps(chained: DataFrame, seconds: int) -> DataFrame:
     """The finished candles of chained buckets, with a flat one for every empty bucket."""
-    return candle_output(flat_fill_candles(dense_buckets(chained, seconds)))
+    return candle_output(flat_fill_candles(dense_buckets(chained, seconds, spread=True)))
 
 
 def candles_of_buckets(buckets: DataFrame, seconds: int) -> DataFrame:
@@ -143,6 +144,17 @@ def storable_buckets(ticks: DataFrame, seconds: int, is_later: bool) -> DataFram
     )
 
 
+def refresh_starts(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """For each symbol with stored and arrived buckets, the time `since` which its stored ones matter to the change.
+
+    That is its last priced bucket before the first arrived one, or else its first bucket of all.
+    """
+    firsts = arrived.groupBy("symbol").agg(F.min("time").alias("first_arrived"))
+    is_anchor = F.col("close").isNotNull() & (F.col("time") < F.col("first_arrived"))
+    since = F.coalesce(F.max(F.when(is_anchor, F.col("time"))), F.min(F.least("time", "first_arrived")))
+    return join_lookup(stored.select("symbol", "time", "close"), firsts).groupBy("symbol").agg(since.alias("since"))
+
+
 def candles_touched_by(stored: DataFrame, arrived: DataFrame, seconds: int) -> DataFrame:
     """The candles of stored and arrived buckets together, from the first that an arrived one can affect."""
     marked = union_bronze(stored, arrived.withColumn("is_new", F.lit(True)))

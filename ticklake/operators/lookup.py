@@ -11,6 +11,26 @@ from ticklake.session import broadcast_limit
 SALTS = 16
 
 
+class Lookup:
+    """A table with one or a few rows per key, computed once and measured, to join rows to without a hot task.
+
+    If it is within the session's broadcast threshold, the rows are not shuffled at all. Otherwise every key is
+    spread over `SALTS` partitions, which adaptive execution splits further where needed.
+    """
+
+    def __init__(self, table: DataFrame, key: Sequence[str] = ("symbol",)):
+        self.table, self._size = materialize_and_measure(table)
+        self._key = list(key)
+
+    def join(self, rows: DataFrame, how: str = "inner", spread_by: Sequence[str] = ()) -> DataFrame:
+        """Join batch or streaming rows. Their salt is a hash of the columns `spread_by`, or of the whole row."""
+        if self._size <= broadcast_limit(rows.sparkSession):
+            return rows.join(F.broadcast(self.table), self._key, how)
+        salted = rows.withColumn("salt", F.pmod(F.hash(*(spread_by or rows.columns)), F.lit(SALTS)))
+        copies = self.table.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+        return salted.join(copies.hint("merge"), [*self._key, "salt"], how).drop("salt")
+
+
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,
@@ -18,15 +38,5 @@ def join_lookup(
     how: str = "inner",
     spread_by: Sequence[str] = (),
 ) -> DataFrame:
-    """Join batch or streaming rows to a lookup that has one or a few rows per key, without a hot task.
-
-    The lookup is computed once and measured. If it is within the session's broadcast threshold, the rows
-    are not shuffled at all. Otherwise every key is spread over `SALTS` partitions by a hash of the columns
-    `spread_by`, or of the whole row, and adaptive execution splits these further where needed.
-    """
-    lookup, size = materialize_and_measure(lookup)
-    if size <= broadcast_limit(rows.sparkSession):
-        return rows.join(F.broadcast(lookup), list(key), how)
-    salted = rows.withColumn("salt", F.pmod(F.hash(*(spread_by or rows.columns)), F.lit(SALTS)))
-    copies = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return salted.join(copies.hint("merge"), [*key, "salt"], how).drop("salt")
+    """Join rows to a `Lookup` that is used only once."""
+    return Lookup(lookup, key).join(rows, how, spread_by)

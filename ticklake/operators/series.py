@@ -13,8 +13,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ticklake.functions.clock import bucket_start
+from ticklake.functions.clock import bucket_start, floor_to
 from ticklake.operators.ticks import tick_order
+from ticklake.session import shuffle_width
 
 Piece = dict[str, np.ndarray]
 Walker = Callable[[Piece], Piece]
@@ -42,11 +43,12 @@ def with_next_time(buckets: DataFrame) -> DataFrame:
     return buckets.withColumn("next_time", F.lead("time").over(in_time_order()))
 
 
-def dense_buckets(buckets: DataFrame, seconds, max_gap: int | None = None) -> DataFrame:
+def dense_buckets(buckets: DataFrame, seconds, max_gap: int | None = None, spread: bool = False) -> DataFrame:
     """Repeat each bucket's row, marked `filled`, for every empty bucket before its `next_time`.
 
     A run of more than `max_gap` empty buckets is left out. Runs are unfolded in two steps, so that even
-    a gap of decades builds no large array.
+    a gap of decades builds no large array. Where no window follows, `spread` deals the pieces of the runs out
+    between the steps, so that such a gap is not one task's work.
     """
     step = F.lit(seconds).cast("bigint")
     last = F.coalesce(F.col("next_time") - step, F.col("time"))
@@ -54,10 +56,12 @@ def dense_buckets(buckets: DataFrame, seconds, max_gap: int | None = None) -> Da
         last = F.when(last - F.col("time") > step * max_gap, F.col("time")).otherwise(last)
     stride = step * _BUCKETS_PER_ARRAY
     piece_end = F.least(F.col("piece") + stride - step, F.col("last"))
+    pieces = buckets.withColumn("last", last).withColumn("piece", F.explode(F.sequence("time", "last", stride)))
+    if spread:
+        # The width is stated, as adaptive execution would size this stage by its few rows and not by what they become.
+        pieces = pieces.repartition(shuffle_width(buckets.sparkSession), "symbol", floor_to(F.col("piece"), stride))
     return (
-        buckets.withColumn("last", last)
-        .withColumn("piece", F.explode(F.sequence("time", "last", stride)))
-        .withColumn("bucket", F.explode(F.sequence("piece", piece_end, step)))
+        pieces.withColumn("bucket", F.explode(F.sequence("piece", piece_end, step)))
         .withColumns({"filled": F.col("bucket") > F.col("time"), "time": F.col("bucket")})
         .drop("last", "piece", "bucket", "next_time")
     )
