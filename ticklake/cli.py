@@ -3,21 +3,20 @@
 import argparse
 import logging
 from collections.abc import Sequence
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
 
-from ticklake import schemas
+from ticklake import folders, schemas
 from ticklake.functions.clock import DEFAULT_INTERVAL, INTERVALS
-from ticklake.jobs import assistant, backfill, charts, compaction, end_to_end, upkeep
+from ticklake.jobs import assistant, backfill, charts, compaction, end_to_end, forecasts, upkeep
 from ticklake.operators import chat, feed, live
 from ticklake.operators.symbols import Symbols, filter_symbols
 from ticklake.plans.catalog import named_queries
 from ticklake.session import build_session
-from ticklake.sources.bronze import DEFAULT_SHARDS
-from ticklake.sources.database import DatabaseGold
+from ticklake.sources.bronze import DEFAULT_FILE_BYTES, DEFAULT_SHARDS
+from ticklake.sources.database import DatabaseChatLog, DatabaseGold
 from ticklake.sources.exchange import ExchangePages, PageSource, RecordedPages, http_fetch
-from ticklake.sources.history_files import read_history
 from ticklake.sources.hosted_model import hosted_model
 from ticklake.sources.lake import Lake
 from ticklake.sources.object_store import object_store_settings
@@ -35,6 +34,7 @@ TICK_VIEWS = {
     "vwap": views.sliding_vwap,
 }
 VIEWS = RECORD_VIEWS | TICK_VIEWS
+REBUILDABLE_VIEWS = ("alerts", "candles", "sessions", "vwap")
 
 OPTIONS = {
     "--lake": dict(required=True, help="the lake's root: any URI that Spark can write to"),
@@ -49,11 +49,19 @@ OPTIONS = {
     "--pages": dict(required=True, help="URL of the exchange's endpoint for bars, or a table of recorded replies"),
     "--recorded": dict(required=True, help="table of the exchange's recorded replies"),
     "--now": dict(type=datetime.fromisoformat, help="the time of the run; by default the clock's"),
-    "--jdbc": dict(metavar="URL", help="keep Gold in this database instead of in the lake"),
+    "--jdbc": dict(metavar="URL", help="keep Gold, or the chat log, in this database instead of in the lake"),
+    "--table": dict(help="the table in that database; by default daily_stats, or chat_logs"),
+    "--incremental": dict(action="store_true", help="take only what Bronze has gained since it was last compacted"),
+    "--first-open-day": dict(
+        type=date.fromisoformat, help="this UTC day and later ones are left alone; by default today"
+    ),
+    "--file-bytes": dict(type=int, default=DEFAULT_FILE_BYTES, help="the size that merged files should have"),
+    "--split": dict(required=True, type=datetime.fromisoformat, help="learn from what was known at this time"),
+    "--lost": dict(required=True, choices=REBUILDABLE_VIEWS, help="the view whose saved progress was lost"),
     "--interval": dict(default=DEFAULT_INTERVAL, help=f"candle length: {', '.join(INTERVALS)}"),
     "--view": dict(required=True, choices=VIEWS),
     "--requests": dict(required=True, help="Parquet table of chat requests"),
-    "--model": dict(nargs=2, metavar=("URL", "NAME"), help="a hosted model; by default a stand-in for dry runs"),
+    "--model": dict(nargs=2, metavar=("URL", "NAME"), help="a hosted model; without one, a dry run that logs nothing"),
     "--legacy": dict(required=True, help="folder beneath which single-file histories lie"),
     "--out": dict(help="write the whole result to this new folder"),
 }
@@ -90,14 +98,25 @@ def run_replay(lake: Lake, args: argparse.Namespace) -> DataFrame:
     return upkeep.replay_topic(lake, args.topic.retained(lake.spark), _watchlist(lake, args))
 
 
-def run_migrate(lake: Lake, args: argparse.Namespace) -> None:
-    """Copy single-file histories into Bronze."""
-    upkeep.migrate_legacy_files(lake, args.legacy)
+def run_migrate(lake: Lake, args: argparse.Namespace) -> DataFrame:
+    """Copy single-file histories into Bronze, and show those that cannot be read in full."""
+    return upkeep.migrate_legacy_files(lake, args.legacy)
+
+
+def run_merge(lake: Lake, args: argparse.Namespace) -> DataFrame:
+    """Merge the small files that streams have left in Bronze's closed days."""
+    return upkeep.merge_small_files(lake, args.first_open_day or datetime.now(UTC).date(), args.file_bytes)
 
 
 def run_compact(lake: Lake, args: argparse.Namespace) -> DataFrame:
-    """The nightly job: rebuild Silver from Bronze and upsert Gold."""
-    return compaction.compact(lake, _now(args), _gold(lake, args))
+    """The nightly job: bring Silver up to date with Bronze and upsert Gold."""
+    job = compaction.compact_incrementally if args.incremental else compaction.compact
+    return job(lake, _now(args), _gold(lake, args))
+
+
+def run_forecast(lake: Lake, args: argparse.Namespace) -> DataFrame:
+    """Learn the direction of the next hourly candle, and store the error on later hours beside a baseline's."""
+    return forecasts.forecast_direction(lake, args.split)
 
 
 def run_rebuild(lake: Lake, _: argparse.Namespace) -> DataFrame:
@@ -117,13 +136,13 @@ def run_export(lake: Lake, _: argparse.Namespace) -> DataFrame:
 
 def run_stats(lake: Lake, args: argparse.Namespace) -> DataFrame:
     """Each symbol's most recently written statistics."""
-    return compaction.served_stats(_gold(lake, args).read(), args.symbols)
+    return compaction.served_stats(_gold(lake, args), args.symbols)
 
 
 def run_history(lake: Lake, args: argparse.Namespace) -> DataFrame:
     """Gap-free candles in time order, ending in the live price if the 'prices' view is followed."""
     latest = views.latest_prices(lake).read()
-    return charts.history(lake, args.symbols, args.interval, latest).sortWithinPartitions("symbol", "time")
+    return charts.history(lake, args.symbols, args.interval, latest).orderBy("symbol", "time")
 
 
 def run_quotes(lake: Lake, args: argparse.Namespace) -> DataFrame:
@@ -139,6 +158,11 @@ def run_follow(lake: Lake, args: argparse.Namespace) -> None:
     run_streams([VIEWS[args.view](lake).follow(stream)], args.every)
 
 
+def run_restore(lake: Lake, args: argparse.Namespace) -> None:
+    """Rebuild a live view from Bronze's streamed ticks, so that it can follow a broker again."""
+    VIEWS[args.lost](lake).rebuild(lake.bronze.read().where("seq IS NOT NULL"))
+
+
 def run_view(lake: Lake, args: argparse.Namespace) -> DataFrame:
     """What a live view holds now."""
     return VIEWS[args.view](lake).read()
@@ -147,12 +171,16 @@ def run_view(lake: Lake, args: argparse.Namespace) -> DataFrame:
 def run_answer(lake: Lake, args: argparse.Namespace) -> DataFrame:
     """Answer chat requests with prices from the 'prices' view, and log the exchanges."""
     requests = lake.spark.read.schema(schemas.CHAT_REQUEST).parquet(args.requests)
-    model = hosted_model(*args.model) if args.model else chat.STAND_IN_MODEL
-    return assistant.answer_requests(lake, requests, views.latest_prices(lake).read(), model)
+    latest = views.latest_prices(lake).read()
+    if not args.model:
+        scratch = Lake(lake.spark, folders.scratch_folder(lake.spark))
+        return assistant.answer_requests(scratch, requests, latest, chat.STAND_IN_MODEL)
+    chat_log = DatabaseChatLog(lake.spark, args.jdbc, args.table) if args.jdbc else None
+    return assistant.answer_requests(lake, requests, latest, hosted_model(*args.model), chat_log)
 
 
 def run_superseded(lake: Lake, _: argparse.Namespace) -> None:
-    """Print the folders that a retention job may delete once no reader is using them."""
+    """Print the folders and files that a retention job may delete once no reader is using them."""
     for folder in lake.superseded():
         print(folder)
 
@@ -165,16 +193,19 @@ LAKE_COMMANDS = {
     run_repair: ["--recorded"],
     run_replay: ["--topic", "--watch"],
     run_migrate: ["--legacy"],
-    run_compact: ["--now", "--jdbc"],
+    run_merge: ["--first-open-day", "--file-bytes"],
+    run_compact: ["--now", "--incremental", "--jdbc", "--table"],
+    run_forecast: ["--split"],
     run_rebuild: [],
     run_precompute: [],
     run_export: [],
-    run_stats: ["--symbols", "--jdbc"],
+    run_stats: ["--symbols", "--jdbc", "--table"],
     run_history: ["--symbols", "--interval"],
     run_quotes: ["--symbols"],
     run_follow: ["--view", "--topic", "--every"],
+    run_restore: ["--lost"],
     run_view: ["--view"],
-    run_answer: ["--requests", "--model"],
+    run_answer: ["--requests", "--model", "--jdbc", "--table"],
     run_superseded: [],
 }
 
@@ -195,8 +226,7 @@ def _run(args: argparse.Namespace) -> DataFrame | None:
     spark = build_session(settings=object_store_settings(args.store) if args.store else None)
     if args.command == "query":
         return named_queries()[args.name](spark, args.snapshot)
-    adopted = read_history(spark, args.adopt) if args.adopt else None
-    return args.job(Lake(spark, args.lake, adopted, args.shards), args)
+    return args.job(Lake(spark, args.lake, args.adopt or (), args.shards), args)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -238,7 +268,7 @@ def _pages(lake: Lake, args: argparse.Namespace) -> PageSource:
 
 
 def _gold(lake: Lake, args: argparse.Namespace) -> compaction.Gold:
-    return DatabaseGold(lake.spark, args.jdbc) if args.jdbc else lake.gold
+    return DatabaseGold(lake.spark, args.jdbc, args.table) if args.jdbc else lake.gold
 
 
 def _now(args: argparse.Namespace) -> datetime:

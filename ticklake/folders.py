@@ -2,7 +2,9 @@
 
 import re
 import tempfile
+import time
 import uuid
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +19,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a folder is there."""
+    system, location = _locate(spark, path)
+    return system.isDirectory(location)
+
+
 def child_names(spark: SparkSession, path: str) -> list[str]:
     """Sorted names of a folder's entries; none if the folder is missing."""
     system, location = _locate(spark, path)
@@ -35,6 +43,35 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
+def age_in_seconds(spark: SparkSession, path: str) -> float:
+    """The time since the newest file beneath a folder, or the folder itself, was changed."""
+    system, location = _locate(spark, path)
+    files, changes = system.listFiles(location, True), []
+    while files.hasNext():
+        changes.append(files.next().getModificationTime())
+    return time.time() - max(changes or [system.getFileStatus(location).getModificationTime()]) / 1000
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    system, location = _locate(spark, path)
+    with closing(system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Make a text the content of a small file."""
+    system, location = _locate(spark, path)
+    with closing(system.create(location)) as stream:
+        stream.write(bytearray(text.encode()))
+
+
+def rename_if_free(spark: SparkSession, path: str, new_path: str) -> bool:
+    """Give a file a name unless that is taken. This is as atomic as the file system's rename."""
+    (system, location), (_, new_location) = _locate(spark, path), _locate(spark, new_path)
+    return not system.exists(new_location) and system.rename(location, new_location)
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents unless they exist."""
     system, location = _locate(spark, path)
@@ -86,5 +123,6 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    # Naming the class in one step saves a call to the JVM for every part of its name.
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

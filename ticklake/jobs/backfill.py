@@ -9,15 +9,14 @@ from ticklake.functions.clock import epoch_ms
 from ticklake.operators import bars
 from ticklake.operators.paging import gap_ticks, resume_points, stale_symbols
 from ticklake.operators.symbols import Symbols, watched_symbols
-from ticklake.operators.ticks import high_water_marks
 from ticklake.sources.exchange import PageSource
 from ticklake.sources.lake import Lake
 
 
 def missing_history(lake: Lake, watchlist: Symbols, now: datetime, pages: PageSource) -> DataFrame:
     """Fetch the ticks that lie between each watched symbol's stored history and `now`."""
-    marks = high_water_marks(lake.bronze.read())
-    resume = resume_points(watched_symbols(lake.spark, watchlist), marks, epoch_ms(now))
+    watched = watched_symbols(lake.spark, watchlist)
+    resume = resume_points(watched, lake.bronze.high_water_marks(watched), epoch_ms(now))
     return gap_ticks(pages.attempts(stale_symbols(resume), epoch_ms(now)))
 
 
@@ -26,12 +25,14 @@ def backfill(lake: Lake, watchlist: Symbols, now: datetime, pages: PageSource) -
 
     A symbol whose request fails keeps the pages before it and resumes there on the next run.
     """
-    return lake.bronze.backfilled.append_if_any(missing_history(lake, watchlist, now, pages))
+    base = lake.bronze.backfilled.version()
+    return lake.bronze.backfilled.append(missing_history(lake, watchlist, now, pages), base=base)
 
 
 def repair_gaps(lake: Lake, pages: DataFrame) -> DataFrame:
     """Fill the empty minutes inside stored history from fetched pages, and return the added rows."""
-    return lake.bronze.backfilled.append_if_any(bars.interior_repairs(lake.bronze.read(), pages))
+    base = lake.bronze.backfilled.version()
+    return lake.bronze.backfilled.append(bars.interior_repairs(lake.bronze.read(), pages), base=base)
 
 
 def export_merged_history(lake: Lake, pages: DataFrame) -> DataFrame:

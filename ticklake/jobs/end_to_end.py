@@ -29,7 +29,7 @@ def sync_then_stream(
     Live ticks move the resume points, so the order matters. The backfill for one `now` is recorded with
     its rows, and a restart that finds the record goes straight on to streaming.
     """
-    sync = f"sync-{epoch_ms(now)}"
+    sync = f"sync:{epoch_ms(now)}"
     if not lake.bronze.backfilled.has(sync):
         lake.bronze.backfilled.append(missing_history(lake, watchlist, now, pages), sync)
     ingest(messages, lake, watchlist, topic, interval)

@@ -1,4 +1,7 @@
-"""Occasional work on Bronze: recovery, migration, export and quarantine."""
+"""Occasional work on Bronze: merging, recovery, migration, export and quarantine."""
+
+import logging
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,38 +9,56 @@ from pyspark.sql import functions as F
 from ticklake.folders import materialize
 from ticklake.functions.clock import to_event_timestamp
 from ticklake.operators import feed, quality
-from ticklake.operators.lookup import join_lookup
 from ticklake.operators.symbols import Symbols, only_watched
 from ticklake.operators.ticks import sort_by_time, union_bronze, unstored_ticks
+from ticklake.sources.bronze import DEFAULT_FILE_BYTES
 from ticklake.sources.history_files import read_history
 from ticklake.sources.lake import Lake
 from ticklake.streaming.runner import CATCH_UP, StreamJob, run_streams
 
+log = logging.getLogger(__name__)
+
 # How a symbol's single-file history is named.
 LEGACY_FILE_NAMES = "history_*.parquet"
 
 
+def merge_small_files(lake: Lake, first_open_day: date, file_bytes: int = DEFAULT_FILE_BYTES) -> DataFrame:
+    """Merge the streamed files of the days before `first_open_day` while ingestion carries on, keeping every row.
+
+    Returns the files and rows of each merged day before and after. Files that cannot be read in full stay where
+    they are, and are named in the report 'reports/unmerged_files'.
+    """
+    files = materialize(lake.bronze.live.merge_small_files(first_open_day, file_bytes))
+    _report_damage(lake, "reports/unmerged_files", files.drop("was_there", "is_there"))
+    counts = [
+        count.alias(f"{name}_{moment}")
+        for moment, is_there in (("before", F.col("was_there")), ("after", F.col("is_there")))
+        for name, count in (("files", F.count_if(is_there)), ("rows", F.sum(F.when(is_there, F.col("read_rows")))))
+    ]
+    return lake.save(
+        "reports/merge", files.groupBy("day").agg(*counts, F.count_if(~F.col("is_whole")).alias("unreadable_files"))
+    )
+
+
 def replay_topic(lake: Lake, records: DataFrame, watchlist: Symbols) -> DataFrame:
     """Append the watched ticks of retained topic records that Bronze lacks, and return them.
 
     This recovers what the stream job missed while its saved progress was lost.
     """
     ticks = materialize(only_watched(feed.decode_ticks(records), watchlist))
+    base = lake.bronze.replayed.version()
     missing = unstored_ticks(ticks, lake.bronze.read())
-    return lake.bronze.replayed.append_if_any(missing.withColumn("ts", to_event_timestamp(F.col("event_time"))))
+    return lake.bronze.replayed.append(missing.withColumn("ts", to_event_timestamp(F.col("event_time"))), base=base)
 
 
-def migrate_legacy_files(lake: Lake, legacy_root: str) -> None:
+def migrate_legacy_files(lake: Lake, legacy_root: str) -> DataFrame:
     """Copy the single-file histories beneath `legacy_root` into Bronze, leaving the files where they are.
 
-    Rows remember the file that they came from, so a later run takes only files that are new.
+    A file is taken whole or not at all, and a later run takes those that are new or have been repaired.
+    Returns the files that could not be read in full, which 'reports/unmigrated_files' also names.
     """
-    migrated = lake.bronze.migrated
-    rows = read_history(lake.spark, [legacy_root], LEGACY_FILE_NAMES)
-    if migrated.exists():
-        done = migrated.read().select("source_file").distinct()
-        rows = join_lookup(rows, done, key=["source_file"], how="left_anti")
-    migrated.append(rows)
+    files = lake.bronze.migrated.copy_files(read_history(lake.spark, [legacy_root], LEGACY_FILE_NAMES))
+    return _report_damage(lake, "reports/unmigrated_files", files)
 
 
 def import_history(lake: Lake, *streams: DataFrame) -> None:
@@ -62,3 +83,10 @@ def quarantine_outliers(lake: Lake) -> DataFrame:
 def quarantine_records(lake: Lake, records: DataFrame) -> DataFrame:
     """Write the topic records that give no quote to a quarantine, and return them."""
     return lake.save("quarantine/topic", feed.rejected_records(records))
+
+
+def _report_damage(lake: Lake, name: str, files: DataFrame) -> DataFrame:
+    damaged = lake.save(name, files.where("NOT is_whole").drop("is_whole"))
+    if count := damaged.count():
+        log.warning("%d files could not be read in full and were left as they are; see %s/%s", count, lake.root, name)
+    return damaged

@@ -64,12 +64,12 @@ def dedup_ticks(ticks: DataFrame) -> DataFrame:
     return finite_amounts(silver_columns(ticks.groupBy("ts", "symbol").agg(F.count("*"), *firsts)))
 
 
-def dedup_and_sort(ticks: DataFrame) -> DataFrame:
+def dedup_and_sort(ticks: DataFrame, total: int | None = None) -> DataFrame:
     """The ticks that `dedup_ticks` keeps, with their UTC `day` and in `SILVER_ORDER`, for being stored.
 
     A total order gives few, evenly sized files that do not overlap, however hot a symbol or day is.
     """
-    return finite_amounts(ordered.first_in_order(ticks.withColumn("day", utc_day("ts")), SILVER_ORDER, ["seq"]))
+    return finite_amounts(ordered.first_in_order(ticks.withColumn("day", utc_day("ts")), SILVER_ORDER, ["seq"], total))
 
 
 def high_water_marks(ticks: DataFrame) -> DataFrame:

@@ -1,26 +1,22 @@
 """Queries that learn from trading history."""
 
-import logging
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ticklake.jobs import forecasts
 from ticklake.operators import models
 from ticklake.operators.ticks import dedup_ticks
 from ticklake.plans import sql
 from ticklake.sources.snapshot import Snapshot
 
-log = logging.getLogger(__name__)
-
 # Models learn from what was known before this time and are tested on the rest.
 TEST_START = datetime(2025, 1, 6, tzinfo=UTC)
 
 
 def predict_candle_direction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The probability that each later hour's next candle is up. Logs the error beside a baseline's."""
-    forecast = models.forecast_direction(Snapshot(spark, data_dir).table("bronze_ticks"), TEST_START)
-    log.info("held-out mean squared error: model %s, baseline %s", forecast.error, forecast.baseline_error)
-    return forecast.scored
+    """The probability that each later hour's next candle is up. Its error and a baseline's are stored with it."""
+    return forecasts.forecast_direction(Snapshot(spark, data_dir).lake("bronze_ticks"), TEST_START)
 
 
 def forecast_hourly_volatility(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,17 +6,21 @@ stand-in, which exercises the job but says nothing about the service.
 
 import logging
 import uuid
+from typing import TypeVar
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ticklake.jobs import compaction, upkeep
 from ticklake.jobs.assistant import answer_requests
 from ticklake.operators import chat, feed, live
 from ticklake.plans import sql
 from ticklake.plans.layers import NIGHTLY_COMPACTION_TO_GOLD_SQL
-from ticklake.sources.database import DatabaseGold, in_memory_database
+from ticklake.sources.database import DatabaseChatLog, DatabaseGold, DatabaseTable, in_memory_database
 from ticklake.sources.hosted_model import hosted_model
 from ticklake.sources.lake import Lake
+from ticklake.sources.object_store import object_store_settings, reach_object_store
 from ticklake.sources.snapshot import SNAPSHOT_TIME, Snapshot
 from ticklake.sources.topic import KafkaTopic
 from ticklake.streaming import ingest
@@ -25,25 +29,35 @@ from ticklake.streaming.runner import CATCH_UP
 log = logging.getLogger(__name__)
 
 LAKE_ROOT_SETTING = "spark.ticklake.lake.root"
+STORE_ENDPOINT_SETTING = "spark.ticklake.store.endpoint"
+STORE_KEY_SETTINGS = ("spark.ticklake.store.access.key", "spark.ticklake.store.secret.key")
 KAFKA_SERVERS_SETTING = "spark.ticklake.kafka.servers"
 KAFKA_TOPIC_SETTING = "spark.ticklake.kafka.topic"
 DATABASE_URL_SETTING = "spark.ticklake.jdbc.url"
+GOLD_TABLE_SETTING = "spark.ticklake.jdbc.goldTable"
+CHAT_LOG_TABLE_SETTING = "spark.ticklake.jdbc.chatLogTable"
 MODEL_URL_SETTING = "spark.ticklake.model.url"
 MODEL_NAME_SETTING = "spark.ticklake.model.name"
 
+Stored = TypeVar("Stored", bound=DatabaseTable)
+
 
 def tail_broker_with_lost_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze after catching up with the broker, for every symbol that it carries.
 
     The first run joins at the latest offset. Later runs on the same lake go on from there, and pass over
-    whatever retention has removed meanwhile. The snapshot's retained records stand in for the broker.
+    whatever retention has removed meanwhile, so a broker needs a lake root in which progress lasts.
+    The snapshot's retained records stand in for the broker, and are landed in scratch space.
     """
     data = Snapshot(spark, data_dir)
     if servers := _service(spark, KAFKA_SERVERS_SETTING):
-        records = KafkaTopic(servers, spark.conf.get(KAFKA_TOPIC_SETTING)).subscribe(spark)
+        if not spark.conf.get(LAKE_ROOT_SETTING, None):
+            raise ValueError(
+                f"set {LAKE_ROOT_SETTING}: without saved progress, every run would skip all that came before it"
+            )
+        lake, records = _lake(data), KafkaTopic(servers, spark.conf.get(KAFKA_TOPIC_SETTING)).subscribe(spark)
     else:
-        records = data.stream("topic_records")
-    lake = _lake(data)
+        lake, records = data.empty_lake(), data.stream("topic_records")
     ingest.land(records, lake, watchlist=None, interval=CATCH_UP)
     return lake.bronze.read().where("origin = 'live'").drop("origin")
 
@@ -54,7 +68,7 @@ TAIL_BROKER_WITH_LOST_OFFSETS_SQL = f"WITH {sql.TOPIC} SELECT * FROM decoded WHE
 def lake_on_object_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy all history into a lake on an object store, compact it there and count each symbol's rows.
 
-    The session reaches the store through `object_store_settings`. Scratch space stands in for it.
+    The settings give the root, the endpoint and the keys. Scratch space stands in for the store.
     """
     data = Snapshot(spark, data_dir)
     lake = _lake(data)
@@ -67,15 +81,12 @@ WITH {sql.BRONZE} SELECT symbol, count(*) AS raw_rows, count(DISTINCT [ts]) AS c
 
 
 def publish_gold_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The nightly job with Gold in a new table of a relational database, read back from there.
+    """Gold as read back from the database table that is served, after the nightly job has upserted into it.
 
-    An in-memory database stands in, but only in a local session: no other process can see it.
+    The table is seeded with the snapshot's Gold only if it is absent. An in-memory database stands in, but only
+    in a local session: no other process can see it.
     """
-    data, url = Snapshot(spark, data_dir), _service(spark, DATABASE_URL_SETTING) or in_memory_database(spark)
-    gold = DatabaseGold(spark, url, f"daily_stats_{uuid.uuid4().hex[:8]}")
-    gold.upsert(data.gold())
-    compaction.compact(data.lake(), SNAPSHOT_TIME, gold)
-    return gold.read()
+    return _gold_after_a_night(Snapshot(spark, data_dir)).read()
 
 
 PUBLISH_GOLD_TO_DATABASE_SQL = f"""
@@ -84,15 +95,43 @@ SELECT stat_date, symbol, {sql.finite("high_price")} AS high_price, {sql.finite(
 FROM ({NIGHTLY_COMPACTION_TO_GOLD_SQL})"""
 
 
+def serve_stats_from_database(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest statistics of every symbol that was asked for, from the database's Gold; null if it has none."""
+    data = Snapshot(spark, data_dir)
+    asked = data.table("history_requests").select("symbol").distinct()
+    return asked.join(compaction.served_stats(_gold_after_a_night(data), asked), "symbol", "left")
+
+
+SERVE_STATS_FROM_DATABASE_SQL = f"""
+SELECT symbol, stat_date, high_price AS high, low_price AS low, avg_price AS avg, volatility
+FROM (SELECT DISTINCT symbol FROM history_requests) LEFT JOIN ({PUBLISH_GOLD_TO_DATABASE_SQL}) USING (symbol)
+QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY updated_at DESC, stat_date DESC) = 1"""
+
+
+def chat_log_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The database's whole chat log, seeded once with the snapshot's, after the waiting questions are answered.
+
+    A real database needs a real model, or echoed prompts would use up its requests. Without either, an in-memory
+    database and a model that repeats its prompt stand in.
+    """
+    data, model = Snapshot(spark, data_dir), _model(spark)
+    if model is chat.STAND_IN_MODEL and spark.conf.get(DATABASE_URL_SETTING, None):
+        raise ValueError(f"set {MODEL_URL_SETTING}: a stand-in's replies don't belong in a real chat log")
+    chat_log = _database_table(spark, DatabaseChatLog, CHAT_LOG_TABLE_SETTING)
+    chat_log.seed(data.table("chat_logs"))
+    answer_requests(data.empty_lake(), data.table("chat_requests"), _latest_prices(data), model, chat_log)
+    origin = F.when(F.col("request_id").isNull(), "stored").otherwise("new").alias("origin")
+    return chat_log.read().select(origin, F.coalesce("request_id", "log_id").alias("source_id"), "*").drop("request_id")
+
+
 def hosted_model_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exchanges that are logged when a hosted model answers the waiting questions.
 
-    A model that repeats its prompt stands in, and `model_used` tells which of the two answered.
+    A model that repeats its prompt stands in. That is a dry run, which is logged in scratch space.
     """
-    data, url = Snapshot(spark, data_dir), _service(spark, MODEL_URL_SETTING)
-    model = hosted_model(url, spark.conf.get(MODEL_NAME_SETTING)) if url else chat.STAND_IN_MODEL
-    latest = live.latest_ticks(feed.quotes(data.table("topic_records")))
-    logged = answer_requests(_lake(data), data.table("chat_requests"), latest, model)
+    data, model = Snapshot(spark, data_dir), _model(spark)
+    lake = data.empty_lake() if model is chat.STAND_IN_MODEL else _lake(data)
+    logged = answer_requests(lake, data.table("chat_requests"), _latest_prices(data), model)
     return logged.select("request_id", "symbol_context", "message", "response", "model_used")
 
 
@@ -104,5 +143,33 @@ def _service(spark: SparkSession, setting: str) -> str | None:
 
 
 def _lake(data: Snapshot) -> Lake:
-    root = _service(data.spark, LAKE_ROOT_SETTING)
-    return Lake(data.spark, root) if root else data.empty_lake()
+    spark, root = data.spark, _service(data.spark, LAKE_ROOT_SETTING)
+    if endpoint := spark.conf.get(STORE_ENDPOINT_SETTING, None):
+        if not root:
+            raise ValueError(f"set {LAKE_ROOT_SETTING} to the lake's s3a:// root on {endpoint}")
+        keys = (spark.conf.get(setting, None) for setting in STORE_KEY_SETTINGS)
+        reach_object_store(spark, object_store_settings(endpoint, *keys, bucket=urlsplit(root).hostname))
+    return Lake(spark, root) if root else data.empty_lake()
+
+
+def _database_table(spark: SparkSession, kind: type[Stored], name_setting: str) -> Stored:
+    if url := _service(spark, DATABASE_URL_SETTING):
+        return kind(spark, url, spark.conf.get(name_setting, None))
+    # Trials share the one in-memory database, so each gets a table of its own.
+    return kind(spark, in_memory_database(spark), f"{kind.default_name}_{uuid.uuid4().hex[:8]}")
+
+
+def _gold_after_a_night(data: Snapshot) -> DatabaseGold:
+    gold = _database_table(data.spark, DatabaseGold, GOLD_TABLE_SETTING)
+    gold.seed(data.gold())
+    compaction.compact(data.lake(), SNAPSHOT_TIME, gold)
+    return gold
+
+
+def _model(spark: SparkSession) -> chat.TextModel:
+    url = _service(spark, MODEL_URL_SETTING)
+    return hosted_model(url, spark.conf.get(MODEL_NAME_SETTING)) if url else chat.STAND_IN_MODEL
+
+
+def _latest_prices(data: Snapshot) -> DataFrame:
+    return live.latest_ticks(feed.quotes(data.table("topic_records")))

@@ -1,12 +1,14 @@
 """Declared schemas of everything that is read from storage or from a stream."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 WATCHLIST = "symbol string"
 FEED_MESSAGE = "seq bigint, message string, received_at timestamp"
 FEED_REJECT = "seq bigint, reason string, message string"
 TOPIC_RECORD = "seq bigint, payload binary, sent_at timestamp"
+PARTITION_RECORD = "partition_id int, record_offset bigint, payload binary, sent_at timestamp"
 KLINE_PAGE = "attempt_id bigint, symbol string, start_ms bigint, body string"
 
 # `seq` is arrival order. Backfilled rows have neither it nor `event_time`.
@@ -19,10 +21,14 @@ GOLD = f"stat_date string, symbol string, {PRICE_MEASURES}, updated_at timestamp
 GOLD_HISTORY = f"stat_date string, symbol string, n_prices bigint, {PRICE_MEASURES}"
 GOLD_KEY = ("stat_date", "symbol")
 RUNNING_STATS = f"symbol string, stat_date string, n_prices bigint, {PRICE_MEASURES}"
-DAY_MOMENTS = "symbol string, day date, n bigint, high double, low double, mean double, variance double"
+DAY_MOMENTS = "symbol string, day date, n_rows bigint, n bigint, high double, low double, mean double, variance double"
+
+DAMAGED_FILE = "source_file string, footer_rows bigint, read_rows bigint"
+MERGED_FILE = f"{DAMAGED_FILE}, is_whole boolean, was_there boolean, is_there boolean, day date"
 
 CANDLE = "symbol string, time bigint, open double, high double, low double, close double"
 LATEST_PRICE = "symbol string, price double, event_time bigint"
+PARTITION_PRICE = f"{LATEST_PRICE}, partition_id int, record_offset bigint, sent_at timestamp"
 PRICE_ALERT = "seq bigint, symbol string, event_time bigint, price double, previous_price double, direction string"
 
 # Summaries of the ticks in a time bucket, which can be merged with summaries of other ticks.
@@ -39,8 +45,10 @@ CHAT_LOG = (
     "log_id bigint, user_id string, symbol_context string, message string, response string, "
     "model_used string, logged_at timestamp"
 )
+LOGGED_REQUEST = f"request_id bigint, {CHAT_LOG}"
 
 
 def no_rows(spark: SparkSession, schema: str | StructType) -> DataFrame:
     """A typed DataFrame that the optimizer knows to be empty."""
-    return spark.createDataFrame([], schema).limit(0)
+    kind = schema if isinstance(schema, StructType) else f"struct<{schema}>"
+    return spark.range(0).select(F.lit(None).cast(kind).alias("row")).select("row.*").limit(0)

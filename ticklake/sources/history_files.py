@@ -1,10 +1,12 @@
 """Reading tick history that other tools wrote, in whatever layout and condition it is."""
 
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from urllib.parse import unquote
 
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,66 +15,103 @@ from ticklake.functions.clock import floor_div
 
 log = logging.getLogger(__name__)
 
+# What Spark raises when a job fails.
+JOB_ERRORS = (PySparkException, Py4JJavaError)
 
-def scan_history(spark: SparkSession, locations: Sequence[str], file_names: str = "*") -> DataFrame:
+_TIME_NAMES = ("ts", "timestamp")
+
+
+def read_history(
+    spark: SparkSession, locations: Sequence[str], file_names: str = "*", strict: bool = False
+) -> DataFrame:
     """Bronze rows, each with its `source_file`, from folders, single files and missing paths alike.
 
-    Columns are aligned by name, and the time column may be called `ts` or `timestamp`. Files that Spark
-    cannot read are skipped. That includes files with nanosecond times, for which there is `read_history`.
+    Columns are aligned by name. The time column may be called `ts` or `timestamp` and have any unit, also the
+    nanoseconds that pandas writes. What cannot be read is skipped, or fails the job if `strict`.
+
+    The footers are read first. Only if Spark refuses one does a pass over the time column sort the files out.
     """
     present = [_pattern(spark, path) for path in locations if folders.exists(spark, path)]
     if not present:
         return schemas.no_rows(spark, f"{schemas.BRONZE}, source_file string")
-    return _scan(spark, present, "timestamp", recursiveFileLookup=True, pathGlobFilter=file_names)
-
+    listing = {"recursiveFileLookup": True, "pathGlobFilter": file_names}
+    if names := _timestamp_columns(spark, present, **listing):
+        return _scan(spark, present, strict, names, "timestamp", **listing)
+
+    rows = _scan(spark, present, False, _TIME_NAMES, "timestamp", **listing)
+    listed = source_files(rows)
+    # Decoding the time column is what a nanosecond file fails on.
+    counted = _file_table(spark, listed).join(_decoded_counts(rows.select("source_file", "ts")), "source_file", "left")
+    others = {file.source_file for file in counted.where("read_rows IS NULL").collect()}
+    if others:
+        log.warning("%d files are empty, damaged or in nanoseconds, such as %s", len(others), min(others))
+    usual = _scan(spark, map(_file_pattern, listed - others), strict, _TIME_NAMES, "timestamp")
+    in_nanoseconds = _scan(spark, map(_file_pattern, others), strict, _TIME_NAMES, "bigint")
+    return usual.union(in_nanoseconds.withColumn("ts", F.timestamp_micros(floor_div(F.col("ts"), 1000))))
+
+
+def file_report(offered: DataFrame, read: DataFrame) -> DataFrame:
+    """Every file behind the scan `offered`, with its `footer_rows`, its `read_rows` in `read`, and `is_whole`.
+
+    Both have a `source_file`. Counting `offered` decodes no column, so it gives what the footers promise.
+    `footer_rows` is null for a file whose footer is unreadable or promises nothing.
+    """
+    promised = offered.groupBy("source_file").agg(F.count("*").alias("footer_rows"))
+    return (
+        _file_table(offered.sparkSession, source_files(offered))
+        .join(promised, "source_file", "left")
+        .join(_decoded_counts(read), "source_file", "left")
+        .fillna(0, ["read_rows"])
+        .withColumn("is_whole", F.col("read_rows").eqNullSafe(F.col("footer_rows")))
+    )
 
-def read_history(spark: SparkSession, locations: Sequence[str], file_names: str = "*") -> DataFrame:
-    """Like `scan_history`, but also reads files with nanosecond times, as pandas writes them.
 
-    That costs a pass over the time column. The files that give no rows in it are read apart from the
-    others, with their times as plain integers.
-    """
-    rows = scan_history(spark, locations, file_names)
-    # Spelt as in `source_file`, which has one slash after a scheme without a host.
-    listed = {uri.replace(":///", ":/", 1) for uri in rows.inputFiles()}
-    others = _files_without_rows(rows, listed)
-    if not others:
-        return rows
-    log.warning("%d files are empty, damaged or in nanoseconds, such as %s", len(others), min(others))
-    in_nanoseconds = _scan(spark, map(_file_pattern, others), "bigint")
-    converted = in_nanoseconds.withColumn("ts", F.timestamp_micros(floor_div(F.col("ts"), 1000)))
-    if others == listed:
-        return converted
-    return converted.unionByName(_scan(spark, map(_file_pattern, listed - others), "timestamp"))
+def source_files(rows: DataFrame) -> set[str]:
+    """The files that Spark has listed for a scan, spelt as in `source_file`: one slash after a bare scheme."""
+    return {uri.replace(":///", ":/", 1) for uri in rows.inputFiles()}
 
 
 def _pattern(spark: SparkSession, path: str) -> str:
     """A stream sink's log hides files that others put beside its own; a wildcard sees them all."""
-    has_sink_log = folders.exists(spark, f"{path}/_spark_metadata")
+    has_sink_log = folders.is_folder(spark, path) and folders.exists(spark, f"{path}/_spark_metadata")
     return folders.literal_path(path) + ("/[^_.]*" if has_sink_log else "")
 
 
-def _scan(spark: SparkSession, paths: Iterable[str], time_type: str, **options) -> DataFrame:
-    stored = (
-        "seq bigint, symbol string, price double, volume double, event_time bigint, "
-        f"ts {time_type}, timestamp {time_type}"
-    )
+def _timestamp_columns(spark: SparkSession, paths: list[str], **options) -> list[str]:
+    """The names that the files give their time column; none unless Spark takes it for a timestamp in all."""
+    try:
+        kinds = dict(spark.read.options(mergeSchema=True, ignoreCorruptFiles=False, **options).parquet(*paths).dtypes)
+    except JOB_ERRORS:
+        return []
+    names = [name for name in _TIME_NAMES if name in kinds]
+    return names if all(kinds[name].startswith("timestamp") for name in names) else []
+
+
+def _scan(
+    spark: SparkSession, paths: Iterable[str], strict: bool, names: Sequence[str], kind: str, **options
+) -> DataFrame:
+    values = "seq bigint, symbol string, price double, volume double, event_time bigint"
+    if not (paths := list(paths)):
+        return schemas.no_rows(spark, f"{values}, ts {kind}, source_file string")
+    reader = spark.read.schema(", ".join([values, *(f"{name} {kind}" for name in names)]))
     return (
-        spark.read.schema(stored)
-        .options(ignoreCorruptFiles=True, **options)
+        reader.options(ignoreCorruptFiles=not strict, **options)
         .parquet(*paths)
-        .withColumns({"ts": F.coalesce("ts", "timestamp"), "source_file": F.col("_metadata.file_path")})
+        .withColumns({"ts": F.coalesce(*names), "source_file": F.col("_metadata.file_path")})
         .drop("timestamp")
     )
 
 
-def _files_without_rows(rows: DataFrame, listed: set[str]) -> set[str]:
-    """What comes back from the executors is a part of the file list that Spark already holds."""
-    files = rows.sparkSession.createDataFrame(pa.table({"source_file": pa.array(listed, pa.string())}))
-    # Using the count makes the scan decode the time column, on which a nanosecond file fails.
-    times = rows.groupBy("source_file").agg(F.count("ts").alias("n_times"))
-    unread = files.join(times, "source_file", "left").where("n_times IS NULL")
-    return {file.source_file for file in unread.collect()}
+def _decoded_counts(rows: DataFrame) -> DataFrame:
+    """Each file's `read_rows`. Using a hash of the rows makes the scan decode all their columns."""
+    counted = rows.groupBy("source_file").agg(
+        F.count("*").alias("read_rows"), F.max(F.hash(*rows.columns)).alias("hash")
+    )
+    return counted.where("hash IS NOT NULL").drop("hash")
+
+
+def _file_table(spark: SparkSession, files: Collection[str]) -> DataFrame:
+    return spark.createDataFrame(pa.table({"source_file": pa.array(files, pa.string())}))
 
 
 def _file_pattern(uri: str) -> str:

@@ -1,6 +1,7 @@
 """The layout of a lake beneath its root, which may be any URI that Spark can write to."""
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,11 +16,11 @@ from ticklake.sources.tables import KeyedTable, MergedTable, Table, tables_benea
 class Lake:
     """The tables of one lake.
 
-    `adopted` is existing history that counts as Bronze where it lies. `shards` is the number of folders
-    that new Bronze rows are spread over by symbol.
+    `adopted` names files and folders of existing history, which counts as Bronze where it lies. `shards` is the
+    number of folders that a day's new Bronze rows are spread over by symbol.
     """
 
-    def __init__(self, spark: SparkSession, root: str, adopted: DataFrame | None = None, shards: int = DEFAULT_SHARDS):
+    def __init__(self, spark: SparkSession, root: str, adopted: Sequence[str] = (), shards: int = DEFAULT_SHARDS):
         self.spark = configure(spark)
         self.root = root = root.rstrip("/")
         self.bronze = Bronze(spark, f"{root}/bronze", adopted, shards)
@@ -27,7 +28,7 @@ class Lake:
         self.gold = KeyedTable(spark, f"{root}/gold/daily_stats", schemas.GOLD, schemas.GOLD_KEY)
         self.gold_history = KeyedTable(spark, f"{root}/gold/history", schemas.GOLD_HISTORY, schemas.GOLD_KEY)
         self.day_moments = KeyedTable(spark, f"{root}/gold/day_moments", schemas.DAY_MOMENTS, ("symbol", "day"))
-        self.chat_log = Table(spark, f"{root}/chat_log", f"request_id bigint, {schemas.CHAT_LOG}")
+        self.chat_log = Table(spark, f"{root}/chat_log", schemas.LOGGED_REQUEST)
 
     def candles(self, seconds: int) -> KeyedTable:
         """The stored candles of one interval."""
@@ -39,13 +40,17 @@ class Lake:
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Make `rows` the content of a report, export or quarantine, and return them as stored."""
-        return Table(self.spark, f"{self.root}/{name}", rows.schema.toDDL()).replace(rows)
+        return self.saved(name, rows.schema.toDDL()).replace(rows)
+
+    def saved(self, name: str, schema: str) -> Table:
+        """The table behind a report, export or quarantine."""
+        return Table(self.spark, f"{self.root}/{name}", schema)
 
     def superseded(self) -> list[str]:
-        """The folders that no table needs any more. The library deletes none; a retention job may."""
+        """The folders and files that no table needs any more. The library deletes none; a retention job may."""
         areas = ("silver", "gold", "candles", "buckets", "views", "reports", "exports")
         tables = (table for area in areas for table in tables_beneath(self.spark, f"{self.root}/{area}"))
-        return [folder for table in tables for folder in table.superseded()]
+        return [path for table in (self.bronze, *tables) for path in table.superseded()]
 
     def stream_run(self, job: str) -> str:
         """The name of a streaming job's current run, which lasts as long as its saved progress does.

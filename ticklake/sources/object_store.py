@@ -1,7 +1,10 @@
 """Session settings for a lake on an S3-compatible object store."""
 
+from collections.abc import Mapping
 from urllib.parse import urlsplit
 
+from pyspark.sql import SparkSession
+
 
 def object_store_settings(
     endpoint: str, access_key: str | None = None, secret_key: str | None = None, bucket: str | None = None
@@ -29,3 +32,10 @@ def object_store_settings(
         }
     prefix = f"spark.hadoop.fs.s3a.bucket.{bucket}" if bucket else "spark.hadoop.fs.s3a"
     return {f"{prefix}.{name}": value for name, value in options.items()}
+
+
+def reach_object_store(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    """Apply `object_store_settings` to a session that is already running, before it first opens the bucket."""
+    hadoop = spark._jsc.hadoopConfiguration()
+    for name, value in settings.items():
+        hadoop.set(name.removeprefix("spark.hadoop."), value)

@@ -1,42 +1,81 @@
 """Silver: one row per symbol and instant, in day folders whose files are sorted by symbol and time."""
 
-from collections.abc import Sequence
-from datetime import date
+from functools import reduce
+from operator import or_
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticklake import schemas
 from ticklake.functions.clock import utc_day
+from ticklake.operators.symbols import narrow_if_few
 from ticklake.operators.ticks import SILVER_ORDER, dedup_and_sort, dedup_ticks, silver_columns
-from ticklake.sources.tables import Table
+from ticklake.sources.tables import Table, on_days
+from ticklake.sources.versions import Version
+
+# Ticks on more days than this are no small batch, and the days are read whole.
+_MAX_TIME_RANGES = 64
+# Spark overflows when it hands a scan a time near the ends of its range.
+_MAX_PUSHED_MICROS = 2**62
+
+
+class Extension(NamedTuple):
+    """What `Silver.extend` did: the days that it touched, their rows before, and the rows that it added."""
+
+    days: set[int]
+    before: DataFrame
+    added: DataFrame
 
 
 class Silver(Table):
     """The deduplicated history of a lake. Rows without a time lie in a folder of their own, after all days."""
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, f"{schemas.SILVER}, day date", partition_by=["day"])
+        super().__init__(spark, path, schemas.SILVER, utc_day("ts"))
 
-    def read(self, days: Sequence[date] | None = None) -> DataFrame:
-        """All rows, or those of the given UTC days, whose folders alone are opened."""
-        rows = super().read()
-        return (rows if days is None else rows.where(F.col("day").isin(list(days)))).drop("day")
+    def rebuild(self, ticks: DataFrame, total: int | None = None, base: Version | None = None) -> DataFrame:
+        """Make the first tick of every symbol and instant the whole of Silver, and return it.
 
-    def rebuild(self, ticks: DataFrame) -> DataFrame:
-        """Make the first tick of every symbol and instant the whole of Silver, and return it."""
-        return self.replace(silver_columns(dedup_and_sort(ticks), "day")).drop("day")
-
-    def extend(self, ticks: DataFrame, days: Sequence[date]) -> DataFrame:
-        """Add the first tick of every instant that is not stored yet, and return what was added.
-
-        The ticks must lie on the given days. Stored rows that clash with one are picked out first, so Spark
-        can broadcast a small batch instead of shuffling whole days.
+        Knowing the `total` number of ticks saves counting them.
         """
-        key, firsts = ["ts", "symbol"], dedup_ticks(ticks)
-        clashes = self.read(days).join(firsts, key, "left_semi")
-        added = silver_columns(firsts.join(clashes, key, "left_anti")).withColumn("day", utc_day("ts"))
-        return self.append(self._packed(added)).drop("day")
+        base = base or self.version()
+        return self.replace(silver_columns(dedup_and_sort(ticks, total), "day"), base=base)
+
+    def extend(self, ticks: DataFrame) -> Extension:
+        """Add the first of the timed ticks at every instant that is not stored yet. `ticks` is read several times."""
+        ticks, base = ticks.where(F.col("ts").isNotNull()), self.version()
+        spans = _time_spans(ticks)
+        before = self._content(on_days(base.parts, spans))
+        if not spans:
+            return Extension(set(), before, before)
+        return Extension(
+            set(spans), before, self.append(self._packed(unstored_instants(ticks, before, spans)), base=base)
+        )
 
     def _packed(self, rows: DataFrame) -> DataFrame:
-        return rows.orderBy(*SILVER_ORDER)
+        return rows.withColumn("day", utc_day("ts")).orderBy(*SILVER_ORDER)
+
+
+def unstored_instants(ticks: DataFrame, stored: DataFrame, spans: dict[int, Column]) -> DataFrame:
+    """Silver rows for the instants of `ticks` that `stored` lacks.
+
+    The ticks' time spans, and their symbols if they are few, reach the scan of the stored rows. Those that clash
+    with a tick are picked out first, so Spark can broadcast a small batch instead of shuffling them all.
+    """
+    key, firsts = ["ts", "symbol"], dedup_ticks(ticks)
+    nearby = stored.where(reduce(or_, spans.values())) if len(spans) <= _MAX_TIME_RANGES else stored
+    clashes = narrow_if_few(nearby, ticks).join(firsts, key, "left_semi")
+    return silver_columns(firsts.join(clashes, key, "left_anti"))
+
+
+def _time_spans(ticks: DataFrame) -> dict[int, Column]:
+    """For each day with ticks, a test whether a row lies between the day's first and last."""
+    micros = F.unix_micros("ts")
+
+    def between(*ends: int) -> Column:
+        is_extreme = max(map(abs, ends)) > _MAX_PUSHED_MICROS
+        return F.lit(True) if is_extreme else F.col("ts").between(*(F.timestamp_micros(F.lit(end)) for end in ends))
+
+    days = ticks.groupBy(F.unix_date(utc_day("ts"))).agg(F.min(micros), F.max(micros)).collect()
+    return {day: between(*ends) for day, *ends in days}

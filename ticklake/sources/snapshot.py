@@ -1,13 +1,13 @@
 """A snapshot: one folder with the lake's inputs, each a Parquet file or folder called NAME.parquet."""
 
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ticklake import folders, schemas
-from ticklake.operators.ticks import union_bronze
 from ticklake.session import configure
-from ticklake.sources.history_files import scan_history
+from ticklake.sources.history_files import read_history
 from ticklake.sources.lake import Lake
 from ticklake.sources.topic import folder_stream
 
@@ -27,6 +27,8 @@ TABLES = {
     "chat_logs": schemas.CHAT_LOG,
 }
 
+_HISTORY = ("bronze_ticks", "bronze_backfill")
+
 
 class Snapshot:
     """Read-only access to a snapshot's tables, with declared schemas."""
@@ -40,20 +42,21 @@ class Snapshot:
         return f"{self._folder}/{name}.parquet"
 
     def table(self, name: str) -> DataFrame:
-        """A table as a batch."""
+        """A table as a batch. Bronze's times may have any unit."""
+        if name in _HISTORY:
+            return self._history([name]).select(schemas.no_rows(self.spark, TABLES[name]).columns)
         return self.spark.read.schema(TABLES[name]).parquet(folders.literal_path(self.path(name)))
 
     def stream(self, name: str) -> DataFrame:
         """A table as a stream from its start."""
-        if not folders.exists(self.spark, self.path(name)):
-            raise FileNotFoundError(self.path(name))
+        self._present([name])
         # The file source refuses the path of a single file, but takes a pattern that matches just it.
         pattern = f"{folders.literal_path(self._folder)}/{{{name}.parquet}}"
         return folder_stream(self.spark, pattern, TABLES[name])
 
     def bronze(self) -> DataFrame:
         """Streamed and backfilled history together."""
-        return union_bronze(self.table("bronze_ticks"), self.table("bronze_backfill"))
+        return self._history(_HISTORY)
 
     def gold(self) -> DataFrame:
         """Gold as earlier runs left it; no rows before the first run."""
@@ -66,5 +69,14 @@ class Snapshot:
 
     def lake(self, *history: str) -> Lake:
         """A new lake in scratch space whose Bronze starts with the named tables, or with all history."""
-        paths = [self.path(name) for name in history or ("bronze_ticks", "bronze_backfill")]
-        return Lake(self.spark, folders.scratch_folder(self.spark), scan_history(self.spark, paths))
+        return Lake(self.spark, folders.scratch_folder(self.spark), [self.path(name) for name in history or _HISTORY])
+
+    def _history(self, names: Sequence[str]) -> DataFrame:
+        return read_history(self.spark, self._present(names), strict=True).drop("source_file")
+
+    def _present(self, names: Sequence[str]) -> list[str]:
+        paths = [self.path(name) for name in names]
+        for path in paths:
+            if not folders.exists(self.spark, path):
+                raise FileNotFoundError(path)
+        return paths

@@ -1,162 +1,175 @@
 """Parquet tables that survive a job stopping at any moment.
 
 Plain Parquet has no transactions: an overwrite that stops halfway loses rows, and an append that is
-repeated doubles them. So every write here goes to a new numbered folder, which readers see only once
-Spark has marked it complete. Nothing stored is changed or deleted. A table has one writer at a time.
+repeated doubles them. So every write here goes to a new folder, which readers see only once the table's
+next version names it. Nothing stored is changed or deleted. Of two jobs that write at once, the one that
+finishes second is refused.
 """
 
-import math
-from collections.abc import Callable, Iterator, Sequence
-from typing import NamedTuple
+import re
+import uuid
+from collections.abc import Callable, Collection, Container, Iterator, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ticklake import folders
+from ticklake.functions.clock import day_number
 from ticklake.schemas import no_rows
+from ticklake.sources.versions import SecondWriterError, Version, Versions
 
-# How many commits a table that is added to all day may consist of before some are merged.
+# How many small parts a table that is added to all day may have before they are merged.
 MAX_COMMITS = 60
 
-
-class Commit(NamedTuple):
-    """One write. It stands in for all commits from number `first` up to its own."""
-
-    number: int
-    first: int
-    tag: str
-
-    @classmethod
-    def parse(cls, folder_name: str) -> "Commit":
-        number, first, tag = folder_name.removeprefix("commit=").split("_", 2)
-        return cls(int(number), int(first), tag)
-
-    @property
-    def folder_name(self) -> str:
-        return f"commit={self.number:010d}_{self.first}_{self.tag}"
+# UTC days, counted from 1970. None stands for the rows without a time.
+Days = Container[int | None]
 
 
 class Table:
-    """A folder of commits. Its content is the last replacement plus all appends after it."""
+    """The last replacement plus all appends after it. Each is a part of the table, or a part for every day.
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        partition_by: Sequence[str] = (),
-        skip_unreadable: bool = False,
-    ):
+    With `day`, the expression for a row's date, rows lie in day folders. A `tag` names a write as
+    'writer:step', or just 'step', and the table remembers each writer's last.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, day: Column | None = None):
         self.spark = spark
         self.path = path
         self.schema = schema
-        self._partition_by = list(partition_by)
-        self._skip_unreadable = skip_unreadable
+        self._day = day
+        self._folder_columns = {} if day is None else {"day": "date"}
+        self._versions = Versions(spark, f"{path}/_versions")
+
+    def version(self) -> Version:
+        """What the table consists of now."""
+        return self._versions.latest()
 
-    def read(self) -> DataFrame:
-        """The current content; no rows if nothing has been written."""
-        return self._content(self._current())
+    def read(self, days: Days | None = None) -> DataFrame:
+        """The current content, or that of some days, whose folders alone are listed. No rows before any write."""
+        return self._content(on_days(self.version().parts, days))
 
-    def append(self, rows: DataFrame, tag: str = "") -> DataFrame:
-        """Add rows, all or none, and return them as stored. `has` finds the write again by its tag."""
-        return self._write(rows, tag)
+    def append(self, rows: DataFrame, tag: str = "", base: Version | None = None) -> DataFrame:
+        """Add rows, all or none, and return them as stored. `base` is the version that they were derived from."""
+        return self._write(rows, tag, base or self.version())
 
-    def replace(self, rows: DataFrame, tag: str = "") -> DataFrame:
-        """Make `rows` the whole content, and return them as stored."""
-        return self._write(rows, tag, first=0)
+    def replace(self, rows: DataFrame, tag: str = "", base: Version | None = None) -> DataFrame:
+        """Make `rows` the whole content, forget all earlier tags, and return the rows as stored."""
+        base = base or self.version()
+        return self._write(rows, tag, base._replace(tags={}), replacing=base.parts)
 
     def has(self, tag: str) -> bool:
-        """Whether a write with this tag has completed."""
-        return any(commit.tag == tag and self._is_complete(commit) for commit in self._started())
+        """Whether its writer's last completed write had this tag."""
+        writer, _, step = tag.rpartition(":")
+        return self.version().tags.get(writer) == step
 
     def exists(self) -> bool:
         """Whether any write has completed."""
-        return any(self._is_complete(commit) for commit in reversed(self._started()))
+        return self.version().number > 0
 
     def fold(self, max_commits: int = MAX_COMMITS) -> None:
-        """Rewrite the newest commits as one if there are more than `max_commits`, to keep reads quick.
+        """Rewrite the newest parts of each day as one if small ones have piled up, to keep reads quick.
 
-        An old commit is left alone until the newer ones together are as large as it is, so a stream does
+        An old part is left alone until the newer ones together are as large as it is, so a stream does
         not write its whole history again and again.
         """
-        commits = self._current()
-        if len(commits) <= max_commits:
+        base = self.version()
+        days = by_day(base.parts)
+        if len(base.parts) - len(days) < max_commits:
             return
-        sizes = [folders.size_in_bytes(self.spark, self._folder(commit)) for commit in commits]
-        while len(commits) > 2 and sizes[0] > sum(sizes[1:]):
-            commits, sizes = commits[1:], sizes[1:]
-        self._write(self._packed(self._content(commits)), commits[-1].tag, commits[0].first)
+        folded = []
+        for parts in (parts for parts in days.values() if len(parts) > 1):
+            sizes = [folders.size_in_bytes(self.spark, f"{self.path}/{part}") for part in parts]
+            while len(parts) > 2 and sizes[0] > sum(sizes[1:]):
+                parts, sizes = parts[1:], sizes[1:]
+            folded += parts
+        self._write(self._packed(self._content(folded)), "", base, replacing=folded)
 
     def superseded(self) -> list[str]:
-        """The folders of replaced, folded and abandoned writes, which a retention job may expire."""
-        current = self._current()
-        newest = current[-1].number if current else 0
-        return [self._folder(commit) for commit in self._started() if commit.number < newest and commit not in current]
-
-    def _content(self, commits: list[Commit]) -> DataFrame:
-        return self._scan(commits).drop("commit")
-
-    def _packed(self, rows: DataFrame) -> DataFrame:
-        """Rows from many small files, arranged to be written as few."""
-        return rows.hint("rebalance")
+        """The folders and files of replaced, folded and abandoned writes, which a retention job may expire."""
+        current = self.version()
+        holders = {part.rsplit("/", depth)[0] for part in current.parts for depth in range(1, part.count("/") + 1)}
 
-    def _folder(self, commit: Commit) -> str:
-        return f"{self.path}/{commit.folder_name}"
+        def unused(part: str) -> Iterator[str]:
+            if part in holders:
+                for name in folders.child_names(self.spark, f"{self.path}/{part}"):
+                    yield from unused(f"{part}/{name}")
+            elif part not in current.parts:
+                yield f"{self.path}/{part}"
 
-    def _is_complete(self, commit: Commit) -> bool:
-        return folders.exists(self.spark, f"{self._folder(commit)}/_SUCCESS")
+        commits = (name for name in folders.child_names(self.spark, self.path) if name.startswith("commit="))
+        settled = [name for name in commits if self._is_settled(name, current)]
+        return [path for name in settled for path in unused(name)] + self._versions.superseded()
 
-    def _started(self) -> list[Commit]:
-        names = folders.child_names(self.spark, self.path)
-        return [Commit.parse(name) for name in names if name.startswith("commit=")]
+    def _is_settled(self, commit: str, current: Version) -> bool:
+        """Whether a write can no longer be under way."""
+        return int(re.search(r"\d+", commit)[0]) <= current.number
 
-    def _current(self) -> list[Commit]:
-        newest_first, covered_from = [], math.inf
-        for commit in reversed(self._started()):
-            if commit.number < covered_from and self._is_complete(commit):
-                newest_first.append(commit)
-                covered_from = commit.first
-        return newest_first[::-1]
+    def _content(self, parts: Sequence[str]) -> DataFrame:
+        return self._scan(parts).drop("commit", *self._folder_columns)
 
-    def _scan(self, commits: list[Commit]) -> DataFrame:
-        schema = StructType.fromDDL(f"{self.schema}, commit string")
-        if not commits:
-            return no_rows(self.spark, schema)
-        return (
-            self.spark.read.schema(schema)
-            .options(basePath=self.path, ignoreCorruptFiles=self._skip_unreadable)
-            .parquet(*(folders.literal_path(self._folder(commit)) for commit in commits))
-            .select(schema.names)
+    def _packed(self, rows: DataFrame) -> DataFrame:
+        """Rows from many small files, arranged to be written as few."""
+        return rows.hint("rebalance") if self._day is None else rows.withColumn("day", self._day).hint(
+            "rebalance", "day"
         )
 
-    def _write(self, rows: DataFrame, tag: str, first: int | None = None) -> DataFrame:
-        number = 1 + max((commit.number for commit in self._started()), default=0)
-        commit = Commit(number, number if first is None else first, tag)
-        (
-            rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-            .partitionBy(self._partition_by)
-            .parquet(self._folder(commit))
-        )
-        return self._content([commit])
+    def _scan(self, parts: Sequence[str], **options) -> DataFrame:
+        in_paths = (f"{name} {kind}" for name, kind in {**self._folder_columns, "commit": "string"}.items())
+        schema = StructType.fromDDL(", ".join([self.schema, *in_paths]))
+        if not parts:
+            return no_rows(self.spark, schema)
+        reader = self.spark.read.schema(schema).options(basePath=self.path, **options)
+        return reader.parquet(*(folders.literal_path(f"{self.path}/{part}") for part in parts)).select(schema.names)
+
+    def _write(self, rows: DataFrame, tag: str, base: Version, replacing: Collection[str] = ()) -> DataFrame:
+        parts = self._stage(rows, base)
+        self._publish(parts, tag, base, replacing)
+        return self._content(parts)
+
+    def _stage(self, rows: DataFrame, base: Version, kind: str = "", **options) -> list[str]:
+        """Write rows to a new folder that no reader knows yet, and return its parts."""
+        commit = f"commit={base.number + 1:010d}_{kind}{uuid.uuid4().hex[:8]}"
+        dated = rows if self._day is None or "day" in rows.columns else rows.withColumn("day", self._day)
+        writer = dated.write.options(**options).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+        writer.partitionBy(*self._folder_columns).parquet(f"{self.path}/{commit}")
+        if self._day is None:
+            return [commit]
+        names = folders.child_names(self.spark, f"{self.path}/{commit}")
+        return [f"{commit}/{name}" for name in names if name.startswith("day=")]
+
+    def _publish(self, parts: Sequence[str], tag: str, base: Version, replacing: Collection[str] = ()) -> None:
+        number, replaced = base.number + 1, set(replacing)
+        kept = {part: added_in for part, added_in in base.parts.items() if part not in replaced}
+        writer, _, step = tag.rpartition(":")
+        version = Version(number, kept | dict.fromkeys(parts, number), base.tags | ({writer: step} if tag else {}))
+        if self.version().number != base.number or not self._versions.add(version):
+            raise SecondWriterError(f"another job wrote to {self.path} meanwhile; run this one again once that is done")
 
 
 class MergedTable(Table):
     """A table of partial results that `merge` combines on reading, so a write costs only what it adds."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, merge: Callable[[DataFrame], DataFrame]):
-        super().__init__(spark, path, schema)
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, merge: Callable[
+            [DataFrame], DataFrame
+        ], day: Column | None = None
+    ):
+        super().__init__(spark, path, schema, day)
         self._merge = merge
 
     def add(self, rows: DataFrame, tag: str = "") -> DataFrame:
         """Add rows that are already merged among themselves, and return them as stored."""
-        added = self.append(rows, tag)
+        added = self.append(rows if self._day is None else self._packed(rows), tag)
         self.fold()
         return added
 
-    def _content(self, commits: list[Commit]) -> DataFrame:
-        parts = self._scan(commits)
-        return (self._merge(parts) if len(commits) > 1 else parts).drop("commit")
+    def _content(self, parts: Sequence[str]) -> DataFrame:
+        """Only the days that have several parts are merged."""
+        days = by_day(parts).values()
+        whole = super()._content([own[0] for own in days if len(own) == 1])
+        split = [part for own in days if len(own) > 1 for part in own]
+        return whole.union(self._merge(self._scan(split)).select(whole.columns)) if split else whole
 
 
 class KeyedTable(MergedTable):
@@ -175,10 +188,24 @@ class KeyedTable(MergedTable):
         return parts.withColumn("age", age).where("age = 1").drop("age")
 
 
+def by_day(parts: Collection[str]) -> dict[int | None, list[str]]:
+    """Parts, in their order, under the day that their folder is named for."""
+    days = {}
+    for part in parts:
+        label = re.search(r"/day=([-+\d]+)", part)
+        days.setdefault(day_number(label[1]) if label else None, []).append(part)
+    return days
+
+
+def on_days(parts: Collection[str], days: Days | None) -> list[str]:
+    """All parts, or those of the given days."""
+    return [part for day, own in by_day(parts).items() if days is None or day in days for part in own]
+
+
 def tables_beneath(spark: SparkSession, path: str) -> Iterator[Table]:
-    """The tables at or below a folder that holds nothing else, for upkeep that needs no schema."""
-    names = folders.child_names(spark, path)
-    if any(name.startswith("commit=") for name in names):
+    """The tables at or below a folder, for upkeep that needs no schema."""
+    names = folders.child_names(spark, path) if folders.is_folder(spark, path) else []
+    if "_versions" in names:
         yield Table(spark, path, schema="")
     else:
         for name in names:

@@ -52,7 +52,8 @@ class KafkaTopic:
     """A Kafka topic. It needs Spark's Kafka connector, which publishes at least once.
 
     Offsets order records only within a partition, so ticks are keyed by symbol: a symbol's offsets are
-    then its arrival order and serve as `seq`.
+    then its arrival order and serve as `seq`. Records also carry their `partition_id` and `record_offset`, by
+    which the latest prices are kept right even on a topic that others publish to without keys.
     """
 
     servers: str
@@ -108,7 +109,8 @@ def topic_at(address: str) -> Topic:
 
 def from_kafka(rows: DataFrame) -> DataFrame:
     """The Kafka connector's rows as topic records."""
-    return rows.selectExpr("offset AS seq", "value AS payload", "timestamp AS sent_at")
+    placed = ("partition AS partition_id", "offset AS record_offset")
+    return rows.selectExpr("offset AS seq", "value AS payload", "timestamp AS sent_at", *placed)
 
 
 def to_kafka(records: DataFrame) -> DataFrame:

@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticklake import schemas
+from ticklake.functions.amounts import is_positive
 from ticklake.operators import feed, live
 from ticklake.sources.lake import Lake
 from ticklake.sources.tables import KeyedTable, Table
 from ticklake.streaming.runner import StreamJob
+from ticklake.streaming.views import own_run
 
 _NAME = "price_jumps"
 
@@ -20,20 +22,28 @@ class PriceJumpAlerts:
     """
 
     def __init__(self, lake: Lake, share: float = 0.02):
-        folder = f"{lake.root}/views/{_NAME}/{lake.stream_run(_NAME)}"
+        folder = f"{lake.root}/views/{_NAME}"
         self._lake = lake
         self._share = share
         self.alerts = Table(lake.spark, f"{folder}/alerts", schemas.PRICE_ALERT)
         self.last_prices = KeyedTable(lake.spark, f"{folder}/last_prices", schemas.LATEST_PRICE, ["symbol"])
 
     def follow(self, records: DataFrame) -> StreamJob:
-        """The job that appends alerts as topic records arrive."""
+        """The job that appends alerts as topic records arrive. It is refused if earlier progress was lost."""
+        own_run(self._lake, _NAME, self.alerts)
         quotes = feed.quotes(records).where(F.col("price") > 0).select("seq", "symbol", "price", "event_time")
         return StreamJob(_NAME, quotes.writeStream.foreachBatch(self.add), self._lake.progress(_NAME))
 
+    def rebuild(self, history: DataFrame) -> None:
+        """Start afresh from `history`: all streamed ticks that the next stream to follow won't deliver."""
+        quotes = history.select("seq", "symbol", "price", "event_time").dropna().where(is_positive(F.col("price")))
+        nothing = schemas.no_rows(self._lake.spark, schemas.LATEST_PRICE)
+        self.last_prices.replace(live.latest_ticks(quotes))
+        self.alerts.replace(live.price_jumps(quotes, nothing, self._share))
+
     def add(self, quotes: DataFrame, batch_id: int) -> None:
         """Handle one batch. Alerts are stored first, so a replay never compares a batch with itself."""
-        tag = str(batch_id)
+        tag = f"{self._lake.stream_run(_NAME)}:{batch_id}"
         quotes.persist()
         try:
             if not self.alerts.has(tag):

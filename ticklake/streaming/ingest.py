@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticklake import schemas
-from ticklake.jobs.compaction import merge_into_silver
 from ticklake.operators import feed
 from ticklake.operators.symbols import Symbols, only_watched
 from ticklake.sources.lake import Lake
@@ -40,7 +39,8 @@ def quarantined(lake: Lake) -> DataFrame:
 def bronze_lander(records: DataFrame, lake: Lake, watchlist: Symbols | None) -> StreamJob:
     """Append the topic records of the watched symbols, or of all, to Bronze. One query serves all symbols."""
     ticks = feed.named_ticks(records) if watchlist is None else only_watched(feed.decode_ticks(records), watchlist)
-    return StreamJob("land", lake.bronze.stream_writer(ticks, lake.stream_run("land")), lake.progress("land"))
+    writer = lake.bronze.stream_writer(_counting_wild_times(ticks), lake.stream_run("land"))
+    return StreamJob("land", writer, lake.progress("land"))
 
 
 def silver_lander(records: DataFrame, lake: Lake, watchlist: Symbols) -> StreamJob:
@@ -53,12 +53,12 @@ def silver_lander(records: DataFrame, lake: Lake, watchlist: Symbols) -> StreamJ
     def merge(batch: DataFrame, _: int) -> None:
         batch.persist()
         try:
-            merge_into_silver(lake, batch)
+            lake.silver.extend(batch)
             lake.silver.fold()
         finally:
             batch.unpersist()
 
-    ticks = only_watched(feed.decode_ticks(records), watchlist)
+    ticks = _counting_wild_times(only_watched(feed.decode_ticks(records), watchlist))
     return StreamJob("silver", ticks.writeStream.foreachBatch(merge), lake.progress("silver"))
 
 
@@ -84,5 +84,10 @@ def ingest(
     run_streams([publishing, landing], interval)
 
 
+def _counting_wild_times(ticks: DataFrame) -> DataFrame:
+    is_wild = F.col("event_time").isNotNull() & F.col("ts").isNull()
+    return ticks.observe("ticks whose time no timestamp holds", F.count_if(is_wild).alias("untimed"))
+
+
 def _quarantine_folder(lake: Lake) -> str:
     return f"{lake.root}/quarantine/feed/{lake.stream_run('quarantine')}"

@@ -4,33 +4,56 @@ A view's `follow` gives the job that maintains it, and `read` gives its present
 
 Views with one row per symbol keep that row in Spark's state store and upsert it when it changes. Views
 with a row per time bucket could never expire such state, since any bucket may get a late tick. They
-keep none: each batch stores a summary of its own ticks, and summaries are merged on reading.
+keep none: each batch stores a summary of its own ticks in day folders, and reading merges the days that
+have several.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection, Sequence
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticklake import schemas
-from ticklake.functions.clock import DEFAULT_INTERVAL, HOUR, MINUTE, QUARTER_HOUR, interval_seconds
-from ticklake.operators import activity, candles, feed, live, requests, stats
+from ticklake.functions.clock import DEFAULT_INTERVAL, HOUR, MINUTE, QUARTER_HOUR, day_number, day_of, interval_seconds
+from ticklake.operators import activity, candles, live, requests, stats
 from ticklake.operators.ticks import trades
 from ticklake.sources.lake import Lake
-from ticklake.sources.tables import KeyedTable, MergedTable
+from ticklake.sources.tables import KeyedTable, MergedTable, Table
 from ticklake.streaming.runner import StreamJob
 
 Transform = Callable[[DataFrame], DataFrame]
 
 
+class LostProgressError(RuntimeError):
+    """A view holds the batches of a stream whose saved progress is gone, so it can't tell which records are new."""
+
+
+def own_run(lake: Lake, name: str, table: Table) -> str:
+    """The name of a job's run, provided that no other run has added to its table."""
+    run = lake.stream_run(name)
+    if table.version().tags.keys() - {run}:
+        raise LostProgressError(f"the saved progress of '{name}' is lost; rebuild the view, then follow it again")
+    return run
+
+
 class SymbolView:
-    """A table with one row per symbol, upserted from a streaming aggregation."""
+    """A table with a row or a few per symbol, upserted from a streaming aggregation and shown through `finish`."""
 
-    def __init__(self, lake: Lake, name: str, schema: str, aggregate: Transform):
+    def __init__(
+        self,
+        lake: Lake,
+        name: str,
+        schema: str,
+        aggregate: Transform,
+        key: Sequence[str] = ("symbol",),
+        finish: Transform = lambda stored: stored,
+    ):
         self._lake = lake
         self._name = name
         self._aggregate = aggregate
-        self.table = KeyedTable(lake.spark, f"{lake.root}/views/{name}", schema, ["symbol"])
+        self._finish = finish
+        self.table = KeyedTable(lake.spark, f"{lake.root}/views/{name}", schema, key)
 
     def follow(self, stream: DataFrame) -> StreamJob:
         """The job that keeps the table current."""
@@ -40,7 +63,7 @@ class SymbolView:
 
     def read(self) -> DataFrame:
         """The present content."""
-        return self.table.read()
+        return self._finish(self.table.read())
 
 
 class SummaryView:
@@ -54,32 +77,48 @@ class SummaryView:
         summarise: Transform,
         merge: Transform,
         finish: Transform = lambda merged: merged,
+        day: Column | None = None,
     ):
         self._lake = lake
         self._name = name
         self._summarise = summarise
         self._finish = finish
-        self.table = MergedTable(lake.spark, f"{lake.root}/views/{name}/{lake.stream_run(name)}", schema, merge)
+        day = day_of(F.col("time")) if day is None else day
+        self.table = MergedTable(lake.spark, f"{lake.root}/views/{name}", schema, merge, day)
 
     def follow(self, stream: DataFrame) -> StreamJob:
-        """The job that keeps the result current."""
+        """The job that keeps the result current. It is refused if the progress of an earlier job was lost."""
+        own_run(self._lake, self._name, self.table)
         return StreamJob(self._name, stream.writeStream.foreachBatch(self.add), self._lake.progress(self._name))
 
     def add(self, batch: DataFrame, batch_id: int) -> None:
         """Store one batch's summary, unless it was stored before a restart."""
-        if not self.table.has(str(batch_id)):
-            self.table.add(self._summarise(batch), str(batch_id))
+        tag = f"{self._lake.stream_run(self._name)}:{batch_id}"
+        if not self.table.has(tag):
+            self.table.add(self._summarise(batch), tag)
 
-    def read(self) -> DataFrame:
-        """The present content."""
-        return self._finish(self.table.read())
+    def rebuild(self, history: DataFrame) -> None:
+        """Start afresh from `history`: all rows, such as Bronze's, that the next stream to follow won't deliver."""
+        self.table.replace(self._summarise(history))
 
+    def read(self, days: Collection[date] | None = None) -> DataFrame:
+        """The present content; with `days`, what the rows of those UTC days alone give, and no other is read."""
+        return self._finish(self.table.read(None if days is None else set(map(day_number, days))))
 
-def latest_prices(lake: Lake) -> SymbolView:
-    """Each symbol's last price to arrive. Follows topic records."""
-    return SymbolView(
-        lake, "latest_prices", schemas.LATEST_PRICE, lambda records: live.latest_ticks(feed.quotes(records))
-    )
+
+def latest_prices(lake: Lake, with_origin: bool = False) -> SymbolView:
+    """Each symbol's last price to arrive, and `with_origin` its record's place. Follows topic records.
+
+    A symbol's ticks may be spread over any number of partitions. Its last one in each is kept, so that it doesn't
+    matter which partition is read faster.
+    """
+
+    def finish(candidates: DataFrame) -> DataFrame:
+        latest = live.latest_across_partitions(candidates)
+        return latest if with_origin else latest.select("symbol", "price", "event_time")
+
+    key = ("symbol", "partition_id")
+    return SymbolView(lake, "latest_prices", schemas.PARTITION_PRICE, live.latest_per_partition, key, finish)
 
 
 def running_stats(lake: Lake) -> SymbolView:
@@ -138,6 +177,7 @@ class ChatContext:
             schemas.CHAT_QUESTION,
             summarise=_distinct_questions,
             merge=_distinct_questions,
+            day=day_of(F.unix_seconds("received_at")),
         )
         self._minutes = SummaryView(
             lake,
