@@ -122,6 +122,18 @@ def data_files(folder: str | Path) -> dict[Path, int]:
     return {path: path.stat().st_mtime_ns for path in sorted(Path(folder).rglob("*.parquet"))}
 
 
+def damage_last_rows(path: Path) -> bytes:
+    """Make the second half of a Parquet file's rows unreadable on purpose, and return the bytes that repair it."""
+    table = pq.ParquetFile(path).read()
+    pq.write_table(table, path, row_group_size=len(table) // 2)
+    path.with_name(f".{path.name}.crc").unlink(missing_ok=True)
+    whole, footer = path.read_bytes(), pq.read_metadata(path)
+    first = footer.row_group(1).column(0)
+    start, end = first.dictionary_page_offset or first.data_page_offset, len(whole) - footer.serialized_size - 8
+    path.write_bytes(whole[:start] + b"\xff" * (end - start) + whole[end:])
+    return whole
+
+
 @contextmanager
 def settings(values: dict[str, str]) -> Iterator[None]:
     """Session settings that last as long as a block."""

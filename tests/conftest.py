@@ -29,12 +29,16 @@ def spark(tmp_path_factory) -> SparkSession:
         },
     )
     session.sparkContext.setLogLevel("ERROR")
+    # A session's first foreachBatch is not safe to set up from several threads at once.
+    session.readStream.format("rate").load().writeStream.foreachBatch(print)
     return session
 
 
 @pytest.fixture(scope="session")
 def snapshots() -> Path:
     """The folder that holds the sample snapshots."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name a folder of sample snapshots")
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -1,5 +1,7 @@
 """A lake run from the command line. The messages and the question are made up for the test."""
 
+import uuid
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -11,7 +13,7 @@ from ticklake.cli import main
 
 def test_from_the_feed_to_charts_statistics_and_answers(spark, tmp_path):
     def run(command: str, *options):
-        out = tmp_path / f"{command}-result"
+        out = tmp_path / f"result-{uuid.uuid4()}"
         main([command, "--lake", str(tmp_path / "lake"), "--out", str(out), *map(str, options)])
         return spark.read.parquet(str(out)) if out.exists() else None
 
@@ -39,7 +41,11 @@ def test_from_the_feed_to_charts_statistics_and_answers(spark, tmp_path):
     assert rows(run("quotes", "--symbols", "A")) == [("A", START_SECONDS + 130, 3.0)]
     assert chart(run("history", "--symbols", "A", "--interval", "1m")) == {60: (1, 2, 1, 2), 120: (2, 3, 2, 3)}
     [(reply,)] = rows(run("answer", "--requests", questions), "response")
-    assert "$3.00" in reply
+    assert "$3.00" in reply and not (tmp_path / "lake" / "chat_log").exists()
+    assert rows(run("merge"), "rows_before", "rows_after") == [(1, 1)]
+    assert rows(run("compact", "--incremental", *now), "ticks_added") == [(0,)]
+    run("restore", "--lost", "sessions")
+    assert rows(run("view", "--view", "sessions"), "symbol", "n_ticks") == [("A", 1)]
 
 
 def test_only_replaced_folders_are_listed_for_retention(lake, capsys):
@@ -48,8 +54,8 @@ def test_only_replaced_folders_are_listed_for_retention(lake, capsys):
         main(["compact", "--lake", lake.root])
     capsys.readouterr()
     main(["superseded", "--lake", lake.root])
-    assert capsys.readouterr().out.split() == [
-        f"{lake.root}/{table}/commit=0000000001_0_" for table in ("silver", "gold/day_moments", "reports/compaction")
+    assert [folder.rpartition("_")[0] for folder in capsys.readouterr().out.split()] == [
+        f"{lake.root}/{table}/commit=0000000001" for table in ("silver", "gold/day_moments", "reports/compaction")
     ]
 
 

@@ -12,10 +12,12 @@ from tests.builders import DAY, INF, NAN, at, backfilled, data_files, frame, row
 from ticklake import schemas
 from ticklake.jobs import compaction
 from ticklake.operators import stats
-from ticklake.operators.ticks import dedup_ticks
+from ticklake.operators.ticks import dedup_and_sort, dedup_ticks
 from ticklake.plans import layers
 from ticklake.sources import database
+from ticklake.sources import silver as silver_source
 from ticklake.sources.database import DatabaseGold, in_memory_database
+from ticklake.sources.versions import SecondWriterError
 
 
 @pytest.fixture(params=["in the lake", "in a database"])
@@ -123,3 +125,28 @@ def test_an_incremental_update_of_gold_opens_no_untouched_day(lake):
     compaction.compact_arrivals(lake, ticks((DAY + 1, 60)), at(3 * DAY))
     deviation = approx(statistics.stdev([10, 20, 60]))
     assert rows(lake.gold.read()) == [("2025-01-02", "A", 60, 10, 30, deviation, at(3 * DAY))]
+
+
+def test_an_incremental_compaction_takes_late_ticks_and_reads_no_earlier_one(lake):
+    lake.bronze.live.append(ticks((0, 10), (DAY, 20)))
+    with pytest.raises(ValueError, match="in full once"):
+        compaction.compact_incrementally(lake, at(2 * DAY))
+    compaction.compact(lake, at(2 * DAY))
+    for late, mean in [((1, 60), 30), ((2, 70), 40)]:
+        for path in data_files(f"{lake.root}/bronze"):
+            path.write_bytes(b"damaged on purpose, so that reading these ticks again would fail")
+        lake.bronze.live.append(ticks(late, (DAY, 99)))
+        assert rows(compaction.compact_incrementally(lake, at(3 * DAY)), "ticks_added") == [(0,), (1,)]
+        assert rows(compaction.served_stats(lake.gold), "avg") == [(mean,)]
+
+
+def test_a_batch_that_lands_during_the_nightly_rebuild_doubles_no_instant(lake, monkeypatch):
+    def interrupted(*arguments):
+        lake.silver.extend(ticks((0, 1)))
+        return dedup_and_sort(*arguments)
+
+    lake.bronze.live.append(ticks((0, 1)))
+    monkeypatch.setattr(silver_source, "dedup_and_sort", interrupted)
+    with pytest.raises(SecondWriterError):
+        compaction.compact_to_silver(lake)
+    assert rows(lake.silver.read(), "ts") == [(at(0),)]

@@ -2,13 +2,15 @@
 
 import math
 import random
-from itertools import groupby
+from itertools import accumulate, groupby
 
 import numpy as np
 import pytest
 
 from tests.builders import DAY, NAN, START_SECONDS, at, rows, ticks
 from tests.compare import assert_same_rows, duckdb_over
+from ticklake import Lake
+from ticklake.jobs import forecasts
 from ticklake.operators import indicators, models
 from ticklake.operators.ticks import dedup_ticks
 from ticklake.plans import learning, overlays, sql
@@ -167,7 +169,35 @@ def test_ordinary_ranges_of_a_thinly_traded_symbol_are_not_unusual(spark):
 
 def test_scores_of_unusual_trading_equal_those_from_plain_medians(spark, awkward):
     scored = learning.detect_unusual_trading(spark, str(awkward)).toArrow().to_pandas()
+    is_known = scored.groupby("symbol")["time"].transform("size") >= 24
+    assert scored[~is_known]["score"].isna().all() and not is_known.all()
+    scored = scored[is_known]
     assert np.isfinite(scored["score"]).all() and (scored[scored["symbol"] == "FLAT"]["score"] == 0).all()
     for _, hours in scored[scored["symbol"] != "FLAT"].groupby("symbol"):
         distance = hours["log_return"] - hours["log_return"].median()
         assert list(hours["return_z"]) == pytest.approx(list(distance / (1.4826 * distance.abs().median())))
+
+
+def test_the_direction_forecasts_errors_are_stored_and_stay_with_the_scores(spark, snapshots, tmp_path):
+    lake = Lake(spark, str(tmp_path), adopted=[str(snapshots / "sf0.01" / "bronze_ticks.parquet")])
+    scored = forecasts.forecast_direction(lake, learning.TEST_START)
+    [stored] = lake.saved(forecasts.DIRECTION_ERRORS, "error double, baseline_error double").read().collect()
+    assert scored.schema["p_up"].metadata == stored.asDict()
+    assert stored.error == pytest.approx(np.mean([(p_up - up) ** 2 for p_up, up in rows(scored, "p_up", "next_up")]))
+
+
+def test_the_breakout_backtest_equals_a_plain_walk(spark):
+    draw, expected, history = random.Random(8), [], []
+    for symbol in "ABC":
+        closes = [float(100 + step) for step in accumulate(draw.choices([-1, 0, 1], k=300))]
+        history += [(1_800 * place, close, symbol) for place, close in enumerate(closes)]
+        for lookback in (1, 10, 50):
+            equity, bought, orders, wins = 1.0, None, 0, 0
+            for place in range(lookback, len(closes)):
+                close, before = closes[place], closes[place - lookback : place]
+                equity *= close / before[-1] if bought else 1
+                if close < min(before) if bought else close > max(before):
+                    equity, orders, wins = equity * 0.999, orders + 1, wins + bool(bought and close > bought)
+                    bought = None if bought else close
+            expected.append((symbol, lookback, orders, wins, pytest.approx(equity), closes[-1] / closes[0]))
+    assert rows(indicators.breakout_backtest(ticks(*history), 900, (1, 10, 50))) == expected

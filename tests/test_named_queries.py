@@ -20,8 +20,6 @@ def results(request, spark, folder) -> Iterator[dict[str, Future]]:
     def run(name: str):
         return QUERIES[name](spark, str(folder)).toArrow()
 
-    # A session's first foreachBatch is not safe to set up from several threads at once.
-    spark.readStream.format("rate").load().writeStream.foreachBatch(print)
     names = [test.callspec.params["name"] for test in request.session.items if test.cls is request.cls]
     pool = ThreadPoolExecutor(4)
     yield {name: pool.submit(run, name) for name in names}

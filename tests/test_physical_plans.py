@@ -1,12 +1,13 @@
 """Properties of the plans that decide how the jobs behave on large data."""
 
 import re
-from datetime import date
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
-from tests.builders import DAY, settings, ticks
-from ticklake.jobs.charts import history
+from tests.builders import DAY, START, START_SECONDS, settings, ticks
+from ticklake.jobs.charts import history, refresh_candles, store_candles
+from ticklake.jobs.compaction import compact
 from ticklake.operators.ordered import first_in_order
 from ticklake.plans import charts, ingestion, market, overlays
 
@@ -29,14 +30,52 @@ def sample(snapshots) -> str:
 def test_a_symbols_history_prunes_folders_row_groups_and_columns(lake, plan_of):
     lake.bronze.replayed.append(ticks((0, 1.0)))
     plan = plan_of(history(lake, ["A"]))
-    assert re.search(r"PartitionFilters: \[[^\]]*shard#", plan)
+    assert re.search(r"PartitionFilters: .*shard#.*PushedFilters", plan)
     assert "EqualTo(symbol,A)" in plan
     assert "ReadSchema: struct<seq:bigint,symbol:string,price:double,ts:timestamp>" in plan
 
 
-def test_silver_is_pruned_by_day(lake, plan_of):
+@pytest.fixture
+def scans_of_writes(plan_of, monkeypatch):
+    """A function that runs a job and gives the file scans of all that it writes."""
+
+    def record(job, *arguments) -> list[str]:
+        plans, writer = [], DataFrame.write
+        with monkeypatch.context() as recording:
+            recording.setattr(
+                DataFrame, "write", property(lambda rows: plans.append(plan_of(rows)) or writer.fget(rows))
+            )
+            job(*arguments)
+        return [step for plan in plans for step in plan.splitlines() if "FileScan" in step]
+
+    return record
+
+
+def test_one_tick_reads_only_its_day_time_and_symbol_of_silver(lake, scans_of_writes):
     lake.silver.rebuild(ticks((0, 1.0), (DAY, 1.0)))
-    assert re.search(r"PartitionFilters: \[[^\]]*2025-01-02", plan_of(lake.silver.read([date(2025, 1, 2)])))
+    [scan] = scans_of_writes(lake.silver.extend, ticks((DAY + 5, 1.0)))
+    assert "day=2025-01-02" in scan and "day=2025-01-01" not in scan
+    assert all(pushed in scan for pushed in ("GreaterThanOrEqual(ts,", "LessThanOrEqual(ts,", "EqualTo(symbol,A)"))
+
+
+def test_one_tick_reads_only_its_symbols_recent_candles(lake, scans_of_writes):
+    lake.bronze.replayed.append(ticks((0, 1.0), (DAY, 1.0), (DAY, 1.0, "B")))
+    store_candles(lake, ["1h"])
+    scans = scans_of_writes(refresh_candles, lake, ticks((DAY + 7_200, 2.0)), "1h")
+    assert all(
+        "EqualTo(symbol,A)" in scan
+        for scan in scans
+        if "/candles/" in scan or "/buckets/3600s/commit=0000000001" in scan
+    )
+    [of_candles] = (scan for scan in scans if "/candles/" in scan)
+    assert f"GreaterThanOrEqual(time,{START_SECONDS + DAY})" in of_candles
+
+
+def test_the_nightly_job_writes_from_two_scans_of_bronze_and_one_of_silver(lake, scans_of_writes, monkeypatch):
+    lake.bronze.replayed.append(ticks((0, 1.0)))
+    monkeypatch.setattr(DataFrame, "count", None)
+    scans = scans_of_writes(compact, lake, START)
+    assert [sum(f"/lake/{layer}/" in scan for scan in scans) for layer in ("bronze", "silver")] == [2, 1]
 
 
 def test_a_zoom_reads_no_price_after_its_range(spark, sample, plan_of):

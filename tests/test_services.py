@@ -7,15 +7,16 @@ import io
 import json
 import subprocess
 import sys
-from unittest.mock import Mock
+from unittest.mock import Mock, patch
 from urllib.error import HTTPError
 
 import pytest
 from pyspark import cloudpickle
 
-from tests.builders import rows, ticks
+from tests.builders import rows, settings, ticks
 from ticklake.operators import feed
 from ticklake.operators.chat import STAND_IN_MODEL
+from ticklake.plans import services
 from ticklake.sources import exchange, hosted_model, topic
 from ticklake.sources.object_store import object_store_settings
 from ticklake.sources.retries import Retries
@@ -54,8 +55,43 @@ def test_other_addresses_are_folders_and_a_broker_needs_a_topic_name():
 def test_ticks_are_keyed_by_symbol_and_come_back_with_their_offset_as_seq(spark):
     published = topic.to_kafka(feed.encode_ticks(ticks((5, 1.5))))
     assert rows(published, "key") == [("A",)]
-    consumed = published.selectExpr("value", "1L AS offset", "current_timestamp() AS timestamp")
+    consumed = published.selectExpr("value", "3 AS partition", "1L AS offset", "current_timestamp() AS timestamp")
     assert rows(feed.decode_ticks(topic.from_kafka(consumed))) == rows(ticks((5, 1.5)))
+    assert rows(topic.from_kafka(consumed), "partition_id", "record_offset") == [(3, 1)]
+
+
+@pytest.mark.parametrize(
+    ("query", "given", "missing"),
+    [
+        (services.tail_broker_with_lost_offsets, services.KAFKA_SERVERS_SETTING, services.LAKE_ROOT_SETTING),
+        (services.lake_on_object_store, services.STORE_ENDPOINT_SETTING, services.LAKE_ROOT_SETTING),
+        (services.chat_log_to_database, services.DATABASE_URL_SETTING, services.MODEL_URL_SETTING),
+    ],
+)
+def test_a_real_service_is_not_mixed_with_a_stand_in(spark, empty, query, given, missing):
+    with settings({given: "service.invalid"}), pytest.raises(ValueError, match=missing):
+        query(spark, str(empty))
+
+
+@pytest.mark.parametrize("query", [services.hosted_model_replies, services.tail_broker_with_lost_offsets])
+def test_a_dry_run_leaves_the_real_lake_unchanged(spark, awkward, tmp_path, query):
+    with settings({services.LAKE_ROOT_SETTING: str(tmp_path)}):
+        assert not query(spark, str(awkward)).isEmpty()
+    assert list(tmp_path.iterdir()) == []
+
+
+def test_the_stores_endpoint_and_keys_are_applied_before_its_bucket_is_opened(spark, empty):
+    given = {
+        services.LAKE_ROOT_SETTING: "s3a://made-up/lake",
+        services.STORE_ENDPOINT_SETTING: "http://store.invalid",
+        **dict(zip(services.STORE_KEY_SETTINGS, ["made-up-key", "made-up-secret"])),
+    }
+    with settings(given), patch.object(services, "Lake", side_effect=ConnectionError), pytest.raises(ConnectionError):
+        services.lake_on_object_store(spark, str(empty))
+    applied = [
+        spark._jsc.hadoopConfiguration().get(f"fs.s3a.bucket.made-up.{name}") for name in ("endpoint", "secret.key")
+    ]
+    assert applied == ["http://store.invalid", "made-up-secret"]
 
 
 def test_object_store_settings_follow_the_endpoint_and_the_keys():

@@ -1,12 +1,16 @@
 """Live views must not depend on batch boundaries, restarts or replayed batches."""
 
+import shutil
+from datetime import date
+
 import pyarrow.parquet as pq
 import pytest
 
-from tests.builders import DAY, at, chart, record, rows, tick, ticks
+from tests.builders import DAY, arrow_table, at, chart, record, rows, tick, ticks
 from tests.compare import assert_same_rows, duckdb_over
 from tests.streams import Arrivals, forget_last_batch
 from ticklake import schemas
+from ticklake.functions.clock import day_number
 from ticklake.plans import live_views
 from ticklake.sources.snapshot import TABLES
 from ticklake.streaming import views
@@ -93,3 +97,44 @@ def test_trades_that_arrive_after_a_question_still_count_for_it(lake, tmp_path):
     trades.deliver(tick(958, 1.0))
     run_streams(context.follow(questions.stream(), trades.stream()), CATCH_UP)
     assert rows(context.read()) == [(1, "A", 3, 3.0, 1.0, 2.0)]
+
+
+@pytest.mark.parametrize("order", [(0, 1, 2), (2, 0, 1), (0, 2, 1)])
+def test_across_partitions_the_last_to_be_sent_wins_whichever_is_read_faster(lake, tmp_path, order):
+    # The long partition's last tick has an earlier sender's clock than the tick before it.
+    deliveries = [
+        [(0, 900, *record(30, 1.0))], [(0, 901, *record(10, 2.0))], [(1, 5, *record(20, 3.0)), (2, 0, *record(20, 4.0))]
+    ]
+    arrivals, view = Arrivals(tmp_path / "topic", schemas.PARTITION_RECORD), views.latest_prices(lake, with_origin=True)
+    for place in order:
+        arrivals.deliver_table(arrow_table(schemas.PARTITION_RECORD, deliveries[place]))
+    assert rows(catch_up(view, arrivals), "price", "partition_id", "record_offset") == [(4.0, 2, 0)]
+
+
+@pytest.mark.parametrize("open_view", [views.activity_sessions, PriceJumpAlerts])
+def test_lost_progress_keeps_a_views_content_and_stops_it_until_it_is_rebuilt(lake, tmp_path, open_view):
+    table, _ = FOLLOWED[open_view]
+    row = record if table == "topic_records" else tick
+    earlier, later = (Arrivals(tmp_path / name, TABLES[table]) for name in ("earlier", "later"))
+    earlier.deliver(row(0, 1.0), row(1, 2.0))
+    before = rows(catch_up(open_view(lake), earlier))
+    shutil.rmtree(f"{lake.root}/progress")
+
+    assert rows(open_view(lake).read()) == before and len(before) == 1
+    with pytest.raises(views.LostProgressError):
+        open_view(lake).follow(earlier.stream())
+    open_view(lake).rebuild(ticks((0, 1.0), (1, 2.0)))
+    later.deliver(row(DAY, 4.0))
+    after = rows(catch_up(open_view(lake), later))
+    assert len(after) == 2 and before[0] in after
+
+
+def test_summaries_are_read_by_day_and_only_days_with_several_are_merged(lake, capsys):
+    view = views.sliding_vwap(lake)
+    for batch_id, day in enumerate([0, 1, 1]):
+        view.add(ticks((day * DAY + 7_200, 1.0)), batch_id)
+    first_day = view.read([date(2025, 1, 1)])
+    assert rows(first_day, "n_trades") == [(1,)] * 4 and len(first_day.inputFiles()) == 1
+    assert rows(view.read(), "n_trades") == [(1,)] * 4 + [(2,)] * 4
+    view.table.read([day_number("2025-01-01")]).explain()
+    assert "Aggregate" not in capsys.readouterr().out
