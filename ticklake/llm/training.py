@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ticklake.folders import materialize
 from ticklake.llm.columns import valid_text
 
+DOCUMENTS_PER_SLOT = 8
 LOTS = 32
 MAX_SAMPLE_ROWS = 2_000_000
 
@@ -18,23 +19,23 @@ def fold_of(doc_id: str, folds: int) -> Column:
 def labelled_sample(documents: DataFrame, labels: DataFrame, max_documents: int, max_bytes: int) -> DataFrame:
     """A stored, repeatable sample of distinct `label, text` rows, with both limits holding for each label.
 
-    `labels` has `doc_id, label`; rows with a null in either are ignored. Each label's ids are dealt into `LOTS`
-    lots that share its limits, so no label meets in one task. A lot over its share of bytes leaves out its
-    longest texts; none is cut. The documents are scanned once and only the chosen ones are shuffled.
+    `labels` has `doc_id, label`; rows with a null in either are ignored. Each label's ids are dealt into many
+    slots that keep a few each, so no label meets in one task. Its bytes are shared among `LOTS` lots, and one
+    over its share leaves out its longest texts; none is cut. Only the chosen documents are shuffled.
     """
     draw = F.xxhash64("doc_id")
-    lots = min(LOTS, max_documents)
-    lot = Window.partitionBy("label", "lot")
+    slots = max(1, max_documents // DOCUMENTS_PER_SLOT)
+    lots = min(LOTS, slots)
     chosen = materialize(
-        labels.select("doc_id", "label", F.pmod(draw, F.lit(lots)).alias("lot"))
+        labels.select("doc_id", "label", F.pmod(draw, F.lit(slots)).alias("slot"))
         .dropna()
-        .withColumn("place", F.row_number().over(lot.orderBy(draw)))
-        .where(F.col("place") <= max_documents // lots)
-        .drop("place")
+        .withColumn("place", F.row_number().over(Window.partitionBy("label", "slot").orderBy(draw)))
+        .where(F.col("place") <= max_documents // slots)
+        .select("doc_id", "label", (F.col("slot") % lots).alias("lot"))
     )
     if chosen.count() > MAX_SAMPLE_ROWS:
         raise ValueError(f"the sample would exceed {MAX_SAMPLE_ROWS} rows: use fewer labels or documents per label")
-    shortest_first = lot.orderBy(F.octet_length("text"), "text").rowsBetween(Window.unboundedPreceding, 0)
+    shortest_first = Window.partitionBy("label", "lot").orderBy(F.octet_length("text"), "text")
     return materialize(
         documents.select("doc_id", "text")
         .join(F.broadcast(chosen), "doc_id")
