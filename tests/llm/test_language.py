@@ -54,7 +54,9 @@ def plain_code_length(text: str, lang: str) -> float:
     return bits
 
 
-def test_code_lengths_equal_those_of_a_plain_coder(model):
+@pytest.mark.parametrize("run_bytes", [2, 50, 10**6])
+def test_code_lengths_equal_those_of_a_plain_coder(model, monkeypatch, run_bytes):
+    monkeypatch.setattr(language, "_RUN_BYTES", run_bytes)
     texts = ["", "k", prose(random.Random(50), 60, "lo"), "", "kato жени \0 𝔸 unseen bytes", TRAINING[0][1], ""]
     expected = [[plain_code_length(text, lang) for lang in SYLLABLES] for text in texts]
     assert list(model.trees) == list(SYLLABLES)

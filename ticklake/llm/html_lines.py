@@ -53,9 +53,9 @@ class _Element(NamedTuple):
 
 
 def read_page(html: str) -> Page:
-    """The blocks of a page with references decoded and white space collapsed. Broken markup is tolerated."""
+    """The blocks of a page with entities decoded and white space collapsed. Broken markup is tolerated."""
     reader = _Reader()
-    # The standard parser fails on a numeric reference with thousands of digits.
+    # The standard parser fails on a numeric entity with thousands of digits.
     reader.feed(re.sub(r"&#0*[1-9]\d{8,};?", "\ufffd", re.sub(r"&#0{9,}", "&#0", html)) if "&#" in html else html)
     reader.close()
     reader.end_line()

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticklake.llm.columns import with_fields
-from ticklake.llm.texts import framed, locate, per_text, runs, struct_array, utf8
+from ticklake.llm.texts import framed, locate, per_text, struct_array, utf8
 from ticklake.llm.training import labelled_sample
 
 UNDETERMINED = "und"
@@ -80,14 +80,15 @@ class LanguageModel:
 
     def code_lengths(self, texts: pa.Array) -> np.ndarray:
         """The bits of each text (rows) in each language (columns). A gram that repeats is priced once."""
-        grams, sizes = _grams(texts, self.order)
-        coded = pa.array(grams).dictionary_encode()
-        distinct, uses = coded.dictionary.to_numpy(), coded.indices.to_numpy().astype(np.intp)
-        ascending, starts = np.argsort(distinct), (np.cumsum(sizes) - sizes)[sizes > 0]
-        lengths, prices = np.zeros((len(texts), len(self.trees))), np.empty(len(distinct))
-        for column, tree in enumerate(self.trees.values()):
-            prices[ascending] = tree.bits(distinct[ascending])
-            lengths[sizes > 0, column] = np.add.reduceat(prices[uses], starts)
+        lengths = np.zeros((len(texts), len(self.trees)))
+        for grams, sizes in _grams(texts, self.order):
+            coded = pa.array(grams).dictionary_encode()
+            distinct, uses = coded.dictionary.to_numpy(), coded.indices.to_numpy().astype(np.intp)
+            ascending, starts = np.argsort(distinct), (np.cumsum(sizes) - sizes)[sizes > 0]
+            prices = np.empty(len(distinct))
+            for column, tree in enumerate(self.trees.values()):
+                prices[ascending] = tree.bits(distinct[ascending])
+                lengths[sizes > 0, column] += np.add.reduceat(prices[uses], starts)
         return lengths
 
     def predict(self, texts: pa.Array) -> pa.StructArray:
@@ -122,8 +123,8 @@ def fit_languages(
         for batch in batches:
             for lang in batch["label"].unique():
                 texts = batch["text"].filter(pc.equal(batch["label"], lang))
-                for run in runs(pc.binary_length(texts).to_numpy(), _RUN_BYTES):
-                    counted = pa.array(_grams(texts[run], order)[0]).value_counts()
+                for grams, _ in _grams(texts, order):
+                    counted = pa.array(grams).value_counts()
                     yield pa.record_batch([pa.repeat(lang, len(counted)), *counted.flatten()], ["lang", "gram", "n"])
 
     labels = documents.select("doc_id", F.col("lang").alias("label"))
@@ -165,14 +166,20 @@ def keep_identified(
     return identify_language(documents, model).where(is_clear if model.trees else F.col("text").rlike(r"\pL"))
 
 
-def _grams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """Every byte with the `order` bytes before it, and each text's size. A text starts after line breaks."""
+def _grams(texts: pa.Array, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Every byte with the `order` bytes before it, a bounded number at a time, and each text's share of them.
+
+    A text starts after line breaks.
+    """
     data, bounds = utf8(framed(texts, "\n" * order))
     # Overlapping big-endian words, each of which ends at one byte of the data.
     words = np.ndarray(len(data), ">i8", np.concatenate([np.zeros(7, np.uint8), data]), strides=(1,))
     is_text = np.ones(len(data), bool)
     is_text[(bounds[:-1, None] + np.arange(order)).ravel()] = False
-    return _last_bytes(words, order + 1)[is_text], np.diff(bounds) - order
+    for start in range(0, len(data), _RUN_BYTES):
+        stop = start + _RUN_BYTES
+        sizes = bounds[1:].clip(start, stop) - (bounds[:-1] + order).clip(start, stop)
+        yield _last_bytes(words[start:stop], order + 1)[is_text[start:stop]], sizes
 
 
 def _last_bytes(grams: np.ndarray, count: int) -> np.ndarray:

@@ -9,8 +9,8 @@ from ticklake.llm.tokens import Tokenizer
 from ticklake.llm.training import fold_of
 
 # The sample corpus's recipe. Sources that are not listed belong to the web.
-DOMAIN_SOURCES = {"books": ("src1", "src2", "src3"), "reference": ("src4", "src5", "src6", "src7")}
-DOMAIN_WEIGHTS = {"web": 50, "books": 25, "reference": 25}
+DOMAIN_SOURCES = {"books": ("src1", "src2", "src3"), "wiki": ("src4", "src5", "src6", "src7")}
+DOMAIN_WEIGHTS = {"web": 50, "books": 25, "wiki": 25}
 LANGUAGE_WEIGHTS = {"en": 40, "de": 20, "es": 20, "fr": 20}
 
 
