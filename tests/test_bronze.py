@@ -15,7 +15,7 @@ from tests.streams import Arrivals, forget_last_batch
 from ticklake import Lake, folders, schemas
 from ticklake.jobs import compaction, upkeep
 from ticklake.plans import backfilling, charts, layers
-from ticklake.sources.bronze import DEFAULT_SHARDS, LiveArea
+from ticklake.sources.bronze_areas import DEFAULT_SHARDS, LiveArea
 from ticklake.sources.topic import folder_stream
 from ticklake.sources.versions import SecondWriterError
 from ticklake.streaming import ingest
@@ -153,6 +153,12 @@ def test_the_nightly_job_reports_the_files_that_it_skips(lake, caplog):
     damaged.write_bytes(repaired)
     assert rows(compaction.compact_to_silver(lake)) == [("A", 2, 2)] and rows(report.read()) == []
 
+    lake.bronze.live.append(ticks((2, 3.0), (3, 4.0)))
+    [damaged] = data_files(lake.bronze.live.path)
+    damage_last_rows(damaged)
+    assert rows(compaction.compact_incrementally(lake, at(0)), "ticks_added") == [(1,)]
+    assert rows(report.read()) == [(f"file:{damaged}", 2, 1)]
+
 
 def test_resume_points_read_only_as_far_back_as_the_watched_symbols_need(lake):
     lake.bronze.live.append(ticks(*((day * DAY, 1.0) for day in range(9)), (7 * DAY, 1.0, "THIN"), (0, 1.0, "OLD")))

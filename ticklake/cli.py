@@ -14,7 +14,7 @@ from ticklake.operators import chat, feed, live
 from ticklake.operators.symbols import Symbols, filter_symbols
 from ticklake.plans.catalog import named_queries
 from ticklake.session import build_session
-from ticklake.sources.bronze import DEFAULT_FILE_BYTES, DEFAULT_SHARDS
+from ticklake.sources.bronze_areas import DEFAULT_FILE_BYTES, DEFAULT_SHARDS
 from ticklake.sources.database import DatabaseChatLog, DatabaseGold
 from ticklake.sources.exchange import ExchangePages, PageSource, RecordedPages, http_fetch
 from ticklake.sources.hosted_model import hosted_model

@@ -65,11 +65,9 @@ def refresh_candles(lake: Lake, ticks: DataFrame, interval: str = DEFAULT_INTERV
     seconds = interval_seconds(interval)
     table, buckets = lake.candles(seconds), lake.buckets(seconds)
     arrived = materialize(candles.storable_buckets(ticks, seconds, is_later=True))
-    symbols = as_list_if_few(arrived)
-    stored, shown = (
-        rows if isinstance(symbols, DataFrame) else filter_symbols(rows, symbols)
-        for rows in (buckets.read(), table.read())
-    )
+    stored, shown = buckets.read(), table.read()
+    if isinstance(symbols := as_list_if_few(arrived), list):
+        stored, shown = filter_symbols(stored, symbols), filter_symbols(shown, symbols)
     starts = Lookup(candles.refresh_starts(stored, arrived))
     earliest = starts.table.agg(F.min("since")).first()[0]
 
@@ -77,8 +75,7 @@ def refresh_candles(lake: Lake, ticks: DataFrame, interval: str = DEFAULT_INTERV
         return starts.join(rows.where(F.col("time") >= earliest)).where("time >= since").select(rows.columns)
 
     arrived = buckets.add(recent(arrived))
-    changes = materialize(
-        candles.changed_candles(candles.candles_touched_by(recent(stored), arrived, seconds), recent(shown))
-    )
+    touched = candles.candles_touched_by(recent(stored), arrived, seconds)
+    changes = materialize(candles.changed_candles(touched, recent(shown)))
     table.upsert(changes.drop("change_type"))
     return changes

@@ -11,7 +11,7 @@ from ticklake.functions.clock import to_event_timestamp
 from ticklake.operators import feed, quality
 from ticklake.operators.symbols import Symbols, only_watched
 from ticklake.operators.ticks import sort_by_time, union_bronze, unstored_ticks
-from ticklake.sources.bronze import DEFAULT_FILE_BYTES
+from ticklake.sources.bronze_areas import DEFAULT_FILE_BYTES
 from ticklake.sources.history_files import read_history
 from ticklake.sources.lake import Lake
 from ticklake.streaming.runner import CATCH_UP, StreamJob, run_streams

@@ -1,147 +1,20 @@
-"""Bronze: the raw, append-only tick history.
+"""Bronze: the raw, append-only tick history."""
 
-Rows lie in a folder for their UTC day, and within it in a shard folder chosen by their symbol. Reading one day
-lists only its folders. Reading one symbol opens only its shard and skips the row groups without it. A write makes
-a bounded number of files however many symbols there are. Folders also name the number of shards that they were
-written with, so a growing lake can raise it without rewriting anything.
-"""
-
-import math
-import zlib
 from collections.abc import Collection, Mapping, Sequence
 from datetime import date
-from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from ticklake import folders, schemas
-from ticklake.functions.clock import DAY, day_number, utc_day
-from ticklake.operators.lookup import join_lookup
+from ticklake.functions.clock import day_number, utc_day
 from ticklake.operators.symbols import Symbols, as_list_if_few, filter_symbols
-from ticklake.operators.ticks import TICK_ORDER, high_water_marks, union_bronze
+from ticklake.operators.ticks import high_water_marks, union_bronze
+from ticklake.sources.bronze_areas import BronzeArea, LiveArea, in_shards
 from ticklake.sources.history_files import file_report, read_history
-from ticklake.sources.tables import Days, Table, by_day, on_days
-from ticklake.sources.versions import SecondWriterError, Version
-
-DEFAULT_SHARDS = 4
-DEFAULT_FILE_BYTES = 256 << 20
-
-_FOLDER_COLUMNS = {"day": "date", "shards": "int", "shard": "int"}
-_MERGED = "merged-"
-
-
-class BronzeArea(Table):
-    """The part of Bronze that one kind of job appends to."""
-
-    def __init__(self, spark: SparkSession, path: str, shards: int):
-        super().__init__(spark, path, f"{schemas.BRONZE}, source_file string", utc_day("ts"))
-        self._folder_columns = _FOLDER_COLUMNS
-        self._shards = shards
-
-    def append(self, rows: DataFrame, tag: str = "", base: Version | None = None) -> DataFrame:
-        """Add ticks and return them as stored. No rows make no file."""
-        return super().append(self._packed(rows), tag, base).select(rows.columns)
-
-    def copy_files(self, rows: DataFrame) -> DataFrame:
-        """Add the rows of each `source_file` that is not here yet and can be read in full, and report on those files.
-
-        A file that gives fewer rows than its footer promises adds none, so a later call can still take it whole.
-        """
-        base = self.version()
-        done = folders.materialize(
-            self._scan(list(base.parts)).select("source_file").distinct()
-        ) if base.parts else None
-        waiting = rows if done is None else join_lookup(rows, done, ["source_file"], "left_anti")
-        parts = self._stage(self._packed(waiting), base)
-        report = file_report(rows, self._scan(parts).select("source_file"))
-        report = folders.materialize(report if done is None else report.join(done, "source_file", "left_anti"))
-        if (whole := _without_partly_read(self._content(parts), report)) is not None:
-            parts = self._stage(self._packed(whole), base)
-        self._publish(parts, "", base)
-        return report
-
-    def scan(self, parts: Sequence[str], strict: bool) -> DataFrame:
-        """Some parts' rows with their folder columns, and with the file that holds them now as `source_file`."""
-        return self._scan(parts, ignoreCorruptFiles=not strict).withColumn("source_file", F.col("_metadata.file_path"))
-
-    def _packed(self, rows: DataFrame) -> DataFrame:
-        """A folder's rows go to one task however many they came from, or to several only if they are large."""
-        return self._sorted(self._placed(rows).hint("rebalance", "day", "shard"))
-
-    def _placed(self, rows: DataFrame) -> DataFrame:
-        placed = rows.withColumns({"day": self._day, "shards": F.lit(self._shards)})
-        return placed.withColumn("shard", _shard_of(F.col("symbol")))
-
-    @staticmethod
-    def _sorted(rows: DataFrame) -> DataFrame:
-        return rows.sortWithinPartitions(
-            *_FOLDER_COLUMNS, "symbol", *(name for name in TICK_ORDER if name in rows.columns)
-        )
-
-
-class LiveArea(BronzeArea):
-    """Where streams land. Their batches depend on nothing stored, so a merge may go on beside them."""
-
-    def merge_small_files(self, first_open_day: date, file_bytes: int = DEFAULT_FILE_BYTES) -> DataFrame:
-        """Replace the small files of each earlier day by few of about `file_bytes`, and report on every file.
-
-        A day is left alone unless it got rows since it was merged, and so is an earlier merge that fills a file.
-        A file that cannot be read in full stays in the table as it is. The report has `source_file, day,
-        footer_rows, read_rows, is_whole`, and says whether the file `was_there` before and `is_there` after.
-        """
-        base = self.version()
-        closed = (
-            own for day, own in by_day(base.parts).items() if day is not None and day < day_number(first_open_day)
-        )
-        touched = [part for own in closed if not all(map(_is_merged, own)) for part in own]
-        sizes = {part: folders.size_in_bytes(self.spark, f"{self.path}/{part}") for part in touched}
-        small = [part for part in touched if not (_is_merged(part) and sizes[part] >= file_bytes)]
-        if not small:
-            return schemas.no_rows(self.spark, schemas.MERGED_FILE)
-        rows = self.scan(small, strict=False)
-        rows_per_file = math.ceil(file_bytes * max(rows.count(), 1) / max(sum(map(sizes.get, small)), 1))
-
-        def stage(ticks: DataFrame) -> list[str]:
-            # Ranges keep a symbol's rows together, and still spread a hot one over many tasks.
-            tasks = max(len(by_day(small)), math.ceil(sum(map(sizes.get, small)) / file_bytes))
-            within = ["symbol", *TICK_ORDER] if tasks > len(by_day(small)) else []
-            ranged = self._placed(ticks.drop("commit")).repartitionByRange(tasks, "day", "shard", *within)
-            return self._stage(self._sorted(ranged), base, _MERGED, maxRecordsPerFile=2 * rows_per_file)
-
-        parts = stage(rows)
-        report = folders.materialize(file_report(rows, self._scan(parts).select("source_file")))
-        if (whole := _without_partly_read(self._content(parts), report)) is not None:
-            parts = stage(whole)
-        damaged = [unquote(file.source_file) for file in report.where("NOT is_whole").collect()]
-        self._publish([*parts, *(path[path.rindex("/commit=") + 1 :] for path in damaged)], "", base, replacing=small)
-        return union_bronze(
-            report.withColumns({"was_there": F.lit(True), "is_there": ~F.col("is_whole")}),
-            *self._unchanged_files(parts, was_there=False),
-            *self._unchanged_files(sorted(set(touched) - set(small)), was_there=True),
-        ).withColumn("day", F.regexp_extract("source_file", r".*/day=([-+\d]+)/", 1).cast("date"))
-
-    def _unchanged_files(self, parts: Sequence[str], was_there: bool) -> list[DataFrame]:
-        if not parts:
-            return []
-        files = self.scan(parts, strict=False).select("source_file")
-        return [file_report(files, files).withColumns({"was_there": F.lit(was_there), "is_there": F.lit(True)})]
-
-    def _is_settled(self, commit: str, current: Version) -> bool:
-        return folders.age_in_seconds(self.spark, f"{self.path}/{commit}") > DAY
-
-    def _publish(self, parts: Sequence[str], tag: str, base: Version, replacing: Collection[str] = ()) -> None:
-        """Build on what others have added meanwhile, unless they replaced the same parts or wrote under this name."""
-        writer = tag.rpartition(":")[0]
-        while True:
-            try:
-                return super()._publish(parts, tag, base, replacing)
-            except SecondWriterError:
-                earlier, base = base, self.version()
-                is_rival = base.tags.get(writer) != earlier.tags.get(writer) or not base.parts.keys() >= set(replacing)
-                if is_rival or base.number == earlier.number:
-                    raise
+from ticklake.sources.tables import Days, by_day, on_days
+from ticklake.sources.versions import Version
 
 
 class Bronze:
@@ -175,13 +48,9 @@ class Bronze:
         """What each of the lake's own areas consists of now, by origin."""
         return {origin: area.version() for origin, area in self._areas.items()}
 
-    def added_since(self, numbers: Mapping[str, int], versions: Mapping[str, Version]) -> DataFrame:
-        """The ticks in `versions` that were added, or merged anew, after each origin's given version number."""
-        newer = {
-            origin: version._replace(parts=[part for part, added in version.parts.items() if added > numbers[origin]])
-            for origin, version in versions.items()
-        }
-        return self._ticks(self._scans(newer, strict=True))
+    def read_parts(self, versions: Mapping[str, Version], strict: bool) -> DataFrame:
+        """The ticks in the parts that some `versions` name."""
+        return self._ticks(self._scans(versions, strict=strict))
 
     def high_water_marks(self, watched: DataFrame) -> DataFrame:
         """The latest time, as `last_ts`, of each of the distinct `watched` symbols that has one.
@@ -198,18 +67,19 @@ class Bronze:
         adopted = read_history(self.spark, self._adopted).select("symbol", "ts")
         return high_water_marks(union_bronze(adopted, *found))
 
-    def unreadable_files(self) -> DataFrame:
-        """The files that give fewer rows than their footer promises, or none. This reads all of Bronze."""
-        scans = [read_history(self.spark, self._adopted), *self._scans(self.versions())]
-        rows = union_bronze(*scans).select(scans[0].columns)
+    def unreadable_files(self, versions: Mapping[str, Version] | None = None) -> DataFrame:
+        """The files, of all Bronze or of some `versions`, that give fewer rows than their footer promises, or none."""
+        adopted = read_history(self.spark, () if versions else self._adopted)
+        rows = union_bronze(adopted, *self._scans(versions or self.versions())).select(adopted.columns)
         return file_report(rows, rows).where("NOT is_whole").drop("is_whole")
 
     def stream_writer(self, ticks: DataFrame, run: str) -> DataStreamWriter:
         """An exactly-once sink for a tick stream. A batch of ordinary size makes one file per day and shard."""
 
         def land(batch: DataFrame, batch_id: int) -> None:
-            if not self.live.has(f"{run}:{batch_id}"):
-                self.live.append(batch, f"{run}:{batch_id}")
+            base, tag = self.live.version(), f"{run}:{batch_id}"
+            if not base.has(tag):
+                self.live.append(batch, tag, base)
 
         return ticks.writeStream.foreachBatch(land)
 
@@ -228,27 +98,5 @@ class Bronze:
 
     def _ticks(self, scans: list[DataFrame], symbols: Symbols | None = None) -> DataFrame:
         blank = schemas.no_rows(self.spark, f"{schemas.BRONZE}, origin string")
-        ticks = union_bronze(blank, *(_in_shards(rows, symbols).select(blank.columns) for rows in scans))
+        ticks = union_bronze(blank, *(in_shards(rows, symbols).select(blank.columns) for rows in scans))
         return ticks if symbols is None else filter_symbols(ticks, symbols)
-
-
-def _is_merged(part: str) -> bool:
-    """Whether a merge made a part, or left it in place as a damaged file."""
-    return _MERGED in part or "/shard=" in part
-
-
-def _without_partly_read(rows: DataFrame, report: DataFrame) -> DataFrame | None:
-    """The rows without those of files that were read only in part; None if there are no such rows."""
-    partly_read = report.where("NOT is_whole AND read_rows > 0").select("source_file")
-    return None if partly_read.isEmpty() else join_lookup(rows, partly_read, ["source_file"], "left_anti")
-
-
-def _shard_of(symbol: Column) -> Column:
-    return (F.crc32(symbol.cast("binary")) % F.col("shards")).cast("int")
-
-
-def _in_shards(rows: DataFrame, symbols: Symbols | None) -> DataFrame:
-    if "shard" in rows.columns and isinstance(symbols, Sequence):
-        checksums = F.from_json(F.lit(str([zlib.crc32(symbol.encode()) for symbol in symbols])), "array<bigint>")
-        return rows.where(F.exists(checksums, lambda checksum: checksum % F.col("shards") == F.col("shard")))
-    return rows

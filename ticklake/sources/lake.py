@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from ticklake import folders, schemas
 from ticklake.operators.candles import merge_buckets
 from ticklake.session import configure
-from ticklake.sources.bronze import DEFAULT_SHARDS, Bronze
+from ticklake.sources.bronze import Bronze
+from ticklake.sources.bronze_areas import DEFAULT_SHARDS
 from ticklake.sources.silver import Silver
 from ticklake.sources.tables import KeyedTable, MergedTable, Table, tables_beneath
 

@@ -60,8 +60,7 @@ class Table:
 
     def has(self, tag: str) -> bool:
         """Whether its writer's last completed write had this tag."""
-        writer, _, step = tag.rpartition(":")
-        return self.version().tags.get(writer) == step
+        return self.version().has(tag)
 
     def exists(self) -> bool:
         """Whether any write has completed."""
@@ -110,9 +109,9 @@ class Table:
 
     def _packed(self, rows: DataFrame) -> DataFrame:
         """Rows from many small files, arranged to be written as few."""
-        return rows.hint("rebalance") if self._day is None else rows.withColumn("day", self._day).hint(
-            "rebalance", "day"
-        )
+        if self._day is None:
+            return rows.hint("rebalance")
+        return rows.withColumn("day", self._day).hint("rebalance", "day")
 
     def _scan(self, parts: Sequence[str], **options) -> DataFrame:
         in_paths = (f"{name} {kind}" for name, kind in {**self._folder_columns, "commit": "string"}.items())
@@ -151,9 +150,12 @@ class MergedTable(Table):
     """A table of partial results that `merge` combines on reading, so a write costs only what it adds."""
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, merge: Callable[
-            [DataFrame], DataFrame
-        ], day: Column | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        merge: Callable[[DataFrame], DataFrame],
+        day: Column | None = None,
     ):
         super().__init__(spark, path, schema, day)
         self._merge = merge

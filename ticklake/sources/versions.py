@@ -24,6 +24,15 @@ class Version(NamedTuple):
     parts: dict[str, int]
     tags: dict[str, str]
 
+    def has(self, tag: str) -> bool:
+        """Whether a tag, 'writer:step' or just 'step', is that of its writer's last write."""
+        writer, _, step = tag.rpartition(":")
+        return self.tags.get(writer) == step
+
+    def since(self, number: int) -> "Version":
+        """Only the parts that were added after an earlier version."""
+        return self._replace(parts={part: added_in for part, added_in in self.parts.items() if added_in > number})
+
 
 class Versions:
     """A folder with one record for each version of a table. Creating the next record is what commits a write."""
@@ -37,9 +46,9 @@ class Versions:
         number = self._pointer()
         while folders.exists(self._spark, self._record(number + 1)):
             number += 1
-        return Version(
-            **json.loads(folders.read_text(self._spark, self._record(number)))
-        ) if number else Version(0, {}, {})
+        if not number:
+            return Version(0, {}, {})
+        return Version(**json.loads(folders.read_text(self._spark, self._record(number))))
 
     def add(self, version: Version) -> bool:
         """Create a version's record, whole or not at all. False if another writer has taken its number."""
