@@ -67,7 +67,7 @@ def test_budgets_of_a_random_tree_equal_a_plain_loops_and_add_up_exactly():
 
 
 def test_each_leaf_takes_the_closest_prefix_of_its_seeded_epochs(monkeypatch, as_if_large):
-    monkeypatch.setattr(mixing, "RANGE_BITS", 3)
+    monkeypatch.setattr(mixing, "RANGE_BITS", (2, 4))
     draw = random.Random(7)
     corpus = frame(
         SIZED, [(n, draw.choice(["en"] * 5 + [None]), draw.choice("aaab"), draw.randrange(99)) for n in range(600)]

@@ -16,8 +16,8 @@ from ticklake.folders import materialize
 from ticklake.llm.columns import unboxed
 from ticklake.operators.lookup import join_lookup
 
-# An epoch's order is cut into 2 ** RANGE_BITS ranges, and only the one in which the prefix ends is ever sorted.
-RANGE_BITS = 14
+# The end of a prefix is narrowed down by so many leading bits of the ranks at a time. Only the rest is sorted.
+RANGE_BITS = (8, 16)
 
 
 @dataclass(frozen=True)
@@ -138,13 +138,13 @@ def _share_among_siblings(nodes: DataFrame) -> DataFrame:
 
 def _last_ranks(sized: DataFrame, budgets: DataFrame, recipe: Recipe) -> DataFrame:
     """The `last_rank` that each leaf takes of its unfinished epoch. A document is taken if half of it fits."""
-    ranked = (
-        join_lookup(sized, budgets.select("leaf", "whole_epochs", "rest"), ["leaf"])
-        .withColumn("rank", recipe.rank(F.col("whole_epochs")))
-        .withColumn("range", F.shiftright("rank", 64 - RANGE_BITS))
-    )
-    last_range = _where_rest_ends(ranked, "range").select("leaf", "range", "rest")
-    last = _where_rest_ends(join_lookup(ranked.drop("rest"), last_range, ["leaf", "range"]), "rank")
+    ranked = join_lookup(sized, budgets.select("leaf", "whole_epochs", "rest"), ["leaf"])
+    ranked = ranked.withColumn("rank", recipe.rank(F.col("whole_epochs")))
+    for bits in RANGE_BITS:
+        ranked = ranked.withColumn("range", F.shiftright("rank", 64 - bits))
+        last_range = _where_rest_ends(ranked, "range").select("leaf", "range", "rest")
+        ranked = materialize(join_lookup(ranked.drop("rest"), last_range, ["leaf", "range"]))
+    last = _where_rest_ends(ranked, "rank")
     is_left_out = 2 * F.col("rest") < F.col("n_tokens")
     return last.select("leaf", F.try_subtract("rank", is_left_out.cast("long")).alias("last_rank"))
 
