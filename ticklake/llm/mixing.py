@@ -105,11 +105,15 @@ def leaf_budgets(supplies: DataFrame, recipe: Recipe, budget: int) -> DataFrame:
     for node, level in levels:
         wanted = wanted.where(level.weight_of(node) > 0)
     capacity = F.sum(F.floor(F.col("supply") * recipe.max_epochs)).alias("capacity")
-    granted = supplies.sparkSession.range(1).select(F.array().cast("array<string>"), F.lit(budget))
+    granted = None
     for depth, (node, level) in enumerate(levels):
         nodes = wanted.groupBy(node.alias("node")).agg(capacity)
         nodes = nodes.withColumns({"parent": F.slice("node", 1, depth), "weight": level.weight_of(F.col("node"))})
-        granted = _share_among_siblings(nodes.join(granted.toDF("parent", "offer"), "parent"))
+        if granted is None:
+            offered = nodes.withColumn("offer", F.lit(budget))
+        else:
+            offered = nodes.join(granted.toDF("parent", "offer"), "parent")
+        granted = _share_among_siblings(offered)
     return wanted.join(granted.toDF("leaf", "budget"), "leaf")
 
 
