@@ -31,7 +31,10 @@ _FURNITURE_WORDS = frozenset(
     "cookie cookies footer header masthead menu nav navbar navigation newsletter notice popup promo related share "
     "sidebar social sponsor sponsored subscribe".split()
 )
-_LAYOUT_NAME = re.compile(r"(?:^|[-_])(?:category|has|layout|no|tag|with)[-_]|content[-_]sidebar|[-_](?:closed|open)$")
+_LAYOUT_NAME = re.compile(
+    r"(?:^|[-_])(?:category|has|layout|no|tag|with)[-_]|[-_](?:closed|enabled|open)$"
+    r"|content[-_]sidebar|(?:article|entry|post|story)[-_]+header"
+)
 _ARTICLE_NAME = re.compile(r"article|(?:article|entry|post|story)[-_]*(?:body|content|text)")
 _NOT_DISPLAYED = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
