@@ -65,6 +65,7 @@ def plain_log_likelihood(text: str, label: int, examples: list) -> float:
     counts = Counter(pair for known, mark in examples if mark == label for pair in bigrams(known))
     continued = Counter(word for _, word in counts)
     shared = Counter(symbol(word) for _, word in {pair for known, _ in examples for pair in bigrams(known)})
+    shared["other"] += 1
 
     def chance(previous: str | None, word: str) -> float:
         own = sum(count - 0.75 for other, count in continued.items() if symbol(other) == word)

@@ -115,8 +115,10 @@ def fit_toxicity(
         counts = Counts(pairs[name].to_numpy(), pairs[f"{name}_kinds"].to_numpy())
         return KneserNey(pairs["pair"].to_numpy(), counts, continued(name).smoothed(shared))
 
-    pooled = continued("shared")
-    shared = pooled.totals / pooled.totals.sum()
+    pooled = continued("shared").totals
+    # One more count keeps unseen words possible even if every seen one has its own symbol.
+    pooled[_OTHER] += 1
+    shared = pooled / pooled.sum()
     return ToxicityModel(words["word"].to_numpy(), *map(model, _CLASSES))
 
 
