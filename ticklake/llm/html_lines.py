@@ -18,7 +18,8 @@ _UNSEEN = frozenset(
     "audio button canvas iframe noscript object script select style svg template textarea title video".split()
 )
 _FURNITURE = frozenset("aside dialog footer form header menu nav".split())
-_TEXT = frozenset("blockquote dd dt h1 h2 h3 h4 h5 h6 li p pre td th".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_TEXT = _HEADINGS | frozenset("blockquote dd dt li p pre td th".split())
 _BOXES = frozenset(
     "address article body br caption center details div dl fieldset figcaption figure hr main ol section summary "
     "table tr ul".split()
@@ -154,20 +155,26 @@ def _story_lines(page: _Reader) -> list[int]:
 
 def _marks_inside(tag: str, attrs: dict, marks: int) -> int:
     """The marks of an element's content, given those of its parent's."""
-    named = " ".join(attrs.get(name) or "" for name in ("class", "id", "role", "itemprop")) if attrs else ""
-    names = [name for name in re.sub(r"\B(?=[A-Z][a-z])", "-", named).lower().split() if not _LAYOUT_NAME.search(name)]
-    words = {word for name in names for word in re.split(r"[^a-z]+", name)} & _FURNITURE_WORDS | {tag} & _FURNITURE
     if tag in ("html", "body"):
         return marks
     if tag in _UNSEEN or "hidden" in attrs or _NOT_DISPLAYED.search(attrs.get("style") or ""):
         return marks | _HIDDEN
     if tag == "main" or attrs.get("role") == "main":
         return marks & ~FURNITURE | MAIN
-    # An article's own header holds its heading.
-    if words - {"header"} or words and not marks & ARTICLE:
+    names = _telling_names(tag, attrs)
+    signs = ({word for name in names for word in re.split(r"[^a-z]+", name)} & _FURNITURE_WORDS) | ({tag} & _FURNITURE)
+    is_own_header = signs == {"header"} and marks & (ARTICLE | MAIN)
+    if signs and not is_own_header:
         return marks | FURNITURE
     if tag == "article" or any(map(_ARTICLE_NAME.fullmatch, names)):
         marks |= ARTICLE
     if tag in _TEXT and marks & ARTICLE:
         marks |= ARTICLE_TEXT
     return marks | TOP_HEADING * (tag == "h1") | LINKS * (tag == "a" and "href" in attrs)
+
+
+def _telling_names(tag: str, attrs: dict) -> list[str]:
+    """An element's classes, roles and id in lower case. The id of a heading only repeats its words."""
+    keys = ("class", "role", "itemprop") if tag in _HEADINGS else ("class", "role", "itemprop", "id")
+    given = (re.sub(r"\B(?=[A-Z][a-z])", "-", attrs[key]).lower() for key in keys if attrs.get(key))
+    return [name for names in given for name in names.split() if not _LAYOUT_NAME.search(name)]
