@@ -96,6 +96,24 @@ def test_slices_are_even_although_one_moment_holds_half_the_rows(skewed, monkeyp
     assert largest_partition(ordered.Slices(stored(skewed), ["moment", "seq"]).rows()) < 500
 
 
+def test_slices_are_even_by_weight_and_carry_a_running_sum(spark):
+    weights = [1_000 if 500 <= seq < 700 else 1 for seq in range(4_000)]
+    given = stored([(seq, "A", 0, weight) for seq, weight in enumerate(weights)])
+    slices = ordered.Slices(given, ["seq"], size=20_000, weight="value")
+    assert max(total for _, total in rows(slices.rows().groupBy("slice").sum("value"))) < 30_000
+    assert rows(slices.scan(total=ordered.running_sum(F.col("value"))), "total") == list(zip(accumulate(weights)))
+
+
+@pytest.mark.parametrize("size", [37, 1_000_000])
+def test_rows_know_both_neighbours_in_their_group_across_the_cuts(skewed, size):
+    expected = []
+    for _, group in groupby(in_order(skewed), key=lambda row: row[1]):
+        own = [row[0] for row in group]
+        expected += zip(own, [None, *own], [*own[1:], None])
+    linked = ordered.Slices(stored(skewed), ["moment", "seq"], size=size).with_neighbours(F.col("seq"))
+    assert rows(linked, "seq", "before", "after") == sorted(expected)
+
+
 def test_the_plan_stays_small_with_thousands_of_slices(skewed, monkeypatch, capsys):
     monkeypatch.setattr(ordered, "ROWS_PER_SLICE", 1)
     ordered.first_in_order(stored(skewed), ["symbol", "moment"], ["seq"]).explain()

@@ -85,7 +85,8 @@ class Slices:
     The first column of `by` names the groups and is never null in a `scan`. Nulls come first. Each cut is the
     `position`, a struct of the sort columns, of the last row of a slice. Finding the cuts reads the sort columns
     once, and counts the rows unless their `total` is given, so they must be the same at every reading and should
-    be stored or cheap to compute. Wide rows want a smaller `size`, the number of rows in a slice.
+    be stored or cheap to compute. Wide rows want a smaller `size`, the number of rows in a slice. Rows of very
+    different widths name a `weight` column, in whose unit `size` and `total` then count.
     """
 
     def __init__(
@@ -95,11 +96,13 @@ class Slices:
         by: Sequence[str] = ("symbol",),
         size: int | None = None,
         total: int | None = None,
+        weight: str | None = None,
     ):
-        sort_columns = rows.select(*by, *order)
         self._columns, self._by, self._order = rows.columns, by, order
-        self._kind = sort_columns.schema.simpleString()
-        self._cuts = _cut_points(sort_columns, size or ROWS_PER_SLICE, sort_columns.count() if total is None else total)
+        self._kind = rows.select(*by, *order).schema.simpleString()
+        if total is None:
+            total = rows.count() if weight is None else rows.agg(F.sum(weight)).first()[0] or 0
+        self._cuts = _cut_points(rows, [*by, *order], size or ROWS_PER_SLICE, total, weight)
         self._ends = self._listed([cut.json for cut in self._cuts])
         placed = rows.withColumn("position", F.struct(*by, *order).cast(self._kind))
         self._numbered = _with_slice(placed, self._ends, len(self._cuts))
@@ -199,16 +202,19 @@ def _up_to(window: WindowSpec, offset: int) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, offset)
 
 
-def _cut_points(sort_columns: DataFrame, size: int, total: int) -> list[Row]:
+def _cut_points(rows: DataFrame, names: list[str], size: int, total: int, weight: str | None) -> list[Row]:
     """The distinct positions of rows that split all rows about evenly, from a bounded number of random draws."""
-    cores = sort_columns.sparkSession.sparkContext.defaultParallelism
+    cores = rows.sparkSession.sparkContext.defaultParallelism
     slices = min(MAX_SLICES, max(cores, math.ceil(total / size)))
     draws = min(_MAX_DRAWS, slices * _DRAWS_PER_SLICE)
-    group = F.col(sort_columns.columns[0]).cast("string")
+    chance = draws / max(draws, total)
+    if weight is None:
+        sample = rows.select(names).sample(chance, seed=0)
+    else:
+        sample = rows.select(*names, weight).where(F.rand(0) < chance * F.col(weight)).drop(weight)
     drawn = (
-        sort_columns.sample(draws / max(draws, total), seed=0)
-        .orderBy(sort_columns.columns)
-        .select(group.alias("group"), F.to_json(F.struct("*"), _EXACT_JSON).alias("json"))
+        sample.orderBy(names)
+        .select(F.col(names[0]).cast("string").alias("group"), F.to_json(F.struct("*"), _EXACT_JSON).alias("json"))
         .take(2 * draws)
     )
     return list(dict.fromkeys(drawn[len(drawn) * cut // slices] for cut in range(1, slices))) if drawn else []
