@@ -53,15 +53,16 @@ class Bronze:
         return self._ticks(self._scans(versions, strict=strict))
 
     def high_water_marks(self, watched: DataFrame) -> DataFrame:
-        """The latest time, as `last_ts`, of each of the distinct `watched` symbols that has one.
+        """The latest time, as `last_ts`, of at least each of the `watched` symbols that has one.
 
-        Days are read from the newest back, twice as many each time, and only for the symbols not met yet.
+        Days are read from the newest back, twice as many each time, until all have been met. Once few are
+        missing, only their shards and row groups are opened.
         """
         versions = self.versions()
         days = sorted({day for version in versions.values() for day in by_day(version.parts)} - {None}, reverse=True)
         found, missing, reach = [], watched, 1
         while days and (symbols := as_list_if_few(missing)) != []:
-            ticks = self._ticks(self._scans(versions, days[:reach]), symbols)
+            ticks = self._ticks(self._scans(versions, days[:reach]), symbols if isinstance(symbols, list) else None)
             found.append(folders.materialize(high_water_marks(ticks).toDF("symbol", "ts")))
             missing, days, reach = missing.join(found[-1], "symbol", "left_anti"), days[reach:], 2 * reach
         adopted = read_history(self.spark, self._adopted).select("symbol", "ts")
