@@ -15,7 +15,7 @@ from ticklake.llm.curve import HilbertCurve
 from ticklake.operators import ordered
 
 ID_BYTES = 4
-DOCUMENTS_PER_SLICE = 5_000
+TOKENS_PER_SLICE = 8_000_000
 
 
 def pack_along_curve(
@@ -48,9 +48,9 @@ def pack_along_curve(
 
     encoded = texts.per_text("text", encode, "curve_key long, doc_tokens long, ids binary", tokens.RUN_BYTES)
     placed = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), F.inline(F.array(encoded)))
-    stored = materialize(placed, compression="zstd")
+    stored = materialize(placed, compression="zstd").withColumn("corpus", F.lit(0))
     order = ["curve_key", "doc_id", "text_hash"]
-    slices = ordered.Slices(stored.withColumn("corpus", F.lit(0)), order, ["corpus"], DOCUMENTS_PER_SLICE)
+    slices = ordered.Slices(stored, order, ["corpus"], TOKENS_PER_SLICE, weight="doc_tokens")
     laid = slices.scan(end=ordered.running_sum(F.col("doc_tokens"))).withColumn("begin", F.expr("end - doc_tokens"))
     touched = F.expr(f"sequence(begin div {capacity:d}, (end - 1) div {capacity:d})")
     floor = F.col("sequence_id") * capacity
