@@ -152,7 +152,7 @@ def test_planted_unusual_hours_are_found_with_their_cause_and_no_others(spark):
                 history.append((hour * HOUR + 300 * trade, price * spike, symbol, volume))
 
     scored = models.unusual_hours(dedup_ticks(ticks(*history)))
-    assert scored.count() == 300
+    assert scored.count() == 301 and rows(scored.where("score IS NULL"), "symbol") == [("SINGLE",)]
     assert rows(scored.where("is_unusual"), "symbol", "time", "cause") == [
         ("S0", START_SECONDS + hour * HOUR, cause) for hour, cause in [(40, "return"), (80, "range"), (120, "volume")]
     ]

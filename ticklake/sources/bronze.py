@@ -12,7 +12,7 @@ from ticklake.functions.clock import day_number, utc_day
 from ticklake.operators.symbols import Symbols, as_list_if_few, filter_symbols
 from ticklake.operators.ticks import high_water_marks, union_bronze
 from ticklake.sources.bronze_areas import BronzeArea, LiveArea, in_shards
-from ticklake.sources.history_files import file_report, read_history
+from ticklake.sources.history_files import file_report, read_history, with_source_file
 from ticklake.sources.tables import Days, by_day, on_days
 from ticklake.sources.versions import Version
 
@@ -71,7 +71,8 @@ class Bronze:
     def unreadable_files(self, versions: Mapping[str, Version] | None = None) -> DataFrame:
         """The files, of all Bronze or of some `versions`, that give fewer rows than their footer promises, or none."""
         adopted = read_history(self.spark, () if versions else self._adopted)
-        rows = union_bronze(adopted, *self._scans(versions or self.versions())).select(adopted.columns)
+        own = map(with_source_file, self._scans(versions or self.versions()))
+        rows = union_bronze(adopted, *own).select(adopted.columns)
         return file_report(rows, rows).where("NOT is_whole").drop("is_whole")
 
     def stream_writer(self, ticks: DataFrame, run: str) -> DataStreamWriter:

@@ -20,7 +20,7 @@ from ticklake.functions.clock import DAY, day_number, utc_day
 from ticklake.operators.lookup import Lookup, join_lookup
 from ticklake.operators.symbols import Symbols
 from ticklake.operators.ticks import TICK_ORDER, union_bronze
-from ticklake.sources.history_files import file_report
+from ticklake.sources.history_files import file_report, with_source_file
 from ticklake.sources.tables import Table, by_day
 from ticklake.sources.versions import SecondWriterError, Version
 
@@ -56,8 +56,8 @@ class BronzeArea(Table):
         return done.join(report, "left_anti")
 
     def scan(self, parts: Sequence[str], strict: bool) -> DataFrame:
-        """Some parts' rows with their folder columns, and with the file that holds them now as `source_file`."""
-        return self._scan(parts, ignoreCorruptFiles=not strict).withColumn("source_file", F.col("_metadata.file_path"))
+        """Some parts' rows with their folder columns."""
+        return self._scan(parts, ignoreCorruptFiles=not strict)
 
     def _stage_whole_files(
         self, offered: DataFrame, taken: DataFrame, stage: Callable[[DataFrame], list[str]]
@@ -113,7 +113,7 @@ class LiveArea(BronzeArea):
 
     def _stage_merged(self, sizes: dict[str, int], file_bytes: int, base: Version) -> tuple[list[str], DataFrame]:
         """Small days are split by folder only. Larger ones by ranges, which spread a hot symbol over many tasks."""
-        rows, n_days = self.scan(list(sizes), strict=False), len(by_day(sizes))
+        rows, n_days = with_source_file(self.scan(list(sizes), strict=False)), len(by_day(sizes))
         n_files = max(1, math.ceil(sum(sizes.values()) / file_bytes))
         order = ["day", "shard", "symbol", *TICK_ORDER] if n_files > n_days else ["day", "shard"]
         most_rows = 2 * math.ceil(rows.count() / n_files)
@@ -127,7 +127,7 @@ class LiveArea(BronzeArea):
     def _present_files(self, parts: Sequence[str], was_there: bool) -> DataFrame:
         if not parts:
             return schemas.no_rows(self.spark, schemas.MERGED_FILE)
-        files = self.scan(parts, strict=False).select("source_file")
+        files = with_source_file(self.scan(parts, strict=False)).select("source_file")
         return file_report(files, files).withColumns({"was_there": F.lit(was_there), "is_there": F.lit(True)})
 
     def _is_settled(self, commit: str, current: Version) -> bool:

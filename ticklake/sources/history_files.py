@@ -66,6 +66,11 @@ def file_report(offered: DataFrame, read: DataFrame) -> DataFrame:
     )
 
 
+def with_source_file(scan: DataFrame) -> DataFrame:
+    """Name the file that each row of a scan comes from as its `source_file`."""
+    return scan.withColumn("source_file", F.col("_metadata.file_path"))
+
+
 def source_files(rows: DataFrame) -> set[str]:
     """The files that Spark has listed for a scan, spelt as in `source_file`: one slash after a bare scheme."""
     return {uri.replace(":///", ":/", 1) for uri in rows.inputFiles()}
@@ -91,15 +96,12 @@ def _scan(
     spark: SparkSession, paths: Iterable[str], strict: bool, names: Sequence[str], kind: str, **options
 ) -> DataFrame:
     values = "seq bigint, symbol string, price double, volume double, event_time bigint"
+    blank = schemas.no_rows(spark, f"{values}, ts {kind}, source_file string")
     if not (paths := list(paths)):
-        return schemas.no_rows(spark, f"{values}, ts {kind}, source_file string")
+        return blank
     reader = spark.read.schema(", ".join([values, *(f"{name} {kind}" for name in names)]))
-    return (
-        reader.options(ignoreCorruptFiles=not strict, **options)
-        .parquet(*paths)
-        .withColumns({"ts": F.coalesce(*names), "source_file": F.col("_metadata.file_path")})
-        .drop("timestamp")
-    )
+    rows = with_source_file(reader.options(ignoreCorruptFiles=not strict, **options).parquet(*paths))
+    return rows.withColumn("ts", F.coalesce(*names)).select(blank.columns)
 
 
 def _decoded_counts(rows: DataFrame) -> DataFrame:
