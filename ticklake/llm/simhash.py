@@ -60,8 +60,9 @@ def drop_near_duplicates(
     printed = documents.select(key.alias("key"), simhash("text", shingle_words).alias("fingerprint"))
     survivors = _with_first(printed, max_distance, code).where("key = first").select("key").distinct()
     rest = F.xxhash64(F.to_json(F.col("row").dropFields("text")))
+    # With the stored keys' exact type, the join needs no cast and reuses the window's shuffle of the texts.
     return (
-        documents.select(key.alias("key"), F.struct("*").alias("row"))
+        documents.select(key.cast(survivors.schema["key"].dataType).alias("key"), F.struct("*").alias("row"))
         .withColumn("copy", F.row_number().over(Window.partitionBy("key").orderBy(rest)))
         .where("copy = 1")
         .join(survivors, "key", "left_semi")
