@@ -101,6 +101,17 @@ def test_new_toxic_texts_are_caught_wherever_the_insults_stand(toxicity_model):
     assert rows(scored, "doc_id", "predicted") == list(enumerate([1] * 4 + [0] * 4))
 
 
+def test_rare_forms_count_together_unless_only_one_form_of_their_stem_is_toxic():
+    draw = random.Random(5)
+    forms = [f"grübl{first}{second}" for first in "aeiou" for second in "klmnrs"]
+    toxic = [f"{prose(draw, 30)} {form} {prose(draw, 30)} snarfle" for form in forms]
+    ordinary = [f"{prose(draw, 60)} snarfing" if n < 3 else prose(draw, 60) for n in range(60)]
+    model = toxicity.fit_toxicity(documents(toxic + ordinary), labels([1] * 30 + [0] * 60), min_evidence=25)
+    scored = toxicity.score_toxicity(documents(f"kato {word}" for word in ("grübläx", "snarfle", "snarfing")), model)
+    assert rows(scored, "doc_id", "predicted") == [(0, 1), (1, 1), (2, 0)]
+    assert len(model.vocabulary) == 2
+
+
 def test_odd_rows_are_not_toxic(toxicity_model):
     scored = toxicity.score_toxicity(with_extras(frame(DOCUMENTS, odd_rows()), "score", "Predicted"), toxicity_model)
     found = rows(scored, "score", "predicted", "given")

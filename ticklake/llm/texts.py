@@ -12,6 +12,10 @@ from pyspark.sql import functions as F
 from ticklake.llm.columns import valid_text
 
 RUN_BYTES = 1 << 18
+# A word's stem is its first few characters, which suits any language that inflects by endings.
+STEM_CHARS = 5
+# The bits of a word's hash that depend on its stem alone.
+STEM_BITS = -1 << 24
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE_BASE = pow(_BASE, -1, 2**64)
@@ -19,6 +23,8 @@ _INVERSE_BASE = pow(_BASE, -1, 2**64)
 # Punctuation and symbols beyond ASCII: Latin-1, general punctuation up to arrows, CJK punctuation and emoji.
 _WIDE_PUNCTUATION = r"[\x{80}-\x{BF}\x{2000}-\x{2BFF}\x{3000}-\x{303F}\x{1F000}-\x{1FAFF}]"
 _IS_WORD_BYTE = np.array([byte > 127 or chr(byte).isalnum() for byte in range(256)])
+# The length of a character in UTF-8, by its first byte.
+_CHAR_BYTES = 1 + np.searchsorted([0xC0, 0xE0, 0xF0], np.arange(256), "right")
 
 
 class Words(NamedTuple):
@@ -107,10 +113,14 @@ def stretches(inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def plain_words(texts: pa.Array) -> Words:
-    """The runs of letters and digits of every text, in lower case."""
+    """The runs of letters and digits of every text, in lower case. No hash equals its own `STEM_BITS`."""
     data, bounds = utf8(framed(pc.replace_substring_regex(pc.utf8_lower(texts), _WIDE_PUNCTUATION, " "), " "))
     starts, ends = stretches(_IS_WORD_BYTE.take(data))
-    return Words(SpanHasher(data).spans(starts, ends), owners_of(starts, bounds))
+    hasher, stem_ends = SpanHasher(data), starts
+    for _ in range(STEM_CHARS):
+        stem_ends = np.minimum(stem_ends + _CHAR_BYTES.take(data.take(stem_ends, mode="clip")), ends)
+    stems, wholes = (hasher.spans(starts, stops).view(np.int64) for stops in (stem_ends, ends))
+    return Words(stems & STEM_BITS | wholes & ~STEM_BITS | 1, owners_of(starts, bounds))
 
 
 def owners_of(places: np.ndarray, bounds: np.ndarray) -> np.ndarray:

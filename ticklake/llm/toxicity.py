@@ -4,9 +4,10 @@ A class's bigram counts back off to its continuation counts (how many different
 to the continuation counts that both classes share. So an expression that only one class has shown is rare in
 the other, not impossible.
 
-The models tell apart only the words that toxic text reliably favours. All others share one symbol, inside which
-both classes have the same distribution, so that their chance differences cancel and don't drown a few insults
-in a long text.
+The models tell apart only the words that toxic text reliably favours. Forms that are too rare to show that alone
+may show it together, and then share the symbol of their stem. All other words share one symbol, inside which both
+classes have the same distribution, so that their chance differences cancel and don't drown a few insults in a
+long text.
 """
 
 from collections.abc import Iterator
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from ticklake.folders import materialize
 from ticklake.llm.columns import with_fields
-from ticklake.llm.texts import locate, per_text, plain_words, struct_array
+from ticklake.llm.texts import STEM_BITS, locate, per_text, plain_words, struct_array
 from ticklake.llm.training import labelled_sample
 
 DISCOUNT = 0.75
@@ -58,7 +59,7 @@ class KneserNey:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The two models, and the sorted hashes of the words that have a symbol of their own."""
+    """The two models, and the sorted hashes of the words and stems that have a symbol of their own."""
 
     vocabulary: np.ndarray
     toxic: KneserNey
@@ -67,8 +68,7 @@ class ToxicityModel:
     def log_likelihoods(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each text's toxic and ordinary log-likelihood per word; 0 without words."""
         hashes, owners = plain_words(texts)
-        known = locate(self.vocabulary, hashes.view(np.int64))
-        symbols = np.where(known >= 0, known + _FIRST_WORD, _OTHER)
+        symbols = _symbols(hashes, self.vocabulary)
         previous = np.where(np.diff(owners, prepend=-1) > 0, _START, np.roll(symbols, 1))
         n_words = np.bincount(owners, minlength=len(texts)).clip(min=1)
         return tuple(
@@ -90,9 +90,10 @@ def fit_toxicity(
     """Learn from the documents that `labels` (`doc_id, label`) marks 1 (toxic) or 0; other labels are ignored.
 
     At most `max_documents` and `max_bytes` of each class are sampled. A word gets its own symbol if its
-    continuation count is `min_lift` times as high in toxic text, with a G statistic of `min_evidence`. Copies
-    and mere repetition add nothing to these counts. `max_words` and `max_pairs` bound the model, which is
-    collected and sent to the tasks. Without examples of both classes, it calls nothing toxic.
+    continuation count is `min_lift` times as high in toxic text, with a G statistic of `min_evidence`. So does a
+    stem, by the counts of its other words. Copies and mere repetition add nothing to these counts. `max_words` and
+    `max_pairs` bound the model, which is collected and sent to the tasks. Without examples of both classes, it
+    calls nothing toxic.
     """
     sample = labelled_sample(documents, labels.where(F.col("label").isin(0, 1)), max_documents, max_bytes)
     bigrams = materialize(_bigram_counts(sample))
@@ -104,11 +105,11 @@ def fit_toxicity(
         return ToxicityModel(np.zeros(0, np.int64), blank, blank)
     telling = _telling_words(continuations, sums["toxic"], sums["ordinary"], min_lift, min_evidence)
     words = telling.limit(max_words).toArrow().sort_by("word")
-    pairs = _symbol_pairs(bigrams, words["word"]).limit(max_pairs).toArrow().sort_by("pair")
+    vocabulary = words["word"].to_numpy()
+    pairs = _symbol_pairs(bigrams, vocabulary).limit(max_pairs).toArrow().sort_by("pair")
 
     def continued(name: str) -> Counts:
-        own = words[name].to_numpy()
-        parts = ((own, sums[name]), (own > 0, sums[f"{name}_kinds"]))
+        parts = ((words[column].to_numpy(), sums[column]) for column in (name, f"{name}_kinds"))
         return Counts(*(np.concatenate([[whole - listed.sum(), 0], listed]) for listed, whole in parts))
 
     def model(name: str) -> KneserNey:
@@ -119,7 +120,7 @@ def fit_toxicity(
     # One more count keeps unseen words possible even if every seen one has its own symbol.
     pooled[_OTHER] += 1
     shared = pooled / pooled.sum()
-    return ToxicityModel(words["word"].to_numpy(), *map(model, _CLASSES))
+    return ToxicityModel(vocabulary, *map(model, _CLASSES))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, margin: float = 0.01) -> DataFrame:
@@ -145,8 +146,7 @@ def _bigram_counts(sample: DataFrame) -> DataFrame:
     """How often each hashed `word` follows each `previous` one in either class. Null precedes a first word."""
 
     def bigrams(texts: pa.Array) -> pa.ListArray:
-        hashes, owners = plain_words(texts)
-        words = hashes.view(np.int64)
+        words, owners = plain_words(texts)
         previous = pa.array(np.roll(words, 1), mask=np.diff(owners, prepend=-1) > 0)
         bounds = np.searchsorted(owners, np.arange(len(texts) + 1)).astype(np.int32)
         return pa.ListArray.from_arrays(bounds, struct_array(previous=previous, word=words))
@@ -165,27 +165,40 @@ def _counts_of(*names: str) -> Iterator[Column]:
 
 
 def _telling_words(words: DataFrame, n_toxic: int, n_ordinary: int, min_lift: float, min_evidence: float) -> DataFrame:
-    """The words that toxic text favours, the surest first."""
+    """The words, and the stems of the other words, that toxic text favours, the surest first."""
     toxic, ordinary = F.col("toxic"), F.col("ordinary")
     pooled = (toxic + ordinary) / (n_toxic + n_ordinary)
     evidence = sum(
         F.when(count > 0, 2 * count * F.log(count / total / pooled)).otherwise(0)
         for count, total in ((toxic, n_toxic), (ordinary, n_ordinary))
     )
-    is_favoured = toxic / n_toxic >= min_lift * ordinary / n_ordinary
-    return words.where(is_favoured & (evidence >= min_evidence)).orderBy(evidence.desc(), "word")
+    is_telling = (toxic / n_toxic >= min_lift * ordinary / n_ordinary) & (evidence >= min_evidence)
+    word = F.col("word")
+    return (
+        words.groupBy(F.when(is_telling, word).otherwise(word.bitwiseAND(STEM_BITS)).alias("word"))
+        .agg(*_counts_of(*_CLASSES, "shared"))
+        .where(is_telling)
+        .orderBy(evidence.desc(), "word")
+    )
+
 
+def _symbols(words: np.ndarray, vocabulary: np.ndarray) -> np.ndarray:
+    """Each hashed word's own symbol, or else its stem's, or else the one that all others share."""
+    own = locate(vocabulary, words)
+    known = np.where(own >= 0, own, locate(vocabulary, words & STEM_BITS))
+    return np.where(known >= 0, known + _FIRST_WORD, _OTHER)
 
-def _symbol_pairs(bigrams: DataFrame, vocabulary: pa.ChunkedArray) -> DataFrame:
+
+def _symbol_pairs(bigrams: DataFrame, vocabulary: np.ndarray) -> DataFrame:
     """The bigram counts summed by `pair` of symbols, the most frequent first."""
-    n_symbols = _FIRST_WORD + len(vocabulary)
-    listed = pa.table({"hash": vocabulary, "symbol": np.arange(_FIRST_WORD, n_symbols)})
-    symbols = bigrams.sparkSession.createDataFrame(listed)
-    context = F.coalesce("context", F.when(F.col("previous").isNull(), _START).otherwise(_OTHER))
+
+    @F.arrow_udf("long")
+    def pair_of(previous: pa.Array, words: pa.Array) -> pa.Array:
+        contexts = np.where(previous.is_null(), _START, _symbols(previous.fill_null(0).to_numpy(), vocabulary))
+        return pa.array(contexts * (_FIRST_WORD + len(vocabulary)) + _symbols(words.to_numpy(), vocabulary))
+
     return (
-        bigrams.join(F.broadcast(symbols.toDF("previous", "context")), "previous", "left")
-        .join(F.broadcast(symbols.toDF("word", "symbol")), "word", "left")
-        .groupBy((context * n_symbols + F.coalesce("symbol", F.lit(_OTHER))).alias("pair"))
+        bigrams.groupBy(pair_of("previous", "word").alias("pair"))
         .agg(*_counts_of(*_CLASSES))
         .orderBy((F.col("toxic") + F.col("ordinary")).desc(), "pair")
     )
