@@ -2,6 +2,7 @@
 
 import math
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -141,6 +142,29 @@ def test_a_quality_score_does_not_depend_on_the_texts_beside_it(classifier):
     assert classifier.scores(pa.array(texts)) == pytest.approx(alone)
 
 
+def test_a_text_scores_the_same_in_parts_as_in_one_piece(classifier, toxicity_model, monkeypatch):
+    draw = random.Random(6)
+    text = pa.array([f"{insulting(draw, 400)} | … ² a\nb blorg | {junk(draw, 0)}\t{prose(draw, 99, 'zh')} x"])
+
+    def measures() -> np.ndarray:
+        return np.concatenate([classifier.scores(text), *toxicity_model.log_likelihoods(text)])
+
+    whole = measures()
+    for part_chars in (1, 100):
+        monkeypatch.setattr("ticklake.llm.texts.RUN_BYTES", part_chars)
+        assert measures() == pytest.approx(whole, rel=1e-9)
+
+
+def test_scoring_a_very_long_text_takes_little_more_memory_than_the_text(classifier, toxicity_model):
+    text = pa.array([prose(random.Random(7), 1_000) * 4_000])
+    for score in (classifier.scores, toxicity_model.log_likelihoods):
+        tracemalloc.start()
+        score(text)
+        _, peak = tracemalloc.get_traced_memory()
+        tracemalloc.stop()
+        assert peak < 3 * text.nbytes
+
+
 def test_odd_rows_get_a_quality_score(classifier):
     scored = subword_classifier.score_quality(with_extras(frame(DOCUMENTS, odd_rows()), "score"), classifier)
     found = rows(scored, "doc_id", "score", "predicted")

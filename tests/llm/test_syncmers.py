@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.builders import frame, rows
 from tests.llm.corpus import DOCUMENTS, documents, odd_rows, prose, with_extras
 from ticklake.llm.syncmers import Syncmers, read_anchors
-from ticklake.llm.texts import SpanHasher
+from ticklake.llm.texts import RUN_BYTES, SpanHasher
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -47,6 +47,15 @@ def test_anchors_are_exactly_the_closed_syncmers_and_never_far_apart():
         assert np.diff(places).max(initial=0) <= SCHEME.k - SCHEME.s
 
 
+def test_no_anchor_is_lost_or_doubled_where_the_parts_of_a_long_text_meet():
+    passage = TEXTS[2][:100]
+    leads = range(RUN_BYTES - 50, RUN_BYTES - 50 + SCHEME.k)
+    found = rows(documents("-" * lead + passage for lead in leads).select("doc_id", SCHEME.fingerprint("text")))
+    for lead, (_, fingerprint) in zip(leads, found, strict=True):
+        places = read_anchors(fingerprint)[0] - lead
+        assert places[places >= 0].tolist() == plain_anchors(passage)
+
+
 def test_likeness_is_the_share_of_matching_anchors():
     text, other = TEXTS[:2]
     pairs = [

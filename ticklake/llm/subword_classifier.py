@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticklake.llm.columns import with_fields
-from ticklake.llm.texts import SpanHasher, code_points, framed, per_text, stretches, struct_array
+from ticklake.llm.texts import SpanHasher, code_points, framed, per_text, stretches, struct_array, summed_in_parts
 from ticklake.llm.training import labelled_sample
 
 CHARACTER_WIDTHS = (3, 4)
@@ -27,12 +27,17 @@ class SubwordClassifier:
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """The probability of label 1 for each text."""
+        sums = summed_in_parts(self._sums, texts)
+        return _softmax(sums[:, :2] / sums[:, 2:])[:, 1]
+
+    def _sums(self, texts: pa.Array) -> np.ndarray:
+        """Each text's two summed logits and its number of features."""
         sums, counts = np.zeros((len(texts), 2)), np.zeros(len(texts))
         for buckets, bounds in _features(texts, len(self.logits)):
             sizes = np.diff(bounds)
             sums[sizes > 0] += np.add.reduceat(self.logits.take(buckets, axis=0), bounds[:-1][sizes > 0], dtype=float)
             counts += sizes
-        return _softmax(sums / counts[:, None])[:, 1]
+        return np.column_stack([sums, counts])
 
 
 def fit_quality(

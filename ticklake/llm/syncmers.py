@@ -16,10 +16,12 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ticklake.llm.texts import RUN_BYTES, SpanHasher, code_points, owners_of, per_text, runs, struct_array, valid_text
+from ticklake.llm.columns import valid_text
+from ticklake.llm.texts import RUN_BYTES, SpanHasher, code_points, owners_of, per_text, runs, struct_array
 
 _HEADER_BYTES = 8
 _ANCHOR = np.dtype([("gap", "u1"), ("hash", "<u4")])
@@ -73,20 +75,27 @@ class Syncmers:
 
     def _fingerprints(self, texts: pa.Array) -> list[bytes]:
         points, bounds = code_points(texts)
-        hasher, reach = SpanHasher(points), self.k - self.s
-        inner = hasher.windows(self.s)
-        least = _sliding_minimum(inner, reach + 1)
-        starts = np.flatnonzero((least == inner[: len(least)]) | (least == inner[reach:]))
-        starts = starts[starts + self.k <= bounds[1:][owners_of(starts, bounds)]]
+        parts = (self._syncmers(points, first) for first in range(0, len(points) + 1, RUN_BYTES))
+        starts, hashes = map(np.concatenate, zip(*parts, strict=True))
+        in_one_text = starts + self.k <= bounds[1:][owners_of(starts, bounds)]
+        starts = starts[in_one_text]
         anchors = np.empty(len(starts), _ANCHOR)
         anchors["gap"] = np.minimum(np.diff(starts, prepend=0), starts - bounds[owners_of(starts, bounds)])
-        anchors["hash"] = hasher.spans(starts, starts + self.k) >> 32
-        wholes = hasher.spans(bounds[:-1], bounds[1:]).tolist()
+        anchors["hash"] = hashes[in_one_text]
+        wholes = (xxhash.xxh3_64_digest(points[start:end]) for start, end in pairwise(bounds))
         return [
-            whole.to_bytes(_HEADER_BYTES, "little") + anchors[first:stop].tobytes()
+            whole + anchors[first:stop].tobytes()
             for whole, (first, stop) in zip(wholes, pairwise(np.searchsorted(starts, bounds)), strict=True)
         ]
 
+    def _syncmers(self, points: np.ndarray, first: int) -> tuple[np.ndarray, np.ndarray]:
+        """The starts and hashes of the closed syncmers among `RUN_BYTES` k-mers, from the one at `first` on."""
+        hasher, reach = SpanHasher(points[first : first + RUN_BYTES + self.k - 1]), self.k - self.s
+        inner = hasher.windows(self.s)
+        least = _sliding_minimum(inner, reach + 1)
+        starts = np.flatnonzero((least == inner[: len(least)]) | (least == inner[reach:]))
+        return first + starts, (hasher.spans(starts, starts + self.k) >> 32).astype(np.uint32)
+
     def _shared_spans(self, fingerprint: bytes, other: bytes) -> list[tuple[int, int, int]]:
         (places, hashes), (other_places, other_hashes) = read_anchors(fingerprint), read_anchors(other)
         order, other_order = np.argsort(hashes, stable=True), np.argsort(other_hashes, stable=True)

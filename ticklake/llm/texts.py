@@ -1,5 +1,6 @@
 """Handing texts to NumPy inside tasks, a bounded number of bytes at a time, and hashing parts of them."""
 
+import re
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -21,7 +22,8 @@ _BASE = 0x9E3779B97F4A7C15
 _INVERSE_BASE = pow(_BASE, -1, 2**64)
 
 # Punctuation and symbols beyond ASCII: Latin-1, general punctuation up to arrows, CJK punctuation and emoji.
-_WIDE_PUNCTUATION = r"[\x{80}-\x{BF}\x{2000}-\x{2BFF}\x{3000}-\x{303F}\x{1F000}-\x{1FAFF}]"
+_WIDE_PUNCTUATION = "[\x80-\xbf -⯿　-〿\U0001f000-\U0001faff]"
+_WORD_AFTER_SPACE = re.compile(rf"(?<= )(?!{_WIDE_PUNCTUATION})[^\W_][^\x00-\x20]*")
 _IS_WORD_BYTE = np.array([byte > 127 or chr(byte).isalnum() for byte in range(256)])
 # The length of a character in UTF-8, by its first byte.
 _CHAR_BYTES = 1 + np.searchsorted([0xC0, 0xE0, 0xF0], np.arange(256), "right")
@@ -49,6 +51,21 @@ def per_text(text: Column | str, compute: Callable[[pa.Array], pa.Array], return
     return apply_to_runs(valid_text(text))
 
 
+def summed_in_parts(sums: Callable[[pa.Array], np.ndarray], texts: pa.Array) -> np.ndarray:
+    """`sums(texts)`, a row for each text of a run, with a long text taken a bounded part at a time.
+
+    Adjoining parts share a word, whose own sums are taken off again. That is exact for any sum over the words
+    of a text, their n-grams and their pairs. A stretch without a space is not split.
+    """
+    if len(texts) != 1:
+        return sums(texts)
+    text, start, total = texts[0].as_py(), 0, 0
+    while shared := _WORD_AFTER_SPACE.search(text, start + RUN_BYTES):
+        part, word = sums(pa.array([text[start : shared.end()], shared[0]]))
+        start, total = shared.start(), total + part - word
+    return total + sums(pa.array([text[start:]]))
+
+
 def struct_array(**fields) -> pa.StructArray:
     """An Arrow struct from equally long arrays."""
     return pa.StructArray.from_arrays([pa.array(values) for values in fields.values()], list(fields))

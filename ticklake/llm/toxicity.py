@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from ticklake.folders import materialize
 from ticklake.llm.columns import with_fields
-from ticklake.llm.texts import STEM_BITS, locate, per_text, plain_words, struct_array
+from ticklake.llm.texts import STEM_BITS, locate, per_text, plain_words, struct_array, summed_in_parts
 from ticklake.llm.training import labelled_sample
 
 DISCOUNT = 0.75
@@ -67,14 +67,16 @@ class ToxicityModel:
 
     def log_likelihoods(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each text's toxic and ordinary log-likelihood per word; 0 without words."""
+        toxic, ordinary, n_words = summed_in_parts(self._sums, texts).T
+        return toxic / n_words.clip(min=1), ordinary / n_words.clip(min=1)
+
+    def _sums(self, texts: pa.Array) -> np.ndarray:
+        """Each text's two log-likelihoods and its number of words."""
         hashes, owners = plain_words(texts)
         symbols = _symbols(hashes, self.vocabulary)
         previous = np.where(np.diff(owners, prepend=-1) > 0, _START, np.roll(symbols, 1))
-        n_words = np.bincount(owners, minlength=len(texts)).clip(min=1)
-        return tuple(
-            np.bincount(owners, np.log(model.chances(previous, symbols)), len(texts)) / n_words
-            for model in (self.toxic, self.ordinary)
-        )
+        logs = (np.log(model.chances(previous, symbols)) for model in (self.toxic, self.ordinary))
+        return np.column_stack([np.bincount(owners, weights, len(texts)) for weights in (*logs, None)])
 
 
 def fit_toxicity(
