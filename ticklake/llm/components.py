@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticklake.folders import materialize
+from ticklake.llm.salting import join_salted
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -11,22 +12,21 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Edges point from a node to a smaller one. In each pass a node hooks its other parents to its lowest, and
     every edge then skips to its target's lowest parent, which halves the depth of all trees. It ends when they
-    are stars. Each pass is stored in the shared folder, so a lost executor costs only its own tasks. The joins
-    read stored tables on both sides, which lets adaptive execution split the partition of a hub.
+    are stars. Each pass is stored in the shared folder, so a lost executor costs only its own tasks. Both joins
+    are salted, so the edges of a hub never meet in one task.
     """
     edges = materialize(links.where("a != b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("to")))
     while True:
         lowest = materialize(edges.groupBy("node").agg(F.min("to").alias("lowest")))
         hooked = (
-            edges.join(lowest, "node")
+            join_salted(edges, lowest, "node", spread_by="to")
             .where("to != lowest")
             .select(F.col("to").alias("node"), "lowest", F.lit(True).alias("is_new"))
             .distinct()
         )
+        parents = materialize(hooked.unionByName(lowest.withColumn("is_new", F.lit(False))))
         edges = materialize(
-            hooked.unionByName(lowest.withColumn("is_new", F.lit(False)))
-            .join(lowest.toDF("lowest", "further"), "lowest", "left")
-            .select(
+            join_salted(parents, lowest.toDF("lowest", "further"), "lowest", spread_by="node", how="left").select(
                 "node",
                 F.coalesce("further", "lowest").alias("to"),
                 (F.col("is_new") | F.col("further").isNotNull()).alias("has_moved"),

@@ -22,6 +22,8 @@ from ticklake.session import shuffle_width
 
 COVERING_RADIUS = 1
 MAX_OFFSETS = 1_000_000
+# Roughly how many comparisons of two fingerprints cost as much as shuffling one visit.
+COMPARISONS_PER_VISIT = 50
 
 
 @dataclass(frozen=True)
@@ -43,6 +45,10 @@ class HammingCode:
         """The bits of a word."""
         return 2**self.check_bits - 1
 
+    def points_within(self, reach: int) -> int:
+        """The number of points that differ from a given one in `reach` bits at most."""
+        return sum(comb(self.length, weight) for weight in range(reach + 1))
+
     def fold(self, fingerprint: Column) -> Column:
         """A fingerprint as a point of the code's space."""
         parts = (F.shiftrightunsigned(fingerprint, shift) for shift in range(0, 64, self.length))
@@ -55,7 +61,7 @@ class HammingCode:
 
     def offsets(self, reach: int) -> list[list[int]]:
         """For each syndrome, the XOR masks that lead from a point with it to every anchor within reach."""
-        if sum(comb(self.length, weight) for weight in range(reach + 1)) > MAX_OFFSETS:
+        if self.points_within(reach) > MAX_OFFSETS:
             raise ValueError("too many anchors are within reach: use fewer check bits or a smaller distance")
         masks = [[] for _ in range(self.length + 1)]
         for weight in range(reach + 1):
@@ -64,6 +70,21 @@ class HammingCode:
         return masks
 
 
+def cheapest_code(n_fingerprints: int, max_distance: int) -> HammingCode:
+    """The code that finds the close pairs among so many distinct fingerprints with the least work.
+
+    The short code needs fewer visits, but billions of fingerprints crowd its anchors, and the comparisons there
+    grow with the square of their number. The long code keeps the work linear.
+    """
+
+    def cost(code: HammingCode) -> tuple[bool, float]:
+        points = code.points_within(COVERING_RADIUS + max_distance)
+        residents = n_fingerprints / 2 ** (code.length - code.check_bits)
+        return points > MAX_OFFSETS, points / 2**code.check_bits * (COMPARISONS_PER_VISIT + residents)
+
+    return min(HammingCode(5), HammingCode(6), key=cost)
+
+
 def close_pairs(fingerprints: DataFrame, max_distance: int, code: HammingCode = HammingCode()) -> DataFrame:
     """Every pair `a, b` of the distinct values of `fingerprint` that differ in `max_distance` bits at most, once.
 

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from ticklake.folders import materialize
 from ticklake.llm.components import connected_components
-from ticklake.llm.covering import HammingCode, close_pairs
+from ticklake.llm.covering import HammingCode, cheapest_code, close_pairs
+from ticklake.llm.salting import join_salted
 from ticklake.llm.texts import per_text
 
 SEED = 42
-SALTS = 1_024
 
 _SHINGLES_AT_ONCE = 2**16 - 1
 
@@ -34,14 +34,14 @@ def simhash(text: Column | str, shingle_words: int = 3) -> Column:
 
 
 def near_duplicate_groups(
-    documents: DataFrame, shingle_words: int = 3, max_distance: int = 2, code: HammingCode = HammingCode()
+    documents: DataFrame, shingle_words: int = 3, max_distance: int = 2, code: HammingCode | None = None
 ) -> DataFrame:
     """`doc_id, fingerprint, component_id` for each row: the smallest id that a chain of close fingerprints reaches.
 
     Rows with a null id link others like any row; `component_id` is null only if no row of the group has an id.
     Copies are reduced to one fingerprint before any pair is sought, so a large group of them costs no more
     than one document. Texts that are null or blank are copies of each other. Other columns are ignored, and
-    no documents give no rows.
+    no documents give no rows. Every `code` finds the same links; by default the cheapest is taken.
     """
     printed = documents.select("doc_id", simhash("text", shingle_words).alias("fingerprint"))
     return _with_first(printed.withColumn("key", F.col("doc_id")), max_distance, code).select(
@@ -50,7 +50,7 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(
-    documents: DataFrame, shingle_words: int = 3, max_distance: int = 2, code: HammingCode = HammingCode()
+    documents: DataFrame, shingle_words: int = 3, max_distance: int = 2, code: HammingCode | None = None
 ) -> DataFrame:
     """Exactly one row, with all its columns, of each of the `near_duplicate_groups`: that with the smallest id.
 
@@ -70,22 +70,21 @@ def drop_near_duplicates(
     )
 
 
-def _with_first(printed: DataFrame, max_distance: int, code: HammingCode) -> DataFrame:
+def _with_first(printed: DataFrame, max_distance: int, code: HammingCode | None) -> DataFrame:
     """Add `first`, the smallest `key` in the group of each row's `fingerprint`.
 
-    The rows of a fingerprint are spread over salts, and its answer is copied only to the salts that it has.
+    Large groups of copies and of near copies are both spread over salts.
     """
-    rows = materialize(printed).withColumn("salt", F.pmod(F.xxhash64("key"), F.lit(SALTS)))
-    distinct = materialize(
-        rows.groupBy("fingerprint").agg(F.min("key").alias("own_first"), F.collect_set("salt").alias("salts"))
-    )
-    roots = connected_components(close_pairs(distinct, max_distance, code)).toDF("fingerprint", "root")
+    rows = materialize(printed)
+    distinct = materialize(rows.groupBy("fingerprint").agg(F.min("key").alias("own_first")))
+    links = close_pairs(distinct, max_distance, code or cheapest_code(distinct.count(), max_distance))
+    roots = connected_components(links).toDF("fingerprint", "root")
     rooted = materialize(
         distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
     )
-    firsts = materialize(rooted.groupBy("root").agg(F.min("own_first").alias("first")))
-    answers = rooted.join(firsts, "root").select("fingerprint", F.explode("salts").alias("salt"), "first")
-    return rows.join(answers, ["fingerprint", "salt"]).drop("salt")
+    firsts = rooted.groupBy("root").agg(F.min("own_first").alias("first"))
+    answers = join_salted(rooted, firsts, "root", spread_by="fingerprint").select("fingerprint", "first")
+    return join_salted(rows, answers, "fingerprint", spread_by="key")
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> bytes:
