@@ -129,6 +129,23 @@ def test_lost_progress_keeps_a_views_content_and_stops_it_until_it_is_rebuilt(la
     assert len(after) == 2 and before[0] in after
 
 
+def test_running_statistics_carry_on_from_the_history_that_they_are_rebuilt_from(lake, tmp_path):
+    earlier, later = (Arrivals(tmp_path / name, schemas.BRONZE) for name in ("earlier", "later"))
+    view, history = views.running_stats(lake), ticks((0, 1.0), (DAY, 3.0))
+    earlier.deliver(tick(0, 1.0), tick(DAY, 3.0))
+    before = rows(catch_up(view, earlier))
+    with pytest.raises(ValueError, match="twice"):
+        view.rebuild(history)
+    shutil.rmtree(f"{lake.root}/progress")
+
+    with pytest.raises(views.LostProgressError):
+        view.follow(earlier.stream())
+    assert rows(view.read()) == before
+    view.rebuild(history)
+    later.deliver(tick(60, 5.0))
+    assert rows(catch_up(view, later)) == [("A", "2025-01-02", 3, 5.0, 1.0, 3.0, pytest.approx(2.0))]
+
+
 def test_summaries_are_read_by_day_and_only_days_with_several_are_merged(lake, capsys):
     view = views.sliding_vwap(lake)
     for batch_id, day in enumerate([0, 1, 1]):

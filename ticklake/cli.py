@@ -34,7 +34,7 @@ TICK_VIEWS = {
     "vwap": views.sliding_vwap,
 }
 VIEWS = RECORD_VIEWS | TICK_VIEWS
-REBUILDABLE_VIEWS = ("alerts", "candles", "sessions", "vwap")
+REBUILDABLE_VIEWS = ("alerts", "candles", "sessions", "stats", "vwap")
 
 OPTIONS = {
     "--lake": dict(required=True, help="the lake's root: any URI that Spark can write to"),

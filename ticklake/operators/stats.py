@@ -44,6 +44,21 @@ def running_stats(ticks: DataFrame) -> DataFrame:
     )
 
 
+def merge_running_stats(parts: DataFrame) -> DataFrame:
+    """From the `running_stats` of a few separate sets of ticks, those of all the ticks together."""
+    moments = parts.selectExpr(
+        "symbol",
+        "date(stat_date) AS day",
+        "n_prices AS n",
+        "high_price AS high",
+        "low_price AS low",
+        "avg_price AS mean",
+        "coalesce(pow(volatility, 2), 0) * (1 - 1 / n_prices) AS variance",
+    )
+    totals = cumulative_stats(moments).where("is_latest")
+    return totals.select("symbol", "stat_date", "n_prices", "high_price", "low_price", "avg_price", "volatility")
+
+
 def served_row() -> Column:
     """Aggregate: a symbol's most recently written Gold row, which need not be that of its latest date."""
     return F.max(F.struct("updated_at", "stat_date", "high_price", "low_price", "avg_price", "volatility"))

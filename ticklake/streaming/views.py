@@ -58,7 +58,8 @@ class SymbolView:
     def follow(self, stream: DataFrame) -> StreamJob:
         """The job that keeps the table current."""
         changes = self._aggregate(stream).writeStream.outputMode("update")
-        writer = changes.foreachBatch(lambda changed, _: self.table.upsert(changed))
+        run = self._lake.stream_run(self._name)
+        writer = changes.foreachBatch(lambda changed, batch_id: self.table.upsert(changed, f"{run}:{batch_id}"))
         return StreamJob(self._name, writer, self._lake.progress(self._name))
 
     def read(self) -> DataFrame:
@@ -66,6 +67,28 @@ class SymbolView:
         return self._finish(self.table.read())
 
 
+class TotalsView(SymbolView):
+    """A `SymbolView` of totals over all history, which a stream that has lost its state could not carry on.
+
+    Beside a symbol's row from the stream lies one for the history that the view was last rebuilt from, and
+    `merge` combines the two.
+    """
+
+    def __init__(self, lake: Lake, name: str, schema: str, aggregate: Transform, merge: Transform):
+        super().__init__(lake, name, f"{schema}, is_rebuilt boolean", aggregate, ("symbol", "is_rebuilt"), merge)
+
+    def follow(self, stream: DataFrame) -> StreamJob:
+        """The job that keeps the table current. It is refused if the progress of an earlier job was lost."""
+        own_run(self._lake, self._name, self.table)
+        return super().follow(stream)
+
+    def rebuild(self, history: DataFrame) -> None:
+        """After lost progress, start afresh from `history`: all rows that the next stream won't deliver."""
+        if self._lake.stream_run(self._name) in self.table.version().tags:
+            raise ValueError(f"'{self._name}' still has its progress, so a rebuild would count its rows twice")
+        self.table.replace(self._aggregate(history).withColumn("is_rebuilt", F.lit(True)))
+
+
 class SummaryView:
     """A result derived by `finish` from the merged summaries of all batches."""
 
@@ -121,9 +144,9 @@ def latest_prices(lake: Lake, with_origin: bool = False) -> SymbolView:
     return SymbolView(lake, "latest_prices", schemas.PARTITION_PRICE, live.latest_per_partition, key, finish)
 
 
-def running_stats(lake: Lake) -> SymbolView:
+def running_stats(lake: Lake) -> TotalsView:
     """Each symbol's all-history price statistics. Follows ticks."""
-    return SymbolView(lake, "running_stats", schemas.RUNNING_STATS, stats.running_stats)
+    return TotalsView(lake, "running_stats", schemas.RUNNING_STATS, stats.running_stats, stats.merge_running_stats)
 
 
 def live_candles(lake: Lake, interval: str = DEFAULT_INTERVAL) -> SummaryView:
