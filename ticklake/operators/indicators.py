@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticklake.folders import materialize
-from ticklake.functions.clock import HOUR, bucket_start, day_of
+from ticklake.functions.clock import HOUR, bucket_start, cut_div, day_of
 from ticklake.functions.labels import candle_direction
 from ticklake.operators import ordered
 from ticklake.operators.candles import PRICES, ohlc_buckets, widen_range
@@ -102,18 +102,19 @@ def heikin_ashi(ticks: DataFrame, seconds: int) -> DataFrame:
 
 
 def direction_streaks(ticks: DataFrame, seconds: int) -> DataFrame:
-    """The unbroken runs of up and of down candles."""
+    """The unbroken runs of up and of down candles. A gap's flat candles are one row, however many they are."""
     direction = F.col("direction")
     return (
-        close_changes(trades(ticks), seconds)
+        close_changes(trades(ticks), seconds, reach=1)
+        .withColumn("until", F.coalesce(F.lead("time").over(in_time_order()) - seconds, "time"))
         .withColumn("direction", candle_direction(F.col("prev_close"), F.col("close")))
         .withColumn("turns", direction != F.lag(direction).over(in_time_order()))
         .withColumn("streak", F.count_if("turns").over(so_far()))
         .groupBy("symbol", "streak", "direction")
         .agg(
             F.min("time").alias("start_time"),
-            F.max("time").alias("end_time"),
-            F.count("*").alias("n_candles"),
+            F.max("until").alias("end_time"),
+            (cut_div(F.max("until") - F.min("time"), seconds) + 1).alias("n_candles"),
             F.min_by("prev_close", "time").alias("open"),
             F.max_by("close", "time").alias("close"),
         )
@@ -125,7 +126,7 @@ def realized_volatility(ticks: DataFrame, seconds: int) -> DataFrame:
     """Per UTC day, the root of the summed squared log returns between consecutive buckets."""
     log_return = F.col("log_return")
     return (
-        close_changes(trades(ticks), seconds)
+        close_changes(trades(ticks), seconds, spread=True)
         .groupBy("symbol", day_of(F.col("time")).alias("day"))
         .agg(
             F.count("*").alias("n_returns"),

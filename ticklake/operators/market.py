@@ -54,7 +54,7 @@ def breadth(ticks: DataFrame) -> DataFrame:
     """Per hour, how many symbols rose, fell or stayed, and an equal-weight index of them all."""
     close, before = F.col("close"), F.col("prev_close")
     hours = (
-        close_changes(trades(ticks), HOUR)
+        close_changes(trades(ticks), HOUR, spread=True)
         .groupBy("time")
         .agg(
             F.count_if(close > before).alias("n_rising"),
@@ -103,7 +103,7 @@ def top_correlations(ticks: DataFrame, top: int = 100) -> DataFrame:
 
 
 def _hourly_returns(ticks: DataFrame) -> DataFrame:
-    return close_changes(trades(ticks), HOUR).select("symbol", "time", "log_return")
+    return close_changes(trades(ticks), HOUR, spread=True).select("symbol", "time", "log_return")
 
 
 def _correlation(x: str, y: str) -> Column:

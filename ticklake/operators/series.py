@@ -74,21 +74,26 @@ def bucket_closes(trades: DataFrame, seconds: int) -> DataFrame:
     )
 
 
-def dense_closes(trades: DataFrame, seconds: int) -> DataFrame:
+def dense_closes(trades: DataFrame, seconds: int, reach: int | None = None, spread: bool = False) -> DataFrame:
     """`close` and `prev_close` of every bucket from a symbol's first trade to its last.
 
-    An empty bucket carries the last price. `prev_close` is null in the first bucket.
+    An empty bucket carries the last price. `prev_close` is null in the first bucket. With `reach`, only so many
+    empty buckets at the start of each gap are given. `spread` is that of `dense_buckets`.
     """
     sparse = with_next_time(by_symbol(bucket_closes(trades, seconds)))
-    dense = dense_buckets(sparse.withColumn("prev_close", F.lag("close").over(in_time_order())), seconds)
+    sparse = sparse.withColumn("prev_close", F.lag("close").over(in_time_order()))
+    if reach is not None:
+        next_time, latest = F.col("next_time"), F.col("time") + (reach + 1) * seconds
+        sparse = sparse.withColumn("next_time", F.when(next_time > latest, latest).otherwise(next_time))
+    dense = dense_buckets(sparse, seconds, spread=spread)
     prev_close = F.when(F.col("filled"), F.col("close")).otherwise(F.col("prev_close"))
     return dense.select("symbol", "time", "close", prev_close.alias("prev_close"))
 
 
-def close_changes(trades: DataFrame, seconds: int) -> DataFrame:
+def close_changes(trades: DataFrame, seconds: int, reach: int | None = None, spread: bool = False) -> DataFrame:
     """`dense_closes` without each symbol's first bucket, and with the `log_return` of each other."""
     return (
-        dense_closes(trades, seconds)
+        dense_closes(trades, seconds, reach, spread)
         .where(F.col("prev_close").isNotNull())
         .withColumn("log_return", F.log(F.col("close") / F.col("prev_close")))
     )
