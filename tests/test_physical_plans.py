@@ -9,7 +9,7 @@ from tests.builders import DAY, START, START_SECONDS, settings, ticks
 from ticklake.jobs.charts import history, refresh_candles, store_candles
 from ticklake.jobs.compaction import compact
 from ticklake.operators.ordered import first_in_order
-from ticklake.plans import charts, ingestion, market, overlays
+from ticklake.plans import audits, charts, ingestion, market, overlays, traffic
 
 
 @pytest.fixture
@@ -78,6 +78,19 @@ def test_the_nightly_job_writes_from_two_scans_of_bronze_and_one_of_silver(lake,
     assert [sum(f"/lake/{layer}/" in scan for scan in scans) for layer in ("bronze", "silver")] == [2, 1]
 
 
+@pytest.mark.parametrize(
+    "query",
+    [charts.tick_count_bars, audits.late_tick_report, traffic.chat_price_as_of, traffic.replay_history_requests],
+)
+def test_slices_are_sized_by_counts_that_decode_no_column(spark, sample, plan_of, monkeypatch, query):
+    plans, count = [], DataFrame.count
+    monkeypatch.setattr(DataFrame, "count", lambda rows: plans.append(plan_of(rows.groupBy().count())) or count(rows))
+    query(spark, sample)
+    # The row index is generated by the reader, not stored.
+    stored = "".join(plans).replace("_tmp_metadata_row_index:bigint", "")
+    assert set(re.findall(r"ReadSchema: (.*)", stored)) == {"struct<>"}
+
+
 def test_a_zoom_reads_no_price_after_its_range(spark, sample, plan_of):
     scans = [step for step in plan_of(charts.candles_for_date_range(spark, sample)).splitlines() if "FileScan" in step]
     assert scans and all("LessThan(ts," in scan or "price" not in scan for scan in scans)

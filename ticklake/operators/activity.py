@@ -116,7 +116,7 @@ def tick_count_bars(ticks: DataFrame, size: int = 100) -> DataFrame:
     """Candles of `size` consecutive trades each; a symbol's last may be shorter."""
     priced = trades(ticks).select("symbol", "ts", "seq", "price", "volume")
     return (
-        ordered.scan_in_order(priced, TICK_ORDER, row_no=ordered.row_number())
+        ordered.scan_in_order(priced, TICK_ORDER, at_most=ticks.count(), row_no=ordered.row_number())
         .groupBy("symbol", cut_div(F.col("row_no") - 1, size).alias("bar_no"))
         .agg(
             F.min("ts").alias("start_ts"),

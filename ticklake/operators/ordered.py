@@ -163,9 +163,13 @@ class Slices:
         return F.from_json(F.lit(f"[{','.join(positions)}]"), f"array<{self._kind}>", _EXACT_JSON)
 
 
-def scan_in_order(rows: DataFrame, order: Sequence[str], **scans: Scan) -> DataFrame:
-    """Add a column for each scan over every symbol's rows."""
-    return Slices(rows, order).scan(**scans)
+def scan_in_order(rows: DataFrame, order: Sequence[str], at_most: int | None = None, **scans: Scan) -> DataFrame:
+    """Add a column for each scan over every symbol's rows.
+
+    Counting filtered rows takes a pass over them. `at_most` saves it with a close upper bound, such as the count
+    before the filter, which Parquet's footers give.
+    """
+    return Slices(rows, order, total=at_most).scan(**scans)
 
 
 def with_previous(rows: DataFrame, order: Sequence[str]) -> DataFrame:

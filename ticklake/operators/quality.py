@@ -151,7 +151,7 @@ def _last_known(name: str, order: Column) -> Column:
 def lateness_report(ticks: DataFrame) -> DataFrame:
     """Per symbol, how far ticks arrive behind the newest time that had arrived before them."""
     timed = ticks.where(F.col("event_time").isNotNull()).select("symbol", "seq", "event_time")
-    seen = ordered.scan_in_order(timed, ["seq"], newest=ordered.running_max(F.col("event_time")))
+    seen = ordered.scan_in_order(timed, ["seq"], at_most=ticks.count(), newest=ordered.running_max(F.col("event_time")))
     lateness = F.col("newest") - F.col("event_time")
     return seen.groupBy("symbol").agg(
         F.count("*").alias("n_ticks"),
