@@ -152,12 +152,6 @@ def _is_merged(part: str) -> bool:
     return _MERGED in part or "/shard=" in part
 
 
-def _without_partly_read(rows: DataFrame, report: DataFrame) -> DataFrame | None:
-    """The rows without those of files that were read only in part; None if there are no such rows."""
-    partly_read = report.where("NOT is_whole AND read_rows > 0").select("source_file")
-    return None if partly_read.isEmpty() else join_lookup(rows, partly_read, ["source_file"], "left_anti")
-
-
 def _shard_of(symbol: Column) -> Column:
     return (F.crc32(symbol.cast("binary")) % F.col("shards")).cast("int")
 
