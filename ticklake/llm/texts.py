@@ -22,7 +22,7 @@ _BASE = 0x9E3779B97F4A7C15
 _INVERSE_BASE = pow(_BASE, -1, 2**64)
 
 # Punctuation and symbols beyond ASCII: Latin-1, general punctuation up to arrows, CJK punctuation and emoji.
-_WIDE_PUNCTUATION = "[\x80-\xbf -⯿　-〿\U0001f000-\U0001faff]"
+_WIDE_PUNCTUATION = "[\x80-\xbf\u2000-\u2bff\u3000-\u303f\U0001f000-\U0001faff]"
 _WORD_AFTER_SPACE = re.compile(rf"(?<= )(?!{_WIDE_PUNCTUATION})[^\W_][^\x00-\x20]*")
 _IS_WORD_BYTE = np.array([byte > 127 or chr(byte).isalnum() for byte in range(256)])
 # The length of a character in UTF-8, by its first byte.
