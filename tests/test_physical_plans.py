@@ -9,7 +9,7 @@ from tests.builders import DAY, START, START_SECONDS, settings, ticks
 from ticklake.jobs.charts import history, refresh_candles, store_candles
 from ticklake.jobs.compaction import compact
 from ticklake.operators.ordered import first_in_order
-from ticklake.plans import audits, charts, ingestion, market, overlays, traffic
+from ticklake.plans import audits, charts, ingestion, live_views, market, overlays, traffic
 
 
 @pytest.fixture
@@ -117,3 +117,10 @@ def test_a_payload_is_parsed_once_and_not_in_python(spark, sample, plan_of, quer
     plan = plan_of(query(spark, sample))
     assert plan.count("from_json") == 1
     assert not re.search("Python|Arrow|Pandas", plan)
+
+
+def test_chat_context_broadcasts_neither_stream_however_small_its_files_look(spark, awkward, plan_of):
+    with settings({"spark.sql.autoBroadcastJoinThreshold": "1g"}):
+        context = live_views.stream_chat_market_context(spark, str(awkward))
+        assert any(row.n_trades for row in context.collect())
+        assert "Broadcast" not in plan_of(context)
