@@ -2,6 +2,7 @@
 
 import re
 import shutil
+from collections import Counter
 from datetime import date
 from pathlib import Path
 
@@ -34,6 +35,15 @@ def files_in_use(lake: Lake, day: str) -> list[str]:
     return sorted(file for file in lake.bronze.read().inputFiles() if f"day={day}" in file)
 
 
+def rows_per_task(lake: Lake) -> list[int]:
+    """How many rows each task of the only merge so far wrote, going by the task's number in its files' names."""
+    written = Counter()
+    for path in data_files(f"{lake.root}/bronze"):
+        if "_merged-" in str(path):
+            written[path.name.split("-")[1]] += pq.read_metadata(path).num_rows
+    return sorted(written.values())
+
+
 @pytest.fixture
 def landed(lake) -> Lake:
     for _ in range(3):
@@ -84,6 +94,33 @@ def test_a_merge_makes_files_of_the_target_size_and_leaves_full_ones_alone(spark
     assert set(merged) < set(files_in_use(lake, "2025-01-01"))
 
 
+def test_a_merge_gives_each_shard_of_a_day_a_task_of_its_own(lake):
+    for _ in range(2):
+        lake.bronze.live.append(ticks((0, 1.0, None), *((0, 1.0, f"S{number}") for number in range(30))))
+    before = content(lake)
+    assert rows(upkeep.merge_small_files(lake, THIRD), "files_after", "rows_after") == [(DEFAULT_SHARDS + 1, 62)]
+    assert len(rows_per_task(lake)) == DEFAULT_SHARDS + 1 and content(lake) == before
+
+
+def test_a_merge_spreads_a_busy_day_over_tasks_however_many_quiet_days_come_with_it(spark, lake):
+    busy = spark.range(60_000).select(
+        F.col("id").alias("seq"), F.lit("HOT").alias("symbol"), F.rand(1).alias("price"), F.lit(at(0)).alias("ts")
+    )
+    lake.bronze.live.append(busy)
+    lake.bronze.live.append(ticks(*((-day * DAY, 1.0) for day in range(1, 21))))
+    upkeep.merge_small_files(lake, THIRD, file_bytes=100_000)
+    written = rows_per_task(lake)
+    assert written[:20] == [1] * 20 and all(5_000 < count < 15_000 for count in written[20:])
+    assert sum(written) == lake.bronze.read().count() == 60_020
+
+
+def test_a_merge_sorts_no_file_paths_along_with_the_rows(landed, monkeypatch):
+    sort, sorted_rows = LiveArea._sorted, []
+    monkeypatch.setattr(LiveArea, "_sorted", staticmethod(lambda own: sorted_rows.extend(rows(own)) or sort(own)))
+    upkeep.merge_small_files(landed, THIRD)
+    assert len(sorted_rows) == 12 and ".parquet" not in str(sorted_rows)
+
+
 def test_a_merge_may_stop_halfway_or_run_beside_the_stream_but_not_beside_another(lake, tmp_path, monkeypatch):
     arrivals, stage = Arrivals(tmp_path / "arrivals", schemas.BRONZE), LiveArea._stage
 

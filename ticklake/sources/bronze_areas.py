@@ -12,6 +12,7 @@ from collections.abc import Callable, Collection, Sequence
 from datetime import date
 from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +21,7 @@ from ticklake.functions.clock import DAY, day_number, utc_day
 from ticklake.operators.lookup import Lookup, join_lookup
 from ticklake.operators.symbols import Symbols
 from ticklake.operators.ticks import TICK_ORDER, union_bronze
-from ticklake.sources.history_files import file_report, with_source_file
+from ticklake.sources.history_files import file_report, rename_sources, source_files, with_source_file
 from ticklake.sources.tables import Table, by_day
 from ticklake.sources.versions import SecondWriterError, Version
 
@@ -51,7 +52,9 @@ class BronzeArea(Table):
         base = self.version()
         done = Lookup(self._scan(list(base.parts)).select("source_file").distinct(), ["source_file"])
         waiting = done.join(rows, "left_anti")
-        parts, report = self._stage_whole_files(rows, waiting, lambda ticks: self._stage(self._packed(ticks), base))
+        parts, report = self._stage_whole_files(
+            rows, waiting, lambda ticks: self._stage(self._packed(ticks), base), self._content
+        )
         self._publish(parts, "", base)
         return done.join(report, "left_anti")
 
@@ -59,15 +62,19 @@ class BronzeArea(Table):
         """Some parts' rows with their folder columns."""
         return self._scan(parts, ignoreCorruptFiles=not strict)
 
+    @staticmethod
     def _stage_whole_files(
-        self, offered: DataFrame, taken: DataFrame, stage: Callable[[DataFrame], list[str]]
+        offered: DataFrame,
+        taken: DataFrame,
+        stage: Callable[[DataFrame], list[str]],
+        read_back: Callable[[list[str]], DataFrame],
     ) -> tuple[list[str], DataFrame]:
         """Stage the rows `taken` from a scan, but none of a file that was read in part. Gives parts and a report."""
         parts = stage(taken)
-        report = folders.materialize(file_report(offered, self._scan(parts).select("source_file")))
+        report = folders.materialize(file_report(offered, read_back(parts).select("source_file")))
         partly_read = report.where("NOT is_whole AND read_rows > 0").select("source_file")
         if not partly_read.isEmpty():
-            parts = stage(join_lookup(self._content(parts), partly_read, ["source_file"], "left_anti"))
+            parts = stage(join_lookup(read_back(parts), partly_read, ["source_file"], "left_anti"))
         return parts, report
 
     def _packed(self, rows: DataFrame) -> DataFrame:
@@ -112,17 +119,19 @@ class LiveArea(BronzeArea):
         ).withColumn("day", F.regexp_extract("source_file", r".*/day=([-+\d]+)/", 1).cast("date"))
 
     def _stage_merged(self, sizes: dict[str, int], file_bytes: int, base: Version) -> tuple[list[str], DataFrame]:
-        """Small days are split by folder only. Larger ones by ranges, which spread a hot symbol over many tasks."""
-        rows, n_days = with_source_file(self.scan(list(sizes), strict=False)), len(by_day(sizes))
-        n_files = max(1, math.ceil(sum(sizes.values()) / file_bytes))
-        order = ["day", "shard", "symbol", *TICK_ORDER] if n_files > n_days else ["day", "shard"]
-        most_rows = 2 * math.ceil(rows.count() / n_files)
+        """Rows name their file by a number, because its path would take more room in the sort than the tick does."""
+        rows = with_source_file(self.scan(list(sizes), strict=False))
+        file_rows = math.ceil(rows.count() * file_bytes / max(file_bytes, sum(sizes.values())))
+        numbers = {path: str(number) for number, path in enumerate(sorted(source_files(rows)))}
 
         def stage(ticks: DataFrame) -> list[str]:
-            ranged = self._placed(ticks).repartitionByRange(max(n_files, n_days), *order)
-            return self._stage(self._sorted(ranged), base, _MERGED, maxRecordsPerFile=most_rows)
+            spread = _a_file_per_task(self._placed(rename_sources(ticks, numbers)), file_rows)
+            return self._stage(self._sorted(spread), base, _MERGED, maxRecordsPerFile=2 * file_rows)
+
+        def read_back(parts: list[str]) -> DataFrame:
+            return rename_sources(self._content(parts), {number: path for path, number in numbers.items()})
 
-        return self._stage_whole_files(rows, rows.drop("commit"), stage)
+        return self._stage_whole_files(rows, rows.drop("commit"), stage, read_back)
 
     def _present_files(self, parts: Sequence[str], was_there: bool) -> DataFrame:
         if not parts:
@@ -147,6 +156,23 @@ class LiveArea(BronzeArea):
                     raise
 
 
+def _a_file_per_task(placed: DataFrame, file_rows: int) -> DataFrame:
+    """Spread rows so that no task gets much more than `file_rows`, however uneven the days and symbols are.
+
+    A shard folder that fits in a file gets a task of its own. Larger ones are cut into ranges, also within a symbol.
+    """
+    folder = F.xxhash64("day", "shard")
+    counts = dict(placed.groupBy(folder).count().collect())
+    small = [key for key, count in counts.items() if count <= file_rows]
+    n_ranges = math.ceil(sum(count / file_rows for count in counts.values() if count > file_rows))
+    tasks = pa.table({"folder": pa.array(small, pa.int64()), "task": pa.array(range(len(small)), pa.int32())})
+    dealt = placed.join(F.broadcast(placed.sparkSession.createDataFrame(tasks)), folder == F.col("folder"), "left")
+    is_large = F.col("task").isNull() if n_ranges else F.lit(False)
+    whole = dealt.where(~is_large).repartitionById(max(1, len(small)), "task")
+    cut = dealt.where(is_large).repartitionByRange(max(1, n_ranges), "day", "shard", "symbol", *TICK_ORDER)
+    return whole.union(cut).select(placed.columns)
+
+
 def _is_merged(part: str) -> bool:
     """Whether a merge made a part, or left it in place as a damaged file."""
     return _MERGED in part or "/shard=" in part

@@ -1,7 +1,7 @@
 """Reading tick history that other tools wrote, in whatever layout and condition it is."""
 
 import logging
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from urllib.parse import unquote
 
 import pyarrow as pa
@@ -76,6 +76,13 @@ def source_files(rows: DataFrame) -> set[str]:
     return {uri.replace(":///", ":/", 1) for uri in rows.inputFiles()}
 
 
+def rename_sources(rows: DataFrame, names: Mapping[str, str]) -> DataFrame:
+    """Replace each row's `source_file` by its entry in `names`."""
+    renamed = _file_table(rows.sparkSession, list(names), new_name=list(names.values()))
+    joined = rows.join(F.broadcast(renamed), "source_file", "left")
+    return joined.withColumn("source_file", F.col("new_name")).select(rows.columns)
+
+
 def _pattern(spark: SparkSession, path: str) -> str:
     """A stream sink's log hides files that others put beside its own; a wildcard sees them all."""
     has_sink_log = folders.is_folder(spark, path) and folders.exists(spark, f"{path}/_spark_metadata")
@@ -112,8 +119,9 @@ def _decoded_counts(rows: DataFrame) -> DataFrame:
     return counted.where("hash IS NOT NULL").drop("hash")
 
 
-def _file_table(spark: SparkSession, files: Collection[str]) -> DataFrame:
-    return spark.createDataFrame(pa.table({"source_file": pa.array(files, pa.string())}))
+def _file_table(spark: SparkSession, files: Collection[str], **others: Collection[str]) -> DataFrame:
+    columns = {"source_file": files, **others}
+    return spark.createDataFrame(pa.table({name: pa.array(texts, pa.string()) for name, texts in columns.items()}))
 
 
 def _file_pattern(uri: str) -> str:
