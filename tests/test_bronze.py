@@ -121,6 +121,33 @@ def test_a_merge_sorts_no_file_paths_along_with_the_rows(landed, monkeypatch):
     assert len(sorted_rows) == 12 and ".parquet" not in str(sorted_rows)
 
 
+def test_a_merge_reports_every_file_and_keeps_repeated_and_odd_rows(lake):
+    for _ in range(2):
+        lake.bronze.live.append(ticks(*BATCH, (0, None, None), (-700_000 * DAY, 1.0)))
+    before, old = content(lake), set(data_files(lake.root))
+    report = lake.bronze.live.merge_small_files(THIRD)
+    closed = [path for path in data_files(lake.root) if not re.search("day=(2025-01-03|_)", str(path))]
+    assert rows(report.drop("day")) == sorted(
+        (f"file:{path}", *[pq.read_metadata(path).num_rows] * 2, True, path in old, path not in old) for path in closed
+    )
+    assert content(lake) == before
+
+
+def test_a_merge_into_more_shards_gives_each_new_shard_a_task_of_its_own(spark, lake):
+    Lake(spark, lake.root, shards=1).bronze.live.append(ticks(*((0, 1.0, f"S{number}") for number in range(30))))
+    assert rows(upkeep.merge_small_files(lake, THIRD)) == [(FIRST, 1, 30, DEFAULT_SHARDS, 30, 0)]
+    assert len(rows_per_task(lake)) == DEFAULT_SHARDS and rows(lake.bronze.read(["S7"]), "seq") == [(8,)]
+
+
+def test_a_merge_of_nothing_but_an_unreadable_file_leaves_it_in_place(lake):
+    lake.bronze.live.append(ticks((0, 1.0)))
+    [damaged] = data_files(lake.root)
+    # The damage is made up for the test.
+    damaged.write_bytes(b"no footer")
+    assert rows(upkeep.merge_small_files(lake, THIRD)) == [(FIRST, 1, 0, 1, 0, 1)]
+    assert files_in_use(lake, "2025-01-01") == [f"file://{damaged}"]
+
+
 def test_a_merge_may_stop_halfway_or_run_beside_the_stream_but_not_beside_another(lake, tmp_path, monkeypatch):
     arrivals, stage = Arrivals(tmp_path / "arrivals", schemas.BRONZE), LiveArea._stage
 

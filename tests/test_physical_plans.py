@@ -1,6 +1,7 @@
 """Properties of the plans that decide how the jobs behave on large data."""
 
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql.classic.dataframe import DataFrame
@@ -8,6 +9,7 @@ from pyspark.sql.classic.dataframe import DataFrame
 from tests.builders import DAY, START, START_SECONDS, settings, ticks
 from ticklake.jobs.charts import history, refresh_candles, store_candles
 from ticklake.jobs.compaction import compact
+from ticklake.jobs.upkeep import merge_small_files
 from ticklake.operators.ordered import first_in_order
 from ticklake.plans import audits, charts, ingestion, live_views, market, overlays, traffic
 
@@ -78,6 +80,27 @@ def test_the_nightly_job_writes_from_two_scans_of_bronze_and_one_of_silver(lake,
     assert [sum(f"/lake/{layer}/" in scan for scan in scans) for layer in ("bronze", "silver")] == [2, 1]
 
 
+def test_a_merge_counts_the_old_files_once_copies_them_and_counts_the_new_once(lake, scans_of_writes, monkeypatch):
+    lake.bronze.live.append(ticks((0, 1.0), (1, 2.0, "B")))
+    opened, count, collect = [], DataFrame.count, DataFrame.collect
+    monkeypatch.setattr(DataFrame, "count", lambda rows: opened.extend(rows.inputFiles()) or count(rows))
+    monkeypatch.setattr(DataFrame, "collect", lambda rows: opened.extend(rows.inputFiles()) or collect(rows))
+    scans = scans_of_writes(merge_small_files, lake, date(2025, 1, 2))
+    assert ["_merged-" in scan for scan in scans if "/lake/bronze/" in scan] == [False, False, True]
+    assert not any("/lake/bronze/" in file for file in opened)
+
+
+def test_a_merge_counts_the_full_files_that_it_leaves_alone_once(lake, scans_of_writes):
+    lake.bronze.live.append(ticks((0, 1.0)))
+    lake.bronze.live.merge_small_files(date(2025, 1, 2))
+    [full] = lake.bronze.live.version().parts
+    lake.bronze.live.append(ticks((1, 2.0)))
+    # An adaptive plan shows which of its steps are shared only after it has run.
+    with settings({"spark.sql.adaptive.enabled": "false"}):
+        scans = scans_of_writes(merge_small_files, lake, date(2025, 1, 2), 100)
+    assert sum(full in scan for scan in scans) == 1
+
+
 @pytest.mark.parametrize(
     "query",
     [charts.tick_count_bars, audits.late_tick_report, traffic.chat_price_as_of, traffic.replay_history_requests],

@@ -8,8 +8,9 @@ written with, so a growing lake can raise it without rewriting anything.
 
 import math
 import zlib
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from datetime import date
+from functools import cache
 from urllib.parse import unquote
 
 import pyarrow as pa
@@ -21,7 +22,7 @@ from ticklake.functions.clock import DAY, day_number, utc_day
 from ticklake.operators.lookup import Lookup, join_lookup
 from ticklake.operators.symbols import Symbols
 from ticklake.operators.ticks import TICK_ORDER, union_bronze
-from ticklake.sources.history_files import file_report, rename_sources, source_files, with_source_file
+from ticklake.sources.history_files import file_report, rename_sources, row_counts, source_files, with_source_file
 from ticklake.sources.tables import Table, by_day
 from ticklake.sources.versions import SecondWriterError, Version
 
@@ -53,7 +54,10 @@ class BronzeArea(Table):
         done = Lookup(self._scan(list(base.parts)).select("source_file").distinct(), ["source_file"])
         waiting = done.join(rows, "left_anti")
         parts, report = self._stage_whole_files(
-            rows, waiting, lambda ticks: self._stage(self._packed(ticks), base), self._content
+            waiting,
+            lambda ticks: self._stage(self._packed(ticks), base),
+            self._content,
+            lambda staged: file_report(rows, self._content(staged).select("source_file")),
         )
         self._publish(parts, "", base)
         return done.join(report, "left_anti")
@@ -64,14 +68,14 @@ class BronzeArea(Table):
 
     @staticmethod
     def _stage_whole_files(
-        offered: DataFrame,
         taken: DataFrame,
         stage: Callable[[DataFrame], list[str]],
         read_back: Callable[[list[str]], DataFrame],
+        report_on: Callable[[list[str]], DataFrame],
     ) -> tuple[list[str], DataFrame]:
         """Stage the rows `taken` from a scan, but none of a file that was read in part. Gives parts and a report."""
         parts = stage(taken)
-        report = folders.materialize(file_report(offered, read_back(parts).select("source_file")))
+        report = folders.materialize(report_on(parts))
         partly_read = report.where("NOT is_whole AND read_rows > 0").select("source_file")
         if not partly_read.isEmpty():
             parts = stage(join_lookup(read_back(parts), partly_read, ["source_file"], "left_anti"))
@@ -109,35 +113,64 @@ class LiveArea(BronzeArea):
         small = {part: size for part, size in sizes.items() if not _is_merged(part) or size < file_bytes}
         if not small:
             return schemas.no_rows(self.spark, schemas.MERGED_FILE)
-        merged, report = self._stage_merged(small, file_bytes, base)
+        merged, report, written = self._stage_merged(small, file_bytes, base)
         damaged = [unquote(file.source_file) for file in report.where("NOT is_whole").collect()]
         self._publish([*merged, *(path[path.rindex("/commit=") + 1 :] for path in damaged)], "", base, replacing=small)
         return union_bronze(
             report.withColumns({"was_there": F.lit(True), "is_there": ~F.col("is_whole")}),
-            self._present_files(merged, was_there=False),
+            self._present_files(merged, was_there=False, written=written),
             self._present_files([part for part in touched if part not in small], was_there=True),
         ).withColumn("day", F.regexp_extract("source_file", r".*/day=([-+\d]+)/", 1).cast("date"))
 
-    def _stage_merged(self, sizes: dict[str, int], file_bytes: int, base: Version) -> tuple[list[str], DataFrame]:
-        """Rows name their file by a number, because its path would take more room in the sort than the tick does."""
-        rows = with_source_file(self.scan(list(sizes), strict=False))
-        file_rows = math.ceil(rows.count() * file_bytes / max(file_bytes, sum(sizes.values())))
+    def _stage_merged(
+        self, sizes: dict[str, int], file_bytes: int, base: Version
+    ) -> tuple[list[str], DataFrame, DataFrame]:
+        """Gives the new parts, a report on the old files, and the `_written_counts` of the new ones.
+
+        Old and new files are each counted once, for sizing the merge, checking it and reporting on it alike.
+        Rows name their file by a number, because its path would take more room in the sort than the tick does.
+        """
+        rows = with_source_file(self.scan(list(sizes), strict=False)).drop("commit")
+        promised = folders.materialize(row_counts(rows, *_FOLDER_COLUMNS))
+        held = promised.groupBy("shards", _folder_key().alias("key")).agg(F.sum("n_rows").alias("n_rows")).collect()
+        file_rows = math.ceil(sum(folder.n_rows for folder in held) * file_bytes / max(file_bytes, sum(sizes.values())))
         numbers = {path: str(number) for number, path in enumerate(sorted(source_files(rows)))}
+        paths = {number: path for path, number in numbers.items()}
 
         def stage(ticks: DataFrame) -> list[str]:
-            spread = _a_file_per_task(self._placed(rename_sources(ticks, numbers)), file_rows)
+            # The new folders get what the old ones held, unless a file is left out or the number of shards has changed.
+            is_like_for_like = ticks is rows and all(folder.shards == self._shards for folder in held)
+            counts = {folder.key: folder.n_rows for folder in held} if is_like_for_like else None
+            spread = _a_file_per_task(self._placed(rename_sources(ticks, numbers)), file_rows, counts)
             return self._stage(self._sorted(spread), base, _MERGED, maxRecordsPerFile=2 * file_rows)
 
         def read_back(parts: list[str]) -> DataFrame:
-            return rename_sources(self._content(parts), {number: path for path, number in numbers.items()})
+            return rename_sources(self._content(parts), paths)
+
+        def report_on(parts: list[str]) -> DataFrame:
+            return file_report(rows, rename_sources(written_counts(*parts), paths), promised)
 
-        return self._stage_whole_files(rows, rows.drop("commit"), stage, read_back)
+        written_counts = cache(self._written_counts)
+        merged, report = self._stage_whole_files(rows, stage, read_back, report_on)
+        return merged, report, written_counts(*merged)
 
-    def _present_files(self, parts: Sequence[str], was_there: bool) -> DataFrame:
+    def _written_counts(self, *parts: str) -> DataFrame:
+        """The `n_rows` that each `merged_file` has from each `source_file`. Fails unless all can be read."""
+        merged_file = F.col("_metadata.file_path") if parts else F.lit(None).cast("string")
+        return folders.materialize(row_counts(self._scan(parts).withColumn("merged_file", merged_file), "merged_file"))
+
+    def _present_files(self, parts: Sequence[str], was_there: bool, written: DataFrame | None = None) -> DataFrame:
+        """Report on the files of some parts, which are not opened if their `_written_counts` are given."""
         if not parts:
             return schemas.no_rows(self.spark, schemas.MERGED_FILE)
-        files = with_source_file(self.scan(parts, strict=False)).select("source_file")
-        return file_report(files, files).withColumns({"was_there": F.lit(was_there), "is_there": F.lit(True)})
+        if written is None:
+            files = with_source_file(self.scan(parts, strict=False)).select("source_file")
+            report = file_report(files, row_counts(files))
+        else:
+            report = written.groupBy(F.col("merged_file").alias("source_file")).agg(
+                F.sum("n_rows").alias("footer_rows"), F.sum("n_rows").alias("read_rows"), F.lit(True).alias("is_whole")
+            )
+        return report.withColumns({"was_there": F.lit(was_there), "is_there": F.lit(True)})
 
     def _is_settled(self, commit: str, current: Version) -> bool:
         """A merge may be under way while the stream adds version after version, so only time tells."""
@@ -156,13 +189,15 @@ class LiveArea(BronzeArea):
                     raise
 
 
-def _a_file_per_task(placed: DataFrame, file_rows: int) -> DataFrame:
+def _a_file_per_task(placed: DataFrame, file_rows: int, counts: Mapping[int, int] | None = None) -> DataFrame:
     """Spread rows so that no task gets much more than `file_rows`, however uneven the days and symbols are.
 
     A shard folder that fits in a file gets a task of its own. Larger ones are cut into ranges, also within a symbol.
+    Without `counts`, the number of rows under each `_folder_key`, a further pass over the rows finds them.
     """
-    folder = F.xxhash64("day", "shard")
-    counts = dict(placed.groupBy(folder).count().collect())
+    folder = _folder_key()
+    if counts is None:
+        counts = dict(placed.groupBy(folder).count().collect())
     small = [key for key, count in counts.items() if count <= file_rows]
     n_ranges = math.ceil(sum(count / file_rows for count in counts.values() if count > file_rows))
     tasks = pa.table({"folder": pa.array(small, pa.int64()), "task": pa.array(range(len(small)), pa.int32())})
@@ -173,6 +208,10 @@ def _a_file_per_task(placed: DataFrame, file_rows: int) -> DataFrame:
     return whole.union(cut).select(placed.columns)
 
 
+def _folder_key() -> Column:
+    return F.xxhash64("day", "shard")
+
+
 def _is_merged(part: str) -> bool:
     """Whether a merge made a part, or left it in place as a damaged file."""
     return _MERGED in part or "/shard=" in part
