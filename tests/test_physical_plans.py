@@ -73,6 +73,14 @@ def test_one_tick_reads_only_its_symbols_recent_candles(lake, scans_of_writes):
     assert f"GreaterThanOrEqual(time,{START_SECONDS + DAY})" in of_candles
 
 
+def test_storing_candles_reads_back_only_the_shortest_buckets(lake, monkeypatch):
+    lake.bronze.replayed.append(ticks((0, 1.0), (DAY, 2.0)))
+    opened, writer = [], DataFrame.write
+    monkeypatch.setattr(DataFrame, "write", property(lambda own: opened.extend(own.inputFiles()) or writer.fget(own)))
+    store_candles(lake)
+    assert set(re.findall(r"/buckets/(\d+s)/", "".join(opened))) == {"60s"}
+
+
 def test_the_nightly_job_writes_from_two_scans_of_bronze_and_one_of_silver(lake, scans_of_writes, monkeypatch):
     lake.bronze.replayed.append(ticks((0, 1.0)))
     monkeypatch.setattr(DataFrame, "count", None)

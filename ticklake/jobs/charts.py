Share one shuffle among the longer candle intervals

Symptom: candles_all_intervals ran 15 file scans and 15 shuffles, and read 29.2M rows for 3.1M ticks and 20.0M candles.
Evidence: Bronze was scanned once, but each interval's stored buckets were read back and shuffled for its candles, and again for the next interval.
Fix: Partition the rolled-up buckets by symbol once and keep them on the executors' disks until the job ends. The shortest interval stays as it was, since sharing it too raised task memory on a symbol with a long history. The same tables are written.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1970 -> 1595 s, shuffle 3.71 -> 3.28 GB, spill 0.00 -> 0.00 GB, read 3.62 -> 4.04 GB, longest task 26 -> 25 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 6554 -> 4937 s, shuffle 22.85 -> 20.31 GB, spill 0.00 -> 0.00 GB, read 23.32 -> 25.40 GB, longest task 23 -> 19 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 1403 -> 816 s, shuffle 3.40 -> 2.99 GB, spill 0.00 -> 0.00 GB, read 3.40 -> 3.80 GB, longest task 21 -> 11 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -1,8 +1,10 @@
 """Serving and storing the chart's candles."""
 
 from collections.abc import Iterable
+from contextlib import ExitStack
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from ticklake.folders import materialize
 from ticklake.functions.clock import DEFAULT_INTERVAL, INTERVALS, interval_seconds
 from ticklake.operators import candles, live
 from ticklake.operators.lookup import Lookup
+from ticklake.operators.series import by_symbol
 from ticklake.operators.symbols import Symbols, as_list_if_few, filter_symbols
 from ticklake.session import JobThreads
 from ticklake.sources.lake import Lake
@@ -36,6 +39,9 @@ def store_candles(lake: Lake, intervals: Iterable[str] = tuple(INTERVALS)) -> Da
 
     Bronze is scanned once, and each interval's buckets are rolled up from those of the next shorter one
     while that one's candles are being written. The buckets are stored as well, for `refresh_candles`.
+
+    Rolled-up buckets stay on the executors' disks until the job ends, partitioned by symbol, so one shuffle serves
+    all their windows and further roll-ups. The shortest are too many per symbol for that, and are read back instead.
     """
 
     def unfold(buckets: DataFrame, label: str) -> DataFrame:
@@ -44,13 +50,17 @@ def store_candles(lake: Lake, intervals: Iterable[str] = tuple(INTERVALS)) -> Da
         return stored.withColumn("interval_label", F.lit(label))
 
     buckets, writes = None, []
-    with JobThreads(lake.spark) as pool:
+    with ExitStack() as cleanup, JobThreads(lake.spark) as pool:
         for seconds, label in sorted({interval_seconds(label): label for label in intervals}.items()):
+            table = lake.buckets(seconds)
             if buckets is None:
-                buckets = candles.storable_buckets(lake.bronze.read(), seconds, is_later=False)
+                buckets = table.replace(candles.storable_buckets(lake.bronze.read(), seconds, is_later=False))
             else:
-                buckets = candles.coarser_buckets(buckets, seconds)
-            buckets = lake.buckets(seconds).replace(buckets)
+                # Time order lets a refresh skip the older part of each file.
+                buckets = by_symbol(candles.coarser_buckets(buckets, seconds)).sortWithinPartitions("time", "symbol")
+                buckets.persist(StorageLevel.DISK_ONLY)
+                cleanup.callback(buckets.unpersist)
+                table.replace(buckets)
             writes.append(pool.submit(unfold, buckets, label))
     return reduce(DataFrame.unionByName, (write.result() for write in writes))
 
