@@ -11,6 +11,7 @@ from ticklake.jobs.charts import history, refresh_candles, store_candles
 from ticklake.jobs.compaction import compact
 from ticklake.jobs.upkeep import merge_small_files
 from ticklake.operators.ordered import first_in_order
+from ticklake.operators.quality import dedup_effect
 from ticklake.plans import audits, charts, ingestion, live_views, market, overlays, traffic
 
 
@@ -132,6 +133,11 @@ def test_deduplicating_and_sorting_take_one_shuffle_and_one_sort(spark, plan_of)
     assert (plan.count("Exchange"), plan.count("Sort [")) == (1, 1)
 
 
+def test_the_effect_of_deduplication_takes_one_shuffle_and_one_sort(spark, plan_of):
+    plan = plan_of(dedup_effect(ticks(*((30 * step, 1.0) for step in range(400))), 60))
+    assert (plan.count("Exchange"), plan.count("Sort [")) == (1, 1)
+
+
 @pytest.mark.parametrize(
     "query", [charts.candles_with_gap_guard, overlays.moving_average_bands, market.rolling_24h_ticker]
 )

@@ -10,7 +10,16 @@ from ticklake.operators import ordered
 from ticklake.operators.activity import activity_spans
 from ticklake.operators.series import in_time_order
 from ticklake.operators.stats import estimated_quantiles, served_row
-from ticklake.operators.ticks import TICK_ORDER, arrival, finite_amounts, high_water_marks, timed_ticks, trades
+from ticklake.operators.ticks import (
+    TICK_ORDER,
+    arrival,
+    finite_amounts,
+    high_water_marks,
+    tick_order,
+    timed_ticks,
+    trades,
+)
+from ticklake.session import shuffle_width
 
 LATENESS_LEVELS_MS = {"n_late": 0, "over_10s": 10_000, "over_15m": 900_000, "over_1d": 86_400_000}
 LAG_QUANTILES = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
@@ -120,9 +129,26 @@ def feed_outages(ticks: DataFrame, min_seconds: int = 10 * MINUTE) -> DataFrame:
 
 
 def dedup_effect(ticks: DataFrame, seconds: int) -> DataFrame:
-    """The buckets whose high, low or close differs between raw and deduplicated history."""
+    """The buckets whose high, low or close differs between raw and deduplicated history.
+
+    An instant lies within one bucket, so a single shuffle by bucket serves to deduplicate and to compare. Ticks that
+    would crowd a task take two instead, by instant and then by bucket, and are combined before each. A first pass
+    over the symbols and times finds them.
+    """
+    timed, start = timed_ticks(ticks).select("symbol", *TICK_ORDER, "price"), bucket_start("ts", seconds)
+    is_crowded = _in_crowded_partition(timed, start)
+    # Sorted backwards so that, of ticks with the same `seq`, this keeps the one that `min_by` does.
+    is_first = F.lead("ts").over(Window.partitionBy("time", "symbol", "ts").orderBy(F.desc("seq"))).isNull()
+    price = F.col("price")
+    marked = (
+        timed.where(~is_crowded)
+        .repartition("symbol", start)
+        .withColumn("time", start)
+        .withColumn("kept", F.when(is_first, price))
+        .withColumns({"high": price, "low": price, "last": price})
+    )
     instants = (
-        timed_ticks(ticks)
+        timed.where(is_crowded)
         .groupBy("symbol", "ts")
         .agg(
             F.max("price").alias("high"),
@@ -130,16 +156,36 @@ def dedup_effect(ticks: DataFrame, seconds: int) -> DataFrame:
             _last_known("price", arrival()).alias("last"),
             F.min_by("price", arrival()).alias("kept"),
         )
+        .withColumn("time", start)
     )
-    buckets = instants.groupBy("symbol", bucket_start("ts", seconds).alias("time")).agg(
+    return _differing_buckets(marked, tick_order()).union(_differing_buckets(instants, F.col("ts")))
+
+
+def _in_crowded_partition(ticks: DataFrame, start: Column) -> Column:
+    """Whether a shuffle by symbol and `start` would put a tick in a partition that is better combined first.
+
+    That is one with over twice an even share of the ticks, or with over twice as many ticks as instants.
+    """
+    width = shuffle_width(ticks.sparkSession)
+    partition = F.pmod(F.hash("symbol", start), F.lit(width))
+    instants = F.approx_count_distinct(F.xxhash64("symbol", "ts"), rsd=0.1)
+    loads = ticks.groupBy(partition).agg(F.count("*"), instants).collect()
+    even_share = sum(n_ticks for _, n_ticks, _ in loads) / width
+    crowded = [number for number, n_ticks, n_instants in loads if n_ticks > 2 * min(even_share, n_instants)]
+    return partition.isin(crowded) if len(crowded) < len(loads) else F.lit(True)
+
+
+def _differing_buckets(rows: DataFrame, order: Column) -> DataFrame:
+    """Compare the raw `high`, `low` and `last` prices of ticks or instants with those `kept`, bucket by bucket."""
+    buckets = rows.groupBy("time", "symbol").agg(
         F.max("high").alias("bronze_high"),
         F.min("low").alias("bronze_low"),
-        _last_known("last", F.col("ts")).alias("bronze_close"),
+        _last_known("last", order).alias("bronze_close"),
         F.max("kept").alias("silver_high"),
         F.min("kept").alias("silver_low"),
         _last_known("kept", F.col("ts")).alias("silver_close"),
     )
-    return buckets.where(
+    return buckets.select("symbol", *buckets.drop("symbol").columns).where(
         "NOT (bronze_high <=> silver_high AND bronze_low <=> silver_low AND bronze_close <=> silver_close)"
     )
 
